@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.model import PRODUCTION_VERSION, TreeModel
+from offerscore.operators.joins import one_row_each
 from offerscore.operators.metrics import evaluate, labelled
 from offerscore.operators.ordered import rank_totals
 from offerscore.operators.scoring import with_margins, with_outcomes
 from offerscore.schema import KEY, TARGET
 from offerscore.sources.metrics_json import write_reports
 from offerscore.sources.scratch import materialize
-from offerscore.sources.tables import local_table, write_table
+from offerscore.sources.tables import write_table
 
 
 def compare_models(
@@ -84,10 +85,7 @@ def paired_auc_test(features: DataFrame, models: Sequence[TreeModel], champion:
         )
         .withColumn("z", F.expr("try_divide(roc_auc - champion_auc, std_error)"))
     )
-    challengers = [(model.version,) for model in models if model.version != champion]
-    return local_table(features.sparkSession, challengers, "model_version string").join(
-        F.broadcast(tests), "model_version", "left"
-    )
+    return one_row_each("model_version", [model.version for model in models if model.version != champion], tests)
 
 
 def _require_champion(models: Sequence[TreeModel], champion: str) -> None:

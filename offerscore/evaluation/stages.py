@@ -1,44 +1,20 @@
 """How quality grows tree by tree, to see whether an ensemble could be cut short."""
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from offerscore.evaluation.margins import evaluate_scorers
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import TreeModel
-from offerscore.operators.batches import arrays_of, as_doubles
-from offerscore.operators.metrics import evaluate, labelled
-from offerscore.operators.scoring import with_outcomes
+from offerscore.operators.batches import as_doubles
+from offerscore.operators.joins import one_row_each
+from offerscore.operators.metrics import labelled
 from offerscore.sources.scratch import materialize
-from offerscore.sources.tables import local_table
-
-
-def staged_margins(labelled_features: DataFrame, model: TreeModel, stages: Sequence[int]) -> DataFrame:
-    """Each row's ``label`` and ``prediction_margin`` after each of the given numbers of ``trees_used``."""
-
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            walk = Walk(arrays_of(batch))
-            margin = np.full(len(batch), model.base_margin)
-            for trees_used, root in enumerate(model.trees, 1):
-                margin = margin + walk.values(root)
-                if trees_used in stages:
-                    used = np.full(len(batch), trees_used, np.int32)
-                    yield pa.record_batch({"trees_used": used, "label": batch["label"], "prediction_margin": margin})
-
-    inputs = as_doubles(labelled_features, MODEL_INPUTS, keep=["label"])
-    return inputs.mapInArrow(margins, "trees_used int, label int, prediction_margin double")
 
 
 def evaluate_stages(features: DataFrame, model: TreeModel) -> DataFrame:
     """Accuracy, exact AUC and log loss of the labelled customers after each tree of the model."""
-    stages = range(1, len(model.trees) + 1)
-    inputs = materialize(labelled(features).select("label", *MODEL_INPUTS))
-    outcomes = with_outcomes(staged_margins(inputs, model, stages)).drop("score")
-    report = evaluate(outcomes, ["trees_used"], target="label").select("trees_used", "accuracy", "roc_auc", "log_loss")
-    every_stage = local_table(features.sparkSession, [(stage,) for stage in stages], "trees_used int")
-    return every_stage.join(F.broadcast(report), "trees_used", "left")
+    inputs = materialize(as_doubles(labelled(features), MODEL_INPUTS, keep=["label"]))
+    metrics = evaluate_scorers(inputs, lambda chunk: ((each, chunk["label"]) for each in Walk(chunk).stages(model)))
+    report = metrics.selectExpr("int(scorer) + 1 AS trees_used", "accuracy", "roc_auc", "log_loss")
+    return one_row_each("trees_used", range(1, len(model.trees) + 1), report)

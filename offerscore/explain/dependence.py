@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import Split, TreeModel, paths_of
-from offerscore.operators.batches import as_doubles, sum_over_batches
+from offerscore.operators.batches import Arrays, as_doubles, sum_over_chunks
 from offerscore.sources.tables import local_table
 
 
@@ -27,7 +27,7 @@ def dependence_curves(features: DataFrame, model: TreeModel) -> DataFrame:
     probes = {name: np.array([-np.inf, *sorted(values)]) for name, values in thresholds.items()}
     leaves = [entry for root in model.trees for entry in paths_of(root)]
 
-    def margin_sums(inputs: dict[str, np.ndarray]) -> np.ndarray:
+    def margin_sums(inputs: Arrays) -> np.ndarray:
         walk, probe_walk = Walk(inputs), Walk({**inputs, **probes})
         unchanged = walk.rows * model.base_margin
         changes = {name: np.zeros(len(values)) for name, values in probes.items()}
@@ -41,7 +41,7 @@ def dependence_curves(features: DataFrame, model: TreeModel) -> DataFrame:
         return np.concatenate([[walk.rows], *(unchanged + change for change in changes.values())])
 
     sizes = [1, *map(len, probes.values())]
-    sums = sum_over_batches(as_doubles(features, MODEL_INPUTS), margin_sums, sum(sizes))
+    sums = sum_over_chunks(as_doubles(features, MODEL_INPUTS), margin_sums, sum(sizes))
     [customers], *curves = np.split(sums, np.cumsum(sizes)[:-1])
     rows = []
     for (name, values), curve in zip(probes.items(), curves):

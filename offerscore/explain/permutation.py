@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.features import MODEL_INPUTS
-from offerscore.functions.metrics import LOSS_CLIP
-from offerscore.functions.walk import Walk
+from offerscore.functions.walk import Walk, losses_of
 from offerscore.model import TreeModel, features_of
 from offerscore.operators.batches import arrays_of, as_doubles
+from offerscore.operators.joins import one_row_each
 from offerscore.operators.metrics import labelled
 from offerscore.schema import KEY
 from offerscore.sources.scratch import materialize
-from offerscore.sources.tables import local_table
 
 BLOCK_ROWS = 8192
 
@@ -31,20 +30,23 @@ def permutation_losses(features: DataFrame, model: TreeModel, seed: int = 42) ->
     lot = F.xxhash64(F.lit(seed), KEY)
     customers = materialize(as_doubles(labelled(features).withColumn("lot", lot), MODEL_INPUTS, keep=["lot", "label"]))
     blocks = max(1, math.ceil(customers.count() / BLOCK_ROWS))
-    readers = {name: [index for index, root in enumerate(model.trees) if name in features_of(root)] for name in MODEL_INPUTS}
+    readers = {
+        name: [index for index, root in enumerate(model.trees) if name in features_of(root)] for name in MODEL_INPUTS
+    }
 
     def permute(block: pa.Table) -> pa.Table:
         inputs = arrays_of(block.sort_by("lot"))
         walk = Walk(inputs)
         reached = [walk.values(root) for root in model.trees]
         margin = sum(reached, np.full(walk.rows, model.base_margin))
-        baseline = _total_loss(inputs["label"], margin)
+        baseline = losses_of(margin, inputs["label"]).sum()
         common = {"rows": walk.rows, "responders": int(inputs["label"].sum()), "baseline": baseline}
         results = []
         for name in MODEL_INPUTS:
             shuffled = walk.replacing(name, np.roll(inputs[name], 1))
             change = sum(shuffled.values(model.trees[index]) - reached[index] for index in readers[name])
-            results.append({"feature": name, **common, "increase": _total_loss(inputs["label"], margin + change) - baseline})
+            increase = losses_of(margin + change, inputs["label"]).sum() - baseline
+            results.append({"feature": name, **common, "increase": increase})
         return pa.Table.from_pylist(results)
 
     losses = (
@@ -55,10 +57,4 @@ def permutation_losses(features: DataFrame, model: TreeModel, seed: int = 42) ->
         .where("responders BETWEEN 1 AND rows - 1")
         .selectExpr("feature", "baseline / rows AS baseline_log_loss", "increase / rows AS log_loss_increase")
     )
-    every_input = local_table(features.sparkSession, [(name,) for name in MODEL_INPUTS], "feature string")
-    return every_input.join(F.broadcast(losses), "feature", "left")
-
-
-def _total_loss(labels: np.ndarray, margins: np.ndarray) -> float:
-    losses = np.logaddexp(0, np.where(labels == 1, -margins, margins))
-    return float(np.clip(losses, -math.log1p(-LOSS_CLIP), -math.log(LOSS_CLIP)).sum())
+    return one_row_each("feature", MODEL_INPUTS, losses)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from offerscore.functions.scores import DEFAULT_SCALE, sigmoid
 from offerscore.model import TreeModel
 from offerscore.operators.features import derive_features
+from offerscore.operators.joins import one_row_each
 from offerscore.operators.scoring import score_table
 from offerscore.schema import DATE, KEY, NUMERIC
-from offerscore.sources.tables import local_table
 
 
 def outage_impact(features: DataFrame, model: TreeModel, columns: Sequence[str] = (DATE, *NUMERIC)) -> DataFrame:
@@ -29,8 +29,7 @@ def outage_impact(features: DataFrame, model: TreeModel, columns: Sequence[str]
             F.expr("count_if(prediction < base_prediction) AS flipped_to_zero"),
         )
     )
-    every_column = local_table(features.sparkSession, [(name,) for name in columns], "source_column string")
-    return every_column.join(F.broadcast(impact), "source_column", "left").fillna(0, ["flipped_to_one", "flipped_to_zero"])
+    return one_row_each("source_column", columns, impact).fillna(0, ["flipped_to_one", "flipped_to_zero"])
 
 
 def best_increments(features: DataFrame, model: TreeModel, column: str, increments: Sequence[float]) -> DataFrame:

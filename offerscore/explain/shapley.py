@@ -17,6 +17,8 @@ from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Path, TreeModel, paths_of
 from offerscore.operators.batches import arrays_of, as_doubles
+from offerscore.operators.columns import feature_values
+from offerscore.operators.joins import one_row_each
 from offerscore.schema import KEY
 from offerscore.sources.scratch import materialize
 
@@ -47,12 +49,12 @@ def shapley_values(features: DataFrame, model: TreeModel) -> DataFrame:
 
 def global_importance(contributions: DataFrame) -> DataFrame:
     """Per model input, the mean absolute, lowest and highest contribution over all customers."""
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, avg(abs({name})) AS mean_abs_contribution, "
-        f"min({name}) AS min_contribution, max({name}) AS max_contribution)"
-        for name in MODEL_INPUTS
+    summaries = feature_values(contributions, MODEL_INPUTS).groupBy("feature").agg(
+        F.avg(F.abs("value")).alias("mean_abs_contribution"),
+        F.min("value").alias("min_contribution"),
+        F.max("value").alias("max_contribution"),
     )
-    return contributions.selectExpr(f"array({summaries}) AS inputs").select(F.inline("inputs"))
+    return one_row_each("feature", MODEL_INPUTS, summaries)
 
 
 def _pattern_table(leaf: Leaf, path: Path, covers: Mapping[int, int]) -> dict[str, np.ndarray]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import Split, TreeModel
-from offerscore.operators.batches import as_doubles, sum_over_batches
+from offerscore.operators.batches import Arrays, as_doubles, sum_over_chunks
 from offerscore.operators.metrics import with_label
 from offerscore.sources.tables import local_table
 
@@ -36,7 +36,7 @@ def _count_visits(features: DataFrame, model: TreeModel) -> list[list[int]]:
     """Four counts for each of ``model.nodes()``, in one pass that shuffles only those counts."""
     shape = (sum(1 for _ in model.nodes()), 4)
 
-    def count(inputs: dict[str, np.ndarray]) -> np.ndarray:
+    def count(inputs: Arrays) -> np.ndarray:
         walk = Walk(inputs)
         missing = {name: np.isnan(values) for name, values in inputs.items()}
         known, responded = ~missing["label"], inputs["label"] == 1
@@ -47,4 +47,4 @@ def _count_visits(features: DataFrame, model: TreeModel) -> list[list[int]]:
                 counts += map(np.count_nonzero, (reached, reached & known, reached & responded, reached & lacking))
         return np.reshape(counts, shape)
 
-    return sum_over_batches(as_doubles(with_label(features), [*MODEL_INPUTS, "label"]), count, shape).astype(int).tolist()
+    return sum_over_chunks(as_doubles(with_label(features), [*MODEL_INPUTS, "label"]), count, shape).astype(int).tolist()

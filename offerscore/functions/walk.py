@@ -1,14 +1,16 @@
-"""Walk one batch of rows through trees with NumPy, for jobs that look inside the trees rather than score."""
+"""Walk a chunk of rows through trees with NumPy, for jobs that look inside the trees rather than score."""
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 
+from offerscore.functions.metrics import LOSS_CLIP
 from offerscore.model import Leaf, Node, Path, Split, TreeModel, leaves_of
 
 
 class Walk:
-    """The decisions of a batch, given as one array per model input with NaN for missing values.
+    """The decisions of some rows, given as one array per model input with NaN for missing values.
 
     Thresholds are compared in the precision of the arrays. Each distinct comparison is made once.
     """
@@ -49,16 +51,45 @@ class Walk:
             yield from self.visits(root.right, reached & ~self.goes_left(root))
 
     def positions(self, root: Node) -> np.ndarray:
-        """The leaf that each row reaches, counted from the left."""
-        if isinstance(root, Leaf):
-            return np.zeros(self.rows, np.int32)
-        right = self.positions(root.right) + len(leaves_of(root.left))
-        return right + self.goes_left(root) * (self.positions(root.left) - right)
+        """The leaf that each row reaches, counted from the left, in the smallest unsigned type that fits."""
+        leaves = leaves_of(root)
+        kind = np.min_scalar_type(len(leaves)).type
+        numbers = iter(range(len(leaves)))
+
+        def below(node: Node) -> np.ndarray:
+            if isinstance(node, Leaf):
+                return kind(next(numbers))
+            left, right = below(node.left), below(node.right)
+            return right - self.goes_left(node).view(np.uint8) * (right - left)
+
+        return np.broadcast_to(below(root), self.rows)
 
     def values(self, root: Node) -> np.ndarray:
         """The value of the leaf that each row reaches."""
         return np.array([leaf.value for leaf in leaves_of(root)]).take(self.positions(root))
 
+    def stages(self, model: TreeModel) -> Iterator[np.ndarray]:
+        """Each row's margin after each tree, added up in tree order like the scorer's."""
+        margin = np.full(self.rows, model.base_margin)
+        for root in model.trees:
+            margin = margin + self.values(root)
+            yield margin
+
     def margin(self, model: TreeModel) -> np.ndarray:
-        """Each row's margin, added up in tree order like the scorer's."""
-        return sum((self.values(root) for root in model.trees), np.full(self.rows, model.base_margin))
+        """Each row's margin after the last tree."""
+        margin = np.full(self.rows, model.base_margin)
+        for root in model.trees:
+            margin += self.values(root)
+        return margin
+
+
+def probabilities_of(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, as the scorer computes it."""
+    small = np.exp(-np.abs(margins))
+    return np.where(margins >= 0, 1.0, small) / (1 + small)
+
+
+def losses_of(margins: np.ndarray, labels: np.ndarray | int) -> np.ndarray:
+    """Each row's log loss, clipped as in the metrics of a run."""
+    losses = np.logaddexp(0, np.where(labels == 1, -margins, margins))
+    return losses.clip(-math.log1p(-LOSS_CLIP), -math.log(LOSS_CLIP))

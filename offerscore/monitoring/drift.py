@@ -8,7 +8,7 @@ from offerscore.functions.metrics import stability_term
 from offerscore.functions.scores import probability_bin
 from offerscore.operators.features import build_features
 from offerscore.operators.ordered import running_totals
-from offerscore.operators.quantiles import feature_values, quantile_edges, with_bins, without_noise
+from offerscore.operators.quantiles import count_in_bins, quantile_edges
 from offerscore.operators.runs import run_dates, with_run_order
 from offerscore.sources.scratch import materialize
 
@@ -20,14 +20,13 @@ def input_drift(snapshots: DataFrame, bins: int = 10) -> DataFrame:
     """
     inputs = materialize(build_features(snapshots, within=["run_date"]).select("run_date", *MODEL_INPUTS))
     is_baseline = F.col("run_date").isin(run_dates(snapshots)[:1])
-    values = feature_values(inputs, MODEL_INPUTS, ["run_date"]).withColumn("value", without_noise(F.col("value")))
-    counts = with_bins(values, quantile_edges(values.where(is_baseline), bins)).groupBy("run_date", "feature", "bin")
+    edges = quantile_edges(inputs.where(is_baseline), MODEL_INPUTS, bins)
 
-    customers = F.col("count")
+    customers = F.col("rows")
     shares = [F.sum(F.when(F.col("bin") == k, customers).otherwise(0)) / F.sum(customers) for k in range(bins + 1)]
     terms = F.zip_with("shares", "baseline", stability_term)
     return (
-        counts.count()
+        count_in_bins(inputs, edges, "run_date")
         .repartition("feature")
         .groupBy("feature", "run_date")
         .agg(F.array(*shares).alias("shares"))

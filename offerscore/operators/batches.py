@@ -1,6 +1,6 @@
 """NumPy over Arrow batches, for the work that would take thousands of column expressions.
 
-Tasks see one bounded batch at a time and keep only fixed-size totals; Spark adds those up.
+Tasks see one bounded chunk of rows at a time and keep only bounded totals; Spark merges those.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Enough rows for NumPy rather than Python to set the pace; about 20 MB of model inputs.
+CHUNK_ROWS = 60_000
+
+Arrays = dict[str, np.ndarray]
+
 
 def as_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Only the ``keep`` columns as they are, and the numeric ``columns`` as doubles."""
@@ -22,20 +27,31 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
-def arrays_of(batch: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
+def arrays_of(batch: pa.RecordBatch | pa.Table) -> Arrays:
     """The columns of a batch by name. Null doubles become NaN."""
     return {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.column_names}
 
 
-def sum_over_batches(
-    rows: DataFrame, measure: Callable[[dict[str, np.ndarray]], np.ndarray], shape: int | tuple[int, ...]
+def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+    """The rows of a task's batches, about ``CHUNK_ROWS`` at a time."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= CHUNK_ROWS:
+            yield arrays_of(pa.Table.from_batches(waiting))
+            waiting, rows = [], 0
+    if rows:
+        yield arrays_of(pa.Table.from_batches(waiting))
+
+
+def sum_over_chunks(
+    rows: DataFrame, measure: Callable[[Arrays], np.ndarray], shape: int | tuple[int, ...]
 ) -> np.ndarray:
-    """The sum, over all batches of the rows, of the array of fixed ``shape`` that ``measure`` returns."""
+    """The sum, over all chunks of the rows, of the array of fixed ``shape`` that ``measure`` returns."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            total += measure(arrays_of(batch))
+        total = sum(map(measure, in_chunks(batches)), np.zeros(shape))
         slots = np.flatnonzero(total)
         yield pa.record_batch({"slot": slots, "amount": total.ravel()[slots]})
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.common import quoted
+from offerscore.functions.common import finite_or_null, quoted
 
 
 class MissingColumnsError(ValueError):
@@ -54,3 +54,9 @@ def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
         return part.withColumns({name: F.col(quoted(name)).cast("string") for name in names})
 
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(align, parts))
+
+
+def feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per input row and numeric column: its name as ``feature``, and a finite or null ``value``."""
+    doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in features))
+    return doubles.unpivot([], list(features), "feature", "value").withColumn("value", finite_or_null("value"))

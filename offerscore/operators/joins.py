@@ -1,10 +1,12 @@
 """Joins in which null is a key and one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.sources.tables import local_table
+
 # The most rows of a narrow lookup table that are sent to every executor.
 BROADCAST_ROWS = 500_000
 # The number of tasks that share the rows of one key in a salted join.
@@ -23,6 +25,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def one_row_each(key: str, values: Iterable, *reports: DataFrame) -> DataFrame:
+    """One row for each of a fixed list of values of ``key``, with null where a report has nothing to say.
+
+    Each report holds at most one row per listed value, which is why it may be broadcast.
+    """
+    schema = f"{key} {reports[0].schema[key].dataType.simpleString()}"
+    rows = local_table(reports[0].sparkSession, [(value,) for value in values], schema)
+    for report in reports:
+        rows = rows.join(F.broadcast(report), key, "left")
+    return rows
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -9,7 +9,7 @@ from offerscore.functions.metrics import CONFUSION_COUNTS, checked_label, classi
 from offerscore.functions.parsing import as_double
 from offerscore.functions.scores import DEFAULT_SCALE
 from offerscore.operators.joins import join_null_safe
-from offerscore.operators.ordered import RANGE, split_into_ranges
+from offerscore.operators.ordered import RANGE, ranges_for_windows
 from offerscore.schema import TARGET
 
 # The three outcomes of an evaluation, as they appear in the stored metrics.
@@ -55,7 +55,7 @@ def roc_auc(labelled_rows: DataFrame, by: Sequence[str] = (), value: str = "prob
     responder beats the non-responders below it in its own range and all those of lower ranges, so no
     task ever holds a whole group.
     """
-    cells = split_into_ranges(class_counts(labelled_rows, [*by, value]), [*by, value])
+    cells = ranges_for_windows(class_counts(labelled_rows, [*by, value]), [*by, value])
     so_far = Window.partitionBy(RANGE, *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beaten = F.sum("non_responders").over(so_far) - F.col("non_responders") / 2
     ranges = (

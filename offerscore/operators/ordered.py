@@ -26,6 +26,12 @@ def split_into_ranges(rows: DataFrame, ordering: Ordering) -> DataFrame:
     return rows.repartitionByRange(*ordering).withColumn(RANGE, F.spark_partition_id())
 
 
+def ranges_for_windows(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """``split_into_ranges`` with one task per range; hashing the range numbers would stack several on one."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split_into_ranges(rows, ordering).repartitionById(tasks, RANGE)
+
+
 def running_totals(
     rows: DataFrame, columns: Sequence[str], order_by: Ordering, group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -36,7 +42,7 @@ def running_totals(
     part = Window.partitionBy(RANGE, *group_by).orderBy(*order_by)
     sums = {f"{name}_running": F.sum(name).over(_so_far(part)) for name in columns}
     sums |= {f"{name}_total": F.sum(name).over(_whole(part)) for name in columns}
-    ranged = split_into_ranges(rows, [*group_by, *order_by])
+    ranged = ranges_for_windows(rows, [*group_by, *order_by])
     local = materialize(ranged.withColumns({**sums, "_edge": F.row_number().over(part) == 1}))
     carries = {f"{name}_total": f"{name}_running" for name in columns}
     return _add_carry(local, local.where("_edge"), group_by, carries).drop(RANGE, "_edge")
@@ -62,7 +68,7 @@ def rank_totals(
         sums[f"{name}_through"] = F.sum(name).over(part)
         sums[f"{name}_tied"] = F.sum(name).over(part.rangeBetween(Window.currentRow, Window.currentRow))
         sums[f"{name}_total"] = F.sum(name).over(_whole(part))
-    local = materialize(split_into_ranges(rows, [*group_by, value, row_id]).withColumns(sums))
+    local = materialize(ranges_for_windows(rows, [*group_by, value, row_id]).withColumns(sums))
     edges = local.where("_edge")
 
     ranked = local.withColumns({f"{name}_tied_through": F.col(f"{name}_tied") for name in columns})
@@ -80,7 +86,7 @@ def with_previous(rows: DataFrame, columns: Sequence[str], order_by: Ordering, g
     """Add ``previous``: a struct of the columns of the group's preceding row, null for its first row."""
     part = Window.partitionBy(RANGE, *group_by).orderBy(*order_by)
     own = F.struct(*columns)
-    ranged = split_into_ranges(rows, [*group_by, *order_by])
+    ranged = ranges_for_windows(rows, [*group_by, *order_by])
     local = materialize(
         ranged.withColumns({"previous": F.lag(own).over(part), "_edge": F.lead(RANGE).over(part).isNull()})
     )

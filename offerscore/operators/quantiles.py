@@ -1,106 +1,166 @@
-"""Exact order statistics of many columns at once, without sorting any of them whole.
+"""Quantiles and quantile bins of many columns at once, without sorting any column whole.
 
-A sketch first brackets each wanted rank. Values outside all brackets are then moved onto the nearest
-bracket end, which changes no wanted statistic and lets the map side merge nearly all of them. Only
-the few values inside the brackets are shuffled and ranked, by range, so no task holds a whole column.
+Only finite values count. One pass reduces each column to a bounded summary, which is enough for
+estimates. For exact results the summary brackets each wanted rank. A second pass moves the values
+outside all brackets onto the nearest bracket end, which changes no wanted statistic and lets tasks
+merge nearly all of them. Only the few values inside the brackets are shuffled and ranked, by range.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.common import finite_or_null, sql_double
+from offerscore.functions.common import whole_quotient
+from offerscore.functions.tally import Tally
+from offerscore.operators.batches import Arrays, as_doubles, in_chunks
 from offerscore.operators.ordered import running_totals
 from offerscore.sources.tables import local_table
 
-# The sketch misplaces a rank by at most 1 / SKETCH_ACCURACY of the values; a bracket allows twice that.
-SKETCH_ACCURACY = 2000
-_BRACKET = 2 / SKETCH_ACCURACY
-# Below this many values a bracket has too little slack for whole ranks, and is not needed either.
-_BRACKETED_FROM = 4 * SKETCH_ACCURACY
+# A summary is thinned four times: per chunk, per task, per block of tasks, and over all blocks.
+SUMMARY_SIZE = 5000
+RANK_ERROR = 4 / SUMMARY_SIZE
+TASKS_PER_BLOCK = 1024
 
+_SUMMARY_SCHEMA = "column bigint, summary binary"
 
-def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the ``keep`` columns, ``feature`` and a finite or null ``value``."""
-    doubles = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in features))
-    return doubles.unpivot(list(keep), list(features), "feature", "value").withColumn("value", finite_or_null("value"))
 
+def summarize(rows: DataFrame, columns_of: Callable[[Arrays], Iterable[np.ndarray]] = dict.values) -> dict[int, Tally]:
+    """At most ``SUMMARY_SIZE`` real values for each column that has any, by column position.
 
-def approximate_quantiles(values: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """Each feature's ``present_rows`` and ``quantiles``: real values, within 0.05% of the rank, from one pass."""
-    sketch = F.expr(f"percentile_approx(value, array({', '.join(map(sql_double, shares))}), {SKETCH_ACCURACY})")
-    return values.groupBy("feature").agg(F.count("value").alias("present_rows"), sketch.alias("quantiles"))
+    The value that a summary gives for a rank is the true one, or up to ``RANK_ERROR`` of the rows further
+    up. ``columns_of`` may compute the columns from each chunk of the rows.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = defaultdict(list)
+        for chunk in in_chunks(batches):
+            for column, values in enumerate(columns_of(chunk)):
+                parts[column].append(Tally.of(values).thinned(SUMMARY_SIZE).pack())
+        for column, packed in parts.items():
+            yield from _merged_summary(column, packed).to_batches()
+
+    def per_group(group: pa.Table) -> pa.Table:
+        return _merged_summary(group["column"][0].as_py(), group["summary"].to_pylist())
+
+    merged = (
+        rows.mapInArrow(per_task, _SUMMARY_SCHEMA)
+        .withColumn("block", whole_quotient(F.spark_partition_id(), TASKS_PER_BLOCK))
+        .groupBy("column", "block")
+        .applyInArrow(per_group, _SUMMARY_SCHEMA)
+        .groupBy("column")
+        .applyInArrow(per_group, _SUMMARY_SCHEMA)
+    )
+    return {column: Tally.merge([summary]) for column, summary in merged.collect() if summary}
+
+
+def order_statistics(
+    stored: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], list[int]]
+) -> dict[str, tuple[int, list[float]]]:
+    """For each column that has values: their number, and those at ``ranks_of(number)``, counted from 1.
+
+    The rows are read twice. All that is collected or broadcast has a fixed size per column.
+    """
+    inputs = as_doubles(stored, columns)
+    summaries = summarize(inputs)
+    ranks = {column: ranks_of(summary.rows) for column, summary in summaries.items()}
+    brackets = {column: _brackets(summary, np.unique(ranks[column])) for column, summary in summaries.items()}
+
+    def near_the_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            for column, (lows, highs) in brackets.items():
+                values, counts = Tally.of(chunk[columns[column]])
+                ceiling = np.concatenate([lows[:1], highs])[np.searchsorted(lows, values, "right")]
+                moved, place = np.unique(values.clip(lows[0], ceiling), return_inverse=True)
+                rows = np.bincount(place, counts, len(moved)).astype(np.int64)
+                yield pa.record_batch({"column": np.full(len(moved), column), "value": moved, "rows": rows})
+
+    candidates = (
+        inputs.mapInArrow(near_the_ranks, "column bigint, value double, rows bigint")
+        .groupBy("column", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    wanted = [(column, rank) for column in ranks for rank in ranks[column]]
+    hits = (
+        running_totals(candidates, ["rows"], ["value"], ["column"])
+        .join(F.broadcast(local_table(stored.sparkSession, wanted, "column bigint, rank bigint")), "column")
+        .where("rank > rows_running - rows AND rank <= rows_running")
+        .select("column", "rank", "value")
+    )
+    found = {(column, rank): value for column, rank, value in hits.collect()}
+    return {
+        columns[column]: (summary.rows, [found[column, rank] for rank in ranks[column]])
+        for column, summary in summaries.items()
+    }
 
 
-def exact_percentiles(values: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """``percentiles`` of each feature that has values, interpolated at position ``share * (n - 1)``."""
+def exact_percentiles(stored: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """``percentiles`` of each ``feature`` that has values, interpolated at position ``share * (n - 1)``."""
 
     def ranks(count: int) -> list[int]:
         return [1 + nearest(share * (count - 1)) for share in shares for nearest in (math.floor, math.ceil)]
 
     rows = []
-    for feature, (count, found) in _order_statistics(values, shares, ranks).items():
+    for feature, (count, found) in order_statistics(stored, columns, ranks).items():
         weights = [share * (count - 1) % 1 for share in shares]
         between = zip(found[0::2], found[1::2], weights)
         rows.append((feature, [low if low == high else (1 - w) * low + w * high for low, high, w in between]))
-    return local_table(values.sparkSession, rows, "feature string, percentiles array<double>")
+    return local_table(stored.sparkSession, rows, "feature string, percentiles array<double>")
 
 
-def quantile_edges(values: DataFrame, bins: int) -> dict[str, list[float]]:
-    """For each feature that has values, the edges that cut them into ``bins`` equally filled bins.
+def quantile_edges(stored: DataFrame, columns: Sequence[str], bins: int) -> dict[str, np.ndarray]:
+    """For each column, the edges that cut its values, to nine decimals, into ``bins`` equally filled bins.
 
     A value exceeds ``k`` edges exactly when at least ``k / bins`` of the values are strictly smaller, so
-    equal values share a bin. Edges repeat where a value fills more than a bin.
+    equal values share a bin. Edges repeat where a value fills more than a bin; without values there are none.
     """
-    shares = [Fraction(k, bins) for k in range(1, bins)]
-    statistics = _order_statistics(values, shares, lambda count: [math.ceil(share * count) for share in shares])
-    return {feature: found for feature, (_, found) in statistics.items()}
+    statistics = order_statistics(stored, columns, lambda count: equal_steps(count, bins)[:-1])
+    return {name: _without_noise(np.array(statistics[name][1] if name in statistics else [])) for name in columns}
 
 
-def with_bins(values: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add ``bin``: 0 for a missing value, else 1 plus the number of its feature's edges that it exceeds."""
-    table = local_table(values.sparkSession, edges.items(), "feature string, _edges array<double>")
-    exceeded = [f"if(value > get(_edges, {k}), 1, 0)" for k in range(max(map(len, edges.values()), default=0))]
-    number = F.expr(f"if(value IS NULL, 0, {' + '.join(['1', *exceeded])})")
-    return values.join(F.broadcast(table), "feature", "left").withColumn("bin", number).drop("_edges")
+def equal_steps(count: int, steps: int) -> list[int]:
+    """The ranks that end each of ``steps`` equal parts of ``count`` rows, rounded up."""
+    return [(step * count + steps - 1) // steps for step in range(1, steps + 1)]
 
 
-def without_noise(value: Column) -> Column:
-    """The value to nine decimals, so that results differing only by floating-point error share a bin."""
-    return F.when(F.abs(value) < 2.0**53 / 1e9, F.rint(value * 1e9) / 1e9).otherwise(value)
+def count_in_bins(rows: DataFrame, edges: Mapping[str, np.ndarray], by: str) -> DataFrame:
+    """The ``rows`` in each non-empty ``bin`` of each ``feature``, per value of the never-null column ``by``.
 
+    Bin 0 holds the missing values. Any other value, to nine decimals, is in bin 1 plus the edges it exceeds.
+    """
+    width = 2 + max(map(len, edges.values()))
 
-def _order_statistics(
-    values: DataFrame, shares: Sequence[float | Fraction], ranks_of: Callable[[int], list[int]]
-) -> dict[str, tuple[int, list[float]]]:
-    """Each feature's number of values, and its values at the 1-based ``ranks_of(number)``.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            groups, group_no = np.unique(chunk[by], return_inverse=True)
+            for name, limits in edges.items():
+                values = _without_noise(chunk[name])
+                bins = np.where(np.isfinite(values), 1 + np.searchsorted(limits, values), 0)
+                counts = np.bincount(group_no * width + bins)
+                slots = np.flatnonzero(counts)
+                columns = [groups[slots // width], [name] * len(slots), (slots % width).astype(np.int32), counts[slots]]
+                yield pa.record_batch(columns, [by, "feature", "bin", "rows"])
 
-    The ranks must lie within two of ``share * number`` for one of the ascending ``shares``. All that is
-    collected or broadcast has one entry per feature and rank.
-    """
-    present = values.select("feature", "value").where("value IS NOT NULL")
-    ends = [min(1.0, max(0.0, share + side * _BRACKET)) for share in shares for side in (-1, 1)]
-    sketches = approximate_quantiles(present, ends).collect()
-    wanted = local_table(
-        values.sparkSession,
-        [(name, ranks_of(number), found if number >= _BRACKETED_FROM else None) for name, number, found in sketches],
-        "feature string, ranks array<bigint>, ends array<double>",
-    )
+    schema = f"{by} {rows.schema[by].dataType.simpleString()}, feature string, bin int, rows bigint"
+    partial = as_doubles(rows, list(edges), keep=[by]).mapInArrow(count, schema)
+    return partial.groupBy(by, "feature", "bin").agg(F.sum("rows").alias("rows"))
 
-    gaps = " ".join(f"WHEN value < ends[{k}] THEN least(value, ends[{k - 1}])" for k in range(2, len(ends), 2))
-    moved = F.expr(
-        f"CASE WHEN ends IS NULL THEN value WHEN value < ends[0] THEN ends[0] {gaps} "
-        f"ELSE least(value, ends[{len(ends) - 1}]) END"
-    )
-    counts = present.join(F.broadcast(wanted), "feature").groupBy("feature", moved.alias("value")).count()
-    hits = (
-        running_totals(counts, ["count"], ["value"], ["feature"])
-        .join(F.broadcast(wanted.select("feature", F.explode("ranks").alias("rank"))), "feature")
-        .where("rank > count_running - count AND rank <= count_running")
-        .select("feature", "rank", "value")
-    )
-    at_rank = {(name, rank): value for name, rank, value in hits.collect()}
-    return {name: (number, [at_rank[name, rank] for rank in ranks_of(number)]) for name, number, _ in sketches}
+
+def _merged_summary(column: int, packed: Sequence[bytes]) -> pa.Table:
+    return pa.table({"column": [column], "summary": [Tally.merge(packed).thinned(SUMMARY_SIZE).pack()]})
+
+
+def _brackets(summary: Tally, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ascending ranks, the lowest and the highest value that the summary leaves possible."""
+    earliest = ranks - math.ceil(RANK_ERROR * summary.rows)
+    return np.where(earliest < 1, -np.inf, summary.at_ranks(earliest)), summary.at_ranks(ranks)
+
+
+def _without_noise(values: np.ndarray) -> np.ndarray:
+    """The values to nine decimals, so that results differing only by floating-point error share a bin."""
+    with np.errstate(over="ignore"):
+        return np.where(np.abs(values) < 2.0**53 / 1e9, np.rint(values * 1e9) / 1e9, values)

@@ -1,10 +1,10 @@
 """Score rows with a tree model. Scoring is a projection: no shuffle, no state, no Python."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from offerscore.functions import trees
 from offerscore.functions.features import MODEL_INPUTS
@@ -18,14 +18,10 @@ def with_tree_columns(features: DataFrame, outputs: Mapping[str, Column]) -> Dat
     """Add expressions from ``functions.trees``. They see the inputs as doubles; the rows keep their own values."""
     require_columns(features, MODEL_INPUTS)
     staged = {name: trees.staged_name(name) for name in MODEL_INPUTS}
-    text = {field.name for field in features.schema if isinstance(field.dataType, StringType)} & set(staged)
-    copies = [f"{name if name in text else f'double({name})'} AS {alias}" for name, alias in staged.items()]
-    return (
-        features.selectExpr("*", *copies)
-        .withColumns({staged[name]: parse_number(F.col(name)) for name in text})
-        .withColumns(dict(outputs))
-        .drop(*staged.values())
-    )
+    text = [name for name, kind in features.dtypes if kind == "string" and name in staged]
+    numbers = [f"coalesce(double({name}), double('NaN')) AS {staged[name]}" for name in staged if name not in text]
+    parsed = [F.coalesce(parse_number(F.col(name)), F.lit(math.nan)).alias(staged[name]) for name in text]
+    return features.selectExpr("*", *numbers).select("*", *parsed).withColumns(dict(outputs)).drop(*staged.values())
 
 
 def with_decisions(rows: DataFrame, scale: ScoreScale = DEFAULT_SCALE) -> DataFrame:

@@ -14,23 +14,24 @@ from offerscore.schema import ATTRIBUTES, KEY
 def audit_duplicates(records: DataFrame, model: TreeModel) -> DataFrame:
     """One row per customer with several rows: the attributes that conflict, and the range of their scores.
 
-    Exact copies are merged first, so each record is scored once. Every aggregate is a count, minimum or
-    maximum, which the map side reduces however many rows one customer has.
+    Every wide aggregate is a count, minimum or maximum, which the map side reduces however many rows one
+    customer has. Text is compared by a 64-bit hash, since its minimum would force a sort.
     """
-    distinct = with_key(records).groupBy(KEY, "record_id", *ATTRIBUTES).agg(F.count("*").alias("copies"))
-    scored = score_table(derive_features(distinct.withColumn("raw", F.struct(*ATTRIBUTES))), model)
-    return (
-        scored.groupBy(KEY)
-        .agg(
-            F.sum("copies").alias("source_rows"),
-            F.count("*").alias("records"),
-            names_where({name: _varies(f"raw.{name}") for name in ATTRIBUTES}).alias("conflicting_columns"),
-            F.min("score").alias("score_min"),
-            F.max("score").alias("score_max"),
-            _varies("prediction").alias("prediction_differs"),
-        )
+    keyed = with_key(records)
+    repeated = (
+        keyed.groupBy(KEY)
+        .agg(F.count("*").alias("source_rows"), F.count_distinct("record_id").alias("records"))
         .where("source_rows > 1")
     )
+    kinds = dict(keyed.dtypes)
+    raw = {f"raw_{name}": F.xxhash64(name) if kinds[name] == "string" else F.col(name) for name in ATTRIBUTES}
+    spreads = score_table(derive_features(keyed.withColumns(raw)), model).groupBy(KEY).agg(
+        names_where({name: _varies(f"raw_{name}") for name in ATTRIBUTES}).alias("conflicting_columns"),
+        F.min("score").alias("score_min"),
+        F.max("score").alias("score_max"),
+        _varies("prediction").alias("prediction_differs"),
+    )
+    return repeated.join(spreads, KEY)
 
 
 def _varies(column: str) -> Column:

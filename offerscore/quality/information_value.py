@@ -1,13 +1,14 @@
 """How well each model input alone separates responders from non-responders."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.functions.features import MODEL_INPUTS
-from offerscore.operators.metrics import class_counts, labelled
-from offerscore.operators.quantiles import feature_values, quantile_edges, with_bins, without_noise
+from offerscore.operators.metrics import labelled
+from offerscore.operators.quantiles import count_in_bins, quantile_edges
 from offerscore.sources.scratch import materialize
 
 # Added to both counts of every bin, so that a bin with one class has a finite weight.
@@ -16,16 +17,11 @@ SMOOTHING = 0.5
 
 def information_values(features: DataFrame, bins: int = 10) -> DataFrame:
     """Weight of evidence over exact quantile bins of the labelled customers; bin 0 holds missing values."""
-    values = labelled_values(materialize(labelled(features).select("label", *MODEL_INPUTS)))
-    return weights_of_evidence(values, quantile_edges(values, bins))
+    inputs = materialize(labelled(features).select("label", *MODEL_INPUTS))
+    return weights_of_evidence(inputs, quantile_edges(inputs, MODEL_INPUTS, bins))
 
 
-def labelled_values(labelled_inputs: DataFrame) -> DataFrame:
-    """One row per customer and model input: ``label``, ``feature`` and the ``value`` to bin."""
-    return feature_values(labelled_inputs, MODEL_INPUTS, ["label"]).withColumn("value", without_noise(F.col("value")))
-
-
-def weights_of_evidence(values: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+def weights_of_evidence(labelled_inputs: DataFrame, edges: Mapping[str, np.ndarray]) -> DataFrame:
     """Class counts and ``woe`` of every non-empty bin, with its feature's ``information_value``."""
     feature = Window.partitionBy("feature")
     responders, non_responders = (F.col(name) + SMOOTHING for name in ("responders", "non_responders"))
@@ -34,7 +30,9 @@ def weights_of_evidence(values: DataFrame, edges: Mapping[str, Sequence[float]])
         "b": non_responders / F.sum(non_responders).over(feature),
     }
     return (
-        class_counts(with_bins(values, edges), ["feature", "bin"])
+        count_in_bins(labelled_inputs, edges, "label")
+        .groupBy("feature", "bin")
+        .agg(F.expr("sum(rows * label) AS responders"), F.expr("sum(rows * (1 - label)) AS non_responders"))
         .withColumns(shares)
         .withColumn("woe", F.expr("ln(a / b)"))
         .withColumn("information_value", F.expr("sum((a - b) * woe)").over(feature))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.common import finite_or_null
 from offerscore.functions.features import CAPS, MODEL_INPUTS, capped
-from offerscore.operators.quantiles import approximate_quantiles, exact_percentiles, feature_values
+from offerscore.operators.batches import as_doubles
+from offerscore.operators.columns import feature_values
+from offerscore.operators.joins import one_row_each
+from offerscore.operators.quantiles import exact_percentiles, summarize
 from offerscore.schema import NUMERIC
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import local_table
@@ -21,8 +24,7 @@ def profile_inputs(features: DataFrame) -> DataFrame:
     Null, NaN and infinite values count as missing. Distinct values are counted for the source columns only.
     """
     inputs = materialize(features.select(*MODEL_INPUTS))
-    values = feature_values(inputs, MODEL_INPUTS)
-    moments = values.groupBy("feature").agg(
+    moments = feature_values(inputs, MODEL_INPUTS).groupBy("feature").agg(
         F.count("value").alias("present_rows"),
         F.count_if(F.col("value").isNull()).alias("missing_rows"),
         F.min("value").alias("min_value"),
@@ -31,7 +33,8 @@ def profile_inputs(features: DataFrame) -> DataFrame:
         F.stddev_samp("value").alias("stddev_value"),
     )
     distinct = feature_values(inputs, NUMERIC).groupBy("feature").agg(F.count_distinct("value").alias("distinct"))
-    return _per_feature(MODEL_INPUTS, moments, distinct, exact_percentiles(values, [0.5])).select(
+    medians = exact_percentiles(inputs, MODEL_INPUTS, [0.5])
+    return one_row_each("feature", MODEL_INPUTS, moments, distinct, medians).select(
         "feature",
         F.zeroifnull("present_rows").alias("present_rows"),
         F.zeroifnull("missing_rows").alias("missing_rows"),
@@ -45,13 +48,15 @@ def profile_inputs(features: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(features: DataFrame, percents: Sequence[int] = MONITORED_PERCENTS) -> DataFrame:
-    """Approximate percentiles of every model input, from one pass that shuffles only sketches."""
-    sketches = approximate_quantiles(feature_values(features, MODEL_INPUTS), [percent / 100 for percent in percents])
-    return (
-        _per_feature(MODEL_INPUTS, sketches)
-        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-        .selectExpr("feature", "pct", "zeroifnull(present_rows) AS present_rows", "get(quantiles, place) AS value")
-    )
+    """Percentiles of every model input: real values within 0.08% of their rank, from one pass over the rows."""
+    summaries = summarize(as_doubles(features, MODEL_INPUTS))
+    rows = []
+    for column, name in enumerate(MODEL_INPUTS):
+        summary = summaries.get(column)
+        present = summary.rows if summary else 0
+        for percent in percents:
+            rows.append((name, percent, present, summary.at_ranks(percent * present / 100) if summary else None))
+    return local_table(features.sparkSession, rows, "feature string, pct int, present_rows bigint, value double")
 
 
 def check_caps(records: DataFrame) -> DataFrame:
@@ -74,8 +79,8 @@ def check_caps(records: DataFrame) -> DataFrame:
             F.avg(F.when(value.isNotNull(), F.col("kept"))).alias("mean_capped"),
         )
     )
-    tails = exact_percentiles(feature_values(amounts, list(CAPS)), [0.01, 0.99])
-    return _per_feature(list(CAPS), effects, tails).select(
+    tails = exact_percentiles(amounts, list(CAPS), [0.01, 0.99])
+    return one_row_each("feature", CAPS, effects, tails).select(
         "feature",
         *(F.zeroifnull(name).alias(name) for name in ("nan_rows", "finite_rows", "below_cap", "above_cap")),
         F.col("percentiles")[0].alias("p01"),
@@ -83,11 +88,3 @@ def check_caps(records: DataFrame) -> DataFrame:
         "mean_raw",
         "mean_capped",
     )
-
-
-def _per_feature(features: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """One row for each of the features, with what the tables say about it. They have a row per feature at most."""
-    rows = local_table(tables[0].sparkSession, [(name,) for name in features], "feature string")
-    for table in tables:
-        rows = rows.join(F.broadcast(table), "feature", "left")
-    return rows

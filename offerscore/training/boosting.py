@@ -7,6 +7,9 @@ Passes over the data are what costs, and growing one level of one tree per pass,
 of them for 100 trees of depth 3. Here each pass plants a few trees, each with its own random half of the
 inputs, and deepens all unfinished trees by one level. Leaf values always come from current gradients. The
 same model takes 22 passes, and any number of fits share them.
+
+Bin edges are exact quantiles and gradients are summed on a fixed grid, without rounding. The model thus
+depends on the rows alone, not on their order, their partitions or the retries of a task.
 """
 
 import math
@@ -21,15 +24,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from offerscore.functions.features import MODEL_INPUTS
-from offerscore.functions.walk import Walk
+from offerscore.functions.walk import Walk, probabilities_of
 from offerscore.model import Leaf, Node, Split, TreeModel, leaves_of, map_leaves
-from offerscore.operators.batches import arrays_of, as_doubles, use_all_cores
+from offerscore.operators.batches import Arrays, arrays_of, as_doubles, in_chunks, use_all_cores
 from offerscore.operators.metrics import class_counts
-from offerscore.operators.quantiles import approximate_quantiles, feature_values
+from offerscore.operators.quantiles import equal_steps, order_statistics
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import arrow_schema
 
 BINS = 32
+# Sums of multiples of this step are exact in a double for over 30 billion rows.
+GRADIENT_STEP = 2.0**-18
 _SPLITS_SCHEMA = "fit int, sapling int, node_no int, value double, feature string, bin int, left double, right double"
 
 
@@ -83,12 +88,12 @@ class _Fit:
         self.plant()
 
 
-def fit_boosted_trees(rows: DataFrame, settings: Sequence[Boosting]) -> list[TreeModel]:
-    """One model for each of the settings, from rows with the model inputs, a 0/1 ``label`` and a ``fold``.
+def fit_boosted_trees(stored: DataFrame, settings: Sequence[Boosting]) -> list[TreeModel]:
+    """One model for each of the settings, from stored rows with the model inputs, a 0/1 ``label`` and a ``fold``.
 
     Fails unless every fit sees both labels. Bin edges are shared by all fits and ignore the labels.
     """
-    inputs = materialize(as_doubles(rows, MODEL_INPUTS, keep=["label", "fold"]))
+    inputs = as_doubles(stored, MODEL_INPUTS, keep=["label", "fold"])
     folds = class_counts(inputs, ["fold"]).collect()
     fits = [_Fit(each, _response_rate(folds, each.held_out_fold)) for each in settings]
     edges = _bin_edges(inputs)
@@ -109,12 +114,12 @@ def _response_rate(folds: Sequence[Row], held_out_fold: int | None) -> float:
 
 
 def _bin_edges(inputs: DataFrame) -> dict[str, np.ndarray]:
-    """Ascending edges of each input. Those after its quantiles are the largest double, above which lies only missing."""
-    quantiles = approximate_quantiles(feature_values(inputs, MODEL_INPUTS), [k / (BINS - 1) for k in range(1, BINS - 1)])
+    """Ascending edges of each input: its quantiles, then the largest double, above which lie only missing values."""
+    quantiles = order_statistics(inputs, MODEL_INPUTS, lambda count: equal_steps(count, BINS - 2))
     edges = {}
-    for row in quantiles.collect():
-        distinct = sorted(set(row.quantiles or ()))
-        edges[row.feature] = np.array(distinct + [sys.float_info.max] * (BINS - 1 - len(distinct)))
+    for name in MODEL_INPUTS:
+        distinct = sorted(set(quantiles[name][1])) if name in quantiles else []
+        edges[name] = np.array(distinct + [sys.float_info.max] * (BINS - 1 - len(distinct)))
     return edges
 
 
@@ -148,9 +153,10 @@ def _find_splits(binned: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for batch in batches:
+        for chunk in in_chunks(batches):
+            walks = {fold: _walk_without(chunk, fold) for fold in {fit.settings.held_out_fold for fit in fits}}
             for index, fit in enumerate(fits):
-                for sapling, histogram in enumerate(_histograms(arrays_of(batch), fit)):
+                for sapling, histogram in enumerate(_histograms(walks[fit.settings.held_out_fold], fit)):
                     totals[index, sapling] = totals.get((index, sapling), 0) + histogram
         rows = [{"fit": index, "sapling": sapling, "sums": sums.tobytes()} for (index, sapling), sums in totals.items()]
         yield from pa.Table.from_pylist(rows).to_batches()
@@ -172,16 +178,24 @@ def _find_splits(binned: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
     return histograms.repartition("fit", "sapling").mapInArrow(choose, _SPLITS_SCHEMA).collect()
 
 
-def _histograms(columns: Mapping[str, np.ndarray], fit: _Fit) -> Iterator[np.ndarray]:
+def _walk_without(chunk: Arrays, fold: int | None) -> Walk:
+    used = np.flatnonzero(chunk["fold"] != fold)
+    return Walk({name: values.take(used) for name, values in chunk.items()})
+
+
+def _histograms(walk: Walk, fit: _Fit) -> Iterator[np.ndarray]:
     """For each sapling, sums of residuals and of weights, indexed by [feature, which of the two, leaf, bin]."""
-    used = np.flatnonzero(columns["fold"] != fit.settings.held_out_fold)
-    walk = Walk({name: values.take(used) for name, values in columns.items()})
-    probability = 1 / (1 + np.exp(-walk.margin(fit.finished)))
-    terms = (walk.inputs["label"] - probability, probability * (1 - probability))
+    probability = probabilities_of(walk.margin(fit.finished))
+    exact_terms = (walk.inputs["label"] - probability, probability * (1 - probability))
+    residual, weight = (np.rint(term / GRADIENT_STEP) * GRADIENT_STEP for term in exact_terms)
+    # As the parts of a complex number, both are added up in one sweep over the rows.
+    both = residual + 1j * weight
     for root, _, features in fit.saplings:
-        first_slot, slots = walk.positions(root).astype(np.intp) * BINS, len(leaves_of(root)) * BINS
-        places = (first_slot + walk.inputs[name] for name in features)
-        yield np.array([[np.bincount(place, term, slots) for term in terms] for place in places], float)
+        first_slot = walk.positions(root).astype(np.intp) * BINS
+        sums = np.zeros((len(features), len(leaves_of(root)) * BINS), complex)
+        for histogram, name in zip(sums, features):
+            np.add.at(histogram, first_slot + walk.inputs[name], both)
+        yield np.stack([sums.real, sums.imag], axis=1)
 
 
 def _best_splits(sums: np.ndarray, sapling: _Sapling, settings: Boosting) -> Iterator[dict]:

@@ -1,20 +1,37 @@
-"""Refresh a model on current labels: keep every split, and recompute the leaf values tree by tree."""
+"""Refresh a model on current labels: keep every split, and recompute the leaf values tree by tree.
 
+Each tree's values depend on the trees before it, yet one pass over the customers serves several trees.
+Write ``q = tanh(margin / 2)``, so that the probability is ``(1 + q) / 2``. Adding ``d`` to the margin turns
+``q`` into ``(q + t) / (1 + q * t)`` with ``t = tanh(d / 2)``, which is a power series in ``q``. Customers who
+share their leaves in the next few trees also share ``d``. Spark therefore sums the powers of ``q`` per
+combination of leaves, and each of those trees follows from the sums, to the precision of a double.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
+from operator import mul
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions import trees
 from offerscore.functions.common import sql_double
-from offerscore.model import Leaf, TreeModel, leaves_of, map_leaves
+from offerscore.model import Leaf, Node, TreeModel, leaves_of, map_leaves
+from offerscore.operators.batches import arrays_of
 from offerscore.operators.metrics import labelled
 from offerscore.operators.scoring import with_tree_columns
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import local_table
 
-# Margins are stored after this many trees, so that no pass has to add up more lookups than that.
-TREES_PER_CHECKPOINT = 10
+# A pass covers as many trees as have at most this many combinations of leaves, which bounds what it returns.
+MAX_COMBINATIONS = 32_768
+# With these powers, the series is off by less than 1e-13 while no margin has moved further than the limit.
+POWERS = 20
+SHIFT_LIMIT = 0.35
+# Margins are stored after about this many trees, so that no pass has to add up many more lookups than that.
+TREES_PER_CHECKPOINT = 20
 
 
 def refit_leaves(
@@ -23,34 +40,69 @@ def refit_leaves(
     """The refreshed model, and a table of each leaf's labelled customers and its old and new value.
 
     A leaf's new value is one damped Newton step from the margins that the earlier refreshed trees give.
-    Each tree thus needs its own pass; the trees are walked only once, and the passes read leaf positions.
+    The trees are walked only once; the passes read stored leaf positions.
     """
     reached = with_tree_columns(labelled(features), {"leaves": trees.leaf_positions(model)})
-    rows = reached.select("label", "leaves", F.lit(model.base_margin).alias("margin"))
-    refreshed, report = [], []
-    for first in range(0, len(model.trees), TREES_PER_CHECKPOINT):
-        rows, margin = materialize(rows), "margin"
-        for offset, root in enumerate(model.trees[first : first + TREES_PER_CHECKPOINT]):
-            sums = _leaf_sums(rows, f"leaves[{offset}]", margin)
-            new_leaves = {}
-            for position, leaf in enumerate(leaves_of(root)):
-                customers, residual, weight = sums.get(position, (0, 0.0, 0.0))
-                new_leaves[leaf] = Leaf(leaf.node_no, learning_rate * residual / (weight + l2))
-                report.append((first + offset + 1, leaf.node_no, customers, leaf.value, new_leaves[leaf].value))
+    rows = materialize(reached.select("label", "leaves", F.lit(model.base_margin).alias("margin")))
+    refreshed, report, unstored = [], [], []
+    while ahead := _fitting_one_pass(model.trees[len(refreshed) :]):
+        if len(unstored) >= TREES_PER_CHECKPOINT:
+            remaining = f"slice(leaves, {len(unstored) + 1}, {len(model.trees)})"
+            rows = materialize(rows.selectExpr("label", f"{remaining} AS leaves", f"{_margin(unstored)} AS margin"))
+            unstored = []
+        combinations = _Combinations(rows, unstored, len(ahead))
+        for root, positions in zip(ahead, combinations.positions):
+            if not combinations.is_precise():
+                break
+            leaves = leaves_of(root)
+            customers, residual, weight = (np.bincount(positions, each, len(leaves)) for each in combinations.sums())
+            values = learning_rate * residual / (weight + l2)
+            combinations.shift += values[positions]
+            unstored.append(values)
+            new_leaves = {leaf: Leaf(leaf.node_no, float(value)) for leaf, value in zip(leaves, values)}
             refreshed.append(map_leaves(root, new_leaves.get))
-            margin += f" + array({', '.join(sql_double(leaf.value) for leaf in new_leaves.values())})[leaves[{offset}]]"
-        remaining = f"slice(leaves, {TREES_PER_CHECKPOINT + 1}, {len(model.trees)})"
-        rows = rows.selectExpr("label", f"{remaining} AS leaves", f"{margin} AS margin")
+            for (old, new), count in zip(new_leaves.items(), customers):
+                report.append((len(refreshed), old.node_no, int(count), old.value, new.value))
 
     schema = "tree_no int, node_no int, labelled bigint, old_value double, new_value double"
     return replace(model, version=version, trees=tuple(refreshed)), local_table(features.sparkSession, report, schema)
 
 
-def _leaf_sums(rows: DataFrame, position: str, margin: str) -> dict[int, tuple[int, float, float]]:
-    """The customers, summed residual and summed weight at each reached leaf of one tree."""
-    sums = (
-        rows.selectExpr("label", f"{position} AS position", f"1 / (1 + exp(-({margin}))) AS p")
-        .groupBy("position")
-        .agg(F.expr("struct(count(*), sum(label - p), sum(p * (1 - p)))"))
-    )
-    return dict(sums.collect())
+def _fitting_one_pass(roots: Sequence[Node]) -> Sequence[Node]:
+    combinations = accumulate((len(leaves_of(root)) for root in roots[:TREES_PER_CHECKPOINT]), mul)
+    return roots[: max(1, sum(number <= MAX_COMBINATIONS for number in combinations))]
+
+
+def _margin(unstored: Sequence[np.ndarray]) -> str:
+    """The stored margin plus the new leaf values of the first trees in ``leaves``."""
+    lookups = (f"array({', '.join(map(sql_double, values))})[leaves[{tree}]]" for tree, values in enumerate(unstored))
+    return " + ".join(["margin", *lookups])
+
+
+class _Combinations:
+    """One pass: the customers' sums per combination of leaves in the next trees, and how far each has moved since."""
+
+    def __init__(self, rows: DataFrame, unstored: Sequence[np.ndarray], next_trees: int) -> None:
+        leaves = [F.expr(f"leaves[{len(unstored) + tree}] AS leaf_{tree}") for tree in range(next_trees)]
+        powers = [F.expr(f"sum({' * '.join(['1D', *'q' * power])}) AS q_{power}") for power in range(POWERS + 1)]
+        sums = (
+            rows.selectExpr("label", "leaves", f"tanh(({_margin(unstored)}) / 2) AS q")
+            .groupBy(*leaves)
+            .agg(F.sum("label").alias("responders"), *powers)
+        )
+        columns = list(arrays_of(sums.toArrow()).values())
+        self.positions, self.responders = columns[:next_trees], columns[next_trees]
+        self.powers = np.array(columns[next_trees + 1 :])
+        self.shift = np.zeros(len(self.responders))
+
+    def is_precise(self) -> bool:
+        """Whether ``sums`` can still be trusted; it always can before the first shift."""
+        return np.abs(self.shift).max(initial=0) <= SHIFT_LIMIT
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each combination's customers, sum of ``label - p`` and sum of ``p * (1 - p)``, at the shifted margins."""
+        t, k = np.tanh(self.shift / 2), np.arange(POWERS - 1)[:, None]
+        customers, series = self.powers[0], (1 - t * t) * (-t) ** k
+        shifted_q = customers * t + (series * self.powers[1:-1]).sum(axis=0)
+        weight = ((k + 1) * series * (self.powers[:-2] - self.powers[2:])).sum(axis=0) / 4
+        return customers, self.responders - (customers + shifted_q) / 2, weight

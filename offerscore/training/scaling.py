@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import sql_double
-from offerscore.operators.quantiles import feature_values
+from offerscore.operators.columns import feature_values
 
 
 class Scaling(NamedTuple):

@@ -10,16 +10,18 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.functions import trees
+from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.metrics import clip
 from offerscore.functions.scores import DEFAULT_SCALE, sigmoid
 from offerscore.model import Leaf, Node, Split, TreeModel
 from offerscore.operators.quantiles import quantile_edges
 from offerscore.operators.scoring import with_tree_columns
-from offerscore.quality.information_value import labelled_values, weights_of_evidence
+from offerscore.quality.information_value import weights_of_evidence
 from offerscore.sources.tables import local_table
 from offerscore.training.logistic import fit_logistic
 
@@ -91,13 +93,12 @@ def fit_scorecard(
 
     Inputs below ``min_information_value`` are left out, except that the best one always stays.
     """
-    values = labelled_values(train)
-    edges = {name: sorted(set(found)) for name, found in quantile_edges(values, bins).items()}
-    evidence = weights_of_evidence(values, edges).collect()
+    edges = {name: np.unique(found) for name, found in quantile_edges(train, MODEL_INPUTS, bins).items()}
+    evidence = weights_of_evidence(train, edges).collect()
     strength = {row.feature: row.information_value for row in evidence}
     needed = min(min_information_value, max(strength.values(), default=0.0))
     chosen = [
-        _characteristic(name, edges.get(name, []), {row.bin: row.woe for row in evidence if row.feature == name})
+        _characteristic(name, edges[name], {row.bin: row.woe for row in evidence if row.feature == name})
         for name in sorted(strength)
         if strength[name] >= needed
     ]
@@ -108,7 +109,7 @@ def fit_scorecard(
     return Scorecard(round(POINTS_AT_EVEN_ODDS + POINTS_PER_LOG_ODDS * intercept), tuple(scaled))
 
 
-def _characteristic(feature: str, edges: Sequence[float], woe_by_bin: dict[int, float]) -> Characteristic:
+def _characteristic(feature: str, edges: np.ndarray, woe_by_bin: dict[int, float]) -> Characteristic:
     """An input's weights of evidence. A bin that no training value fell into joins the one below it."""
     filled = sorted(number for number in woe_by_bin if number > 1)
     # Edges are values to nine decimals and belong to the bin below, so each cut lies just above its edge.

@@ -1,23 +1,25 @@
 """Train and test tree models on separate customers: by campaign date, or by cross-validation."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscore.evaluation.stages import staged_margins
+from offerscore.evaluation.margins import evaluate_scorers
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.scores import sigmoid
+from offerscore.functions.walk import Walk
 from offerscore.model import TreeModel
-from offerscore.operators.columns import union_by_name
-from offerscore.operators.metrics import class_counts, evaluate, labelled, roc_auc, with_label
+from offerscore.operators.batches import Arrays, as_doubles
+from offerscore.operators.metrics import class_counts, evaluate, labelled, with_label
 from offerscore.operators.scoring import with_margins
 from offerscore.schema import DATE, KEY
 from offerscore.sources.model_store import load_model, save_model
 from offerscore.sources.scratch import materialize
-from offerscore.sources.tables import write_table
+from offerscore.sources.tables import local_table, write_table
 from offerscore.training.boosting import Boosting, fit_boosted_trees
 
 log = logging.getLogger(__name__)
@@ -70,26 +72,31 @@ def cross_validate(
     smaller models are prefixes of the largest, so each depth and fold is fitted once. Fails if a fold
     lacks either label.
     """
-    dated = labelled(features).where(F.col(DATE).isNotNull())
-    rows = materialize(dated.select("label", (F.col("campaign_month") % folds).alias("fold"), *MODEL_INPUTS))
-    counts = class_counts(rows, ["fold"]).where("responders > 0 AND non_responders > 0").collect()
-    if len(counts) < folds:
+    dated = labelled(features).where(F.col(DATE).isNotNull()).withColumn("fold", F.col("campaign_month") % folds)
+    rows = materialize(as_doubles(dated, MODEL_INPUTS, keep=["label", "fold"]))
+    if class_counts(rows, ["fold"]).where("responders > 0 AND non_responders > 0").count() < folds:
         raise ValueError("Every fold needs both responders and non-responders")
-    fold_rows = {row.fold: row.responders + row.non_responders for row in counts}
-
-    settings = [Boosting("candidate", max(sizes), depth, held_out_fold=fold) for depth in depths for fold in range(folds)]
-    held_out = [
-        staged_margins(rows.where(F.col("fold") == each.held_out_fold), model, sizes).selectExpr(
-            f"{each.max_depth} AS max_depth",
-            "trees_used AS trees",
-            f"{each.held_out_fold} AS fold",
-            f"{fold_rows[each.held_out_fold]}L AS fold_rows",
-            "label",
-            "prediction_margin",
-        )
-        for each, model in zip(settings, fit_boosted_trees(rows, settings))
-    ]
-    return roc_auc(union_by_name(held_out), ["max_depth", "trees", "fold", "fold_rows"], value="prediction_margin")
+    sizes = sorted(set(sizes))
+    settings = [Boosting("candidate", sizes[-1], depth, fold) for depth in depths for fold in range(folds)]
+    models = fit_boosted_trees(rows, settings)
+
+    def held_out_margins(chunk: Arrays) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for each, model in zip(settings, models):
+            held_out = {name: values[chunk["fold"] == each.held_out_fold] for name, values in chunk.items()}
+            stages = enumerate(Walk(held_out).stages(model), 1)
+            yield from ((margins, held_out["label"]) for trees, margins in stages if trees in sizes)
+
+    candidates = [(each.max_depth, trees, each.held_out_fold) for each in settings for trees in sizes]
+    scorers = local_table(
+        features.sparkSession,
+        [(scorer, *candidate) for scorer, candidate in enumerate(candidates)],
+        "scorer bigint, max_depth int, trees int, fold int",
+    )
+    return (
+        evaluate_scorers(rows, held_out_margins)
+        .join(F.broadcast(scorers), "scorer")
+        .selectExpr("max_depth", "trees", "fold", "evaluation_rows AS fold_rows", "roc_auc")
+    )
 
 
 def rank_settings(fold_results: DataFrame) -> DataFrame:
