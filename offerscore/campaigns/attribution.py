@@ -17,9 +17,8 @@ def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int =
     """
     responses = events.select("response_id", KEY, "responded_at", "response_channel", "deposit_amount").distinct()
     seconds_into_day = "CAST(responded_at - CAST(date(responded_at) AS timestamp_ntz) AS decimal(11, 6))"
-    daily = responses.groupBy(
-        KEY, F.col("responded_at").cast("date").alias("day"), clean_category("response_channel").alias("response_channel")
-    ).agg(
+    day, channel = F.col("responded_at").cast("date"), clean_category("response_channel")
+    daily = responses.groupBy(KEY, day.alias("day"), channel.alias("response_channel")).agg(
         F.count("*").alias("responses"),
         F.sum("deposit_amount").alias("deposits"),
         F.expr(f"double(sum({seconds_into_day})) / 86400 AS part_days"),
@@ -28,6 +27,7 @@ def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int =
     offers = scores.groupBy(KEY).agg(F.collect_list(offer).alias("offers"))
 
     open_offers = F.filter("offers", lambda made: F.datediff("day", made["run_date"]).between(0, window_days - 1))
+    days_waited = F.expr("responses * datediff(day, credited.run_date) + part_days")
     return (
         daily.join(offers, KEY, "left")
         .withColumn("credited", F.array_max(open_offers))
@@ -36,6 +36,6 @@ def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int =
             F.sum("responses").alias("responses"),
             F.count_distinct(KEY).alias("customers"),
             F.expr("CAST(coalesce(sum(deposits), 0) AS decimal(24, 2)) AS deposit_total"),
-            F.expr("sum(responses * datediff(day, credited.run_date) + part_days) / sum(responses) AS mean_days_to_response"),
+            (F.sum(days_waited) / F.sum("responses")).alias("mean_days_to_response"),
         )
     )

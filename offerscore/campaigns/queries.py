@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.campaigns.attribution import attribute_responses
 from offerscore.campaigns.control_group import assign_control_group
-from offerscore.campaigns.targeting import branch_leads, percentile_ranks, swap_sets, target_list
+from offerscore.campaigns.targeting import branch_leads, export_target_lists, percentile_ranks, swap_sets, target_list
 from offerscore.datasets import RUN_DATE, customer_features, logged_scores, scored_customers
 from offerscore.model import PRODUCTION_VERSION
-from offerscore.sources.dated_store import DatedStore
 from offerscore.sources.model_store import load_models
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, write_table
@@ -18,8 +17,7 @@ CHALLENGER_VERSION = "2.0"
 def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best tenth of the contactable customers, stored as one list per channel for the run date."""
     targets = target_list(scored_customers(spark, data_dir))
-    path = DatedStore(spark, new_folder(spark, "target-lists")).path(RUN_DATE)
-    return write_table(targets, path, partition_by=["contact_channel"]).select(*targets.columns)
+    return export_target_lists(targets, new_folder(spark, "target-lists"), RUN_DATE)
 
 
 def top_customers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:

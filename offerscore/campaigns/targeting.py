@@ -1,5 +1,6 @@
 """Choose customers by their margin. Equal margins go to the lower customer id."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,9 @@ from offerscore.operators.metrics import with_label
 from offerscore.operators.ordered import rank_totals, with_positions
 from offerscore.operators.scoring import with_margins
 from offerscore.schema import KEY
+from offerscore.sources.dated_store import DatedStore
 from offerscore.sources.scratch import materialize
+from offerscore.sources.tables import write_table
 
 
 def target_list(scored: DataFrame, share: float = 0.1) -> DataFrame:
@@ -27,6 +30,12 @@ def target_list(scored: DataFrame, share: float = 0.1) -> DataFrame:
     )
 
 
+def export_target_lists(targets: DataFrame, root: str, run_date: date | str) -> DataFrame:
+    """Store one list per contact channel, replacing the run date's earlier lists, and return them as stored."""
+    path = DatedStore(targets.sparkSession, root).path(run_date)
+    return write_table(targets, path, partition_by=["contact_channel"]).select(*targets.columns)
+
+
 def branch_leads(scored: DataFrame, leads: int = 20) -> DataFrame:
     """Each branch's best customers. Spark keeps only ``leads`` rows per branch on the map side already."""
     customers = materialize(scored.select(KEY, "branch_code", "prediction_margin", "probability", "score"))
@@ -41,11 +50,11 @@ def branch_leads(scored: DataFrame, leads: int = 20) -> DataFrame:
 def percentile_ranks(scored: DataFrame) -> DataFrame:
     """Each customer's exact rank (1 is best, ties share it) and percentile, overall and in their segment."""
     ranked = materialize(scored.select(KEY, "customer_segment", "prediction_margin", F.lit(1).alias("one")))
-    at_most = F.col("one_below") + F.col("one_tied")
+    at_most, everyone = F.col("one_below") + F.col("one_tied"), F.col("one_total")
     for scope, group_by in (("overall", []), ("segment", ["customer_segment"])):
         ranked = (
             rank_totals(ranked, ["one"], "prediction_margin", KEY, group_by)
-            .withColumns({f"{scope}_rank": 1 + F.col("one_total") - at_most, f"{scope}_percentile": at_most / F.col("one_total")})
+            .withColumns({f"{scope}_rank": 1 + everyone - at_most, f"{scope}_percentile": at_most / everyone})
             .drop("one_below", "one_tied", "one_total")
         )
     return ranked.drop("prediction_margin", "one")
@@ -53,8 +62,8 @@ def percentile_ranks(scored: DataFrame) -> DataFrame:
 
 def swap_sets(features: DataFrame, champion: TreeModel, challenger: TreeModel, share: float = 0.1) -> DataFrame:
     """Whom the challenger would add to and drop from the champion's campaign, by segment, and how they responded."""
-    customers = with_label(with_margins(features, [champion, challenger])).select(KEY, "customer_segment", "label", "margins")
-    customers = materialize(customers)
+    scored = with_label(with_margins(features, [champion, challenger]))
+    customers = materialize(scored.select(KEY, "customer_segment", "label", "margins"))
     margins = customers.select(KEY, F.explode("margins").alias("model_version", "prediction_margin"))
     ranked = with_positions(margins, _best_first(), ["model_version"])
     is_last_chosen = _is_within(share) & ~_is_within(share, F.col("position") + 1)

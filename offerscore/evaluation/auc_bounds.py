@@ -23,7 +23,9 @@ def auc_summaries(scored: DataFrame) -> DataFrame:
 
 def bound_auc(summaries: DataFrame) -> DataFrame:
     """Bounds and their midpoint for each ``run`` alone, and pooled with all earlier runs (``to_date``)."""
-    empty_bins = F.expr(f"transform(sequence(0, {BINS - 1}), bin -> struct(bin, 0L AS responders, 0L AS non_responders))")
+    empty_bins = F.expr(
+        f"transform(sequence(0, {BINS - 1}), bin -> struct(bin, 0L AS responders, 0L AS non_responders))"
+    )
     bins = (
         summaries.select("run_date", F.inline(F.concat("histogram", empty_bins)))
         .repartition("bin")
@@ -42,8 +44,9 @@ def bound_auc(summaries: DataFrame) -> DataFrame:
     pairs = F.sum(responders) * F.sum("non_responders")
     lower = clip(F.try_divide(F.sum(responders * (F.col("through") - F.col("non_responders"))), pairs), 0.0, 1.0)
     upper = clip(F.try_divide(F.sum(responders * F.col("through")), pairs), 0.0, 1.0)
+    lower_bins = Window.partitionBy("run_date", "scope").orderBy("bin")
     return (
-        scopes.withColumn("through", F.sum("non_responders").over(Window.partitionBy("run_date", "scope").orderBy("bin")))
+        scopes.withColumn("through", F.sum("non_responders").over(lower_bins))
         .groupBy("run_date", "scope")
         .agg(
             F.sum(F.col("responders") + F.col("non_responders")).alias("evaluation_rows"),

@@ -35,8 +35,9 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 200, confidence: flo
             f"{RANGE} int, run_date date, resample int, " + ", ".join(f"{name} double" for name in _TOTALS),
         )
     )
+    right = F.expr("sum(true_positive + non_responders - false_positive)")
     metrics = ranges.groupBy("run_date", "resample").agg(
-        F.expr("try_divide(sum(true_positive + non_responders - false_positive), sum(responders + non_responders)) AS accuracy"),
+        F.try_divide(right, F.expr("sum(responders + non_responders)")).alias("accuracy"),
         F.expr("try_divide(sum(true_positive), sum(true_positive + false_positive)) AS precision"),
         F.expr("try_divide(sum(true_positive), sum(responders)) AS recall"),
         auc_of_ranges().alias("roc_auc"),
@@ -55,7 +56,10 @@ def bootstrap_intervals(scored: DataFrame, resamples: int = 200, confidence: flo
         metrics.withColumn("has_both_labels", F.col("roc_auc").isNotNull())
         .unpivot(["run_date", "resample", "has_both_labels"], list(_METRICS), "metric", "value")
         .groupBy("run_date", "metric")
-        .agg(F.bool_or("has_both_labels").alias("kept"), *(F.zeroifnull(figure).alias(name) for name, figure in figures.items()))
+        .agg(
+            F.bool_or("has_both_labels").alias("kept"),
+            *(F.zeroifnull(figure).alias(name) for name, figure in figures.items()),
+        )
         .where("kept")
         .drop("kept")
     )
@@ -94,8 +98,8 @@ def _resample_range(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterat
                 _add_cells(total, {name: column[places[start : start + _CHUNK_ROWS]] for name, column in cells.items()})
     for (range_no, run_date), total in totals.items():
         numbers = np.arange(resamples + 1, dtype=np.int32)
-        labels = {RANGE: np.full_like(numbers, range_no), "run_date": np.full(len(numbers), run_date), "resample": numbers}
-        yield pa.record_batch({**labels, **dict(zip(_TOTALS, total))})
+        place = {RANGE: np.full_like(numbers, range_no), "run_date": np.full(len(numbers), run_date)}
+        yield pa.record_batch({**place, "resample": numbers, **dict(zip(_TOTALS, total))})
 
 
 def _add_cells(total: np.ndarray, cells: dict[str, np.ndarray]) -> None:

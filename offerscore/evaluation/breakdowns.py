@@ -34,8 +34,8 @@ def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) ->
 
 def age_fairness(scored: DataFrame, bands: Sequence[tuple[int, int]] = AGE_BANDS) -> DataFrame:
     """Selection and error rates by age band. ``impact_ratio`` compares a band with the most selected one."""
-    band = F.coalesce(*(F.when(F.col("age").between(low, high), f"{low}-{high}") for low, high in bands), F.lit("unknown"))
-    rates = scored.groupBy(band.alias("age_band")).agg(
+    names = [F.when(F.col("age").between(low, high), f"{low}-{high}") for low, high in bands]
+    rates = scored.groupBy(F.coalesce(*names, F.lit("unknown")).alias("age_band")).agg(
         F.count("*").alias("customers"),
         F.avg("prediction").alias("selection_rate"),
         F.avg(F.when(F.col(TARGET) == 1, F.col("prediction"))).alias("true_positive_rate"),

@@ -35,7 +35,8 @@ def compare_models(
         F.explode("margins").alias("model_version", "prediction_margin"),
     )
     stored = write_table(with_outcomes(per_model), f"{output}/scores", partition_by=["model_version"])
-    agreement = stored.groupBy("model_version").agg(F.expr("avg(int(prediction = champion_prediction)) AS agreement_rate"))
+    agrees = F.expr("int(prediction = champion_prediction)")
+    agreement = stored.groupBy("model_version").agg(F.avg(agrees).alias("agreement_rate"))
     return write_reports(
         evaluate(stored, ["model_version"]).join(F.broadcast(agreement), "model_version"),
         "model_version",

@@ -37,7 +37,7 @@ def sweep_cutoffs(scored: DataFrame, scale: ScoreScale = DEFAULT_SCALE) -> DataF
 
 
 def reliability_table(scored: DataFrame, by: Sequence[str] = ("run_date",)) -> DataFrame:
-    """Predicted against actual response rate by probability bin, with each group's Brier score and calibration error."""
+    """Predicted against actual response rate by probability bin, with Brier score and calibration error per group."""
     bins = (
         labelled(scored)
         .groupBy(*by, probability_bin(F.col("probability")).alias("bin"))
@@ -52,5 +52,8 @@ def reliability_table(scored: DataFrame, by: Sequence[str] = ("run_date",)) -> D
     all_rows = F.sum("evaluation_rows").over(group)
     gap = F.col("evaluation_rows") * F.abs(F.col("probability_mean") - F.col("response_rate"))
     return bins.withColumns(
-        {"brier_score": F.sum("squared_error").over(group) / all_rows, "calibration_error": F.sum(gap).over(group) / all_rows}
+        {
+            "brier_score": F.sum("squared_error").over(group) / all_rows,
+            "calibration_error": F.sum(gap).over(group) / all_rows,
+        }
     ).drop("squared_error")

@@ -27,8 +27,8 @@ def curve_points(scored: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """AUC, Gini, Kolmogorov-Smirnov separation and average precision; null unless both labels occur."""
     formulas = {
-        "roc_auc": "sum(responders * (1 - try_divide(non_responders_running - non_responders / 2, non_responders_total)))"
-        " / nullif(sum(responders), 0)",
+        "roc_auc": "sum(responders * (1 - try_divide(non_responders_running - non_responders / 2,"
+        " non_responders_total))) / nullif(sum(responders), 0)",
         "ks": "max(abs(try_divide(responders_running, responders_total)"
         " - try_divide(non_responders_running, non_responders_total)))",
         "average_precision": "sum(responders * (responders_running / (responders_running + non_responders_running)))"
@@ -59,7 +59,9 @@ def gains_table(scored: DataFrame, by: Sequence[str] = ("run_date",)) -> DataFra
     ranked = with_positions(labelled(scored).select(*by, KEY, "probability", "label"), [F.desc("probability"), KEY], by)
     decile = (1 + whole_quotient(10 * (F.col("position") - 1), F.col("group_rows"))).cast("int")
     deciles = ranked.groupBy(*by, decile.alias("decile")).agg(
-        F.count("*").alias("customers"), F.sum("label").alias("responders"), F.min("probability").alias("probability_min")
+        F.count("*").alias("customers"),
+        F.sum("label").alias("responders"),
+        F.min("probability").alias("probability_min"),
     )
     group = Window.partitionBy(*by)
     all_responders = F.sum("responders").over(group)

@@ -1,6 +1,13 @@
 """What the explanation queries return, stated independently in DuckDB SQL for the tests."""
 
-from offerscore.operators.sql import CURRENT_RECORDS, CUSTOMER_FEATURES, SCORED_CUSTOMERS, features_of, scores_of, walk_of
+from offerscore.operators.sql import (
+    CURRENT_RECORDS,
+    CUSTOMER_FEATURES,
+    SCORED_CUSTOMERS,
+    features_of,
+    scores_of,
+    walk_of,
+)
 from offerscore.schema import DATE, NUMERIC
 
 _WITH_OUTAGES = f"""

@@ -11,7 +11,8 @@ from offerscore.operators.metrics import with_label
 from offerscore.sources.tables import local_table
 
 _SCHEMA = (
-    "tree_no int, node_no int, feature string, customers bigint, labelled bigint, responders bigint, missing_routed bigint"
+    "tree_no int, node_no int, feature string, "
+    "customers bigint, labelled bigint, responders bigint, missing_routed bigint"
 )
 
 
@@ -47,4 +48,5 @@ def _count_visits(features: DataFrame, model: TreeModel) -> list[list[int]]:
                 counts += map(np.count_nonzero, (reached, reached & known, reached & responded, reached & lacking))
         return np.reshape(counts, shape)
 
-    return sum_over_chunks(as_doubles(with_label(features), [*MODEL_INPUTS, "label"]), count, shape).astype(int).tolist()
+    customers = as_doubles(with_label(features), [*MODEL_INPUTS, "label"])
+    return sum_over_chunks(customers, count, shape).astype(int).tolist()

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import sql_double
-from offerscore.model import Leaf, Node, TreeModel, leaves_of
+from offerscore.model import Leaf, Node, TreeModel
 
 
 def staged_name(feature: str) -> str:
@@ -45,18 +45,13 @@ def leaf_numbers(model: TreeModel) -> Column:
     return _per_tree([_tree(root, lambda leaf: str(leaf.node_no)) for root in model.trees], "int")
 
 
-def leaf_positions(model: TreeModel) -> Column:
-    """The reached leaf of each tree counted from the left, from 0, as an array in tree order."""
-    return _per_tree([_tree(root, leaves_of(root).index) for root in model.trees], "int")
-
-
 def _leaf_value(leaf: Leaf) -> str:
     return sql_double(leaf.value)
 
 
-def _tree(node: Node, render_leaf: Callable[[Leaf], object]) -> str:
+def _tree(node: Node, render_leaf: Callable[[Leaf], str]) -> str:
     if isinstance(node, Leaf):
-        return str(render_leaf(node))
+        return render_leaf(node)
     condition = f"{staged_name(node.feature)} < {sql_double(node.threshold)}"
     return f"if({condition}, {_tree(node.left, render_leaf)}, {_tree(node.right, render_leaf)})"
 

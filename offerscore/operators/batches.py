@@ -4,17 +4,22 @@ Tasks see one bounded chunk of rows at a time and keep only bounded totals; Spar
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.sources.scratch import materialize
+
 # Enough rows for NumPy rather than Python to set the pace; about 20 MB of model inputs.
 CHUNK_ROWS = 60_000
 
 Arrays = dict[str, np.ndarray]
 
+_PACKED = "packed_chunk"
+
 
 def as_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Only the ``keep`` columns as they are, and the numeric ``columns`` as doubles."""
@@ -32,10 +37,26 @@ def arrays_of(batch: pa.RecordBatch | pa.Table) -> Arrays:
     return {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.column_names}
 
 
+def store_chunks(rows: DataFrame, prepare: Callable[[Arrays], Arrays] = dict) -> DataFrame:
+    """Checkpoint what ``prepare`` makes of each chunk, as one row per chunk, for ``in_chunks`` to read.
+
+    A job that passes over the same rows many times then converts them to arrays only once.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            batch, cell = pa.record_batch(prepare(chunk)), pa.BufferOutputStream()
+            with pa.ipc.new_stream(cell, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({_PACKED: [cell.getvalue().to_pybytes()]})
+
+    return materialize(rows.mapInArrow(pack, f"{_PACKED} binary"))
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    """The rows of a task's batches, about ``CHUNK_ROWS`` at a time."""
+    """The rows of a task's batches, plain or from ``store_chunks``, about ``CHUNK_ROWS`` at a time."""
     waiting, rows = [], 0
-    for batch in batches:
+    for batch in chain.from_iterable(map(_unpacked, batches)):
         waiting.append(batch)
         rows += len(batch)
         if rows >= CHUNK_ROWS:
@@ -60,3 +81,9 @@ def sum_over_chunks(
     total = np.zeros(shape)
     total.flat[slots.to_numpy()] = amounts.to_numpy()
     return total
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    if batch.column_names != [_PACKED]:
+        return [batch]
+    return [pa.ipc.open_stream(cell.as_buffer()).read_next_batch() for cell in batch[_PACKED]]

@@ -73,7 +73,7 @@ def features_of(rows: str) -> str:
 
 
 def walk_of(features: str, version: str | None = "1.0", precision: str = "DOUBLE") -> str:
-    """A WITH clause: the ``numbered`` rows, their ``inputs``, and their ``visits`` to the nodes of one or all models."""
+    """A WITH clause: ``numbered`` rows, their ``inputs``, and their ``visits`` to the nodes of one or all models."""
     chosen = f"model_version = '{version}'" if version else "true"
     return f"""
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM ({features})),

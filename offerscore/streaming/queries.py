@@ -32,7 +32,8 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "ingest")
     records = replay_table(spark, data_dir, "customer_records", "loaded_at")
     run_until_caught_up(spark, ingest_records(records, f"{root}/raw"), f"{root}/checkpoint")
-    return load_summary(spark.read.schema(f"{TABLE_SCHEMAS['customer_records']}, load_date date").parquet(f"{root}/raw"))
+    landed = spark.read.schema(f"{TABLE_SCHEMAS['customer_records']}, load_date date").parquet(f"{root}/raw")
+    return load_summary(landed)
 
 
 def stream_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes at which a customer turned into a credit risk."""
     root = new_folder(spark, "alerts")
     alerts = alert_table(spark, f"{root}/alerts")
-    run_until_caught_up(spark, raise_risk_alerts(_feed(spark, data_dir), alerts, f"{root}/history"), f"{root}/checkpoint")
+    job = raise_risk_alerts(_feed(spark, data_dir), alerts, f"{root}/history")
+    run_until_caught_up(spark, job, f"{root}/checkpoint")
     return alerts.read().drop("batch_id")
 
 

@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame, Row
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk, probabilities_of
 from offerscore.model import Leaf, Node, Split, TreeModel, leaves_of, map_leaves
-from offerscore.operators.batches import Arrays, arrays_of, as_doubles, in_chunks, use_all_cores
+from offerscore.operators.batches import Arrays, as_doubles, in_chunks, store_chunks, use_all_cores
 from offerscore.operators.metrics import class_counts
 from offerscore.operators.quantiles import equal_steps, order_statistics
-from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import arrow_schema
 
 BINS = 32
@@ -97,7 +96,7 @@ def fit_boosted_trees(stored: DataFrame, settings: Sequence[Boosting]) -> list[T
     folds = class_counts(inputs, ["fold"]).collect()
     fits = [_Fit(each, _response_rate(folds, each.held_out_fold)) for each in settings]
     edges = _bin_edges(inputs)
-    binned = materialize(_binned(use_all_cores(inputs), edges))
+    binned = store_chunks(use_all_cores(inputs), lambda chunk: _binned(chunk, edges))
     while growing := [fit for fit in fits if fit.saplings]:
         splits = _find_splits(binned, growing)
         for index, fit in enumerate(growing):
@@ -123,16 +122,9 @@ def _bin_edges(inputs: DataFrame) -> dict[str, np.ndarray]:
     return edges
 
 
-def _binned(inputs: DataFrame, edges: Mapping[str, np.ndarray]) -> DataFrame:
+def _binned(chunk: Arrays, edges: Mapping[str, np.ndarray]) -> Arrays:
     """Each input as the number of its edges at or below it. NaN sorts last, so missing values get the top bin."""
-
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = arrays_of(batch)
-            bins = {name: np.searchsorted(edges[name], values[name], "right").astype(np.int8) for name in MODEL_INPUTS}
-            yield pa.record_batch({"label": batch["label"], "fold": batch["fold"], **bins})
-
-    return inputs.mapInArrow(to_bins, "label int, fold int, " + ", ".join(f"{name} tinyint" for name in MODEL_INPUTS))
+    return chunk | {name: np.searchsorted(edges[name], chunk[name], "right").astype(np.int8) for name in MODEL_INPUTS}
 
 
 def _unbinned(node: Node, edges: Mapping[str, np.ndarray]) -> Node:
@@ -145,7 +137,8 @@ def _unbinned(node: Node, edges: Mapping[str, np.ndarray]) -> Node:
 def _grown(row: Row) -> Node:
     if row.feature is None:
         return Leaf(row.node_no, row.value)
-    return Split(row.node_no, row.feature, row.bin, Leaf(2 * row.node_no, row.left), Leaf(2 * row.node_no + 1, row.right))
+    left, right = Leaf(2 * row.node_no, row.left), Leaf(2 * row.node_no + 1, row.right)
+    return Split(row.node_no, row.feature, row.bin, left, right)
 
 
 def _find_splits(binned: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
@@ -187,15 +180,11 @@ def _histograms(walk: Walk, fit: _Fit) -> Iterator[np.ndarray]:
     """For each sapling, sums of residuals and of weights, indexed by [feature, which of the two, leaf, bin]."""
     probability = probabilities_of(walk.margin(fit.finished))
     exact_terms = (walk.inputs["label"] - probability, probability * (1 - probability))
-    residual, weight = (np.rint(term / GRADIENT_STEP) * GRADIENT_STEP for term in exact_terms)
-    # As the parts of a complex number, both are added up in one sweep over the rows.
-    both = residual + 1j * weight
+    terms = [np.rint(term / GRADIENT_STEP) * GRADIENT_STEP for term in exact_terms]
     for root, _, features in fit.saplings:
-        first_slot = walk.positions(root).astype(np.intp) * BINS
-        sums = np.zeros((len(features), len(leaves_of(root)) * BINS), complex)
-        for histogram, name in zip(sums, features):
-            np.add.at(histogram, first_slot + walk.inputs[name], both)
-        yield np.stack([sums.real, sums.imag], axis=1)
+        first_slot, slots = walk.positions(root).astype(np.intp) * BINS, len(leaves_of(root)) * BINS
+        places = (first_slot + walk.inputs[name] for name in features)
+        yield np.array([[np.bincount(place, term, slots) for term in terms] for place in places], float)
 
 
 def _best_splits(sums: np.ndarray, sapling: _Sapling, settings: Boosting) -> Iterator[dict]:

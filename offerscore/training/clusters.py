@@ -37,7 +37,8 @@ def cluster_customers(
         return points.selectExpr("*", "1 AS cluster", "0D AS distance")
 
     random = np.random.default_rng(seed)
-    _, centres = min((_weighted_kmeans(cells, weights, clusters, random) for _ in range(STARTS)), key=lambda run: run[0])
+    starts = [_weighted_kmeans(cells, weights, clusters, random) for _ in range(STARTS)]
+    _, centres = min(starts, key=lambda start: start[0])
     means, _ = _refine(points, coordinates, centres, centres)
     for _ in range(MAX_STEPS):
         next_means, moved_share = _refine(points, coordinates, means, centres)
@@ -51,7 +52,9 @@ def cluster_customers(
 def describe_clusters(assigned: DataFrame, coordinates: Sequence[str] = BEHAVIOUR) -> DataFrame:
     """Each cluster's size, response rate among its labelled customers, and centre in standard deviations."""
     centre = [F.avg(name).alias(name) for name in coordinates]
-    return assigned.groupBy("cluster").agg(F.count("*").alias("customers"), F.avg("label").alias("response_rate"), *centre)
+    return assigned.groupBy("cluster").agg(
+        F.count("*").alias("customers"), F.avg("label").alias("response_rate"), *centre
+    )
 
 
 def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +74,14 @@ def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.nda
         elif mixed and used * 3 ** len(coordinates) <= MAX_CELLS:
             width /= 2
         else:
-            table = cells.select(*coordinates, "weight").toArrow().sort_by([(name, "ascending") for name in coordinates])
-            *axes, weights = arrays_of(table).values()
+            table = cells.select(*coordinates, "weight").toArrow()
+            *axes, weights = arrays_of(table.sort_by([(name, "ascending") for name in coordinates])).values()
             return np.column_stack(axes), weights
 
 
-def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _weighted_kmeans(
+    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and centres of one k-means++ run on weighted cells."""
     centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
     while len(centres) < min(clusters, len(cells)):
@@ -92,12 +97,19 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, clusters: int, rand
     return weights @ ((cells - centres[nearest]) ** 2).sum(axis=1), centres
 
 
-def _refine(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
+def _refine(
+    points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, float]:
     """One pass: the mean of the customers nearest each centre, and the share who were elsewhere under ``earlier``."""
+    now, was = (F.expr(_nearest(coordinates, each)) for each in (centres, earlier))
     groups = (
-        points.selectExpr(*coordinates, f"{_nearest(coordinates, centres)} AS cluster", f"{_nearest(coordinates, earlier)} AS was")
+        points.withColumns({"cluster": now, "was": was})
         .groupBy("cluster")
-        .agg(F.array(*map(F.avg, coordinates)).alias("mean"), F.expr("count(*) AS customers"), F.expr("count_if(cluster <> was) AS moved"))
+        .agg(
+            F.array(*map(F.avg, coordinates)).alias("mean"),
+            F.count("*").alias("customers"),
+            F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
+        )
         .collect()
     )
     means = centres.copy()
@@ -107,8 +119,8 @@ def _refine(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray,
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:
-    sums = (" + ".join(f"pow({name} - {sql_double(at)}, 2)" for name, at in zip(coordinates, centre)) for centre in centres)
-    return f"array({', '.join(sums)})"
+    squares = [[f"pow({name} - {sql_double(at)}, 2)" for name, at in zip(coordinates, centre)] for centre in centres]
+    return f"array({', '.join(map(' + '.join, squares))})"
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> str:

@@ -22,6 +22,14 @@ BLOCKS_PER_TASK = 1_000_000
 # Rows find their step through an equi-join on this many equal cells of probability.
 LOOKUP_CELLS = 4096
 
+_BLOCK_TYPES = {
+    "probability_from": "double",
+    "responders": "bigint",
+    "non_responders": "bigint",
+    "probability_to": "double",
+    "is_first": "boolean",
+}
+
 
 def fit_isotonic(scored: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> DataFrame:
     """The exact fit as steps from ``probability_from`` up to, but without, ``probability_to``.
@@ -43,7 +51,8 @@ def fit_isotonic(scored: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> D
 
 def apply_isotonic(scored: DataFrame, steps: DataFrame, row_id: str = "score_id") -> DataFrame:
     """Add ``calibrated_probability`` to every row, without interpolation; null when there are no steps."""
-    first, last = (probability_bin(F.least(F.col(end), F.lit(1.0)), LOOKUP_CELLS) for end in ("probability_from", "probability_to"))
+    ends = (F.least(F.col(end), F.lit(1.0)) for end in ("probability_from", "probability_to"))
+    first, last = (probability_bin(end, LOOKUP_CELLS) for end in ends)
     cells = steps.drop("evaluation_rows").withColumn("_cell", F.explode(F.sequence(first, last)))
     rows = scored.withColumn("_cell", probability_bin(F.col("probability"), LOOKUP_CELLS))
     return (
@@ -55,7 +64,7 @@ def apply_isotonic(scored: DataFrame, steps: DataFrame, row_id: str = "score_id"
 
 def _pooled(ranges: DataFrame) -> DataFrame:
     ordered = ranges.select("probability_from", "responders", "non_responders").sortWithinPartitions("probability_from")
-    schema = "probability_from double, responders bigint, non_responders bigint, probability_to double, is_first boolean"
+    schema = ", ".join(f"{name} {kind}" for name, kind in _BLOCK_TYPES.items())
     return materialize(ordered.mapInArrow(_pool_adjacent_violators, schema))
 
 
@@ -70,5 +79,5 @@ def _pool_adjacent_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             kept.append((start, responders, non_responders))
     if kept:
         starts, responders, non_responders = zip(*kept)
-        columns = [starts, responders, non_responders, [*starts[1:], math.inf], [start == starts[0] for start in starts]]
-        yield pa.record_batch(columns, ["probability_from", "responders", "non_responders", "probability_to", "is_first"])
+        ends, is_first = [*starts[1:], math.inf], [start == starts[0] for start in starts]
+        yield pa.record_batch([starts, responders, non_responders, ends, is_first], list(_BLOCK_TYPES))

@@ -1,34 +1,78 @@
-"""Regularized logistic regression, as a readable baseline for the tree models."""
+"""Regularized logistic regression, as a readable baseline for the tree models.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+With a few dozen inputs, a pass can sum the whole curvature matrix along with the gradient. Newton's
+method then converges in about six passes over the rows, where a quasi-Newton solver takes fifty.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 
 from offerscore.functions.features import MODEL_INPUTS
+from offerscore.functions.walk import probabilities_of
+from offerscore.operators.batches import Arrays, as_doubles, store_chunks, sum_over_chunks
 from offerscore.operators.metrics import labelled
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import local_table
-from offerscore.training.scaling import fit_scaling, standardized
+from offerscore.training.scaling import fit_scaling
+
+# Newton's error is about the square of its step, so the result is far more precise than this.
+LAST_STEP = 1e-4
+MAX_PASSES = 100
+
+Terms = Callable[[Arrays], Sequence[np.ndarray]]
 
 
-def fit_logistic(rows: DataFrame, inputs: Column, penalty: float) -> tuple[float, list[float]]:
+def fit_logistic(stored: DataFrame, terms_of: Terms, terms: int, penalty: float) -> tuple[float, list[float]]:
     """The intercept and coefficients that minimize mean log loss plus ``penalty`` times the squared coefficients.
 
-    ``inputs`` is an array of finite doubles. Fails unless both values of ``label`` occur.
+    ``terms_of`` gives a chunk's ``terms`` arrays of finite values. Fails unless both values of ``label`` occur.
     """
-    if rows.select("label").distinct().count() < 2:
+    rows, responders = stored.selectExpr("count(*)", "count_if(label = 1)").first()
+    if not 0 < responders < rows:
         raise ValueError("Logistic regression needs both responders and non-responders")
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500, maxBlockSizeInMB=1.0)
-    model = regression.fit(rows.select("label", array_to_vector(inputs).alias("features")))
-    return model.intercept, model.coefficients.toArray().tolist()
+    names = [f"term_{number}" for number in range(terms)]
+    design = store_chunks(stored, lambda chunk: {"label": chunk["label"], **dict(zip(names, terms_of(chunk)))})
+    ridge = np.array([0.0] + [2 * penalty] * terms)
+    best = np.array([np.log(responders / (rows - responders))] + [0.0] * terms)
+    lowest_loss, step = np.inf, np.zeros(terms + 1)
+    for _ in range(MAX_PASSES):
+        trial = best + step
+        means = sum_over_chunks(design, partial(_newton_sums, trial), (terms + 3, terms + 1)) / rows
+        loss = means[0, 0] + ridge @ trial**2 / 2
+        if loss > lowest_loss:
+            step /= 2
+        else:
+            best, lowest_loss = trial, loss
+            step = np.linalg.solve(means[2:] + np.diag(ridge), means[1] - ridge * best)
+        if np.abs(step).max() < LAST_STEP:
+            intercept, *coefficients = (best + step).tolist()
+            return intercept, coefficients
+    raise RuntimeError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
 def baseline_coefficients(features: DataFrame, penalty: float = 0.005) -> DataFrame:
     """Each model input's scaling and its coefficient on the standardized scale, and the intercept."""
-    rows = materialize(labelled(features).select("label", *MODEL_INPUTS))
+    rows = materialize(as_doubles(labelled(features), MODEL_INPUTS, keep=["label"]))
     scalings = fit_scaling(rows, MODEL_INPUTS)
-    intercept, coefficients = fit_logistic(rows, F.array(*standardized(scalings)), penalty)
+
+    def standardize(chunk: Arrays) -> list[np.ndarray]:
+        return [scaling.apply(chunk[name]) for name, scaling in scalings.items()]
+
+    intercept, coefficients = fit_logistic(rows, standardize, len(scalings), penalty)
     terms = [(name, *scaling, coefficient) for (name, scaling), coefficient in zip(scalings.items(), coefficients)]
     schema = "feature string, mean_value double, stddev_value double, coefficient double"
     return local_table(features.sparkSession, [*terms, ("intercept", None, None, intercept)], schema)
+
+
+def _newton_sums(coefficients: np.ndarray, chunk: Arrays) -> np.ndarray:
+    """A row filled with the chunk's loss, then the direction of steepest descent, then the curvature matrix."""
+    labels, *terms = chunk.values()
+    design = np.array([np.ones(len(labels)), *terms])
+    margins = coefficients @ design
+    fitted = probabilities_of(margins)
+    loss = np.logaddexp(0, margins).sum() - margins @ labels
+    curvature = (design * (fitted * (1 - fitted))) @ design.T
+    return np.vstack([np.full(len(design), loss), design @ (labels - fitted), curvature])

@@ -46,7 +46,9 @@ def fit_platt(scored: DataFrame, segment: str = "customer_segment") -> DataFrame
     raise RuntimeError(f"Platt scaling did not converge in {MAX_PASSES} passes")
 
 
-def apply_platt(scored: DataFrame, fits: DataFrame, segment: str = "customer_segment", row_id: str = "score_id") -> DataFrame:
+def apply_platt(
+    scored: DataFrame, fits: DataFrame, segment: str = "customer_segment", row_id: str = "score_id"
+) -> DataFrame:
     """Add ``calibrated_probability``, which is the probability itself where the segment has no fit."""
     lines = fits.select(segment, "slope", "intercept")
     corrected = sigmoid(F.col("slope") * _log_odds(F.col("probability")) + F.col("intercept"))
@@ -93,7 +95,14 @@ def _newton_pass(points_with_fits: DataFrame, segment: str) -> DataFrame:
             "rows * fitted * (1 - fitted) AS weight",
         )
     )
-    sums = {"trial": "row_loss", "r": "residual", "rz": "residual * z", "w": "weight", "wz": "weight * z", "wzz": "weight * z * z"}
+    sums = {
+        "trial": "row_loss",
+        "r": "residual",
+        "rz": "residual * z",
+        "w": "weight",
+        "wz": "weight * z",
+        "wzz": "weight * z * z",
+    }
     return (
         terms.groupBy(segment, *_FIXED, *_MOVING)
         .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))

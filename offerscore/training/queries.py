@@ -46,7 +46,8 @@ def refit_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored coefficients and scaling of a logistic regression on the model inputs."""
-    return write_table(baseline_coefficients(customer_features(spark, data_dir)).coalesce(1), new_folder(spark, "baseline"))
+    coefficients = baseline_coefficients(customer_features(spark, data_dir))
+    return write_table(coefficients.coalesce(1), new_folder(spark, "baseline"))
 
 
 def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ share their leaves in the next few trees also share ``d``. Spark therefore sums
 combination of leaves, and each of those trees follows from the sums, to the precision of a double.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
@@ -14,24 +15,20 @@ from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerscore.functions import trees
-from offerscore.functions.common import sql_double
+from offerscore.functions.features import MODEL_INPUTS
+from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Node, TreeModel, leaves_of, map_leaves
-from offerscore.operators.batches import arrays_of
+from offerscore.operators.batches import Arrays, as_doubles, store_chunks, sum_over_chunks
 from offerscore.operators.metrics import labelled
-from offerscore.operators.scoring import with_tree_columns
-from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import local_table
 
 # A pass covers as many trees as have at most this many combinations of leaves, which bounds what it returns.
 MAX_COMBINATIONS = 32_768
+MAX_TREES_PER_PASS = 16
 # With these powers, the series is off by less than 1e-13 while no margin has moved further than the limit.
 POWERS = 20
 SHIFT_LIMIT = 0.35
-# Margins are stored after about this many trees, so that no pass has to add up many more lookups than that.
-TREES_PER_CHECKPOINT = 20
 
 
 def refit_leaves(
@@ -42,62 +39,56 @@ def refit_leaves(
     A leaf's new value is one damped Newton step from the margins that the earlier refreshed trees give.
     The trees are walked only once; the passes read stored leaf positions.
     """
-    reached = with_tree_columns(labelled(features), {"leaves": trees.leaf_positions(model)})
-    rows = materialize(reached.select("label", "leaves", F.lit(model.base_margin).alias("margin")))
-    refreshed, report, unstored = [], [], []
-    while ahead := _fitting_one_pass(model.trees[len(refreshed) :]):
-        if len(unstored) >= TREES_PER_CHECKPOINT:
-            remaining = f"slice(leaves, {len(unstored) + 1}, {len(model.trees)})"
-            rows = materialize(rows.selectExpr("label", f"{remaining} AS leaves", f"{_margin(unstored)} AS margin"))
-            unstored = []
-        combinations = _Combinations(rows, unstored, len(ahead))
-        for root, positions in zip(ahead, combinations.positions):
-            if not combinations.is_precise():
-                break
-            leaves = leaves_of(root)
-            customers, residual, weight = (np.bincount(positions, each, len(leaves)) for each in combinations.sums())
-            values = learning_rate * residual / (weight + l2)
-            combinations.shift += values[positions]
-            unstored.append(values)
-            new_leaves = {leaf: Leaf(leaf.node_no, float(value)) for leaf, value in zip(leaves, values)}
-            refreshed.append(map_leaves(root, new_leaves.get))
-            for (old, new), count in zip(new_leaves.items(), customers):
-                report.append((len(refreshed), old.node_no, int(count), old.value, new.value))
 
+    def walk_trees(chunk: Arrays) -> Arrays:
+        walk = Walk(chunk)
+        return {"label": chunk["label"], **{f"tree_{n}": walk.positions(root) for n, root in enumerate(model.trees)}}
+
+    reached = store_chunks(as_doubles(labelled(features), MODEL_INPUTS, keep=["label"]), walk_trees)
+    values, customers = [], []
+    while ahead := _leaves_in_next_pass(model.trees[len(values) :]):
+        combinations = _Combinations(reached, model.base_margin, values, ahead)
+        for leaves, positions in zip(ahead, combinations.positions):
+            if np.abs(combinations.shift).max(initial=0) > SHIFT_LIMIT:
+                break
+            count, residual, weight = (np.bincount(positions, sums, leaves) for sums in combinations.sums())
+            customers.append(count)
+            values.append(learning_rate * residual / (weight + l2))
+            combinations.shift += values[-1][positions]
+
+    refreshed, report = [], []
+    for tree_no, (root, counts, new_values) in enumerate(zip(model.trees, customers, values), 1):
+        new = {leaf: Leaf(leaf.node_no, value) for leaf, value in zip(leaves_of(root), new_values.tolist())}
+        refreshed.append(map_leaves(root, new.get))
+        report += [(tree_no, old.node_no, int(count), old.value, new[old].value) for old, count in zip(new, counts)]
     schema = "tree_no int, node_no int, labelled bigint, old_value double, new_value double"
     return replace(model, version=version, trees=tuple(refreshed)), local_table(features.sparkSession, report, schema)
 
 
-def _fitting_one_pass(roots: Sequence[Node]) -> Sequence[Node]:
-    combinations = accumulate((len(leaves_of(root)) for root in roots[:TREES_PER_CHECKPOINT]), mul)
-    return roots[: max(1, sum(number <= MAX_COMBINATIONS for number in combinations))]
-
-
-def _margin(unstored: Sequence[np.ndarray]) -> str:
-    """The stored margin plus the new leaf values of the first trees in ``leaves``."""
-    lookups = (f"array({', '.join(map(sql_double, values))})[leaves[{tree}]]" for tree, values in enumerate(unstored))
-    return " + ".join(["margin", *lookups])
+def _leaves_in_next_pass(roots: Sequence[Node]) -> list[int]:
+    """The number of leaves of each tree that fits in one pass, of which there is always one."""
+    leaves = [len(leaves_of(root)) for root in roots[:MAX_TREES_PER_PASS]]
+    return leaves[: max(1, sum(number <= MAX_COMBINATIONS for number in accumulate(leaves, mul)))]
 
 
 class _Combinations:
-    """One pass: the customers' sums per combination of leaves in the next trees, and how far each has moved since."""
-
-    def __init__(self, rows: DataFrame, unstored: Sequence[np.ndarray], next_trees: int) -> None:
-        leaves = [F.expr(f"leaves[{len(unstored) + tree}] AS leaf_{tree}") for tree in range(next_trees)]
-        powers = [F.expr(f"sum({' * '.join(['1D', *'q' * power])}) AS q_{power}") for power in range(POWERS + 1)]
-        sums = (
-            rows.selectExpr("label", "leaves", f"tanh(({_margin(unstored)}) / 2) AS q")
-            .groupBy(*leaves)
-            .agg(F.sum("label").alias("responders"), *powers)
-        )
-        columns = list(arrays_of(sums.toArrow()).values())
-        self.positions, self.responders = columns[:next_trees], columns[next_trees]
-        self.powers = np.array(columns[next_trees + 1 :])
-        self.shift = np.zeros(len(self.responders))
-
-    def is_precise(self) -> bool:
-        """Whether ``sums`` can still be trusted; it always can before the first shift."""
-        return np.abs(self.shift).max(initial=0) <= SHIFT_LIMIT
+    """One pass: the customers' sums per combination of leaves in the trees ahead, and each one's ``shift`` since."""
+
+    def __init__(self, reached: DataFrame, base_margin: float, values: Sequence[np.ndarray], ahead: list[int]) -> None:
+        size = math.prod(ahead)
+
+        def power_sums(chunk: Arrays) -> np.ndarray:
+            labels, *positions = chunk.values()
+            margins = sum(map(np.take, values, positions), np.full(len(labels), base_margin))
+            combination = np.ravel_multi_index(positions[len(values) : len(values) + len(ahead)], ahead)
+            powers = accumulate([np.tanh(margins / 2)] * POWERS, mul)
+            return np.array([np.bincount(combination, term, size) for term in (labels, None, *powers)])
+
+        sums = sum_over_chunks(reached, power_sums, (POWERS + 2, size))
+        used = np.flatnonzero(sums[1])
+        self.positions = np.unravel_index(used, ahead)
+        self.responders, self.powers = sums[0, used], sums[1:, used]
+        self.shift = np.zeros(len(used))
 
     def sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each combination's customers, sum of ``label - p`` and sum of ``p * (1 - p)``, at the shifted margins."""

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,12 @@ class Scaling(NamedTuple):
     mean: float | None = None
     stddev: float | None = None
 
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        """The values in standard deviations from the mean, by the rules of ``standardized``."""
+        if not self.stddev:
+            return np.zeros(len(values))
+        return np.where(np.isfinite(values), (values - self.mean) / self.stddev, 0.0)
+
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     """The scaling of each column, in the given order."""

@@ -18,7 +18,9 @@ from offerscore.functions import trees
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.metrics import clip
 from offerscore.functions.scores import DEFAULT_SCALE, sigmoid
+from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Node, Split, TreeModel
+from offerscore.operators.batches import as_doubles
 from offerscore.operators.quantiles import quantile_edges
 from offerscore.operators.scoring import with_tree_columns
 from offerscore.quality.information_value import weights_of_evidence
@@ -71,9 +73,10 @@ class Scorecard:
         rows = [(None, "base", None, None, self.base_points)]
         for each in self.characteristics:
             ends = [None, *each.cuts, None]
-            rows += [(each.feature, "range", low, high, points) for low, high, points in zip(ends, ends[1:], each.amounts)]
+            rows += [(each.feature, "range", *one_bin) for one_bin in zip(ends, ends[1:], each.amounts)]
             rows.append((each.feature, "missing", None, None, each.if_missing))
-        return local_table(spark, rows, "feature string, kind string, value_from double, value_below double, points int")
+        schema = "feature string, kind string, value_from double, value_below double, points int"
+        return local_table(spark, rows, schema)
 
     def apply(self, features: DataFrame) -> DataFrame:
         """Add ``scorecard_score``, kept within the usual scale, and the probability that the points stand for."""
@@ -82,7 +85,8 @@ class Scorecard:
             "scorecard_score": clip(points, DEFAULT_SCALE.low, DEFAULT_SCALE.high).cast("bigint"),
             "scorecard_probability": sigmoid((points - POINTS_AT_EVEN_ODDS) / POINTS_PER_LOG_ODDS),
         }
-        total = trees.leaf_sum(_as_model(self.characteristics), start=self.base_points)
+        roots = tuple(each.as_tree() for each in self.characteristics)
+        total = trees.leaf_sum(TreeModel("scorecard", "scorecard", "scorecard", 0.5, roots), start=self.base_points)
         return with_tree_columns(features, {"_points": total}).withColumns(outputs).drop("_points")
 
 
@@ -103,8 +107,9 @@ def fit_scorecard(
         if strength[name] >= needed
     ]
 
-    weighed = with_tree_columns(train, {"evidence": trees.leaf_values(_as_model(chosen))})
-    intercept, coefficients = fit_logistic(weighed, F.col("evidence"), penalty)
+    roots = [each.as_tree() for each in chosen]
+    inputs = as_doubles(train, [each.feature for each in chosen], keep=["label"])
+    intercept, coefficients = fit_logistic(inputs, lambda chunk: [*map(Walk(chunk).values, roots)], len(roots), penalty)
     scaled = (each.in_points(POINTS_PER_LOG_ODDS * coefficient) for each, coefficient in zip(chosen, coefficients))
     return Scorecard(round(POINTS_AT_EVEN_ODDS + POINTS_PER_LOG_ODDS * intercept), tuple(scaled))
 
@@ -114,8 +119,5 @@ def _characteristic(feature: str, edges: np.ndarray, woe_by_bin: dict[int, float
     filled = sorted(number for number in woe_by_bin if number > 1)
     # Edges are values to nine decimals and belong to the bin below, so each cut lies just above its edge.
     cuts = tuple(math.nextafter(edges[number - 2] + 5e-10, math.inf) for number in filled)
-    return Characteristic(feature, cuts, tuple(woe_by_bin.get(number, 0.0) for number in (1, *filled)), woe_by_bin.get(0, 0.0))
-
-
-def _as_model(characteristics: Sequence[Characteristic]) -> TreeModel:
-    return TreeModel("scorecard", "scorecard", "scorecard", 0.5, tuple(each.as_tree() for each in characteristics))
+    amounts = tuple(woe_by_bin.get(number, 0.0) for number in (1, *filled))
+    return Characteristic(feature, cuts, amounts, woe_by_bin.get(0, 0.0))

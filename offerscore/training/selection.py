@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def with_data_role(features: DataFrame, test_from: date) -> DataFrame:
-    """Add ``label`` and ``data_role``: ``train`` before the date, ``test`` from it on, ``unused`` if either is unknown."""
+    """Add ``label`` and ``data_role``: ``train`` before the date, then ``test``; ``unused`` if either is unknown."""
     is_known = F.col("label").isNotNull() & F.col(DATE).isNotNull()
     role = F.when(~is_known, "unused").when(F.col(DATE) < F.lit(test_from), "train").otherwise("test")
     return with_label(features).withColumn("data_role", role)
@@ -35,7 +35,10 @@ def with_data_role(features: DataFrame, test_from: date) -> DataFrame:
 def report_test_metrics(scored: DataFrame, probabilities: Mapping[str, str], path: str) -> DataFrame:
     """Store and log AUC and log loss on the test customers, for each model version's probability column."""
     tested = scored.where("data_role = 'test'")
-    pairs = [F.struct(F.lit(version).alias("model_version"), F.col(name).alias("probability")) for version, name in probabilities.items()]
+    pairs = [
+        F.struct(F.lit(version).alias("model_version"), F.col(name).alias("probability"))
+        for version, name in probabilities.items()
+    ]
     report = evaluate(tested.select("label", F.inline(F.array(*pairs))), ["model_version"], target="label")
     stored = write_table(report.select("model_version", "evaluation_rows", "roc_auc", "log_loss"), path)
     if log.isEnabledFor(logging.INFO):
@@ -100,7 +103,7 @@ def cross_validate(
 
 
 def rank_settings(fold_results: DataFrame) -> DataFrame:
-    """Each setting's mean AUC over the folds. The best is the highest, then the one with fewer trees, then less depth."""
+    """Each setting's mean AUC over the folds. The highest is best; ties go to fewer trees, then less depth."""
     means = fold_results.groupBy("max_depth", "trees").agg(
         F.sum("fold_rows").alias("evaluation_rows"), F.avg("roc_auc").alias("mean_auc")
     )

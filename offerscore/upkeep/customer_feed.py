@@ -39,7 +39,8 @@ def merge_changes(table: KeyedTable, feed: DataFrame) -> None:
 def load_scores(table: KeyedTable, records: DataFrame, model: TreeModel) -> None:
     """Start the score table by scoring each customer's current warehouse record."""
     scored = _as_changes(score_table(build_features(records), model))
-    table.replace(scored.withColumns({"action": F.lit("kept"), "previous_score": F.col("score")}).select(*_SCORE_COLUMNS))
+    kept = scored.withColumns({"action": F.lit("kept"), "previous_score": F.col("score")})
+    table.replace(kept.select(*_SCORE_COLUMNS))
 
 
 def rescore_changes(table: KeyedTable, feed: DataFrame, model: TreeModel) -> None:
