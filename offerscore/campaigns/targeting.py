@@ -1,11 +1,14 @@
 """Choose customers by their margin. Equal margins go to the lower customer id."""
 
+import math
 from datetime import date
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerscore.functions.metrics import clip
 from offerscore.model import TreeModel
 from offerscore.operators.joins import join_null_safe
 from offerscore.operators.metrics import with_label
@@ -16,16 +19,23 @@ from offerscore.sources.dated_store import DatedStore
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import write_table
 
+# The histogram that locates a cutoff has this many bins per unit of log-odds, and open bins beyond the limit.
+BINS_PER_LOG_ODDS = 200
+MARGIN_LIMIT = 20.0
+
 
 def target_list(scored: DataFrame, share: float = 0.1) -> DataFrame:
-    """The best ``share`` of the customers who consent to email or phone, rounded up, with their channel."""
-    channel = F.when(F.col("consent.email"), "email").when(F.col("consent.phone"), "phone")
-    contactable = scored.where(channel.isNotNull()).select(
-        KEY, channel.alias("contact_channel"), "prediction_margin", "probability", "score"
-    )
+    """The best ``share`` of the customers who consent to email or phone, rounded up, with their channel.
+
+    Only the customers at or above the histogram bin in which the list ends are sorted.
+    """
+    channel = F.when(F.col("consent.email"), "email").when(F.col("consent.phone"), "phone").alias("contact_channel")
+    customers = scored.select(KEY, channel, "prediction_margin", "probability", "score")
+    contactable = materialize(customers.where("contact_channel IS NOT NULL"))
+    last_bin, above, within = _locate_cutoff(contactable, share)
     return (
-        with_positions(materialize(contactable), _best_first())
-        .where(_is_within(share))
+        with_positions(contactable.where(_margin_bin() >= last_bin), _best_first())
+        .where(F.col("position") <= above + within)
         .select(KEY, F.col("position").alias("list_position"), "contact_channel", "probability", "score")
     )
 
@@ -64,21 +74,13 @@ def swap_sets(features: DataFrame, champion: TreeModel, challenger: TreeModel, s
     """Whom the challenger would add to and drop from the champion's campaign, by segment, and how they responded."""
     scored = with_label(with_margins(features, [champion, challenger]))
     customers = materialize(scored.select(KEY, "customer_segment", "label", "margins"))
-    margins = customers.select(KEY, F.explode("margins").alias("model_version", "prediction_margin"))
-    ranked = with_positions(margins, _best_first(), ["model_version"])
-    is_last_chosen = _is_within(share) & ~_is_within(share, F.col("position") + 1)
-    cutoffs = {row.model_version: row for row in ranked.where(is_last_chosen).collect()}
-
-    def chooses(model: TreeModel) -> Column:
-        margin, last = F.col("margins")[model.version], cutoffs.get(model.version)
-        if last is None:
-            return F.lit(False)
-        return (margin > last.prediction_margin) | ((margin == last.prediction_margin) & (F.col(KEY) <= last[KEY]))
-
+    by_champion, by_challenger = (
+        _is_among_best(customers, F.col("margins")[model.version], share) for model in (champion, challenger)
+    )
     swap_set = (
-        F.when(chooses(champion) & chooses(challenger), "both")
-        .when(chooses(challenger), "swap_in")
-        .when(chooses(champion), "swap_out")
+        F.when(by_champion & by_challenger, "both")
+        .when(by_challenger, "swap_in")
+        .when(by_champion, "swap_out")
         .otherwise("neither")
     )
     return customers.groupBy(swap_set.alias("swap_set"), "customer_segment").agg(
@@ -93,10 +95,29 @@ def _best_first() -> list[Column]:
     return [F.desc("prediction_margin"), F.asc(KEY)]
 
 
-def _is_within(share: float, position: Column | None = None) -> Column:
-    """Whether a position is at most ``ceil(share * group_rows)``, in whole numbers to avoid float error."""
+def _margin_bin() -> Column:
+    return F.floor(clip(F.col("prediction_margin"), -MARGIN_LIMIT, MARGIN_LIMIT) * BINS_PER_LOG_ODDS)
+
+
+def _locate_cutoff(stored: DataFrame, share: float) -> tuple[int, int, int]:
+    """The bin in which the best ``share`` of the rows ends, the rows above that bin, and those taken from it."""
     if not 0 <= share <= 1:
         raise ValueError(f"The share must lie between 0 and 1, not {share}")
-    exact = Fraction(share).limit_denominator(1_000_000)
-    ahead = (F.col("position") if position is None else position) - 1
-    return ahead * exact.denominator < F.col("group_rows") * exact.numerator
+    histogram = dict(sorted(stored.groupBy(_margin_bin()).count().collect(), reverse=True))
+    # As doubles, 0.07 * 100 is a little over 7 and would be rounded up to 8.
+    wanted = math.ceil(Fraction(share).limit_denominator() * sum(histogram.values()))
+    for (margin_bin, rows), through in zip(histogram.items(), accumulate(histogram.values())):
+        if through >= wanted:
+            return margin_bin, through - rows, wanted - (through - rows)
+    return 0, 0, 0
+
+
+def _is_among_best(stored: DataFrame, margin: Column, share: float) -> Column:
+    """The condition for being in the best ``share`` by a margin. Only the cutoff's own bin is sorted."""
+    margins = stored.select(KEY, margin.alias("prediction_margin"))
+    last_bin, _, within = _locate_cutoff(margins, share)
+    if within == 0:
+        return F.lit(False)
+    borderline = with_positions(margins.where(_margin_bin() == last_bin), _best_first())
+    [last] = borderline.where(F.col("position") == within).collect()
+    return (margin > last.prediction_margin) | ((margin == last.prediction_margin) & (F.col(KEY) <= last[KEY]))

@@ -6,7 +6,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerscore.operators.metrics import evaluate
+from offerscore.operators.joins import join_null_safe
+from offerscore.operators.metrics import auc_of_cells, class_counts, labelled, summarize_tallies, tally_by_score
+from offerscore.operators.ordered import RANGE, ranges_for_windows
 from offerscore.schema import CATEGORICAL, TARGET
 from offerscore.sources.scratch import materialize
 
@@ -17,7 +19,8 @@ AGE_BANDS = ((18, 29), (30, 44), (45, 59), (60, 120))
 def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) -> DataFrame:
     """All metrics for every combination of values of every subset of the dimensions.
 
-    ``grouped_by`` names the subset, which tells a subtotal from a group whose value is null.
+    ``grouped_by`` names the subset, which tells a subtotal from a group whose value is null. Rows are
+    counted and shuffled once, at the finest grain, and only then copied into the subtotals.
     """
     groupings = [
         F.struct(
@@ -27,9 +30,20 @@ def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) ->
         for size in range(len(dimensions) + 1)
         for subset in combinations(dimensions, size)
     ]
-    outcomes = ["probability", "prediction", "score", TARGET]
-    rows = materialize(scored.select(*dimensions, *outcomes))
-    return evaluate(rows.select(*outcomes, F.inline(F.array(*groupings))), ["grouped_by", *dimensions])
+    groups = ["grouped_by", *dimensions]
+
+    def in_every_grouping(counts: DataFrame) -> DataFrame:
+        return counts.select(*(name for name in counts.columns if name not in dimensions), F.inline(F.array(*groupings)))
+
+    rows = materialize(scored.select(*dimensions, "probability", "prediction", "score", TARGET))
+    report = summarize_tallies(in_every_grouping(tally_by_score(rows, dimensions)), groups)
+    ranged = ranges_for_windows(class_counts(labelled(rows), [*dimensions, "probability"]), ["probability"])
+    cells = (
+        in_every_grouping(ranged)
+        .groupBy(RANGE, *groups, "probability")
+        .agg(F.sum("responders").alias("responders"), F.sum("non_responders").alias("non_responders"))
+    )
+    return join_null_safe(report, auc_of_cells(cells, groups, "probability"), groups, "left")
 
 
 def age_fairness(scored: DataFrame, bands: Sequence[tuple[int, int]] = AGE_BANDS) -> DataFrame:

@@ -28,11 +28,12 @@ def compare_models(
     champion_scored = with_outcomes(
         with_margins(features, models).withColumn("prediction_margin", F.col("margins")[champion])
     )
+    # A plain explode would make Spark infer a filter on the margins, and so run every tree twice.
     per_model = champion_scored.select(
         KEY,
         TARGET,
         F.col("prediction").alias("champion_prediction"),
-        F.explode("margins").alias("model_version", "prediction_margin"),
+        F.explode_outer("margins").alias("model_version", "prediction_margin"),
     )
     stored = write_table(with_outcomes(per_model), f"{output}/scores", partition_by=["model_version"])
     agrees = F.expr("int(prediction = champion_prediction)")

@@ -4,6 +4,8 @@ Spark's own casts accept too much (``1d``, ``NaN``, ``0x1p3``, six-digit years),
 a pattern before it is cast.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
@@ -18,7 +20,8 @@ _DATE = r"(?s)^\s*+(?!0000)(\d{4}-\d\d?-\d\d?(?=[ T]|\s*+\z)|\d{4}(?:-\d\d?)?(?=
 def parse_number(text: Column) -> Column:
     """Decimal or scientific notation as a double. Other text, and numbers beyond a double, give null."""
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder leaves finite numbers alone and turns infinities into NaN; a comparison would parse twice.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_date(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """How many different customers the campaigns reached, from mergeable HyperLogLog sketches."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.operators.features import clean_categories, coerce_types
@@ -25,6 +25,10 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
         F.sum("source_rows").alias("source_rows"), F.hll_union_agg("sketch").alias("sketch")
     )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("customer_segment").orderBy("month_start"))
-    return merged.withColumns(
-        {"customers": F.hll_sketch_estimate("sketch"), "customers_to_date": F.hll_sketch_estimate(to_date)}
-    ).drop("sketch")
+    estimates = {"customers": _estimate(F.col("sketch")), "customers_to_date": _estimate(to_date)}
+    return merged.withColumns(estimates).drop("sketch")
+
+
+def _estimate(sketch: Column) -> Column:
+    """The estimate from the registers alone. A sketch that was never merged would also use the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -55,7 +55,11 @@ def roc_auc(labelled_rows: DataFrame, by: Sequence[str] = (), value: str = "prob
     responder beats the non-responders below it in its own range and all those of lower ranges, so no
     task ever holds a whole group.
     """
-    cells = ranges_for_windows(class_counts(labelled_rows, [*by, value]), [*by, value])
+    return auc_of_cells(ranges_for_windows(class_counts(labelled_rows, [*by, value]), [*by, value]), by, value)
+
+
+def auc_of_cells(cells: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``roc_auc`` from the class counts of each group and value, where a lower ``RANGE`` holds lower values."""
     so_far = Window.partitionBy(RANGE, *by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     beaten = F.sum("non_responders").over(so_far) - F.col("non_responders") / 2
     ranges = (

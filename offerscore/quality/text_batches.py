@@ -39,12 +39,12 @@ class Intake(NamedTuple):
 
 def bad_columns() -> Column:
     """The columns of a line that would lose a value or break evaluation. Blank text is unknown, not bad."""
-    readable = {
-        DATE: parse_date(F.col(DATE)).isNotNull(),
-        **{name: parse_number(F.col(name)).isNotNull() for name in NUMERIC},
-        TARGET: F.coalesce(parse_number(F.col(TARGET)).isin(0, 1), F.lit(False)),
+    unreadable = {
+        DATE: parse_date(F.col(DATE)).isNull(),
+        **{name: parse_number(F.col(name)).isNull() for name in NUMERIC},
+        TARGET: ~parse_number(F.col(TARGET)).isin(0, 1).eqNullSafe(True),
     }
-    faults = {name: has_content(F.col(name)) & ~is_readable for name, is_readable in readable.items()}
+    faults = {name: is_unreadable & has_content(F.col(name)) for name, is_unreadable in unreadable.items()}
     return names_where({KEY: F.col(KEY).isNull(), **faults})
 
 

@@ -29,7 +29,7 @@ def raise_risk_alerts(feed: DataFrame, alerts: KeyedTable, history_path: str) ->
     customers, from their earliest new change on.
     """
     signs = names_where({name: F.expr(sign) for name, sign in RISK_SIGNS.items()})
-    updates = new_updates(feed).select(KEY, *CHANGE_VERSION, signs.alias("risk_signs"))
+    updates = new_updates(feed.select(KEY, *CHANGE_VERSION, "is_delete", signs.alias("risk_signs"))).drop("is_delete")
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         folder = f"{history_path}/batch={batch_id}"

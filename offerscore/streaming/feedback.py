@@ -13,6 +13,7 @@ from offerscore.operators.scoring import with_decisions
 from offerscore.schema import KEY, RESPONSE_WINDOW_DAYS
 from offerscore.sources.files import read_json, write_json
 from offerscore.sources.keyed_table import KeyedTable
+from offerscore.streaming.redelivery import without_copies
 
 HOT_CUSTOMER_SALTS = 256
 
@@ -36,18 +37,15 @@ def match_responses(
 ) -> DataStreamWriter:
     """Append every pair of a score and a response of that customer within its window, whichever came first.
 
-    The responses of the ``hot`` customers are spread over many state partitions by a salt, and their few
-    scores, one per run, are copied to each.
+    Responses may be redelivered; each score must arrive once. The responses of the ``hot`` customers are
+    spread over many state partitions by a salt, and their few scores, one per run, are copied to each.
     """
     is_hot = F.col(KEY).isin(list(hot))
     salts = F.sequence(F.lit(0), F.when(is_hot, HOT_CUSTOMER_SALTS - 1).otherwise(0))
     offers = scores.select("score_id", KEY, "run_date", "probability", F.explode(salts).alias("salt"))
-    replies = (
-        with_key(responses)
-        .where("responded_at IS NOT NULL")
-        .select("response_id", KEY, F.col("responded_at").cast("date").alias("day"), "deposit_amount")
-        .dropDuplicates(["response_id"])
-        .withColumn("salt", F.when(is_hot, salt(["response_id"], HOT_CUSTOMER_SALTS)).otherwise(0))
+    dated = with_key(responses).selectExpr("response_id", KEY, "date(responded_at) AS day", "deposit_amount")
+    replies = without_copies(dated.where("day IS NOT NULL"), "response_id").withColumn(
+        "salt", F.when(is_hot, salt(["response_id"], HOT_CUSTOMER_SALTS)).otherwise(0)
     )
     pairs = (
         offers.join(replies, [KEY, "salt"])

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offerscore.functions.common import is_late, whole_quotient
 from offerscore.operators.columns import normalize_names, require_columns
-from offerscore.operators.records import with_key
+from offerscore.operators.records import newest_rows, with_key
 from offerscore.schema import KEY, REQUIRED
+from offerscore.sources.files import list_names
 
 RECORDS_PER_FILE = 1_000_000
 
@@ -15,13 +16,19 @@ RECORDS_PER_FILE = 1_000_000
 def ingest_records(records: DataFrame, output: str) -> DataStreamWriter:
     """Append each record that has a customer to the folder of its ``load_date``, however late its copies come.
 
-    Records are numbered in load order, so a block of record ids within a date makes one well-sized file.
-    That keeps quiet dates from scattering over all tasks, and a busy date from landing on one.
+    The job keeps no state, which would grow by every record ever loaded. A copy has the load date of its
+    original, so a batch is checked against the ids stored under its own dates. The same check makes a
+    replayed batch append only what its first attempt did not commit.
     """
     checked = require_columns(normalize_names(records), ["record_id", "loaded_at", *REQUIRED])
-    fresh = with_key(checked).dropDuplicates(["record_id"]).withColumn("load_date", F.col("loaded_at").cast("date"))
-    files = fresh.repartition("load_date", whole_quotient(F.col("record_id"), RECORDS_PER_FILE))
-    return files.writeStream.format("parquet").partitionBy("load_date").option("path", output)
+    dated = with_key(checked).withColumn("load_date", F.col("loaded_at").cast("date"))
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        # Records are numbered in load order, so a block of ids within a date makes one well-sized file.
+        files = _not_landed(batch, output).repartition("load_date", whole_quotient(F.col("record_id"), RECORDS_PER_FILE))
+        files.write.mode("append").partitionBy("load_date").parquet(output)
+
+    return dated.writeStream.foreachBatch(land)
 
 
 def load_summary(landed: DataFrame) -> DataFrame:
@@ -31,3 +38,15 @@ def load_summary(landed: DataFrame) -> DataFrame:
         F.count_distinct(KEY).alias("customers"),
         F.count_if(is_late("updated_at", "loaded_at")).alias("late_records"),
     )
+
+
+def _not_landed(batch: DataFrame, output: str) -> DataFrame:
+    """One copy of each record of the batch that is not stored yet."""
+    spark = batch.sparkSession
+    records = newest_rows(batch, ["record_id"], ["loaded_at"])
+    touched = {f"load_date={day}" for (day,) in batch.select("load_date").distinct().collect()}
+    folders = [f"{output}/{name}" for name in list_names(spark, output) if name in touched]
+    if not folders:
+        return records
+    landed = spark.read.schema(batch.select("record_id").schema).parquet(*folders)
+    return records.join(landed, "record_id", "left_anti")

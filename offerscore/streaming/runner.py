@@ -13,19 +13,22 @@ from offerscore.schema import TABLE_SCHEMAS
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import table_path
 
-# No job sets a watermark, so state grows with the keys seen. RocksDB keeps it off the heap, and
-# changelog checkpoints upload only what a batch changed.
+# No row may be dropped for lateness, so no job sets a watermark and state grows with the keys seen. RocksDB
+# keeps it off the heap, changelog checkpoints upload only what a batch changed, and not counting the state's
+# rows saves a read before every write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def read_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limits).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int = 3) -> DataFrame:

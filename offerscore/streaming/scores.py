@@ -11,11 +11,12 @@ from offerscore.operators.records import newest_changes, with_key
 from offerscore.operators.scoring import score_table
 from offerscore.schema import CHANGE_VERSION, KEY, SCORE_OUTPUTS
 from offerscore.sources.keyed_table import KeyedTable
+from offerscore.streaming.redelivery import without_copies
 
 
 def new_updates(feed: DataFrame) -> DataFrame:
     """Each change that has a customer and is no delete, once. State is keyed by change, so no customer is hot."""
-    return with_key(feed).where("NOT is_delete").dropDuplicates(["change_id"])
+    return without_copies(with_key(feed).where("NOT is_delete"), "change_id")
 
 
 def log_scores(feed: DataFrame, model: TreeModel, output: str) -> DataStreamWriter:
