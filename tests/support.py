@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -130,3 +131,24 @@ def random_customers(count: int, seed: int = 0) -> list[dict]:
 def with_known_label(rows: Iterable[Mapping]) -> list[Mapping]:
     """The rows whose label is 0 or 1."""
     return [row for row in rows if row["campaign_response"] in (0, 1)]
+
+
+def random_scores(count: int, seed: int = 0) -> list[dict]:
+    """Rows of ``score_log`` over two runs, with too timid probabilities. A third are tied, and some are 0 or 1."""
+    random = np.random.default_rng(seed)
+    rows = []
+    for number in range(count):
+        margin = 0.0 if number % 3 == 0 else random.normal()
+        rows.append(
+            {
+                "score_id": number,
+                "run_date": date(2026, 3, 1 + number % 2),
+                "customer_id": number // 2,
+                "customer_segment": ["mass", "mass", "mass", "Mass ", None][number % 5],
+                "probability": float(number % 100 // 50) if number % 50 == 7 else logistic(margin),
+                "campaign_response": float(random.random() < logistic(2 * margin - 0.3)),
+            }
+        )
+        if number % 25 == 1:
+            rows[-1]["campaign_response"] = [None, math.nan][number % 2]
+    return rows
