@@ -8,12 +8,12 @@ from offerscore.functions.scores import score_band
 from offerscore.schema import KEY, RESPONSE_WINDOW_DAYS
 
 
-def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int = RESPONSE_WINDOW_DAYS) -> DataFrame:
-    """Responses, customers, deposits and mean delay by run, score band and channel.
+def credit_responses(events: DataFrame, scores: DataFrame, window_days: int = RESPONSE_WINDOW_DAYS) -> DataFrame:
+    """The ``responses`` and ``deposits`` of each customer, day and channel, and the run and score ``credited``.
 
-    A response with no score in the preceding window has a null run and band. Redelivered events count
-    once. Runs start at midnight, so the credit depends only on the day: events are summed per customer
-    and day before the join, and a customer's scores travel as one short array. Neither side has a hot key.
+    That struct is null without a score in the preceding window. Redelivered events count once. Runs start
+    at midnight, so the credit depends only on the day: events are summed per customer and day before the
+    join, and a customer's scores travel as one short array. Neither side has a hot key.
     """
     responses = events.select("response_id", KEY, "responded_at", "response_channel", "deposit_amount").distinct()
     seconds_into_day = "CAST(responded_at - CAST(date(responded_at) AS timestamp_ntz) AS decimal(11, 6))"
@@ -23,15 +23,17 @@ def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int =
         F.sum("deposit_amount").alias("deposits"),
         F.expr(f"double(sum({seconds_into_day})) / 86400 AS part_days"),
     )
-    offer = F.struct("run_date", score_band(F.col("score")).alias("score_band"))
-    offers = scores.groupBy(KEY).agg(F.collect_list(offer).alias("offers"))
-
+    offers = scores.groupBy(KEY).agg(F.collect_list(F.struct("run_date", "score")).alias("offers"))
     open_offers = F.filter("offers", lambda made: F.datediff("day", made["run_date"]).between(0, window_days - 1))
+    return daily.join(offers, KEY, "left").withColumn("credited", F.array_max(open_offers)).drop("offers")
+
+
+def attribute_responses(events: DataFrame, scores: DataFrame, window_days: int = RESPONSE_WINDOW_DAYS) -> DataFrame:
+    """Responses, customers, deposits and mean delay by run, score band and channel; null stands for no offer."""
     days_waited = F.expr("responses * datediff(day, credited.run_date) + part_days")
     return (
-        daily.join(offers, KEY, "left")
-        .withColumn("credited", F.array_max(open_offers))
-        .groupBy("credited.run_date", "credited.score_band", "response_channel")
+        credit_responses(events, scores, window_days)
+        .groupBy("credited.run_date", score_band(F.col("credited.score")).alias("score_band"), "response_channel")
         .agg(
             F.sum("responses").alias("responses"),
             F.count_distinct(KEY).alias("customers"),

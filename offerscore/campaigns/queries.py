@@ -1,9 +1,12 @@
 """The campaign jobs on the tables of a data folder, with the production model's scores."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.campaigns.attribution import attribute_responses
 from offerscore.campaigns.control_group import assign_control_group
+from offerscore.campaigns.returns import response_delays, value_by_cutoff
 from offerscore.campaigns.targeting import branch_leads, export_target_lists, percentile_ranks, swap_sets, target_list
 from offerscore.datasets import RUN_DATE, customer_features, logged_scores, scored_customers
 from offerscore.model import PRODUCTION_VERSION
@@ -12,6 +15,9 @@ from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, write_table
 
 CHALLENGER_VERSION = "2.0"
+# Example economics: what one contact costs, and the share of a deposit that the bank earns.
+CONTACT_COST = Decimal("4.00")
+DEPOSIT_MARGIN = Decimal("0.01")
 
 
 def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +51,14 @@ def model_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses and deposits by the run, score band and channel that they are credited to."""
     return attribute_responses(read_table(spark, data_dir, "response_events"), logged_scores(spark, data_dir))
+
+
+def campaign_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What past offers would have earned at each score cutoff, with the most profitable one marked."""
+    events = read_table(spark, data_dir, "response_events")
+    return value_by_cutoff(events, logged_scores(spark, data_dir), RUN_DATE, CONTACT_COST, DEPOSIT_MARGIN)
+
+
+def response_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly the offers of each score band were answered, allowing for those that are still open."""
+    return response_delays(read_table(spark, data_dir, "response_events"), logged_scores(spark, data_dir), RUN_DATE)

@@ -37,14 +37,39 @@ MODEL_SWAP_SETS = f"""
            count(*) FILTER (campaign_response = 1) AS responders, avg(campaign_response) AS response_rate
     FROM both_models GROUP BY ALL"""
 
+CREDITED_RESPONSES = f"""
+    SELECT events.*, score_id, run_date, score
+    FROM (SELECT DISTINCT * FROM response_events) events LEFT JOIN ({LOGGED_SCORES}) scores
+        ON scores.customer_id = events.customer_id AND responded_at >= run_date AND responded_at < run_date + 30
+    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY run_date DESC) = 1"""
+
 RESPONSE_ATTRIBUTION = f"""
-    WITH credited AS (
-        SELECT events.*, run_date, score
-        FROM (SELECT DISTINCT * FROM response_events) events LEFT JOIN ({LOGGED_SCORES}) scores
-            ON scores.customer_id = events.customer_id AND responded_at >= run_date AND responded_at < run_date + 30
-        QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY run_date DESC) = 1)
     SELECT run_date, (score // 100)::INT AS score_band, lower(trim(response_channel, ' ')) AS response_channel,
            count(*) AS responses, count(DISTINCT customer_id) AS customers,
            coalesce(sum(deposit_amount), 0)::DECIMAL(24, 2) AS deposit_total,
            avg(epoch(responded_at - run_date::TIMESTAMP) / 86400) AS mean_days_to_response
-    FROM credited GROUP BY ALL"""
+    FROM ({CREDITED_RESPONSES}) GROUP BY ALL"""
+
+CAMPAIGN_VALUE_CURVE = f"""
+    SELECT *, row_number() OVER (ORDER BY net_value DESC, cutoff DESC) = 1 AS is_best
+    FROM (SELECT *, (deposits::DECIMAL(30, 2) * 0.01 - offers * 4)::DOUBLE AS net_value FROM (
+        SELECT score::INT AS cutoff, (sum(count(DISTINCT score_id)) OVER downwards)::BIGINT AS offers,
+               (sum(count(response_id)) OVER downwards)::BIGINT AS responses,
+               coalesce(sum(sum(deposit_amount)) OVER downwards, 0) AS deposits
+        FROM ({LOGGED_SCORES}) LEFT JOIN ({CREDITED_RESPONSES}) USING (score_id, run_date, score)
+        WHERE run_date + 30 <= '2026-10-06' GROUP BY score WINDOW downwards AS (ORDER BY score DESC)))"""
+
+RESPONSE_DELAY_CURVE = f"""
+    WITH offers AS (
+        SELECT *, least(lead(run_date) OVER (PARTITION BY customer_id ORDER BY run_date), '2026-10-06') AS closes
+        FROM ({LOGGED_SCORES})
+        LEFT JOIN (SELECT score_id, min(responded_at)::DATE AS answered FROM ({CREDITED_RESPONSES}) GROUP BY ALL)
+            USING (score_id)),
+    days AS (
+        SELECT (score // 100)::INT AS score_band, waited AS days_since_offer, count(*) AS open_offers,
+               count(*) FILTER (answered = run_date + waited) AS responses
+        FROM (SELECT *, unnest(range(30))::INT AS waited FROM offers)
+        WHERE run_date + waited < least(closes, answered + 1) GROUP BY ALL)
+    SELECT *, 1 - product(1 - responses / open_offers) OVER so_far AS answered_share
+    FROM days WINDOW so_far AS (PARTITION BY score_band ORDER BY days_since_offer)
+    QUALIFY lead(open_offers, 1, 0) OVER so_far < open_offers"""

@@ -11,17 +11,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.model import PRODUCTION_VERSION
+from offerscore.operators.columns import normalize_names
 from offerscore.plans.backfill import backfill
 from offerscore.plans.batch_score import Scoring, batch_score
 from offerscore.plans.daily_run import run_all_stages
 from offerscore.plans.extract import extract
+from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
 from offerscore.schema import TARGET
 from offerscore.session import build_session
 from offerscore.sources.model_store import load_model
 from offerscore.sources.run_log import RunLog
 from offerscore.sources.tables import write_table
-from offerscore.sources.warehouse import Source, WarehouseQuery
+from offerscore.sources.warehouse import Source, WarehouseQuery, read_source
+from offerscore.upkeep.customer_feed import customer_keyed_table, load_customers, merge_changes
+from offerscore.upkeep.erasure import deleted_customers, erase_customers
+from offerscore.upkeep.late_labels import merge_late_labels
+
+log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -53,6 +60,29 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill(spark, options.root, _scoring(spark, options), options.first, options.last)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    customers = customer_keyed_table(spark, options.table)
+    if not customers.exists():
+        load_customers(customers, _read(spark, options.records))
+    merge_changes(customers, _read(spark, options.feed))
+
+
+def _label(spark: SparkSession, options: argparse.Namespace) -> None:
+    scores = Layout(spark, options.root).scores(options.model_version)
+    for run_date in merge_late_labels(scores, _read(spark, options.responses), options.as_of):
+        log.info("Updated the labels in %s", scores.path(run_date))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    stores = Layout(spark, options.root).stores()
+    if not stores:
+        raise FileNotFoundError(f"There is no stored run below {options.root}")
+    deleted = deleted_customers(_read(spark, options.feed))
+    for store in stores:
+        for day in erase_customers(store, deleted).collect():
+            log.info("Erased %d of %d rows in %s", day.rows_erased, day.rows_before, store.path(day.run_date))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     result = options.name(spark, options.data)
     if options.output:
@@ -61,6 +91,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    return normalize_names(read_source(spark, table))
+
+
 def _source(options: argparse.Namespace) -> Source:
     if options.source:
         return options.source
@@ -109,6 +143,17 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("--first", type=date.fromisoformat, help="earliest run date (default: all)")
     past.add_argument("--last", type=date.fromisoformat, help="latest run date (default: all)")
 
+    merge = job("merge", _merge, "merge a change feed into the table of current customers", _feed)
+    merge.add_argument("--table", required=True, help="folder of the table to maintain")
+    merge.add_argument("--records", required=True, help="Parquet path or catalog table that a new table starts from")
+
+    label = job("label", _label, "fill the unknown labels of stored scores from later responses", _root)
+    label.add_argument("--responses", required=True, help="Parquet path or catalog table of all response events")
+    label.add_argument("--as-of", required=True, type=date.fromisoformat, help="first day that the events do not cover")
+    label.add_argument("--model-version", default=PRODUCTION_VERSION, help="default: %(default)s")
+
+    job("erase", _erase, "remove deleted customers from all snapshots, features and scores", _root, _feed)
+
     report = job("report", _report, "run a ready-made query on a data folder")
     report.add_argument("name", type=_ready_made_query, help="package.query, such as evaluation.decile_lift")
     report.add_argument("--data", required=True, help="folder with the input tables")
@@ -124,6 +169,10 @@ def _root(command: argparse.ArgumentParser) -> None:
     command.add_argument("--root", required=True, help="folder that holds the snapshots, features and output")
 
 
+def _feed(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--feed", required=True, help="Parquet path or catalog table of the customer changes")
+
+
 def _files(command: argparse.ArgumentParser) -> None:
     command.add_argument("--files", type=int, help="files per table (default: five, or more for a large table)")
 

@@ -33,7 +33,8 @@ def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) ->
     groups = ["grouped_by", *dimensions]
 
     def in_every_grouping(counts: DataFrame) -> DataFrame:
-        return counts.select(*(name for name in counts.columns if name not in dimensions), F.inline(F.array(*groupings)))
+        measures = [name for name in counts.columns if name not in dimensions]
+        return counts.select(*measures, F.inline(F.array(*groupings)))
 
     rows = materialize(scored.select(*dimensions, "probability", "prediction", "score", TARGET))
     report = summarize_tallies(in_every_grouping(tally_by_score(rows, dimensions)), groups)

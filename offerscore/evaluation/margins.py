@@ -5,7 +5,6 @@ tally each scorer's margins by label, cut the tallies into ranges of about equal
 packed. A range is then ranked on its own, and the ranges add up to the AUC as in ``roc_auc``.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ from offerscore.functions.walk import losses_of, probabilities_of
 from offerscore.operators.batches import Arrays, in_chunks
 from offerscore.operators.metrics import auc_of_ranges
 from offerscore.operators.ordered import RANGE
-from offerscore.operators.quantiles import SUMMARY_SIZE, equal_steps, summarize
+from offerscore.operators.quantiles import summarize
 
 ROWS_PER_RANGE = 2_000_000
 
@@ -34,22 +33,21 @@ def evaluate_scorers(stored: DataFrame, scorers: Scorers, rows_per_range: int =
     For a chunk of the rows, ``scorers`` gives every scorer's margins and their 0/1 labels, always in the
     same order. AUC and log loss are null unless both labels occur, and a scorer without rows is left out.
     """
-    edges = _range_edges(stored, scorers, min(SUMMARY_SIZE, math.ceil(stored.count() / rows_per_range)))
+    needs_ranges = stored.count() > rows_per_range
+    summaries = summarize(stored, lambda chunk: (margins for margins, _ in scorers(chunk))) if needs_ranges else {}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             for scorer, (margins, labels) in enumerate(scorers(chunk)):
-                by_label = [Tally.of(margins[labels == label]).split(edges.get(scorer, [])) for label in (1, 0)]
-                cells = [
-                    {"scorer": scorer, RANGE: number, "responders": ones.pack(), "non_responders": zeros.pack()}
-                    for number, (ones, zeros) in enumerate(zip(*by_label))
-                    if len(ones.values) or len(zeros.values)
-                ]
-                yield from pa.Table.from_pylist(cells).to_batches()
+                for label in (0, 1):
+                    tally = Tally.of(margins[labels == label])
+                    ranges, tallies = _by_range(tally, summaries.get(scorer), rows_per_range)
+                    columns = [np.full_like(ranges, scorer), ranges, np.full_like(ranges, label), tallies]
+                    yield pa.record_batch(columns, ["scorer", RANGE, "label", "tally"])
 
     keys = f"scorer bigint, {RANGE} bigint"
     return (
-        stored.mapInArrow(cut, f"{keys}, responders binary, non_responders binary")
+        stored.mapInArrow(cut, f"{keys}, label bigint, tally binary")
         .groupBy("scorer", RANGE)
         .applyInArrow(_rank_range, ", ".join([keys, *(f"{name} double" for name in _RANGE_TOTALS)]))
         .groupBy("scorer")
@@ -63,17 +61,17 @@ def evaluate_scorers(stored: DataFrame, scorers: Scorers, rows_per_range: int =
     )
 
 
-def _range_edges(stored: DataFrame, scorers: Scorers, ranges: int) -> dict[int, np.ndarray]:
-    """Where to cut each scorer's margins. The edges only balance the work; any would give the same result."""
-    if ranges <= 1:
-        return {}
-    summaries = summarize(stored, lambda chunk: (margins for margins, _ in scorers(chunk)))
-    return {scorer: np.unique(each.at_ranks(equal_steps(each.rows, ranges)[:-1])) for scorer, each in summaries.items()}
+def _by_range(tally: Tally, summary: Tally | None, rows_per_range: int) -> tuple[np.ndarray, pa.Array]:
+    """The ranges that a tally reaches, with its packed part in each. The summary only balances their sizes."""
+    ranks = summary.estimated_ranks(tally.values) if summary else np.zeros(len(tally.values), np.int64)
+    ranges, starts = np.unique(ranks // rows_per_range, return_index=True)
+    return ranges, tally.pack_parts(starts)
 
 
 def _rank_range(cells: pa.Table) -> pa.Table:
     """The ``_RANGE_TOTALS`` of one range of one scorer."""
-    ones, zeros = (Tally.merge(cells[name].to_pylist()) for name in ("responders", "non_responders"))
+    labels = cells["label"].to_numpy()
+    ones, zeros = (Tally.merge(cells["tally"].filter(labels == label).to_pylist()) for label in (1, 0))
     selected_ones, selected_zeros = (probabilities_of(each.values) >= DEFAULT_SCALE.threshold for each in (ones, zeros))
     totals = (
         ones.rows,

@@ -20,8 +20,9 @@ _DATE = r"(?s)^\s*+(?!0000)(\d{4}-\d\d?-\d\d?(?=[ T]|\s*+\z)|\d{4}(?:-\d\d?)?(?=
 def parse_number(text: Column) -> Column:
     """Decimal or scientific notation as a double. Other text, and numbers beyond a double, give null."""
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    # The remainder leaves finite numbers alone and turns infinities into NaN; a comparison would parse twice.
-    return F.nanvl(number % math.inf, F.lit(None))
+    # Filtering an array parses only once. It also keeps many parsed columns from fusing into one Java method
+    # that is too large for the JIT; see ``functions.trees``.
+    return F.get(F.filter(F.array(number), lambda parsed: F.abs(parsed) < math.inf), 0)
 
 
 def parse_date(text: Column) -> Column:

@@ -10,6 +10,10 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+# A packed value is two doubles: itself and its count.
+_PACKED_VALUE_BYTES = 16
 
 
 class Tally(NamedTuple):
@@ -39,6 +43,11 @@ class Tally(NamedTuple):
         """The form that ``merge`` reads."""
         return np.column_stack(self).astype(float).tobytes()
 
+    def pack_parts(self, starts: np.ndarray) -> pa.Array:
+        """One packed tally for each stretch of values, given the ascending places at which they start."""
+        offsets = np.append(starts, len(self.values)).astype(np.int32) * _PACKED_VALUE_BYTES
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(self.pack())])
+
     def at_ranks(self, ranks: Sequence[float] | np.ndarray) -> np.ndarray:
         """The values of the rows at these ranks, counted from 1 in ascending order."""
         return self.values[np.searchsorted(self.counts.cumsum(), ranks)]
@@ -48,10 +57,9 @@ class Tally(NamedTuple):
         below = np.concatenate([[0], self.counts.cumsum()])
         return sum(below[np.searchsorted(self.values, limits, side)] for side in ("left", "right")) / 2
 
-    def split(self, edges: Sequence[float] | np.ndarray) -> list[Tally]:
-        """The tallies below the first of the ascending edges, between each two, and from the last on."""
-        cuts = np.searchsorted(self.values, edges)
-        return [Tally(*part) for part in zip(np.split(self.values, cuts), np.split(self.counts, cuts))]
+    def estimated_ranks(self, values: np.ndarray) -> np.ndarray:
+        """About how many rows lie at or below each value, by interpolation; never less for a greater value."""
+        return np.interp(values, self.values, self.counts.cumsum()).astype(np.int64)
 
     def thinned(self, size: int) -> Tally:
         """At most ``size`` of the values, evenly spaced in rank. Each takes over the rows dropped below it.

@@ -6,6 +6,8 @@ from offerscore.datasets import logged_scores
 from offerscore.monitoring.drift import input_drift, probability_drift
 from offerscore.monitoring.reach import estimate_reach, reach_sketches
 from offerscore.monitoring.score_movement import band_migration, score_trends
+from offerscore.monitoring.score_shift import margin_shifts
+from offerscore.sources.model_store import load_model
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, write_table
 
@@ -15,6 +17,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_drift(read_table(spark, data_dir, "raw_snapshots"))
 
 
+def score_shift_by_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input lifts or lowers the mean margin of each raw snapshot."""
+    return margin_shifts(read_table(spark, data_dir, "raw_snapshots"), load_model(spark, data_dir))
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distribution of probabilities moved from each scoring run to the next."""
     return probability_drift(read_table(spark, data_dir, "score_log"))

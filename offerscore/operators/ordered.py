@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from offerscore.operators.joins import join_null_safe
+from offerscore.session import shuffle_partitions
 from offerscore.sources.scratch import materialize
 
 RANGE = "_range"
@@ -28,8 +29,7 @@ def split_into_ranges(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 def ranges_for_windows(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """``split_into_ranges`` with one task per range; hashing the range numbers would stack several on one."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return split_into_ranges(rows, ordering).repartitionById(tasks, RANGE)
+    return split_into_ranges(rows, ordering).repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
 
 
 def running_totals(

@@ -25,7 +25,7 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     once per input partition. Unlike an aggregate over a struct, this leaves column pruning intact.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in version))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    return rows.withColumn("_recency", F.row_number().over(newest_first)).where("_recency = 1").drop("_recency")
 
 
 def any_row_per_key(rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:

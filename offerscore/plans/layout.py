@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from offerscore.sources.dated_store import DatedStore, as_run_date
+from offerscore.sources.files import list_names
 
 SCORED_TABLE = "scored_data.parquet"
 
@@ -39,6 +40,12 @@ class Layout:
         """The scored tables of one model version."""
         return DatedStore(self.spark, f"{self._output(model_version)}/{SCORED_TABLE}")
 
+    def stores(self) -> list[DatedStore]:
+        """Every store that holds customers: raw snapshots, features, and the scores of each model version."""
+        outputs = [f"{self.root}/output/{name}" for name in list_names(self.spark, f"{self.root}/output")]
+        scores = [DatedStore(self.spark, f"{output}/{SCORED_TABLE}") for output in outputs]
+        return [store for store in (self.raw, self.features, *scores) if store.dates()]
+
     def metrics_path(self, model_version: str, run_date: date | str) -> str:
         """The metrics file of one model version and run date."""
         return f"{self._output(model_version)}/metrics/run_date={as_run_date(run_date)}/metrics.json"

@@ -84,13 +84,19 @@ def run_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run table after one tracked scoring run: its name, model, paths and headline metrics."""
-    root = new_folder(spark, "tracked-run")
-    run_log = RunLog(spark, f"{root}/run-log")
-    _score_features(spark, data_dir, root, Scoring(load_model(spark, data_dir), run_log=run_log, now=RUN_CLOCK))
+    run_log, _ = _tracked_run(spark, data_dir)
     headline = [f"metrics.{name}" for name in ("row_count", "score_mean", "roc_auc", "evaluation_status")]
     return run_log.runs().select("*", *headline).drop("metrics")
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, model and every metric of one tracked scoring run, from the summary file kept with it."""
+    run_log, run_id = _tracked_run(spark, data_dir)
+    parameters = ["run_name", "run_date", "model_name", "model_version", "model_type", "number_of_trees"]
+    summary = run_log.summary(run_id).select(*parameters, "metrics.*")
+    return summary.select("*", "confusion_matrix.*").select(*parameters, *METRIC_TYPES)
+
+
 def rerun_replaces_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each date of a snapshot store holds after one of its dates was extracted again."""
     root = new_folder(spark, "rerun")
@@ -118,10 +124,16 @@ def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_features(spark: SparkSession, data_dir: str, root: str, scoring: Scoring) -> ScoreReport:
     """Store the feature table below ``root`` and run the batch job on it."""
     store = Layout(spark, root).features
-    store.write(customer_features(spark, data_dir), RUN_DATE)
+    store.write(customer_features(spark, data_dir), RUN_DATE, key=[KEY])
     return batch_score(spark, scoring, RUN_DATE, store.path(RUN_DATE), f"{root}/output", f"{root}/output/metrics.json")
 
 
+def _tracked_run(spark: SparkSession, data_dir: str) -> tuple[RunLog, str]:
+    root = new_folder(spark, "tracked-run")
+    scoring = Scoring(load_model(spark, data_dir), run_log=RunLog(spark, f"{root}/run-log"), now=RUN_CLOCK)
+    return scoring.run_log, _score_features(spark, data_dir, root, scoring).run_id
+
+
 def _metrics_row(spark: SparkSession, path: str) -> DataFrame:
     metrics = read_metrics(spark, path)
     schema = ", ".join(f"{name} {kind}" for name, kind in METRIC_TYPES.items())

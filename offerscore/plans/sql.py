@@ -28,6 +28,13 @@ END_TO_END_RUN = f"""
     SELECT DATE '2026-10-06' AS run_date, (SELECT count(customer_id) FROM customer_records) AS raw_rows, *
     FROM ({STORED_RUN_METRICS})"""
 
+RUN_SUMMARY = f"""
+    SELECT 'scoring-2026-10-06-063000' AS run_name, DATE '2026-10-06' AS run_date,
+           model_name, model_version, model_type,
+           (SELECT max(tree_no) FROM model_leaves WHERE model_version = '1.0') AS number_of_trees,
+           metrics.* EXCLUDE (model_version)
+    FROM ({metrics_of(SCORED_CUSTOMERS, "model_version")}) metrics JOIN model_versions USING (model_version)"""
+
 METRICS_REPORT = metrics_of(LOGGED_SCORES, "run_date")
 
 RERUN_REPLACES_DATE = """

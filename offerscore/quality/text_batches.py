@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.common import names_where, quoted
 from offerscore.functions.features import MODEL_INPUTS
-from offerscore.functions.parsing import has_content, parse_date, parse_number
+from offerscore.functions.parsing import has_content
 from offerscore.model import TreeModel
 from offerscore.operators.columns import normalize_names, require_columns
 from offerscore.operators.features import coerce_types, derive_features
 from offerscore.operators.scoring import score_table
 from offerscore.schema import DATE, KEY, NUMERIC, REQUIRED, SCORE_OUTPUTS, TARGET
+from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -37,27 +38,18 @@ class Intake(NamedTuple):
         return self.verdicts("batch_name").groupBy("batch_name").agg(*counts)
 
 
-def bad_columns() -> Column:
-    """The columns of a line that would lose a value or break evaluation. Blank text is unknown, not bad."""
-    unreadable = {
-        DATE: parse_date(F.col(DATE)).isNull(),
-        **{name: parse_number(F.col(name)).isNull() for name in NUMERIC},
-        TARGET: ~parse_number(F.col(TARGET)).isin(0, 1).eqNullSafe(True),
-    }
-    faults = {name: is_unreadable & has_content(F.col(name)) for name, is_unreadable in unreadable.items()}
-    return names_where({KEY: F.col(KEY).isNull(), **faults})
-
-
 def quarantine_bad_lines(lines: DataFrame, output: str) -> Intake:
     """Store sound lines, typed, in ``accepted``, and the others, as they came, in ``quarantined``.
 
     The counts per batch go to ``batch_counts``. All three tables lie below ``output``.
     """
     lines = require_columns(normalize_names(lines), ["batch_name", *REQUIRED])
-    checked = lines.withColumn("bad_columns", bad_columns())
+    judged = coerce_types(_with_original(lines)).withColumn("bad_columns", _bad_columns())
+    # Parsing is the costly step, so both outputs come from one checkpoint. Only bad lines keep their text in it.
+    checked = materialize(judged.withColumn("_original", F.expr("if(bad_columns = '', NULL, _original)")))
     intake = Intake(
-        write_table(coerce_types(checked.where("bad_columns = ''").drop("bad_columns")), f"{output}/accepted"),
-        write_table(checked.where("bad_columns <> ''"), f"{output}/quarantined"),
+        write_table(checked.where("bad_columns = ''").drop("_original", "bad_columns"), f"{output}/accepted"),
+        write_table(checked.where("bad_columns <> ''").select("_original.*", "bad_columns"), f"{output}/quarantined"),
     )
     counts = write_table(intake.counts_by_batch(), f"{output}/batch_counts")
     if log.isEnabledFor(logging.INFO):
@@ -73,6 +65,18 @@ def score_raw_lines(lines: DataFrame, model: TreeModel) -> DataFrame:
     """
     added = ("missing_inputs", *SCORE_OUTPUTS)
     lines = require_columns(normalize_names(lines), REQUIRED).drop(*added)
-    features = derive_features(lines.withColumn("_original", F.struct(*map(quoted, lines.columns))))
+    features = derive_features(_with_original(lines))
     missing = F.expr(" + ".join(f"int({name} IS NULL OR isnan({name}))" for name in MODEL_INPUTS))
     return score_table(features.withColumn("missing_inputs", missing), model).select("_original.*", *added)
+
+
+def _with_original(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_original", F.struct(*map(quoted, lines.columns)))
+
+
+def _bad_columns() -> Column:
+    """The columns of a typed line that lost a value or would break evaluation. Blank text is unknown, not bad."""
+    unusable = {name: F.col(name).isNull() for name in (DATE, *NUMERIC, TARGET)}
+    unusable[TARGET] |= ~F.col(TARGET).isin(0, 1)
+    faults = {name: is_unusable & has_content(F.col("_original")[name]) for name, is_unusable in unusable.items()}
+    return names_where({KEY: F.col(KEY).isNull(), **faults})

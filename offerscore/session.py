@@ -15,3 +15,8 @@ SETTINGS = {
 def build_session(name: str = "offerscore", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, sizing and ``spark.checkpoint.dir`` come from the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a shuffle stops Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,8 @@ from offerscore.sources.tables import write_table
 DEFAULT_FILES = 5
 # Beyond this size, five files would mean five overloaded tasks.
 DEFAULT_FILES_BYTES = DEFAULT_FILES * 256 * 2**20
+# A task reads whole row groups, so small ones let the next stage use more tasks than there are files.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
 
 def as_run_date(run_date: date | str) -> date:
@@ -22,23 +24,30 @@ def as_run_date(run_date: date | str) -> date:
     return date.fromisoformat(str(run_date))
 
 
-def spread_over_files(rows: DataFrame, files: int | None = None) -> DataFrame:
+def spread_over_files(rows: DataFrame, files: int | None = None, key: Sequence[str] = ()) -> DataFrame:
     """Spread rows evenly over ``files`` partitions.
 
     By default that is five. Rows that Spark estimates at over 256 MB for each of five files keep the
     partitions they have instead, which also saves the shuffle.
+
+    Name a unique ``key`` if the rows have one. Dealing rows out in turn takes a sort, and is safe only if a
+    retried task yields the very same rows, which an arbitrary choice among duplicates does not.
     """
     if files is None and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > DEFAULT_FILES_BYTES:
         return rows
-    return rows.repartition(files or DEFAULT_FILES)
+    return rows.repartition(files or DEFAULT_FILES, *key)
 
 
 @dataclass(frozen=True)
 class DatedStore:
-    """The folders ``<root>/run_date=<date>``. One job at a time may write a given date."""
+    """The folders ``<root>/run_date=<date>``. One job at a time may write a given date.
+
+    A store without any date has no files to tell its columns, and can only be read given ``empty_schema``.
+    """
 
     spark: SparkSession
     root: str
+    empty_schema: StructType | None = None
 
     def path(self, run_date: date | str) -> str:
         """The folder of one date."""
@@ -55,18 +64,26 @@ class DatedStore:
 
     def read_all(self, schema: StructType | None = None) -> DataFrame:
         """The rows of all dates with their ``run_date``; by default with every column that any date has."""
+        if self.empty_schema and not self.dates():
+            return self.spark.read.schema(schema or self.empty_schema).parquet()
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(self.root).withColumn("run_date", F.col("run_date").cast("date"))
 
-    def write(self, rows: DataFrame, run_date: date | str, files: int | None = None) -> DataFrame:
-        """Replace one date with the rows, and return them as stored."""
+    def write(
+        self, rows: DataFrame, run_date: date | str, files: int | None = None, key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace one date with the rows, spread as by ``spread_over_files``, and return them as stored."""
         self.finish_rewrites()
-        return write_table(spread_over_files(rows, files), self.path(run_date))
+        return write_table(spread_over_files(rows, files, key), self.path(run_date), options=_SMALL_ROW_GROUPS)
 
-    def write_dates(self, rows: DataFrame, files: int | None = None) -> None:
+    def write_dates(self, rows: DataFrame, files: int | None = None, key: Sequence[str] = ()) -> None:
         """Replace every date that occurs in the rows' ``run_date`` column, in one job."""
+        self.write_partitions(spread_over_files(rows, files, key))
+
+    def write_partitions(self, rows: DataFrame) -> None:
+        """``write_dates`` without a shuffle: each partition writes one file for each of its dates."""
         self.finish_rewrites()
-        self._overwrite_dates(spread_over_files(rows, files))
+        self._overwrite_dates(rows)
 
     def rewrite(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Replace ``dates`` with rows computed from the store itself. A date without rows is left empty.
@@ -96,7 +113,7 @@ class DatedStore:
 
     def _publish(self, staging: str, dates: Sequence[date]) -> None:
         staged = self.spark.read.parquet(f"{staging}/rows")
-        self._overwrite_dates(spread_over_files(staged))
+        self._overwrite_dates(staged)
         filled = {row.run_date for row in staged.select("run_date").distinct().collect()}
         for run_date in set(dates) - filled:
             write_table(staged.drop("run_date").limit(0), self.path(run_date))
@@ -104,4 +121,4 @@ class DatedStore:
 
     def _overwrite_dates(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("run_date").parquet(self.root)
+        writer.options(**_SMALL_ROW_GROUPS).partitionBy("run_date").parquet(self.root)

@@ -54,7 +54,9 @@ def write_reports(report: DataFrame, key: str, path_of: Callable[[Any], str]) ->
     spark = report.sparkSession
     stored = []
     for row in report.collect():
-        write_metrics(spark, path_of(row[key]), row.asDict())
-        record = {**read_metrics(spark, path_of(row[key])), key: row[key]}
+        metrics = row.asDict()
+        path = path_of(metrics.pop(key))
+        write_metrics(spark, path, metrics)
+        record = {**read_metrics(spark, path), key: row[key]}
         stored.append([record[name] for name in report.columns])
     return local_table(spark, stored, report.schema)

@@ -14,12 +14,12 @@ from offerscore.sources.tables import local_table, table_path
 # Models become part of the query plan, so their size is checked when they are loaded.
 MAX_MODEL_ROWS = 200_000
 
+_TABLES = ("model_versions", "model_splits", "model_leaves")
+
 
 def load_models(spark: SparkSession, folder: str, versions: Sequence[str] | None = None) -> dict[str, TreeModel]:
     """The given versions, or all, by version. Fails unless their trees are complete and name known inputs."""
-    rows = _read(spark, folder, "model_versions")
-    for name in ("model_splits", "model_leaves"):
-        rows = rows.unionByName(_read(spark, folder, name), allowMissingColumns=True)
+    rows = _read(spark, folder, *_TABLES)
     if versions is not None:
         rows = rows.where(F.col("model_version").isin(list(versions)))
     records = rows.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow().to_pylist()
@@ -71,5 +71,7 @@ def save_model(spark: SparkSession, folder: str, model: TreeModel) -> None:
         local_table(spark, rows, TABLE_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(table_path(folder, name))
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+def _read(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The rows of the named tables in one scan, with null in the columns that a row's own table lacks."""
+    columns = dict.fromkeys(column for name in names for column in TABLE_SCHEMAS[name].split(", "))
+    return spark.read.schema(", ".join(columns)).parquet(*(table_path(folder, name) for name in names))

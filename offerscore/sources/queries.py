@@ -40,6 +40,7 @@ def repartition_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_store(spark: SparkSession, data_dir: str) -> DatedStore:
-    store = DatedStore(spark, new_folder(spark, "snapshots"))
-    store.write_dates(read_table(spark, data_dir, "raw_snapshots"))
+    rows = read_table(spark, data_dir, "raw_snapshots")
+    store = DatedStore(spark, new_folder(spark, "snapshots"), rows.schema)
+    store.write_dates(rows)
     return store

@@ -47,6 +47,10 @@ class RunLog:
         """One row per logged run and numeric metric that is defined for it."""
         return self._read("metrics", _METRICS_SCHEMA)
 
+    def summary(self, run_id: str) -> DataFrame:
+        """One run's row as in ``runs``, read from the JSON file that is kept with it."""
+        return self.spark.read.schema(_RUNS_SCHEMA).json(f"{self.root}/artifacts/{run_id}/summary.json")
+
     def log_metrics(self, runs: Mapping[str, Mapping[str, Any]]) -> None:
         """Append the numeric metrics of runs, given by run id as flat records with a ``run_date``."""
         rows = [

@@ -1,6 +1,6 @@
 """Named Parquet tables in a data folder, and small tables built from Python values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalize_names(spark.read.parquet(table_path(data_dir, name)))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write the rows as the Parquet table at the path, replacing it, and return the stored table."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from offerscore.functions.common import is_late, whole_quotient
 from offerscore.operators.columns import normalize_names, require_columns
 from offerscore.operators.records import newest_rows, with_key
 from offerscore.schema import KEY, REQUIRED
+from offerscore.session import shuffle_partitions
 from offerscore.sources.files import list_names
 
 RECORDS_PER_FILE = 1_000_000
@@ -22,10 +23,11 @@ def ingest_records(records: DataFrame, output: str) -> DataStreamWriter:
     """
     checked = require_columns(normalize_names(records), ["record_id", "loaded_at", *REQUIRED])
     dated = with_key(checked).withColumn("load_date", F.col("loaded_at").cast("date"))
+    # Records are numbered in load order, so a block of ids within a date makes one well-sized file.
+    block = whole_quotient(F.col("record_id"), RECORDS_PER_FILE)
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        # Records are numbered in load order, so a block of ids within a date makes one well-sized file.
-        files = _not_landed(batch, output).repartition("load_date", whole_quotient(F.col("record_id"), RECORDS_PER_FILE))
+        files = _not_landed(batch, output).repartition(shuffle_partitions(batch.sparkSession), "load_date", block)
         files.write.mode("append").partitionBy("load_date").parquet(output)
 
     return dated.writeStream.foreachBatch(land)

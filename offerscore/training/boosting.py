@@ -177,14 +177,17 @@ def _walk_without(chunk: Arrays, fold: int | None) -> Walk:
 
 
 def _histograms(walk: Walk, fit: _Fit) -> Iterator[np.ndarray]:
-    """For each sapling, sums of residuals and of weights, indexed by [feature, which of the two, leaf, bin]."""
+    """For each sapling, sums of residuals and of weights, indexed by [feature, leaf, bin, which of the two]."""
     probability = probabilities_of(walk.margin(fit.finished))
-    exact_terms = (walk.inputs["label"] - probability, probability * (1 - probability))
-    terms = [np.rint(term / GRADIENT_STEP) * GRADIENT_STEP for term in exact_terms]
+    # As the two parts of a complex number, residuals and weights are summed in one sweep.
+    exact_terms = walk.inputs["label"] - probability + 1j * (probability * (1 - probability))
+    terms = np.rint(exact_terms / GRADIENT_STEP) * GRADIENT_STEP
     for root, _, features in fit.saplings:
-        first_slot, slots = walk.positions(root).astype(np.intp) * BINS, len(leaves_of(root)) * BINS
-        places = (first_slot + walk.inputs[name] for name in features)
-        yield np.array([[np.bincount(place, term, slots) for term in terms] for place in places], float)
+        first_slot = walk.positions(root).astype(np.intp) * BINS
+        sums = np.zeros((len(features), len(leaves_of(root)) * BINS), complex)
+        for name, histogram in zip(features, sums):
+            np.add.at(histogram, first_slot + walk.inputs[name], terms)
+        yield sums.view(float)
 
 
 def _best_splits(sums: np.ndarray, sapling: _Sapling, settings: Boosting) -> Iterator[dict]:
@@ -197,8 +200,8 @@ def _best_splits(sums: np.ndarray, sapling: _Sapling, settings: Boosting) -> Ite
         return np.where(weight >= settings.min_leaf_weight, residual * value(residual, weight), -math.inf)
 
     leaves = leaves_of(sapling.root)
-    running = sums.reshape(len(sapling.features), 2, len(leaves), BINS).cumsum(axis=3)
-    for leaf, left in zip(leaves, running.transpose(2, 1, 0, 3)):
+    running = sums.reshape(len(sapling.features), len(leaves), BINS, 2).cumsum(axis=2)
+    for leaf, left in zip(leaves, running.transpose(1, 3, 0, 2)):
         whole, right = left[:, 0, -1], left[:, :, -1:] - left
         merits = merit(*left) + merit(*right)
         feature, last_bin = np.unravel_index(merits.argmax(), merits.shape)

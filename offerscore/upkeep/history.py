@@ -18,12 +18,14 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     Spelling of categories and time of day are no change; amounts are compared before capping.
     """
     records = clean_categories(coerce_types(current_records(snapshots, within=["run_date"])))
-    differing = names_where({name: F.expr(f"before.{name} IS DISTINCT FROM after.{name}") for name in ATTRIBUTES})
+    previous = F.lag(F.struct(*ATTRIBUTES)).over(Window.partitionBy(KEY).orderBy("run_date"))
+    differing = names_where({name: F.expr(f"previous.{name} IS DISTINCT FROM {name}") for name in ATTRIBUTES})
+    compared = records.withColumn("previous", previous).select(KEY, "run_date", differing.alias("differing"))
     change_type = F.expr("CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'changed' END")
     return (
-        run_transitions(records, ATTRIBUTES, run_dates(snapshots))
+        run_transitions(compared, ["differing"], run_dates(snapshots))
         .withColumn("change_type", change_type)
-        .withColumn("changed_columns", F.when(F.col("change_type") == "changed", differing))
+        .withColumn("changed_columns", F.when(F.col("change_type") == "changed", F.col("after.differing")))
         .where("changed_columns IS DISTINCT FROM ''")
         .select("run_date", KEY, "previous_run_date", "change_type", "changed_columns")
     )

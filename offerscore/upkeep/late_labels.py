@@ -15,6 +15,13 @@ from offerscore.sources.tables import local_table
 _LABEL_TYPES = {"responses": "bigint", TARGET: "double", "label_source": "string"}
 
 
+def read_labels(scores: DatedStore) -> DataFrame:
+    """The stored scores with the columns that a merge maintains, which are null before the first merge."""
+    stored = scores.read_all()
+    absent = {name: F.lit(None).cast(kind) for name, kind in _LABEL_TYPES.items() if name not in stored.columns}
+    return stored.withColumns(absent)
+
+
 def merge_late_labels(
     scores: DatedStore, events: DataFrame, as_of: date, window_days: int = RESPONSE_WINDOW_DAYS
 ) -> list[date]:
@@ -25,8 +32,6 @@ def merge_late_labels(
     ``silence``, or it is still ``pending``. Merging again revises all but the logged labels.
     """
     scores.finish_rewrites()
-    stored = scores.read_all()
-    absent = {name: F.lit(None).cast(kind) for name, kind in _LABEL_TYPES.items() if name not in stored.columns}
     counts = materialize(_responses_per_run(events, scores.dates(), window_days))
 
     source = (
@@ -37,7 +42,7 @@ def merge_late_labels(
     )
     label = F.expr(f"CASE label_source WHEN 'logged' THEN {TARGET} WHEN 'response' THEN 1D WHEN 'silence' THEN 0D END")
     merged = (
-        stored.withColumns(absent)
+        read_labels(scores)
         .join(counts, ["run_date", KEY], "left")
         .withColumns({"_before": F.struct(*_LABEL_TYPES), "responses": F.zeroifnull("_found"), "label_source": source})
         .withColumn(TARGET, label)

@@ -13,7 +13,7 @@ from offerscore.sources.tables import read_table, write_table
 from offerscore.upkeep import customer_feed
 from offerscore.upkeep.erasure import deleted_customers, erase_customers
 from offerscore.upkeep.history import diff_snapshots, validity_periods
-from offerscore.upkeep.late_labels import merge_late_labels
+from offerscore.upkeep.late_labels import merge_late_labels, read_labels
 
 
 def merge_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def late_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of the stored scoring runs after filling them in from later responses."""
     store = _store_by_date(spark, data_dir, "score_log")
     merge_late_labels(store, read_table(spark, data_dir, "response_events"), as_of=RUN_DATE)
-    return store.read_all().select("score_id", "run_date", KEY, "responses", TARGET, "label_source")
+    return read_labels(store).select("score_id", "run_date", KEY, "responses", TARGET, "label_source")
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,7 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_by_date(spark: SparkSession, data_dir: str, name: str) -> DatedStore:
-    store = DatedStore(spark, new_folder(spark, name))
-    store.write_dates(read_table(spark, data_dir, name))
+    rows = read_table(spark, data_dir, name)
+    store = DatedStore(spark, new_folder(spark, name), rows.schema)
+    store.write_partitions(rows)
     return store

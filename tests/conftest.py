@@ -54,7 +54,8 @@ def data_dir(samples, tmp_path_factory):
     folder = tmp_path_factory.mktemp("data")
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        odd = pa.Table.from_pylist(rows, sample.schema)
+        pq.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")
     return str(folder)
 
 

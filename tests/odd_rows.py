@@ -61,7 +61,7 @@ ODD_ROWS = {
         [{**record, "loaded_at": NOON, "consent": {"email": None, "phone": True}} for record in _RECORDS]
     ),
     "raw_snapshots": _twice_over(
-        [{**record, "run_date": date(2026, 4 + 2 * (n % 3), 6)} for n, record in enumerate(_RECORDS[:8] * 2 + _RECORDS[8:])]
+        [{**record, "run_date": date(2026, 4 + 2 * (n % 3), 6)} for n, record in enumerate(_RECORDS[:8] + _RECORDS)]
     ),
     "customer_feed": _twice_over(_CHANGES),
     "text_extracts": [

@@ -1,6 +1,7 @@
 """The explanations that SQL cannot state, against their definitions worked out row by row."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from itertools import permutations
 
@@ -9,10 +10,14 @@ import pytest
 
 from offerscore.explain import permutation, queries
 from offerscore.explain.dependence import dependence_curves
+from offerscore.explain.reasons import top_reasons
 from offerscore.explain.scenarios import best_increments
 from offerscore.explain.shapley import global_importance, shapley_values
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.model import Leaf, Split, nodes_of
+from offerscore.monitoring.score_shift import margin_shifts
+from offerscore.operators.features import build_features
+from offerscore.sources.tables import read_table
 from tests.support import (
     INPUTS_SCHEMA,
     TWO_TREES,
@@ -134,3 +139,20 @@ def test_scenarios_take_any_numeric_attribute_and_prefer_the_smallest_change(fea
         assert best[customer].best_increment == min(enough, default=0)
     with pytest.raises(ValueError, match="not a numeric attribute"):
         best_increments(features, TWO_TREES, "customer_segment", increments)
+
+
+def test_margin_shifts_are_the_mean_path_credits_and_add_up_to_the_gap(spark, data_dir, model):
+    snapshots = read_table(spark, data_dir, "raw_snapshots")
+    rows = [row.asDict() for row in build_features(snapshots, within=["run_date"]).collect()]
+    numbered = table(spark, INPUTS_SCHEMA, [row | {"customer_id": number} for number, row in enumerate(rows)])
+    sizes, expected = Counter(row["run_date"] for row in rows), Counter()
+    for number, _, name, credit in top_reasons(numbered, model, len(MODEL_INPUTS)).collect():
+        day = rows[number]["run_date"]
+        expected[day, name] += credit / sizes[day]
+
+    shifts = {(day, name): shift for day, name, shift in margin_shifts(snapshots, model).collect()}
+    assert shifts == pytest.approx(expected, abs=1e-9)
+    margins = np.array([margin_of(model, row) for row in rows])
+    for day in sizes:
+        gap = margins[[row["run_date"] == day for row in rows]].mean() - margins.mean()
+        assert sum(shift for key, shift in shifts.items() if key[0] == day) == pytest.approx(gap)

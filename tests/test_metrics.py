@@ -5,10 +5,11 @@ from math import nan
 import numpy as np
 import pytest
 
+from offerscore.evaluation.margins import evaluate_scorers
 from offerscore.functions.metrics import CONFUSION_COUNTS
 from offerscore.operators.metrics import METRICS, STATUS_COMPLETED, STATUS_NO_LABELS, STATUS_NO_TARGET, evaluate
 from offerscore.operators.scoring import with_decisions
-from tests.support import by_key, pairwise_auc, table
+from tests.support import by_key, logistic, pairwise_auc, random_scores, table, with_known_label
 
 RUNS = {
     "ties": ([0, 0, 1, 1], [0.2, 0.6, 0.6, 0.9]),
@@ -88,3 +89,20 @@ def test_auc_over_many_ranges_equals_the_count_of_pairs(spark):
     runs = {"large": (labels[50:], probabilities[50:]), None: (labels[:50], probabilities[:50])}
     found = by_key(evaluate(scores(spark, runs), ["run"]), "run")
     assert {run: found[run].roc_auc for run in runs} == pytest.approx({run: pairwise_auc(*runs[run]) for run in runs})
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("rows_per_range", [7, 10_000])
+def test_many_scorers_are_exact_however_fine_their_ranges(spark, rows_per_range):
+    rows = with_known_label(random_scores(500))
+    labels, values = np.array([(row["campaign_response"], row["probability"]) for row in rows]).T
+    forms = [lambda value: value - 0.5, lambda value: -np.round(value, 1), lambda value: value * 0]
+
+    def scorers(chunk):
+        return [(form(chunk["probability"]), chunk["campaign_response"]) for form in forms]
+
+    found = by_key(evaluate_scorers(table(spark, "score_log", rows), scorers, rows_per_range), "scorer")
+    for scorer, margins in enumerate(form(values) for form in forms):
+        loss = -np.log(logistic(np.where(labels == 1, margins, -margins))).mean()
+        expected = len(rows), np.mean((margins >= 0) == labels), pairwise_auc(labels, margins), loss
+        assert found[scorer][1:] == pytest.approx(expected)

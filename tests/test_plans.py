@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerscore import cli
 from offerscore.operators.columns import MissingColumnsError
@@ -21,6 +22,7 @@ from offerscore.plans.sql import METRICS_REPORT, STORED_RUN_METRICS
 from offerscore.sources.metrics_json import read_metrics
 from offerscore.sources.model_store import save_model
 from offerscore.sources.run_log import TRACKED_METRICS, RunLog
+from offerscore.upkeep.customer_feed import customer_keyed_table
 from tests.support import INPUTS_SCHEMA, TWO_TREES, by_key, random_customers, table
 
 DAY, NEXT_DAY = date(2026, 10, 6), date(2026, 10, 7)
@@ -157,6 +159,26 @@ def test_command_line_stages_add_up_to_a_run(spark, source, tmp_path, command_li
     assert len(files_below(staged.raw.root)) == 2 and RunLog(spark, f"{tmp_path}/log").runs().count() == 1
 
 
+def test_command_line_keeps_stored_runs_up_to_date(spark, source, tmp_path, command_line):
+    layout = Layout(spark, f"{tmp_path}/runs")
+    run_all_stages(spark, source.withColumn("campaign_response", F.expr("int(NULL)")), layout.root, DAY, SCORING)
+    noon = datetime(2026, 10, 8, 12)
+    deletion = {"change_id": 1, "customer_id": 7, "is_delete": True, "changed_at": noon}
+    source.write.parquet(f"{tmp_path}/records")
+    table(spark, "customer_feed", [deletion]).write.parquet(f"{tmp_path}/feed")
+    response = {"response_id": 1, "customer_id": 8, "responded_at": noon}
+    table(spark, "response_events", [response]).write.parquet(f"{tmp_path}/responses")
+
+    command_line(f"merge --table {tmp_path}/current --records {tmp_path}/records --feed {tmp_path}/feed")
+    assert customer_keyed_table(spark, f"{tmp_path}/current").read().count() == 39
+    command_line(f"erase --root {layout.root} --feed {tmp_path}/feed")
+    assert [store.read(DAY).count() for store in layout.stores()] == [78, 39, 39]
+    command_line(f"label --root {layout.root} --responses {tmp_path}/responses --as-of 2026-12-01 --model-version two")
+    assert dict(layout.scores("two").read(DAY).groupBy("campaign_response").count().collect()) == {0: 38, 1: 1}
+    with pytest.raises(FileNotFoundError, match="no stored run"):
+        command_line(f"erase --root {tmp_path}/mistyped --feed {tmp_path}/feed")
+
+
 def test_command_line_runs_ready_made_queries(spark, data_dir, tmp_path, command_line):
     command_line(f"report evaluation.threshold_sweep --data {data_dir} --output {tmp_path}/sweep")
     assert spark.read.parquet(f"{tmp_path}/sweep").count() == 900

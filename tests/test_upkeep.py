@@ -89,3 +89,9 @@ def test_erasure_rewrites_only_the_dates_of_deleted_customers(spark, tmp_path, m
     assert erase_customers(store, deleted).where("rows_erased > 0").isEmpty()
     assert files_in(store.path(JUNE)) == untouched
     assert spark.read.option("recursiveFileLookup", True).parquet(store.root).count() == 2
+
+
+def test_a_store_without_dates_needs_no_upkeep(spark, tmp_path):
+    store = DatedStore(spark, str(tmp_path / "absent"), table(spark, "score_log", []).schema)
+    assert merge_late_labels(store, table(spark, "response_events", []), as_of=JUNE) == []
+    assert erase_customers(store, deleted_customers(table(spark, "customer_feed", CHANGES))).isEmpty()
