@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk, losses_of
-from offerscore.model import TreeModel, features_of
+from offerscore.model import TreeModel
 from offerscore.operators.batches import arrays_of, as_doubles
 from offerscore.operators.joins import one_row_each
 from offerscore.operators.metrics import labelled
@@ -30,24 +30,15 @@ def permutation_losses(features: DataFrame, model: TreeModel, seed: int = 42) ->
     lot = F.xxhash64(F.lit(seed), KEY)
     customers = materialize(as_doubles(labelled(features).withColumn("lot", lot), MODEL_INPUTS, keep=["lot", "label"]))
     blocks = max(1, math.ceil(customers.count() / BLOCK_ROWS))
-    readers = {
-        name: [index for index, root in enumerate(model.trees) if name in features_of(root)] for name in MODEL_INPUTS
-    }
 
     def permute(block: pa.Table) -> pa.Table:
         inputs = arrays_of(block.sort_by("lot"))
-        walk = Walk(inputs)
-        reached = [walk.values(root) for root in model.trees]
-        margin = sum(reached, np.full(walk.rows, model.base_margin))
-        baseline = losses_of(margin, inputs["label"]).sum()
-        common = {"rows": walk.rows, "responders": int(inputs["label"].sum()), "baseline": baseline}
-        results = []
-        for name in MODEL_INPUTS:
-            shuffled = walk.replacing(name, np.roll(inputs[name], 1))
-            change = sum(shuffled.values(model.trees[index]) - reached[index] for index in readers[name])
-            increase = losses_of(margin + change, inputs["label"]).sum() - baseline
-            results.append({"feature": name, **common, "increase": increase})
-        return pa.Table.from_pylist(results)
+        margins = Walk(inputs).variants(model, [{}, *({name: np.roll(inputs[name], 1)} for name in MODEL_INPUTS)])
+        baseline, *shuffled = (losses_of(each, inputs["label"]).sum() for each in margins)
+        common = {"rows": len(block), "responders": int(inputs["label"].sum()), "baseline": baseline}
+        return pa.Table.from_pylist(
+            [{"feature": name, **common, "increase": loss - baseline} for name, loss in zip(MODEL_INPUTS, shuffled)]
+        )
 
     losses = (
         customers.groupBy(F.pmod("lot", F.lit(blocks)))

@@ -1,26 +1,54 @@
-"""Rescore customers with changed attributes. Scenarios are rows, so the trees appear in the plan only once."""
+"""Rescore customers with a changed attribute.
 
-from collections.abc import Sequence
+Spark derives the few inputs that a scenario changes, and only the trees that read those are walked again.
+"""
 
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.functions.common import sql_double
+from offerscore.functions.features import MODEL_INPUTS, inputs_given
 from offerscore.functions.scores import DEFAULT_SCALE, sigmoid
+from offerscore.functions.walk import Walk
 from offerscore.model import TreeModel
-from offerscore.operators.features import derive_features
+from offerscore.operators.batches import arrays_of, as_doubles
 from offerscore.operators.joins import one_row_each
-from offerscore.operators.scoring import score_table
+from offerscore.operators.scoring import with_outcomes
 from offerscore.schema import DATE, KEY, NUMERIC
 
 
+def scenario_margins(features: DataFrame, model: TreeModel, scenarios: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Each customer's ``margins``, one per scenario. A scenario gives the SQL of the inputs that it replaces."""
+    varied = [f"double({sql}) AS {name}_{n}" for n, scenario in enumerate(scenarios) for name, sql in scenario.items()]
+
+    def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = arrays_of(batch)
+            replacements = [{name: inputs[f"{name}_{n}"] for name in scenario} for n, scenario in enumerate(scenarios)]
+            margins = np.column_stack(list(Walk(inputs).variants(model, replacements))).ravel()
+            row_starts = np.arange(0, len(margins) + 1, len(scenarios))
+            yield pa.record_batch({KEY: batch[KEY], "margins": pa.ListArray.from_arrays(row_starts, margins)})
+
+    schema = f"{KEY} {features.schema[KEY].dataType.simpleString()}, margins array<double>"
+    return as_doubles(features, MODEL_INPUTS, keep=[KEY, *varied]).mapInArrow(rescore, schema)
+
+
 def outage_impact(features: DataFrame, model: TreeModel, columns: Sequence[str] = (DATE, *NUMERIC)) -> DataFrame:
     """How scores and predictions would change if one source column were null for everyone, per column."""
-    baseline = score_table(features, model).withColumnsRenamed({"score": "base_score", "prediction": "base_prediction"})
-    outages = baseline.withColumn("source_column", F.explode(F.lit(list(columns)))).withColumns(
-        {name: F.expr(f"if(source_column = '{name}', NULL, {name})") for name in columns}
+    margins = scenario_margins(features, model, [{}, *(inputs_given(name, "NULL") for name in columns)])
+    baseline = with_outcomes(margins.withColumn("prediction_margin", F.col("margins")[0]))
+    named = ", ".join(f"'{name}', margins[{number}]" for number, name in enumerate(columns, 1))
+    outages = baseline.selectExpr(
+        "score AS base_score",
+        "prediction AS base_prediction",
+        f"stack({len(columns)}, {named}) AS (source_column, prediction_margin)",
     )
     impact = (
-        score_table(derive_features(outages), model)
+        with_outcomes(outages)
         .groupBy("source_column")
         .agg(
             F.expr("avg(score - base_score) AS mean_score_change"),
@@ -40,17 +68,14 @@ def best_increments(features: DataFrame, model: TreeModel, column: str, incremen
     """
     if column not in NUMERIC:
         raise ValueError(f"{column} is not a numeric attribute")
-    options = features.withColumn("increment", F.explode(F.lit(sorted({0, *increments}))))
-    scored = score_table(derive_features(options.withColumn(column, F.try_add(column, "increment"))), model)
-    outcomes = scored.groupBy(KEY).agg(
-        F.max(F.when(F.col("increment") == 0, F.col("probability"))).alias("probability"),
-        F.expr("max(struct(prediction_margin, -increment AS restraint)) AS best"),
-    )
-    best_probability = sigmoid(F.col("best.prediction_margin"))
-    return outcomes.select(
+    options = sorted({0, *increments})
+    scenarios = [inputs_given(column, f"{column} + {sql_double(option)}") if option else {} for option in options]
+    margins = F.col("margins")
+    best = F.array_max(margins)
+    return scenario_margins(features, model, scenarios).select(
         KEY,
-        "probability",
-        (-F.col("best.restraint")).alias("best_increment"),
-        best_probability.alias("best_probability"),
-        DEFAULT_SCALE.score(best_probability).alias("best_score"),
+        sigmoid(margins[options.index(0)]).alias("probability"),
+        F.lit(options)[F.array_position(margins, best) - 1].alias("best_increment"),
+        sigmoid(best).alias("best_probability"),
+        DEFAULT_SCALE.score(sigmoid(best)).alias("best_score"),
     )

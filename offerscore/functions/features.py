@@ -4,6 +4,8 @@ Models were trained on exactly this arithmetic, and many of their thresholds equ
 order of operations therefore matters down to the last bit: do not simplify the formulas.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,18 @@ MODEL_INPUTS = (*NUMERIC, *DERIVED)
 
 def capped(name: str) -> Column:
     """An amount held within its caps. Null stays null; NaN sorts highest and so becomes the upper cap."""
+    return F.expr(_within_caps(name, name))
+
+
+def inputs_given(attribute: str, value: str) -> dict[str, str]:
+    """The SQL of each model input that depends on an attribute, were the attribute the SQL expression ``value``."""
+    mention = re.compile(rf"\b{attribute}\b")
+    replacement = f"({_within_caps(attribute, value) if attribute in CAPS else value})"
+    formulas = {name: name for name in NUMERIC} | DERIVED
+    return {name: mention.sub(replacement, formula) for name, formula in formulas.items() if mention.search(formula)}
+
+
+def _within_caps(name: str, value: str) -> str:
     lowest, highest = CAPS[name]
-    floor = "" if lowest is None else f"WHEN {name} < {lowest} THEN {sql_double(lowest)}"
-    return F.expr(f"CASE WHEN {name} > {highest} THEN {sql_double(highest)} {floor} ELSE {name} END")
+    floor = "" if lowest is None else f"WHEN {value} < {lowest} THEN {sql_double(lowest)}"
+    return f"CASE WHEN {value} > {highest} THEN {sql_double(highest)} {floor} ELSE {value} END"

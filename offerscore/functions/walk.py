@@ -1,12 +1,12 @@
 """Walk a chunk of rows through trees with NumPy, for jobs that look inside the trees rather than score."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 
 from offerscore.functions.metrics import LOSS_CLIP
-from offerscore.model import Leaf, Node, Path, Split, TreeModel, leaves_of
+from offerscore.model import Leaf, Node, Path, Split, TreeModel, features_of, leaves_of
 
 
 class Walk:
@@ -20,12 +20,6 @@ class Walk:
         self.rows = len(next(iter(inputs.values())))
         self._decided: dict[tuple[str, float], np.ndarray] = {}
 
-    def replacing(self, feature: str, values: np.ndarray) -> "Walk":
-        """The walk of the same rows with other values of one input."""
-        walk = Walk({**self.inputs, feature: values})
-        walk._decided = {test: decided for test, decided in self._decided.items() if test[0] != feature}
-        return walk
-
     def goes_left(self, split: Split) -> np.ndarray:
         """Which rows the split would send left, whether or not they reach it."""
         test = split.feature, split.threshold
@@ -82,6 +76,17 @@ class Walk:
             margin += self.values(root)
         return margin
 
+    def variants(self, model: TreeModel, replacements: Iterable[Mapping[str, np.ndarray]]) -> Iterator[np.ndarray]:
+        """The margins with each set of replaced inputs. Only the trees that read one of them are walked again."""
+        unchanged = [(root, features_of(root), self.values(root)) for root in model.trees]
+        for replaced in replacements:
+            walk = Walk({**self.inputs, **replaced})
+            walk._decided = {test: decided for test, decided in self._decided.items() if test[0] not in replaced}
+            margin = np.full(self.rows, model.base_margin)
+            for root, features, values in unchanged:
+                margin += values if features.isdisjoint(replaced) else walk.values(root)
+            yield margin
+
 
 def probabilities_of(margins: np.ndarray) -> np.ndarray:
     """The logistic function, as the scorer computes it."""

@@ -15,6 +15,7 @@ from offerscore.sources.files import write_json
 from offerscore.sources.metrics_json import NESTED_METRICS_TYPE, nest_metrics
 from offerscore.sources.tables import local_table
 
+# How the run log names scoring by nested conditions.
 SCORING_METHOD = "IF_ELSE"
 TRACKED_METRICS = tuple(name for name in METRICS if name not in (*CONFUSION_COUNTS, "evaluation_status"))
 

@@ -7,16 +7,18 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offerscore.explain import permutation, queries
 from offerscore.explain.dependence import dependence_curves
 from offerscore.explain.reasons import top_reasons
-from offerscore.explain.scenarios import best_increments
+from offerscore.explain.scenarios import best_increments, scenario_margins
 from offerscore.explain.shapley import global_importance, shapley_values
-from offerscore.functions.features import MODEL_INPUTS
+from offerscore.functions.features import MODEL_INPUTS, inputs_given
 from offerscore.model import Leaf, Split, nodes_of
 from offerscore.monitoring.score_shift import margin_shifts
-from offerscore.operators.features import build_features
+from offerscore.operators.features import build_features, derive_features
+from offerscore.operators.scoring import score_table
 from offerscore.sources.tables import read_table
 from tests.support import (
     INPUTS_SCHEMA,
@@ -131,6 +133,15 @@ def test_permutation_importance_needs_both_labels(customers):
     assert [row[1:] for row in result.collect()] == [(None, None)] * len(MODEL_INPUTS)
 
 
+def test_scenario_margins_equal_deriving_and_scoring_afresh_bit_for_bit(features, model):
+    changes = {"annual_income": "annual_income * 3", "tenure_months": "-12", "campaign_date": "campaign_date + 40"}
+    found = dict(scenario_margins(features, model, [inputs_given(*change) for change in changes.items()]).collect())
+    for number, (name, value) in enumerate(changes.items()):
+        afresh = score_table(derive_features(features.withColumn(name, F.expr(value))), model)
+        expected = dict(afresh.select("customer_id", "prediction_margin").collect())
+        assert {customer: margins[number] for customer, margins in found.items()} == expected
+
+
 def test_scenarios_take_any_numeric_attribute_and_prefer_the_smallest_change(features):
     increments = [0, 30, 60]
     best = by_key(best_increments(features, TWO_TREES, "credit_score", increments), "customer_id")

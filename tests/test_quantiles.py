@@ -81,7 +81,8 @@ def test_bins_follow_the_share_of_smaller_values(stored, columns):
     expected = {}
     for name, values in columns.items():
         finite = ascending(values.round(9))
-        bins = np.where(np.isfinite(values), 1 + 10 * np.searchsorted(finite, values.round(9)) // max(len(finite), 1), 0)
+        smaller = np.searchsorted(finite, values.round(9))
+        bins = np.where(np.isfinite(values), 1 + 10 * smaller // max(len(finite), 1), 0)
         expected |= {(name, half, k): n for half in (0, 1) for k, n in enumerate(np.bincount(bins[half::2])) if n}
     assert {key: row.rows for key, row in found.items()} == expected
 
