@@ -1,7 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import importlib
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerscore.catalog import Query, ready_made_queries
 from offerscore.model import PRODUCTION_VERSION
 from offerscore.operators.columns import normalize_names
 from offerscore.plans.backfill import backfill
@@ -107,13 +108,16 @@ def _scoring(spark: SparkSession, options: argparse.Namespace) -> Scoring:
     return Scoring(load_model(spark, options.models, options.model_version), options.target_column, run_log=run_log)
 
 
-def _ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The function ``offerscore.<package>.queries.<function>`` for a name such as ``evaluation.decile_lift``."""
-    package, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"offerscore.{package}.queries"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+def _ready_made_query(name: str) -> Query:
+    query = ready_made_queries().get(name)
+    if query is None:
+        raise argparse.ArgumentTypeError(f"there is no query {name}; --help lists them")
+    return query
+
+
+def _query_list() -> str:
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name:38} {summary}" for name, summary in summaries.items())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -155,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     job("erase", _erase, "remove deleted customers from all snapshots, features and scores", _root, _feed)
 
     report = job("report", _report, "run a ready-made query on a data folder")
+    report.formatter_class, report.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
     report.add_argument("name", type=_ready_made_query, help="package.query, such as evaluation.decile_lift")
     report.add_argument("--data", required=True, help="folder with the input tables")
     report.add_argument("--output", help="Parquet folder to replace with the result (default: show its first rows)")

@@ -11,7 +11,8 @@ from offerscore.operators.metrics import METRICS, evaluate
 from offerscore.operators.scoring import score_table
 from offerscore.plans.batch_score import Scoring
 from offerscore.plans.layout import Layout
-from offerscore.schema import KEY, REQUIRED
+from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS
+from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
 from offerscore.sources.metrics_json import write_reports
 from offerscore.sources.tables import local_table
@@ -39,13 +40,16 @@ def backfill(
     in_backfill = F.col("run_date").isin(list(raw_rows))
 
     features = build_features(raw, within=["run_date"])
-    layout.features.write_dates(features, key=[KEY])
+    with shuffles_sized_for(raw):
+        layout.features.write_dates(features, key=[KEY])
     scored = score_table(layout.features.read_all(features.schema).where(in_backfill), scoring.model, scoring.scale)
     scores = layout.scores(scoring.model.version)
     scores.write_partitions(scored)
 
-    report = evaluate(scores.read_all(scored.schema).where(in_backfill), ["run_date"], scoring.target)
-    stored = write_reports(report, "run_date", lambda day: layout.metrics_path(scoring.model.version, day))
+    stored_scores = scores.read_all(scored.schema).where(in_backfill)
+    with shuffles_sized_for(stored_scores.select(*SCORE_OUTPUTS)):
+        report = evaluate(stored_scores, ["run_date"], scoring.target)
+        stored = write_reports(report, "run_date", lambda day: layout.metrics_path(scoring.model.version, day))
     counts = local_table(spark, raw_rows.items(), "run_date date, raw_rows bigint")
     return counts.join(stored, "run_date").select("run_date", "raw_rows", *METRICS)
 

@@ -15,6 +15,7 @@ from offerscore.operators.scoring import score_table
 from offerscore.plans.layout import SCORED_TABLE
 from offerscore.plans.report import StageReport
 from offerscore.schema import SCORE_OUTPUTS, TARGET
+from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
 from offerscore.sources.metrics_json import write_metrics
 from offerscore.sources.parquet_folder import read_parquet_folder
@@ -63,7 +64,8 @@ def score_folder(
     features = read_parquet_folder(spark, input_path)
     scored = require_columns(score_table(features, scoring.model, scoring.scale), SCORE_OUTPUTS)
     stored = write_table(scored, table_path)
-    [metrics] = evaluate(stored, target=scoring.target).collect()
+    with shuffles_sized_for(stored.select(*SCORE_OUTPUTS)):
+        [metrics] = evaluate(stored, target=scoring.target).collect()
     report = ScoreReport("score", table_path, features, stored, metrics.asDict())
     write_metrics(spark, metrics_path, report.metrics)
     report.announce()

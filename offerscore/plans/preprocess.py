@@ -8,6 +8,7 @@ from offerscore.operators.features import build_features
 from offerscore.plans.layout import Layout
 from offerscore.plans.report import StageReport
 from offerscore.schema import KEY
+from offerscore.session import shuffles_sized_for
 
 
 def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int | None = None) -> StageReport:
@@ -17,7 +18,8 @@ def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int
     """
     layout = Layout(spark, root)
     raw = layout.raw.read(run_date)
-    stored = layout.features.write(build_features(raw), run_date, files, key=[KEY])
+    with shuffles_sized_for(raw):
+        stored = layout.features.write(build_features(raw), run_date, files, key=[KEY])
     report = StageReport("preprocess", layout.features.path(run_date), raw, stored)
     report.announce()
     return report

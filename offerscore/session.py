@@ -1,6 +1,10 @@
-"""The Spark session for jobs that start their own. Library functions work on any session."""
+"""The Spark session for jobs that start their own, and the settings that jobs adjust on any session."""
 
-from pyspark.sql import SparkSession
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -11,12 +15,59 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Parquet bytes for each shuffle partition. The rows take several times as much in a task's memory.
+BYTES_PER_PARTITION = 128 * 2**20
+MAX_PARTITIONS = 200_000
+# Where Spark cannot tell a size, it assumes exabytes.
+_UNKNOWN_BYTES = 2**56
+
 
 def build_session(name: str = "offerscore", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, sizing and ``spark.checkpoint.dir`` come from the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions. Naming it in a shuffle stops Spark from merging small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with. Naming it in one stops Spark from merging small ones."""
+    return int(spark.conf.get(_partitions_setting(spark), None) or spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of the rows, from file sizes and without reading any."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not set itself."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, shuffles start with enough partitions for these rows; Spark merges any that stay small."""
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    needed = min(math.ceil(size / BYTES_PER_PARTITION), MAX_PARTITIONS)
+    too_few = size < _UNKNOWN_BYTES and needed > shuffle_partitions(spark)
+    return default_settings(spark, {_partitions_setting(spark): str(needed)} if too_few else {})
+
+
+def _partitions_setting(spark: SparkSession) -> str:
+    """The setting that sizes shuffles. Spark heeds an initial number only when it may merge partitions."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    may_merge = all(spark.conf.get(switch).lower() == "true" for switch in switches)
+    return INITIAL_PARTITIONS if may_merge else SHUFFLE_PARTITIONS

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerscore.session import estimated_bytes
 from offerscore.sources import files as fs
 from offerscore.sources.tables import write_table
 
@@ -33,7 +34,7 @@ def spread_over_files(rows: DataFrame, files: int | None = None, key: Sequence[s
     Name a unique ``key`` if the rows have one. Dealing rows out in turn takes a sort, and is safe only if a
     retried task yields the very same rows, which an arbitrary choice among duplicates does not.
     """
-    if files is None and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > DEFAULT_FILES_BYTES:
+    if files is None and estimated_bytes(rows) > DEFAULT_FILES_BYTES:
         return rows
     return rows.repartition(files or DEFAULT_FILES, *key)
 

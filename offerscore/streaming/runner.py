@@ -1,8 +1,6 @@
 """Start streaming jobs, and feed them from Parquet folders."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from offerscore.operators.columns import normalize_names, require_columns
 from offerscore.schema import TABLE_SCHEMAS
+from offerscore.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import table_path
 
@@ -50,24 +49,16 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, b
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint, with ``STATE_SETTINGS`` unless the session has its own."""
-    with _defaults(spark, STATE_SETTINGS):
+    """Start a job, or resume it from its checkpoint, with ``STATE_SETTINGS`` unless the session has its own.
+
+    A query copies the settings when it starts, so the session is left as it was. Each state partition is
+    committed in every batch, however empty, so a single machine gets only one per core.
+    """
+    one_per_core = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with default_settings(spark, STATE_SETTINGS | one_per_core):
         return job.option("checkpointLocation", checkpoint).start()
 
 
 def run_until_caught_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
     start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks. A query copies them when it starts, so they can be undone."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)

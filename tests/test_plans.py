@@ -182,5 +182,6 @@ def test_command_line_keeps_stored_runs_up_to_date(spark, source, tmp_path, comm
 def test_command_line_runs_ready_made_queries(spark, data_dir, tmp_path, command_line):
     command_line(f"report evaluation.threshold_sweep --data {data_dir} --output {tmp_path}/sweep")
     assert spark.read.parquet(f"{tmp_path}/sweep").count() == 900
-    with pytest.raises(SystemExit):
-        command_line(f"report evaluation.no_such_query --data {data_dir}")
+    for name in ("evaluation.no_such_query", "plans.read_table"):
+        with pytest.raises(SystemExit):
+            command_line(f"report {name} --data {data_dir}")

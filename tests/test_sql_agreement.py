@@ -4,21 +4,20 @@ A query ``name`` in a package's ``queries`` module is stated by ``NAME`` in the
 """
 
 import importlib
-import inspect
+from importlib.util import find_spec
 
 import pytest
 
+from offerscore.catalog import ready_made_queries
 from tests.support import assert_same_rows
 
-PACKAGES = "sources operators plans quality upkeep monitoring evaluation campaigns explain streaming".split()
-
 
 def stated_queries():
-    for package in PACKAGES:
-        queries, sql = (importlib.import_module(f"offerscore.{package}.{module}") for module in ("queries", "sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not name.startswith("_") and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=f"{package}.{name}")
+    for full_name, query in ready_made_queries().items():
+        package, name = full_name.split(".")
+        module = f"offerscore.{package}.sql"
+        if find_spec(module) and (statement := getattr(importlib.import_module(module), name.upper(), None)):
+            yield pytest.param(query, statement, id=full_name)
 
 
 @pytest.mark.usefixtures("many_tasks")
