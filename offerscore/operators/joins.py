@@ -46,7 +46,7 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join possibly skewed rows to a table with one row per key, whose counted size is ``lookup_rows``.
+    """Join possibly skewed rows to a table with few rows per key, whose counted size is ``lookup_rows``.
 
     A small lookup is broadcast. A large one is joined on a salted key: ``spread_by`` tells apart the
     rows of one key, and a lookup row is repeated only for the salts that its key really has. Rare

@@ -10,16 +10,16 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.functions.scores import probability_bin
 from offerscore.operators.joins import lookup_join
 from offerscore.operators.metrics import class_counts, labelled
 from offerscore.sources.scratch import materialize
 
 BLOCKS_PER_TASK = 1_000_000
-# Rows find their step through an equi-join on this many equal cells of probability.
+# Rows find their step through an equi-join on at most this many cells, which hold about equally many steps.
 LOOKUP_CELLS = 4096
 
 _BLOCK_TYPES = {
@@ -51,10 +51,11 @@ def fit_isotonic(scored: DataFrame, blocks_per_task: int = BLOCKS_PER_TASK) -> D
 
 def apply_isotonic(scored: DataFrame, steps: DataFrame, row_id: str = "score_id") -> DataFrame:
     """Add ``calibrated_probability`` to every row, without interpolation; null when there are no steps."""
-    ends = (F.least(F.col(end), F.lit(1.0)) for end in ("probability_from", "probability_to"))
-    first, last = (probability_bin(end, LOOKUP_CELLS) for end in ends)
-    cells = steps.drop("evaluation_rows").withColumn("_cell", F.explode(F.sequence(first, last)))
-    rows = scored.withColumn("_cell", probability_bin(F.col("probability"), LOOKUP_CELLS))
+    shares = [number / LOOKUP_CELLS for number in range(1, LOOKUP_CELLS)]
+    starts = {0.0, *steps.approxQuantile("probability_from", shares, 1 / LOOKUP_CELLS)}
+    cutter = Bucketizer(splits=[-math.inf, *sorted(starts), math.inf], outputCol="_cell")
+    cells = cutter.transform(steps.drop("evaluation_rows"), {cutter.inputCol: "probability_from"})
+    rows = cutter.transform(scored, {cutter.inputCol: "probability"})
     return (
         lookup_join(rows, cells, ["_cell"], lookup_rows=cells.count(), spread_by=[row_id], how="left")
         .where("probability_from IS NULL OR probability >= probability_from AND probability < probability_to")

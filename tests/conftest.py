@@ -7,31 +7,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
 from offerscore.datasets import customer_features
 from offerscore.sources.model_store import load_model
 from offerscore.sources.scratch import materialize
 from tests.odd_rows import ODD_ROWS
+from tests.support import start_spark
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-        "spark.checkpoint.dir": f"{scratch}/shared",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_spark(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture

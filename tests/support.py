@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,25 @@ TWO_TREES = TreeModel(
 INPUTS_SCHEMA = ", ".join(["customer_id bigint", "campaign_response double", *(f"{n} double" for n in MODEL_INPUTS)])
 
 
+def start_spark(scratch: Path) -> SparkSession:
+    """A local session that keeps all its files below ``scratch``."""
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "spark.local.dir": f"{scratch}/local",
+        "spark.checkpoint.dir": f"{scratch}/shared",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows given by column name, null elsewhere. ``schema`` is DDL or the name of a declared table."""
     struct = StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema))

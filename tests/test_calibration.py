@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from offerscore.operators import joins
+from offerscore.training import isotonic
 from offerscore.training.isotonic import apply_isotonic, fit_isotonic
 from offerscore.training.platt import apply_platt, fit_platt
 from tests.support import by_key, logistic, random_scores, table, with_known_label
@@ -65,8 +66,9 @@ def isotonic_by_definition(rows):
     return points, [each.min(axis=1).max() for each in rates]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
-def test_isotonic_fit_over_several_levels_of_ranges_is_exact(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize(("broadcast_rows", "cells"), [(0, 3), (joins.BROADCAST_ROWS, isotonic.LOOKUP_CELLS)])
+def test_isotonic_fit_over_several_levels_of_ranges_is_exact(spark, monkeypatch, broadcast_rows, cells):
+    monkeypatch.setattr(isotonic, "LOOKUP_CELLS", cells)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = [row | {"campaign_response": None} if row["probability"] < 0.1 else row for row in SCORES]
     scores = table(spark, "score_log", rows)
