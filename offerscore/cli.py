@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.catalog import Query, ready_made_queries
+from offerscore.functions.scores import ScoreScale
 from offerscore.model import PRODUCTION_VERSION
 from offerscore.operators.columns import normalize_names
 from offerscore.plans.backfill import backfill
@@ -49,7 +50,8 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    batch_score(spark, _scoring(spark, options), options.run_date, options.input, options.output, options.metrics)
+    paths = options.input, options.output, options.metrics
+    batch_score(spark, _scoring(spark, options), options.run_date, *paths, options.files)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,7 +107,8 @@ def _source(options: argparse.Namespace) -> Source:
 
 def _scoring(spark: SparkSession, options: argparse.Namespace) -> Scoring:
     run_log = RunLog(spark, options.run_log, options.experiment) if options.run_log else None
-    return Scoring(load_model(spark, options.models, options.model_version), options.target_column, run_log=run_log)
+    scale = ScoreScale(options.lowest_score, options.highest_score, options.threshold)
+    return Scoring(load_model(spark, options.models, options.model_version), options.target_column, scale, run_log)
 
 
 def _ready_made_query(name: str) -> Query:
@@ -139,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--input", required=True, help="folder with Parquet files at any depth")
     score.add_argument("--output", required=True, help="folder for scored_data.parquet")
     score.add_argument("--metrics", required=True, help="path of the metrics JSON file")
+    score.add_argument("--files", type=int, help="files of the scored table (default: one per task)")
 
     run = job("run", _run, "extract, preprocess and score", _date, _root, _files, _source_options, _model_options)
     run.add_argument("--from-start", action="store_true", help="redo the finished stages of a stopped run")
@@ -196,5 +200,8 @@ def _model_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--models", required=True, help="folder with the three model tables")
     command.add_argument("--model-version", default=PRODUCTION_VERSION, help="default: %(default)s")
     command.add_argument("--target-column", default=TARGET, help="label to evaluate on (default: %(default)s)")
+    command.add_argument("--lowest-score", type=int, default=ScoreScale.low, help="default: %(default)s")
+    command.add_argument("--highest-score", type=int, default=ScoreScale.high, help="default: %(default)s")
+    command.add_argument("--threshold", type=float, default=ScoreScale.threshold, help="lowest probability of a 1")
     command.add_argument("--run-log", help="folder of the run log (default: runs are not tracked)")
     command.add_argument("--experiment", default=RunLog.experiment_name, help="default: %(default)s")

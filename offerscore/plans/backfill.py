@@ -1,6 +1,8 @@
 """Rebuild features, scores and metrics for past raw snapshots."""
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,11 @@ from offerscore.plans.layout import Layout
 from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS
 from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
-from offerscore.sources.metrics_json import write_reports
+from offerscore.sources.metrics_json import read_metrics, write_reports
 from offerscore.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
 
 def backfill(
     spark: SparkSession,
@@ -46,10 +50,15 @@ def backfill(
     scores = layout.scores(scoring.model.version)
     scores.write_partitions(scored)
 
+    metrics_path = partial(layout.metrics_path, scoring.model.version)
     stored_scores = scores.read_all(scored.schema).where(in_backfill)
     with shuffles_sized_for(stored_scores.select(*SCORE_OUTPUTS)):
         report = evaluate(stored_scores, ["run_date"], scoring.target)
-        stored = write_reports(report, "run_date", lambda day: layout.metrics_path(scoring.model.version, day))
+        stored = write_reports(report, "run_date", metrics_path)
+    for day in sorted(raw_rows):
+        paths = {"input_path": layout.features.path(day), "output_path": scores.path(day)}
+        scoring.track(day, read_metrics(spark, metrics_path(day)), metrics_path=metrics_path(day), **paths)
+        log.info("Rebuilt %s from %d raw rows", scores.path(day), raw_rows[day])
     counts = local_table(spark, raw_rows.items(), "run_date date, raw_rows bigint")
     return counts.join(stored, "run_date").select("run_date", "raw_rows", *METRICS)
 

@@ -35,6 +35,16 @@ class Scoring:
     run_log: RunLog | None = None
     now: datetime | None = None
 
+    def track(self, run_date: date, metrics: dict[str, Any], **paths: str) -> str | None:
+        """Log a stored run and return its id. Tracking is optional, so its failure only warns."""
+        if self.run_log is None:
+            return None
+        try:
+            return self.run_log.log_run(run_date, self.model, metrics, now=self.now, **paths)
+        except Exception:
+            log.warning("The run of %s was scored and stored, but could not be logged", run_date, exc_info=True)
+            return None
+
 
 @dataclass
 class ScoreReport(StageReport):
@@ -45,15 +55,30 @@ class ScoreReport(StageReport):
 
 
 def batch_score(
-    spark: SparkSession, scoring: Scoring, run_date: date | str, input_path: str, output_path: str, metrics_path: str
+    spark: SparkSession,
+    scoring: Scoring,
+    run_date: date | str,
+    input_path: str,
+    output_path: str,
+    metrics_path: str,
+    files: int | None = None,
 ) -> ScoreReport:
-    """Score all Parquet files below ``input_path`` into ``<output_path>/scored_data.parquet``."""
+    """Score all Parquet files below ``input_path`` into ``<output_path>/scored_data.parquet``.
+
+    Each task writes its own file, unless a reader needs a fixed number of ``files``, which costs a shuffle.
+    """
     table_path = f"{output_path.rstrip('/')}/{SCORED_TABLE}"
-    return score_folder(spark, scoring, run_date, input_path, table_path, metrics_path)
+    return score_folder(spark, scoring, run_date, input_path, table_path, metrics_path, files)
 
 
 def score_folder(
-    spark: SparkSession, scoring: Scoring, run_date: date | str, input_path: str, table_path: str, metrics_path: str
+    spark: SparkSession,
+    scoring: Scoring,
+    run_date: date | str,
+    input_path: str,
+    table_path: str,
+    metrics_path: str,
+    files: int | None = None,
 ) -> ScoreReport:
     """Replace the table at ``table_path`` with all input columns plus the four outputs, and evaluate it.
 
@@ -63,18 +88,13 @@ def score_folder(
     run_date = as_run_date(run_date)
     features = read_parquet_folder(spark, input_path)
     scored = require_columns(score_table(features, scoring.model, scoring.scale), SCORE_OUTPUTS)
-    stored = write_table(scored, table_path)
+    stored = write_table(scored.repartition(files) if files else scored, table_path)
     with shuffles_sized_for(stored.select(*SCORE_OUTPUTS)):
         [metrics] = evaluate(stored, target=scoring.target).collect()
     report = ScoreReport("score", table_path, features, stored, metrics.asDict())
     write_metrics(spark, metrics_path, report.metrics)
     report.announce()
     log.info("Wrote metrics to %s: %s", metrics_path, report.metrics)
-
-    if scoring.run_log is not None:
-        paths = {"input_path": input_path, "output_path": table_path, "metrics_path": metrics_path}
-        try:
-            report.run_id = scoring.run_log.log_run(run_date, scoring.model, report.metrics, now=scoring.now, **paths)
-        except Exception:
-            log.warning("The run of %s was scored and stored, but could not be logged", run_date, exc_info=True)
+    paths = {"input_path": input_path, "output_path": table_path, "metrics_path": metrics_path}
+    report.run_id = scoring.track(run_date, report.metrics, **paths)
     return report

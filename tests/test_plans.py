@@ -150,13 +150,19 @@ def test_command_line_stages_add_up_to_a_run(spark, source, tmp_path, command_li
     command_line(f"extract --run-date {DAY} --root {staged.root} --source {tmp_path}/customers --files 2")
     command_line(f"preprocess --run-date {DAY} --root {staged.root}")
     paths = f"--input {staged.features.path(DAY)} --output {tmp_path}/out --metrics {tmp_path}/metrics.json"
-    command_line(f"score --run-date {DAY} {paths} {model} --run-log {tmp_path}/log")
-    command_line(f"backfill --root {staged.root} {model}")
+    command_line(f"score --run-date {DAY} {paths} {model} --run-log {tmp_path}/log --files 1")
+    command_line(f"backfill --root {staged.root} {model} --run-log {tmp_path}/log")
 
     whole = read_metrics(spark, Layout(spark, f"{tmp_path}/a").metrics_path("two", DAY))
     assert read_metrics(spark, f"{tmp_path}/metrics.json") == pytest.approx(whole)
     assert read_metrics(spark, staged.metrics_path("two", DAY)) == pytest.approx(whole)
-    assert len(files_below(staged.raw.root)) == 2 and RunLog(spark, f"{tmp_path}/log").runs().count() == 1
+    assert len(files_below(staged.raw.root)) == 2 and len(files_below(tmp_path / "out/scored_data.parquet")) == 1
+    logged = {run.output_path for run in RunLog(spark, f"{tmp_path}/log").runs().collect()}
+    assert logged == {f"{tmp_path}/out/scored_data.parquet", staged.scores("two").path(DAY)}
+
+    command_line(f"score --run-date {DAY} {paths} {model} --lowest-score 0 --highest-score 10 --threshold 0")
+    rescaled = read_metrics(spark, f"{tmp_path}/metrics.json")
+    assert (rescaled["score_max"], rescaled["prediction_rate"]) == (round(10 * whole["probability_max"]), 1)
 
 
 def test_command_line_keeps_stored_runs_up_to_date(spark, source, tmp_path, command_line):

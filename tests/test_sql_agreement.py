@@ -4,12 +4,13 @@ A query ``name`` in a package's ``queries`` module is stated by ``NAME`` in the
 """
 
 import importlib
+import re
 from importlib.util import find_spec
 
 import pytest
 
 from offerscore.catalog import ready_made_queries
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def stated_queries():
@@ -22,7 +23,9 @@ def stated_queries():
 
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, data_dir, duck, query, statement):
+def test_query_agrees_with_its_sql_and_has_a_scalable_plan(spark, data_dir, duck, query, statement, capsys):
     expected = duck.sql(statement).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result, capsys))
+    assert_same_rows(result, expected)
