@@ -17,7 +17,7 @@ from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Path, TreeModel, paths_of
 from offerscore.operators.batches import arrays_of, as_doubles
-from offerscore.operators.columns import feature_values
+from offerscore.operators.columns import aggregate_each
 from offerscore.operators.joins import one_row_each
 from offerscore.schema import KEY
 from offerscore.sources.scratch import materialize
@@ -49,7 +49,9 @@ def shapley_values(features: DataFrame, model: TreeModel) -> DataFrame:
 
 def global_importance(contributions: DataFrame) -> DataFrame:
     """Per model input, the mean absolute, lowest and highest contribution over all customers."""
-    summaries = feature_values(contributions, MODEL_INPUTS).groupBy("feature").agg(
+    summaries = aggregate_each(
+        contributions,
+        MODEL_INPUTS,
         F.avg(F.abs("value")).alias("mean_abs_contribution"),
         F.min("value").alias("min_contribution"),
         F.max("value").alias("max_contribution"),

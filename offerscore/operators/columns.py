@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import finite_or_null, quoted
@@ -56,7 +56,16 @@ def union_by_name(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(align, parts))
 
 
-def feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per input row and numeric column: its name as ``feature``, and a finite or null ``value``."""
-    doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in features))
-    return doubles.unpivot([], list(features), "feature", "value").withColumn("value", finite_or_null("value"))
+def aggregate_each(rows: DataFrame, features: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per numeric column: its name as ``feature``, and aggregates of its finite or null ``value``.
+
+    Values are grouped by the position of their column, which is cheaper to hash than its name.
+    """
+    doubles = ", ".join(f"double({name})" for name in features)
+    return (
+        rows.selectExpr(f"posexplode(array({doubles})) AS (feature, value)")
+        .withColumn("value", finite_or_null("value"))
+        .groupBy("feature")
+        .agg(*aggregates)
+        .withColumn("feature", F.lit(list(features))[F.col("feature")])
+    )

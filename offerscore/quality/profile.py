@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerscore.functions.common import finite_or_null
 from offerscore.functions.features import CAPS, MODEL_INPUTS, capped
 from offerscore.operators.batches import as_doubles
-from offerscore.operators.columns import feature_values
+from offerscore.operators.columns import aggregate_each
 from offerscore.operators.joins import one_row_each
 from offerscore.operators.quantiles import exact_percentiles, summarize
 from offerscore.schema import NUMERIC
@@ -24,7 +24,9 @@ def profile_inputs(features: DataFrame) -> DataFrame:
     Null, NaN and infinite values count as missing. Distinct values are counted for the source columns only.
     """
     inputs = materialize(features.select(*MODEL_INPUTS))
-    moments = feature_values(inputs, MODEL_INPUTS).groupBy("feature").agg(
+    moments = aggregate_each(
+        inputs,
+        MODEL_INPUTS,
         F.count("value").alias("present_rows"),
         F.count_if(F.col("value").isNull()).alias("missing_rows"),
         F.min("value").alias("min_value"),
@@ -32,7 +34,7 @@ def profile_inputs(features: DataFrame) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
     )
-    distinct = feature_values(inputs, NUMERIC).groupBy("feature").agg(F.count_distinct("value").alias("distinct"))
+    distinct = aggregate_each(inputs, NUMERIC, F.count_distinct("value").alias("distinct"))
     medians = exact_percentiles(inputs, MODEL_INPUTS, [0.5])
     return one_row_each("feature", MODEL_INPUTS, moments, distinct, medians).select(
         "feature",

@@ -8,7 +8,6 @@ from offerscore.functions.common import is_late, whole_quotient
 from offerscore.operators.columns import normalize_names, require_columns
 from offerscore.operators.records import newest_rows, with_key
 from offerscore.schema import KEY, REQUIRED
-from offerscore.session import shuffle_partitions
 from offerscore.sources.files import list_names
 
 RECORDS_PER_FILE = 1_000_000
@@ -27,7 +26,8 @@ def ingest_records(records: DataFrame, output: str) -> DataStreamWriter:
     block = whole_quotient(F.col("record_id"), RECORDS_PER_FILE)
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        files = _not_landed(batch, output).repartition(shuffle_partitions(batch.sparkSession), "load_date", block)
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        files = _not_landed(batch, output).repartition(cores, "load_date", block)
         files.write.mode("append").partitionBy("load_date").parquet(output)
 
     return dated.writeStream.foreachBatch(land)

@@ -17,6 +17,7 @@ import random
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -182,12 +183,17 @@ def _histograms(walk: Walk, fit: _Fit) -> Iterator[np.ndarray]:
     # As the two parts of a complex number, residuals and weights are summed in one sweep.
     exact_terms = walk.inputs["label"] - probability + 1j * (probability * (1 - probability))
     terms = np.rint(exact_terms / GRADIENT_STEP) * GRADIENT_STEP
+    first_slots = {root: walk.positions(root).astype(np.intp) * BINS for root, _, _ in fit.saplings}
+
+    # The saplings planted in one pass are still alike, and share the histograms of their common inputs.
+    @cache
+    def histogram(root: Node, feature: str) -> np.ndarray:
+        sums = np.zeros(len(leaves_of(root)) * BINS, complex)
+        np.add.at(sums, first_slots[root] + walk.inputs[feature], terms)
+        return sums.view(float)
+
     for root, _, features in fit.saplings:
-        first_slot = walk.positions(root).astype(np.intp) * BINS
-        sums = np.zeros((len(features), len(leaves_of(root)) * BINS), complex)
-        for name, histogram in zip(features, sums):
-            np.add.at(histogram, first_slot + walk.inputs[name], terms)
-        yield sums.view(float)
+        yield np.array([histogram(root, feature) for feature in features])
 
 
 def _best_splits(sums: np.ndarray, sapling: _Sapling, settings: Boosting) -> Iterator[dict]:

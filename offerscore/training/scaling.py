@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import sql_double
-from offerscore.operators.columns import feature_values
+from offerscore.operators.columns import aggregate_each
 
 
 class Scaling(NamedTuple):
@@ -26,7 +26,7 @@ class Scaling(NamedTuple):
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
     """The scaling of each column, in the given order."""
-    moments = feature_values(rows, columns).groupBy("feature").agg(F.avg("value"), F.stddev_pop("value"))
+    moments = aggregate_each(rows, columns, F.avg("value"), F.stddev_pop("value"))
     found = {name: Scaling(mean, stddev) for name, mean, stddev in moments.collect()}
     return {name: found.get(name, Scaling()) for name in columns}
 
