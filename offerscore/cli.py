@@ -14,7 +14,7 @@ from offerscore.catalog import Query, ready_made_queries
 from offerscore.functions.scores import ScoreScale
 from offerscore.model import PRODUCTION_VERSION
 from offerscore.operators.columns import normalize_names
-from offerscore.plans.backfill import backfill
+from offerscore.plans.backfill import backfill, store_metrics
 from offerscore.plans.batch_score import Scoring, batch_score
 from offerscore.plans.daily_run import run_all_stages
 from offerscore.plans.extract import extract
@@ -71,9 +71,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _label(spark: SparkSession, options: argparse.Namespace) -> None:
-    scores = Layout(spark, options.root).scores(options.model_version)
-    for run_date in merge_late_labels(scores, _read(spark, options.responses), options.as_of):
-        log.info("Updated the labels in %s", scores.path(run_date))
+    layout, version = Layout(spark, options.root), options.model_version
+    scores = layout.scores(version)
+    rewritten = merge_late_labels(scores, _read(spark, options.responses), options.as_of)
+    log.info("Updated the labels of %d run dates in %s", len(rewritten), scores.root)
+    # Every date is evaluated, since an earlier attempt may have stopped between its labels and its metrics.
+    store_metrics(layout, version, scores.read_all())
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--table", required=True, help="folder of the table to maintain")
     merge.add_argument("--records", required=True, help="Parquet path or catalog table that a new table starts from")
 
-    label = job("label", _label, "fill the unknown labels of stored scores from later responses", _root)
+    label = job("label", _label, "fill in labels from later responses, and evaluate the runs again", _root)
     label.add_argument("--responses", required=True, help="Parquet path or catalog table of all response events")
     label.add_argument("--as-of", required=True, type=date.fromisoformat, help="first day that the events do not cover")
     label.add_argument("--model-version", default=PRODUCTION_VERSION, help="default: %(default)s")

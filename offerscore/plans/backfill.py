@@ -2,7 +2,6 @@
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from offerscore.operators.metrics import METRICS, evaluate
 from offerscore.operators.scoring import score_table
 from offerscore.plans.batch_score import Scoring
 from offerscore.plans.layout import Layout
-from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS
+from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS, TARGET
 from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
 from offerscore.sources.metrics_json import read_metrics, write_reports
@@ -50,19 +49,24 @@ def backfill(
     scores = layout.scores(scoring.model.version)
     scores.write_partitions(scored)
 
-    metrics_path = partial(layout.metrics_path, scoring.model.version)
     stored_scores = scores.read_all(scored.schema).where(in_backfill)
-    with shuffles_sized_for(stored_scores.select(*SCORE_OUTPUTS)):
-        report = evaluate(stored_scores, ["run_date"], scoring.target)
-        stored = write_reports(report, "run_date", metrics_path)
+    stored = store_metrics(layout, scoring.model.version, stored_scores, scoring.target)
     for day in sorted(raw_rows):
-        paths = {"input_path": layout.features.path(day), "output_path": scores.path(day)}
-        scoring.track(day, read_metrics(spark, metrics_path(day)), metrics_path=metrics_path(day), **paths)
+        metrics_path = layout.metrics_path(scoring.model.version, day)
+        paths = {"input_path": layout.features.path(day), "output_path": scores.path(day), "metrics_path": metrics_path}
+        scoring.track(day, read_metrics(spark, metrics_path), **paths)
         log.info("Rebuilt %s from %d raw rows", scores.path(day), raw_rows[day])
     counts = local_table(spark, raw_rows.items(), "run_date date, raw_rows bigint")
     return counts.join(stored, "run_date").select("run_date", "raw_rows", *METRICS)
 
 
+def store_metrics(layout: Layout, model_version: str, stored_scores: DataFrame, target: str = TARGET) -> DataFrame:
+    """Evaluate each run date among the stored scores, replace its metrics file, and return the metrics as stored."""
+    with shuffles_sized_for(stored_scores.select(*SCORE_OUTPUTS)):
+        report = evaluate(stored_scores, ["run_date"], target)
+        return write_reports(report, "run_date", lambda day: layout.metrics_path(model_version, day))
+
+
 def _stored_snapshots(layout: Layout, first: date, last: date) -> DataFrame:
     """The raw snapshots in the range. Each is checked alone, as its source's schema may have changed."""
     dates = [day for day in layout.raw.dates() if first <= day <= last]

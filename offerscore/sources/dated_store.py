@@ -98,8 +98,10 @@ class DatedStore:
         rows.where(F.col("run_date").isin(list(dates))).write.parquet(f"{staging}/rows")
         fs.write_json(self.spark, f"{staging}/ready.json", {"dates": list(dates)})
         self._publish(staging, dates)
-        system, location = fs.hadoop_path(self.spark, staging)
-        system.delete(location, True)
+        # The marker goes first, so that a half-removed staging folder can never be published again.
+        for path in (f"{staging}/ready.json", staging):
+            system, location = fs.hadoop_path(self.spark, path)
+            system.delete(location, True)
 
     def finish_rewrites(self) -> None:
         """Complete any rewrite that a stopped job left half published. Call this before reading to rewrite.

@@ -181,6 +181,7 @@ def test_command_line_keeps_stored_runs_up_to_date(spark, source, tmp_path, comm
     assert [store.read(DAY).count() for store in layout.stores()] == [78, 39, 39]
     command_line(f"label --root {layout.root} --responses {tmp_path}/responses --as-of 2026-12-01 --model-version two")
     assert dict(layout.scores("two").read(DAY).groupBy("campaign_response").count().collect()) == {0: 38, 1: 1}
+    assert read_metrics(spark, layout.metrics_path("two", DAY))["evaluation_rows"] == 39
     with pytest.raises(FileNotFoundError, match="no stored run"):
         command_line(f"erase --root {tmp_path}/mistyped --feed {tmp_path}/feed")
 

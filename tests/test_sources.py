@@ -63,6 +63,7 @@ def test_run_dates_cannot_name_other_folders(store):
 def test_rewrite_may_leave_a_date_empty(store):
     store.rewrite(store.read_all().where("id = 0"), [MONDAY, TUESDAY])
     assert ids(store.read_all()) == [0] and store.dates() == [MONDAY, TUESDAY]
+    assert not list(Path(store.root, "_rewrites").iterdir())
 
 
 def test_stopped_rewrite_is_finished_by_the_next_job(spark, store, monkeypatch):
