@@ -46,6 +46,7 @@ CASES = [
     ({"customer_segment": " Mass MARKET "}, {"customer_segment": "mass market"}),
     ({"customer_segment": "\tÉlite ", "employment_type": "  "}, {"customer_segment": "\télite", "employment_type": ""}),
 ]
+# The damaged numbers and dates are made up for the tests.
 NUMBERS = {
     "12": 12.0,
     " \t-1.5e2\n": -150.0,
