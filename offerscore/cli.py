@@ -22,6 +22,7 @@ from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
 from offerscore.schema import TARGET
 from offerscore.session import build_session
+from offerscore.sources.dated_store import DEFAULT_FILES, KEEP_PARTITIONS
 from offerscore.sources.model_store import load_model
 from offerscore.sources.run_log import RunLog
 from offerscore.sources.tables import write_table
@@ -105,7 +106,8 @@ def _source(options: argparse.Namespace) -> Source:
     if options.source:
         return options.source
     settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-    return WarehouseQuery(options.query, options.jdbc_url, settings, options.partition_column, options.connections)
+    division = options.partition_column, options.connections, options.predicate or (), options.serial
+    return WarehouseQuery(options.query, options.jdbc_url, settings, *division)
 
 
 def _scoring(spark: SparkSession, options: argparse.Namespace) -> Scoring:
@@ -128,7 +130,7 @@ def _query_list() -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("offerscore", description="Score how likely customers are to take up an offer.")
-    parser.add_argument("--quiet", action="store_true", help="skip the logged counts, schemas and sample rows")
+    parser.add_argument("--quiet", action="store_true", help="do not log counts, schemas and sample rows")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def job(name: str, start: Callable, purpose: str, *shared: Callable) -> argparse.ArgumentParser:
@@ -186,7 +188,10 @@ def _feed(command: argparse.ArgumentParser) -> None:
 
 
 def _files(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--files", type=int, help="files per table (default: five, or more for a large table)")
+    layout = command.add_mutually_exclusive_group()
+    layout.add_argument("--files", type=int, default=DEFAULT_FILES, help="files per table (default: %(default)s)")
+    keep = {"dest": "files", "action": "store_const", "const": KEEP_PARTITIONS}
+    layout.add_argument("--keep-partitions", **keep, help="write one file per task, which suits large tables")
 
 
 def _source_options(command: argparse.ArgumentParser) -> None:
@@ -197,6 +202,8 @@ def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--jdbc-options", type=Path, help="local JSON file of JDBC options, such as the login")
     command.add_argument("--partition-column", help="evenly spread column by which to read in parallel")
     command.add_argument("--connections", type=int, default=WarehouseQuery.connections, help="parallel reads")
+    command.add_argument("--predicate", action="append", help="or: the condition of one parallel read; repeat it")
+    command.add_argument("--serial", action="store_true", help="or: read everything over one connection")
 
 
 def _model_options(command: argparse.ArgumentParser) -> None:

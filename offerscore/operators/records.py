@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import quoted
@@ -10,12 +10,17 @@ from offerscore.operators.columns import MissingColumnsError, normalized
 from offerscore.schema import CHANGE_VERSION, KEY, RECORD_VERSION
 
 
-def with_key(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """Drop the rows without a key. The key column is found whatever its letter case or padding."""
+def key_column(rows: DataFrame, key: str = KEY) -> Column:
+    """The key column, whatever the letter case or padding of its name."""
     spelled = next((name for name in rows.columns if normalized(name) == key), None)
     if spelled is None:
         raise MissingColumnsError([key])
-    return rows.where(f"{quoted(spelled)} IS NOT NULL")
+    return F.col(quoted(spelled))
+
+
+def with_key(rows: DataFrame, key: str = KEY) -> DataFrame:
+    """Drop the rows without a ``key_column``."""
+    return rows.where(key_column(rows, key).isNotNull())
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from offerscore.operators.columns import normalize_names, require_columns, union_by_name
 from offerscore.operators.features import build_features
-from offerscore.operators.metrics import METRICS, evaluate
+from offerscore.operators.metrics import METRIC_TYPES, evaluate
 from offerscore.operators.scoring import score_table
 from offerscore.plans.batch_score import Scoring
 from offerscore.plans.layout import Layout
 from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS, TARGET
 from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
-from offerscore.sources.metrics_json import read_metrics, write_reports
+from offerscore.sources.metrics_json import read_metrics, write_metrics, write_reports
 from offerscore.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -32,32 +32,38 @@ def backfill(
     """Replace the output of every run date from ``first`` to ``last``, by default all; others stay.
 
     The raw rows come from the snapshots below ``root``, or from ``snapshots``, a table with a
-    ``run_date`` column. All dates share each Spark job, but never influence each other. Returns the
-    stored metrics of each date, with ``raw_rows``.
+    ``run_date`` column. All dates share each Spark job, but never influence each other. A date without
+    customers gets empty tables. Returns the stored metrics of each date, with ``raw_rows``.
     """
     layout = Layout(spark, root)
     first, last = as_run_date(first or date.min), as_run_date(last or date.max)
-    raw = _stored_snapshots(layout, first, last) if snapshots is None else normalize_names(snapshots)
+    dates, raw = _stored_snapshots(layout, first, last) if snapshots is None else ([], normalize_names(snapshots))
     raw = require_columns(raw, ["run_date", *REQUIRED]).where(f"run_date BETWEEN DATE'{first}' AND DATE'{last}'")
-    raw_rows = dict(raw.groupBy("run_date").count().collect())
+    counts = raw.groupBy("run_date").agg(F.count("*"), F.count(KEY)).collect()
+    raw_rows = dict.fromkeys(dates, 0) | {day: rows for day, rows, _ in counts}
+    empty_dates = set(raw_rows) - {day for day, _, keyed_rows in counts if keyed_rows}
     in_backfill = F.col("run_date").isin(list(raw_rows))
 
     features = build_features(raw, within=["run_date"])
     with shuffles_sized_for(raw):
-        layout.features.write_dates(features, key=[KEY])
+        layout.features.write_partitions(features, empty_dates)
     scored = score_table(layout.features.read_all(features.schema).where(in_backfill), scoring.model, scoring.scale)
     scores = layout.scores(scoring.model.version)
-    scores.write_partitions(scored)
+    scores.write_partitions(scored, empty_dates)
 
-    stored_scores = scores.read_all(scored.schema).where(in_backfill)
-    stored = store_metrics(layout, scoring.model.version, stored_scores, scoring.target)
+    store_metrics(layout, scoring.model.version, scores.read_all(scored.schema).where(in_backfill), scoring.target)
+    results = []
     for day in sorted(raw_rows):
         metrics_path = layout.metrics_path(scoring.model.version, day)
+        if day in empty_dates:
+            write_metrics(spark, metrics_path, evaluate(scores.read(day), target=scoring.target).first().asDict())
+        metrics = read_metrics(spark, metrics_path)
         paths = {"input_path": layout.features.path(day), "output_path": scores.path(day), "metrics_path": metrics_path}
-        scoring.track(day, read_metrics(spark, metrics_path), **paths)
+        scoring.track(day, metrics, **paths)
         log.info("Rebuilt %s from %d raw rows", scores.path(day), raw_rows[day])
-    counts = local_table(spark, raw_rows.items(), "run_date date, raw_rows bigint")
-    return counts.join(stored, "run_date").select("run_date", "raw_rows", *METRICS)
+        results.append([day, raw_rows[day], *(metrics[name] for name in METRIC_TYPES)])
+    columns = {"run_date": "date", "raw_rows": "bigint", **METRIC_TYPES}
+    return local_table(spark, results, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
 def store_metrics(layout: Layout, model_version: str, stored_scores: DataFrame, target: str = TARGET) -> DataFrame:
@@ -67,10 +73,10 @@ def store_metrics(layout: Layout, model_version: str, stored_scores: DataFrame,
         return write_reports(report, "run_date", lambda day: layout.metrics_path(model_version, day))
 
 
-def _stored_snapshots(layout: Layout, first: date, last: date) -> DataFrame:
-    """The raw snapshots in the range. Each is checked alone, as its source's schema may have changed."""
+def _stored_snapshots(layout: Layout, first: date, last: date) -> tuple[list[date], DataFrame]:
+    """The stored dates in the range and their rows. Each schema is checked alone, as the source may have changed."""
     dates = [day for day in layout.raw.dates() if first <= day <= last]
     if not dates:
         raise FileNotFoundError(f"{layout.raw.root} holds no snapshot from {first} to {last}")
-    checked = {day: require_columns(normalize_names(layout.raw.read(day)), REQUIRED) for day in dates}
-    return union_by_name([rows.withColumn("run_date", F.lit(day)) for day, rows in checked.items()])
+    groups = layout.raw.read_by_schema(dates)
+    return dates, union_by_name([require_columns(normalize_names(rows), REQUIRED) for _, rows in groups])

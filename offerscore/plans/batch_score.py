@@ -6,6 +6,7 @@ from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from offerscore.functions.scores import DEFAULT_SCALE, ScoreScale
 from offerscore.model import TreeModel
@@ -13,13 +14,14 @@ from offerscore.operators.columns import require_columns
 from offerscore.operators.metrics import evaluate
 from offerscore.operators.scoring import score_table
 from offerscore.plans.layout import SCORED_TABLE
-from offerscore.plans.report import StageReport
+from offerscore.plans.report import StageReport, report_stage
 from offerscore.schema import SCORE_OUTPUTS, TARGET
 from offerscore.session import shuffles_sized_for
 from offerscore.sources.dated_store import as_run_date
 from offerscore.sources.metrics_json import write_metrics
-from offerscore.sources.parquet_folder import read_parquet_folder
+from offerscore.sources.parquet_folder import scan_parquet_folder
 from offerscore.sources.run_log import RunLog
+from offerscore.sources.scratch import working_folder
 from offerscore.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -46,12 +48,13 @@ class Scoring:
             return None
 
 
-@dataclass
+@dataclass(frozen=True)
 class ScoreReport(StageReport):
-    """A stage report with the run's metrics, and its id in the run log if it was logged."""
+    """A stage report with the number of input files, the run's metrics, and its id in the run log if it was logged."""
 
+    files_in: int
     metrics: dict[str, Any]
-    run_id: str | None = None
+    run_id: str | None
 
 
 def batch_score(
@@ -79,22 +82,25 @@ def score_folder(
     table_path: str,
     metrics_path: str,
     files: int | None = None,
+    schema: StructType | None = None,
 ) -> ScoreReport:
-    """Replace the table at ``table_path`` with all input columns plus the four outputs, and evaluate it.
+    """Replace the table at ``table_path`` with all input columns plus the four outputs, and store its metrics.
 
-    The metrics are computed from the stored table, so the trees run once and the metrics describe
-    exactly the rows that were kept.
+    The scores are staged in the shared folder and evaluated there. So the trees run once, the metrics describe
+    exactly the rows that are published, and a run that cannot be scored or evaluated leaves the earlier table and
+    metrics as they were. ``schema`` is that of the input, if it is known.
     """
     run_date = as_run_date(run_date)
-    features = read_parquet_folder(spark, input_path)
-    scored = require_columns(score_table(features, scoring.model, scoring.scale), SCORE_OUTPUTS)
-    stored = write_table(scored.repartition(files) if files else scored, table_path)
-    with shuffles_sized_for(stored.select(*SCORE_OUTPUTS)):
-        [metrics] = evaluate(stored, target=scoring.target).collect()
-    report = ScoreReport("score", table_path, features, stored, metrics.asDict())
-    write_metrics(spark, metrics_path, report.metrics)
-    report.announce()
-    log.info("Wrote metrics to %s: %s", metrics_path, report.metrics)
-    paths = {"input_path": input_path, "output_path": table_path, "metrics_path": metrics_path}
-    report.run_id = scoring.track(run_date, report.metrics, **paths)
-    return report
+    features = scan_parquet_folder(spark, input_path, schema)
+    scored = require_columns(score_table(features.rows, scoring.model, scoring.scale), SCORE_OUTPUTS)
+    with working_folder(spark, "staged-scores") as staging:
+        staged = write_table(scored, staging)
+        with shuffles_sized_for(staged.select(*SCORE_OUTPUTS)):
+            [evaluated] = evaluate(staged, target=scoring.target).collect()
+        stored = write_table(staged.repartition(files) if files else staged, table_path)
+        metrics = evaluated.asDict()
+        write_metrics(spark, metrics_path, metrics)
+    report = report_stage("score", table_path, stored, features.row_count)
+    log.info("Wrote metrics to %s: %s", metrics_path, metrics)
+    run_id = scoring.track(run_date, metrics, input_path=input_path, output_path=table_path, metrics_path=metrics_path)
+    return ScoreReport(**vars(report), files_in=features.file_count, metrics=metrics, run_id=run_id)

@@ -12,6 +12,7 @@ from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
 from offerscore.plans.report import StageReport
+from offerscore.sources.dated_store import DEFAULT_FILES
 from offerscore.sources.files import is_complete, read_json, write_json
 from offerscore.sources.warehouse import Source
 
@@ -34,14 +35,18 @@ def run_all_stages(
     root: str,
     run_date: date | str,
     scoring: Scoring,
-    files: int | None = None,
+    files: int | None = DEFAULT_FILES,
     resume: bool = True,
+    source_id: str | None = None,
 ) -> list[FinishedStage]:
     """Run the three stages in order. A failing stage stops the later ones and fails the run.
 
     A stage is recorded as finished only after all its output is committed. If the last run of this date
     from the same source stopped early, its finished stages are kept, unless ``resume`` is false. If the
     last run was complete, this is a rerun, and replaces the date from the first stage on.
+
+    A path, table name or query identifies itself. Nothing tells whether two DataFrames hold the same rows, so a run
+    over one is resumed only if the caller gives both attempts the same ``source_id``.
     """
     layout = Layout(spark, root)
     scores = layout.scores(scoring.model.version)
@@ -49,16 +54,17 @@ def run_all_stages(
 
     def score() -> StageReport:
         scores.finish_rewrites()
-        features_path = layout.features.path(run_date)
-        return score_folder(spark, scoring, run_date, features_path, scores.path(run_date), metrics_path)
+        paths = layout.features.path(run_date), scores.path(run_date), metrics_path
+        return score_folder(spark, scoring, run_date, *paths, schema=layout.features.read(run_date).schema)
 
     stages: list[Callable[[], StageReport]] = [
         lambda: extract(spark, source, root, run_date, files),
         lambda: preprocess(spark, root, run_date, files),
         score,
     ]
-    progress = _Progress(spark, layout.progress_path(run_date), source)
-    if resume:
+    identity = source_id or (None if isinstance(source, DataFrame) else str(source))
+    progress = _Progress(spark, layout.progress_path(run_date), identity)
+    if resume and identity:
         progress.continue_stopped_run(len(stages))
     progress.save()
     for stage in stages[len(progress.finished) :]:
@@ -74,10 +80,10 @@ def run_all_stages(
 class _Progress:
     """The progress file of a run date. A damaged file counts as no progress, which is always safe."""
 
-    def __init__(self, spark: SparkSession, path: str, source: Source) -> None:
+    def __init__(self, spark: SparkSession, path: str, source: str | None) -> None:
         self.spark = spark
         self.path = path
-        self.source = source.schema.simpleString() if isinstance(source, DataFrame) else str(source)
+        self.source = source
         self.attempt = 1
         self.finished: list[FinishedStage] = []
 

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from offerscore.operators.records import with_key
 from offerscore.plans.layout import Layout
-from offerscore.plans.report import StageReport
+from offerscore.plans.report import StageReport, report_stage
+from offerscore.sources.dated_store import DEFAULT_FILES
 from offerscore.sources.warehouse import Source, read_source
 
 
 def extract(
-    spark: SparkSession, source: Source, root: str, run_date: date | str, files: int | None = None
+    spark: SparkSession, source: Source, root: str, run_date: date | str, files: int | None = DEFAULT_FILES
 ) -> StageReport:
     """Store every source row that has a customer, unchanged and with all its columns.
 
@@ -19,6 +20,4 @@ def extract(
     """
     rows = read_source(spark, source)
     store = Layout(spark, root).raw
-    report = StageReport("extract", store.path(run_date), rows, store.write(with_key(rows), run_date, files))
-    report.announce()
-    return report
+    return report_stage("extract", store.path(run_date), store.write(with_key(rows), run_date, files), rows.count())

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 from offerscore.operators.features import build_features
 from offerscore.plans.layout import Layout
-from offerscore.plans.report import StageReport
+from offerscore.plans.report import StageReport, report_stage
 from offerscore.schema import KEY
 from offerscore.session import shuffles_sized_for
+from offerscore.sources.dated_store import DEFAULT_FILES
 
 
-def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int | None = None) -> StageReport:
+def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int | None = DEFAULT_FILES) -> StageReport:
     """Store each customer's current record with the derived features; extra columns pass through.
 
     Colliding or absent column names fail the stage before anything is written.
@@ -20,6 +21,4 @@ def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int
     raw = layout.raw.read(run_date)
     with shuffles_sized_for(raw):
         stored = layout.features.write(build_features(raw), run_date, files, key=[KEY])
-    report = StageReport("preprocess", layout.features.path(run_date), raw, stored)
-    report.announce()
-    return report
+    return report_stage("preprocess", layout.features.path(run_date), stored, raw.count())

@@ -16,6 +16,7 @@ from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
 from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS, TARGET
+from offerscore.sources.dated_store import KEEP_PARTITIONS
 from offerscore.sources.metrics_json import read_metrics, write_reports
 from offerscore.sources.model_store import load_model
 from offerscore.sources.run_log import RunLog, new_run_id
@@ -124,7 +125,7 @@ def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _score_features(spark: SparkSession, data_dir: str, root: str, scoring: Scoring) -> ScoreReport:
     """Store the feature table below ``root`` and run the batch job on it."""
     store = Layout(spark, root).features
-    store.write(customer_features(spark, data_dir), RUN_DATE, key=[KEY])
+    store.write(customer_features(spark, data_dir), RUN_DATE, KEEP_PARTITIONS)
     return batch_score(spark, scoring, RUN_DATE, store.path(RUN_DATE), f"{root}/output", f"{root}/output/metrics.json")
 
 

@@ -2,45 +2,34 @@
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 10
 
 
-@dataclass
+@dataclass(frozen=True)
 class StageReport:
-    """The rows that went into a stage, and the table it stored at ``path``.
-
-    Counts are taken on first use. They come from the stored files rather than from accumulators, which
-    count twice when a lost executor's tasks run again.
-    """
+    """The table that a stage stored at ``path``, with its schema; the row counts; and a few whole rows."""
 
     stage: str
     path: str
-    source: DataFrame
     stored: DataFrame
+    rows_in: int
+    rows_out: int
+    sample: list[Row]
+
 
-    @cached_property
-    def rows_in(self) -> int:
-        """The number of rows that the stage read."""
-        return self.source.count()
-
-    @cached_property
-    def rows_out(self) -> int:
-        """The number of rows that the stage stored."""
-        return self.stored.count()
-
-    def sample(self) -> DataFrame:
-        """A few of the stored rows, in no particular order."""
-        return self.stored.limit(SAMPLE_ROWS)
-
-    def announce(self) -> None:
-        """Log the row counts, the schema and the sample rows, if anybody listens at level INFO."""
-        if log.isEnabledFor(logging.INFO):
-            log.info("%s read %d rows and wrote %d to %s", self.stage, self.rows_in, self.rows_out, self.path)
-            log.info("Schema:\n%s", self.stored.schema.treeString())
-            log.info("Sample:\n%s", self.sample().toPandas().to_string(index=False, max_colwidth=30))
+def report_stage(stage: str, path: str, stored: DataFrame, rows_in: int) -> StageReport:
+    """Count and sample a stored table, and log the report at level INFO.
+
+    The count comes from the stored files rather than from an accumulator, which counts twice when a lost
+    executor's tasks run again. The report is not stored, since no erasure would reach its sample.
+    """
+    report = StageReport(stage, path, stored, rows_in, stored.count(), stored.take(SAMPLE_ROWS))
+    log.info("%s read %d rows and wrote %d to %s", stage, report.rows_in, report.rows_out, path)
+    log.info("Schema:\n%s", stored.schema.treeString())
+    log.info("Sample:\n%s", "\n".join(map(str, report.sample)))
+    return report

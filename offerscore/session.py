@@ -40,9 +40,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_partitions_setting(spark), None) or spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of the rows, from file sizes and without reading any."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """Spark's estimate of the size of the rows, from file sizes and without reading any; None if it has none."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_BYTES else None
 
 
 @contextmanager
@@ -60,9 +61,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Within the block, shuffles start with enough partitions for these rows; Spark merges any that stay small."""
-    spark, size = rows.sparkSession, estimated_bytes(rows)
+    spark, size = rows.sparkSession, estimated_bytes(rows) or 0
     needed = min(math.ceil(size / BYTES_PER_PARTITION), MAX_PARTITIONS)
-    too_few = size < _UNKNOWN_BYTES and needed > shuffle_partitions(spark)
+    too_few = needed > shuffle_partitions(spark)
     return default_settings(spark, {_partitions_setting(spark): str(needed)} if too_few else {})
 
 

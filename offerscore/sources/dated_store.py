@@ -1,21 +1,26 @@
 """Parquet tables with one folder per run date, in which writing a date replaces that date and no other."""
 
-import uuid
-from collections.abc import Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from offerscore.session import estimated_bytes
 from offerscore.sources import files as fs
 from offerscore.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_FILES = 5
-# Beyond this size, five files would mean five overloaded tasks.
-DEFAULT_FILES_BYTES = DEFAULT_FILES * 256 * 2**20
+# As a number of files: one for each partition that the rows already have, which saves a shuffle.
+KEEP_PARTITIONS = None
+# Larger files make for overloaded tasks, and draw a warning.
+LARGE_FILE_BYTES = 2**30
 # A task reads whole row groups, so small ones let the next stage use more tasks than there are files.
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
@@ -25,23 +30,22 @@ def as_run_date(run_date: date | str) -> date:
     return date.fromisoformat(str(run_date))
 
 
-def spread_over_files(rows: DataFrame, files: int | None = None, key: Sequence[str] = ()) -> DataFrame:
-    """Spread rows evenly over ``files`` partitions.
-
-    By default that is five. Rows that Spark estimates at over 256 MB for each of five files keep the
-    partitions they have instead, which also saves the shuffle.
+def spread_over_files(rows: DataFrame, files: int | None = DEFAULT_FILES, key: Sequence[str] = ()) -> DataFrame:
+    """Spread rows evenly over ``files`` partitions, whatever their size, unless told to ``KEEP_PARTITIONS``.
 
     Name a unique ``key`` if the rows have one. Dealing rows out in turn takes a sort, and is safe only if a
     retried task yields the very same rows, which an arbitrary choice among duplicates does not.
     """
-    if files is None and estimated_bytes(rows) > DEFAULT_FILES_BYTES:
+    if files is KEEP_PARTITIONS:
         return rows
-    return rows.repartition(files or DEFAULT_FILES, *key)
+    if (size := estimated_bytes(rows) or 0) > files * LARGE_FILE_BYTES:
+        log.warning("About %d GB go to only %d files; ask for more, or keep the partitions", size // 10**9, files)
+    return rows.repartition(files, *key)
 
 
 @dataclass(frozen=True)
 class DatedStore:
-    """The folders ``<root>/run_date=<date>``. One job at a time may write a given date.
+    """The folders ``<root>/run_date=<date>``. One job at a time may write a given date, or rewrite any.
 
     A store without any date has no files to tell its columns, and can only be read given ``empty_schema``.
     """
@@ -70,57 +74,83 @@ class DatedStore:
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(self.root).withColumn("run_date", F.col("run_date").cast("date"))
 
+    def read_by_schema(self, dates: Iterable[date]) -> list[tuple[list[date], DataFrame]]:
+        """For each distinct schema among the dates: the dates that have it, and their rows with ``run_date``."""
+        groups = defaultdict(list)
+        for run_date in dates:
+            groups[self.read(run_date).drop("run_date").schema].append(run_date)
+
+        def scan(schema: StructType, own: list[date]) -> DataFrame:
+            reader = self.spark.read.schema(StructType([*schema, StructField("run_date", DateType())]))
+            return reader.option("basePath", self.root).parquet(*map(self.path, own))
+
+        return [(own, scan(schema, own)) for schema, own in groups.items()]
+
     def write(
-        self, rows: DataFrame, run_date: date | str, files: int | None = None, key: Sequence[str] = ()
+        self, rows: DataFrame, run_date: date | str, files: int | None = DEFAULT_FILES, key: Sequence[str] = ()
     ) -> DataFrame:
         """Replace one date with the rows, spread as by ``spread_over_files``, and return them as stored."""
         self.finish_rewrites()
         return write_table(spread_over_files(rows, files, key), self.path(run_date), options=_SMALL_ROW_GROUPS)
 
-    def write_dates(self, rows: DataFrame, files: int | None = None, key: Sequence[str] = ()) -> None:
+    def write_dates(self, rows: DataFrame, files: int = DEFAULT_FILES, key: Sequence[str] = ()) -> None:
         """Replace every date that occurs in the rows' ``run_date`` column, in one job."""
         self.write_partitions(spread_over_files(rows, files, key))
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        """``write_dates`` without a shuffle: each partition writes one file for each of its dates."""
+    def write_partitions(self, rows: DataFrame, empty_dates: Iterable[date] = ()) -> None:
+        """``write_dates`` without a shuffle. The ``empty_dates`` are replaced too, by tables without rows."""
         self.finish_rewrites()
         self._overwrite_dates(rows)
+        self._write_empty(rows, empty_dates)
 
     def rewrite(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Replace ``dates`` with rows computed from the store itself. A date without rows is left empty.
 
-        The new rows are first committed to a staging folder, and only then copied over the old ones. If
-        the job stops in between, ``finish_rewrites`` completes the copy, so no row is ever lost.
+        The new rows are first committed to the store's staging table, and only then copied over the old ones. If
+        the job stops in between, ``finish_rewrites`` completes the copy, so no row is ever lost. There is only one
+        staging table, so the rows that a stopped job staged do not outlast the next rewrite.
         """
         if not dates:
             return
-        staging = f"{self.root}/_rewrites/{uuid.uuid4().hex}"
-        rows.where(F.col("run_date").isin(list(dates))).write.parquet(f"{staging}/rows")
-        fs.write_json(self.spark, f"{staging}/ready.json", {"dates": list(dates)})
-        self._publish(staging, dates)
-        # The marker goes first, so that a half-removed staging folder can never be published again.
-        for path in (f"{staging}/ready.json", staging):
+        if self._pending_dates():
+            raise RuntimeError(f"A stopped rewrite of {self.root} must be finished before its rows are read")
+        write_table(rows.where(F.col("run_date").isin(list(dates))), self._staged_path)
+        fs.write_json(self.spark, self._pending_path, {"dates": list(dates)})
+        self.finish_rewrites()
+        for path in (self._staged_path, self._pending_path):
             system, location = fs.hadoop_path(self.spark, path)
             system.delete(location, True)
 
     def finish_rewrites(self) -> None:
-        """Complete any rewrite that a stopped job left half published. Call this before reading to rewrite.
+        """Complete a rewrite that a stopped job left half published. Call this before reading to rewrite."""
+        if dates := self._pending_dates():
+            staged = self.spark.read.parquet(self._staged_path)
+            self._overwrite_dates(staged)
+            filled = {row.run_date for row in staged.select("run_date").distinct().collect()}
+            self._write_empty(staged, set(dates) - filled)
+            fs.write_json(self.spark, self._pending_path, {"dates": []})
+
+    def leftovers(self) -> list[str]:
+        """The staging folders of stopped jobs. No reader sees them, but they may hold copies of rows."""
+        names = fs.list_names(self.spark, self.root)
+        of_spark = [f"{self.root}/{name}" for name in names if name.startswith((".spark-staging-", "_temporary"))]
+        return [*of_spark, self._staged_path] if fs.exists(self.spark, self._staged_path) else of_spark
 
-        The staging folder of such a job is marked as published and left for an operator to remove.
-        """
-        for name in fs.list_names(self.spark, f"{self.root}/_rewrites"):
-            staging = f"{self.root}/_rewrites/{name}"
-            ready = fs.read_json(self.spark, f"{staging}/ready.json")
-            if ready and not fs.exists(self.spark, f"{staging}/published.json"):
-                self._publish(staging, [as_run_date(text) for text in ready["dates"]])
-
-    def _publish(self, staging: str, dates: Sequence[date]) -> None:
-        staged = self.spark.read.parquet(f"{staging}/rows")
-        self._overwrite_dates(staged)
-        filled = {row.run_date for row in staged.select("run_date").distinct().collect()}
-        for run_date in set(dates) - filled:
-            write_table(staged.drop("run_date").limit(0), self.path(run_date))
-        fs.write_json(self.spark, f"{staging}/published.json", {"dates": list(dates)})
+    @property
+    def _staged_path(self) -> str:
+        return f"{self.root}/_rewrites/rows"
+
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.root}/_rewrites/pending.json"
+
+    def _pending_dates(self) -> list[date]:
+        pending = fs.read_json(self.spark, self._pending_path)
+        return [as_run_date(text) for text in pending["dates"]] if pending else []
+
+    def _write_empty(self, like: DataFrame, dates: Iterable[date]) -> None:
+        for run_date in dates:
+            write_table(like.drop("run_date").limit(0), self.path(run_date))
 
     def _overwrite_dates(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that the cluster's Hadoop configuration knows."""
 
 import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,13 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, record: Mapping) -> None:
-    """Write one JSON object as one file. Dates become ISO text."""
+    """Write one JSON object as one file, which takes the place of an older one only when whole. Dates become text."""
+    content = (json.dumps(record, default=str) + "\n").encode()
     system, location = hadoop_path(spark, path)
-    stream = system.create(location, True)
+    unfinished = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = system.create(unfinished, False)
     try:
-        stream.write((json.dumps(record, default=str) + "\n").encode())
+        stream.write(content)
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(unfinished), system.makeQualified(location), options)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerscore.operators.joins import join_null_safe
+from offerscore.functions.common import quoted
 from offerscore.operators.records import newest_rows
 from offerscore.sources import files as fs
 
@@ -17,7 +18,10 @@ class KeyedTable:
     Every write adds a numbered folder and touches no other, so an upsert costs only its own rows, and
     a stopped one leaves the table as it was. Writing the same rows again, or in another order, changes
     nothing. A row whose ``is_delete`` is true hides its key, and stays so that older rows cannot revive
-    it. After ``max_deltas`` upserts the folders are merged into a new base. One job at a time may write.
+    it. One job at a time may write.
+
+    Once there are ``max_deltas`` folders of changes, they are merged into one. The base is rewritten only when they
+    have grown to ``rebase_share`` of its size, so small upserts never pay for a large table.
     """
 
     spark: SparkSession
@@ -25,6 +29,7 @@ class KeyedTable:
     keys: Sequence[str]
     version: Sequence[str]
     max_deltas: int = 16
+    rebase_share: float = 0.2
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -39,28 +44,52 @@ class KeyedTable:
         live = self._live_folders()
         self._commit(rows, "delta" if live else "base")
         if len(live) >= self.max_deltas:
-            self.replace(self.read(with_deleted=True))
+            self._compact()
 
     def read(self, with_deleted: bool = False) -> DataFrame:
-        """The winning row of each key. Only the keys that were upserted have their versions compared."""
+        """The winning row of each key. The base is scanned once and joined once, to the newest changes."""
         live = self._live_folders()
         if not live:
             raise FileNotFoundError(f"There is no committed table at {self.path}")
         rows = base = self.spark.read.parquet(live[0])
         if live[1:]:
-            deltas = self.spark.read.schema(base.schema).parquet(*live[1:])
-            touched = deltas.select(*self.keys)
-            contested = join_null_safe(base, touched, self.keys, "left_semi").unionByName(deltas)
-            untouched = join_null_safe(base, touched, self.keys, "left_anti")
-            rows = untouched.unionByName(newest_rows(contested, self.keys, self.version))
+            rows = self._apply(self._newest_changes(live[1:], base), base)
         if with_deleted or "is_delete" not in rows.columns:
             return rows
         return rows.where("NOT is_delete").drop("is_delete")
 
     def superseded_folders(self) -> list[str]:
-        """The folders older than the current base, which a retention job may remove."""
+        """The folders that later ones have replaced, which a retention job may remove."""
         live = self._live_folders()
-        return [folder for folder in self._folders() if live and folder < live[0]]
+        return [folder for folder in self._folders() if live and folder < live[-1] and folder not in live]
+
+    def _newest_changes(self, folders: Sequence[str], base: DataFrame) -> DataFrame:
+        changes = self.spark.read.schema(base.schema).parquet(*folders)
+        return newest_rows(changes, self.keys, self.version) if folders[1:] else changes
+
+    def _apply(self, changes: DataFrame, base: DataFrame) -> DataFrame:
+        def side(name: str, column: str) -> Column:
+            return F.col(f"{name}.{quoted(column)}")
+
+        def precedence(name: str) -> Column:
+            return F.struct(*(side(name, column) for column in ("_present", *self.version)))
+
+        old, new = (rows.withColumn("_present", F.lit(True)) for rows in (base, changes))
+        same_key = [side("old", key).eqNullSafe(side("new", key)) for key in self.keys]
+        is_changed = precedence("new") >= precedence("old")
+        winners = (F.when(is_changed, side("new", name)).otherwise(side("old", name)) for name in base.columns)
+        return old.alias("old").join(new.alias("new"), same_key, "full").select(*winners).toDF(*base.columns)
+
+    def _compact(self) -> None:
+        base, *changes = self._live_folders()
+        if sum(map(self._bytes, changes)) >= self.rebase_share * self._bytes(base):
+            self.replace(self.read(with_deleted=True))
+        else:
+            self._commit(self._newest_changes(changes, self.spark.read.parquet(base)), "merged")
+
+    def _bytes(self, folder: str) -> int:
+        system, location = fs.hadoop_path(self.spark, folder)
+        return system.getContentSummary(location).getLength()
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         folders = self._folders()
@@ -71,11 +100,13 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in fs.list_names(self.spark, self.path) if name.startswith("commit-")]
 
     def _live_folders(self) -> list[str]:
-        """The newest committed base, followed by the committed deltas after it."""
-        live = []
+        """The newest committed base, the newest merged changes after it, and the deltas after those."""
+        live, wanted = [], ("-base", "-merged", "-delta")
         for folder in reversed(self._folders()):
-            if fs.is_complete(self.spark, folder):
+            if folder.endswith(wanted) and fs.is_complete(self.spark, folder):
                 live.insert(0, folder)
                 if folder.endswith("-base"):
                     break
+                if folder.endswith("-merged"):
+                    wanted = ("-base",)
         return live

@@ -5,41 +5,70 @@ import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from offerscore.operators.columns import union_by_name
-from offerscore.sources.files import exists
+from offerscore.sources.files import hadoop_path
 
 log = logging.getLogger(__name__)
 
+# Folders in which Spark and the dated stores keep output that is not committed.
+_STAGING_FOLDER = re.compile(r"_temporary|_rewrites|\.spark-staging-.*")
+# Names of files that Spark's readers pass over even when asked for them.
+_HIDDEN_FILE = re.compile(r"\..*|_[^=]*")
 
-def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of the files below ``folder`` whose names end in ``.parquet``, in any letter case.
 
-    Columns are matched by name as in ``union_by_name``. Names that start with ``_`` or ``.`` are skipped,
-    since Spark keeps uncommitted output there. Fails when the folder holds no such file.
+class FolderScan(NamedTuple):
+    """The rows below a folder, and how many files and rows there are."""
+
+    rows: DataFrame
+    file_count: int
+    row_count: int
+
+
+def scan_parquet_folder(spark: SparkSession, folder: str, schema: StructType | None = None) -> FolderScan:
+    """Read every file below ``folder`` whose name ends in ``.parquet``, in any letter case.
+
+    Columns are matched by name as in ``union_by_name``; a known ``schema`` saves reading the footers for that. Only
+    staging folders are left out. Fails when there is no such file, or one that Spark would skip for its name.
     """
-    files = sorted(_reader(spark).format("binaryFile").load(folder).inputFiles()) if exists(spark, folder) else []
+    files = sorted(_parquet_files(spark, folder), key=posixpath.split)
     if not files:
         raise FileNotFoundError(f"There is no Parquet file below {folder}")
-    rows = _read_merged(spark, [folder])
+    if hidden := [file for file in files if _HIDDEN_FILE.fullmatch(posixpath.basename(file))]:
+        raise ValueError(f"Spark cannot read files whose names start with _ or a dot; rename {', '.join(hidden)}")
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
+    rows = _reader(spark).schema(schema).parquet(*paths) if schema else _read_merged(spark, paths)
     if rows is None:
-        paths = sorted((re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)) for file in files), key=posixpath.split)
         by_schema = defaultdict(list)
-        for schema, members in _split_by_schema(spark, paths):
-            by_schema[schema] += members
-        rows = union_by_name([_reader(spark).schema(schema).parquet(*paths) for schema, paths in by_schema.items()])
-    if log.isEnabledFor(logging.INFO):
-        log.info("Found %d Parquet files with %d rows below %s", len(files), rows.count(), folder)
-    return rows
+        for own_schema, members in _split_by_schema(spark, paths):
+            by_schema[own_schema] += members
+        rows = union_by_name([_reader(spark).schema(own).parquet(*members) for own, members in by_schema.items()])
+    scan = FolderScan(rows, len(files), rows.count())
+    log.info("Found %d Parquet files with %d rows below %s", scan.file_count, scan.row_count, folder)
+    return scan
+
+
+def _parquet_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, top = hadoop_path(spark, folder)
+    waiting = [top] if system.exists(top) else []
+    while waiting:
+        for entry in system.listStatus(waiting.pop()):
+            location = entry.getPath()
+            path = location.toString()
+            if not entry.isDirectory():
+                if path.lower().endswith(".parquet"):
+                    yield path
+            elif not _STAGING_FOLDER.fullmatch(posixpath.basename(path)):
+                waiting.append(location)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[pP][aA][rR][qQ][uU][eE][tT]")
+    return spark.read.option("recursiveFileLookup", True)
 
 
 def _read_merged(spark: SparkSession, paths: list[str]) -> DataFrame | None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerscore.functions.common import quoted
 from offerscore.schema import REQUIRED
 from offerscore.sources.dated_store import DatedStore, spread_over_files
-from offerscore.sources.parquet_folder import read_parquet_folder
+from offerscore.sources.parquet_folder import scan_parquet_folder
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, table_path
 from offerscore.sources.warehouse import WarehouseQuery
@@ -31,7 +31,7 @@ def scan_dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parquet_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every Parquet file at any depth below a snapshot store."""
-    return read_parquet_folder(spark, _snapshot_store(spark, data_dir).root)
+    return scan_parquet_folder(spark, _snapshot_store(spark, data_dir).root).rows
 
 
 def repartition_fixed(spark: SparkSession, data_dir: str) -> DataFrame:

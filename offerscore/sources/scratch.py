@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.session import is_local
+from offerscore.sources.files import hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,6 +27,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = hadoop_path(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, and cut their lineage."""
     shared_folder(rows.sparkSession)

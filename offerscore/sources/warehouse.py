@@ -1,20 +1,23 @@
 """Where raw customers come from: a table, or a query against a warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from offerscore.sources.dated_store import DEFAULT_FILES
 
+_FETCH = {"fetchsize": "10000"}
+
 
 @dataclass(frozen=True)
 class WarehouseQuery:
     """A query that runs inside the JDBC database at ``url``, or on the session's catalog without one.
 
-    ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``. Name a numeric or date
-    ``partition_column`` to read over ``connections`` parallel connections. Choose one whose values are
-    evenly spread, such as a record number; a customer key can be too skewed.
+    ``options`` go to Spark's JDBC source, for instance ``user`` and ``password``. A database is read in parallel:
+    over ``connections`` ranges of a numeric or date ``partition_column``, or with one connection for each of the
+    ``predicates``, which must cover every row once. Choose evenly spread values, such as record numbers; a customer
+    key can be too skewed. Reading everything over one connection, in one task, has to be asked for as ``serial``.
     """
 
     sql: str
@@ -22,11 +25,20 @@ class WarehouseQuery:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     partition_column: str | None = None
     connections: int = DEFAULT_FILES
+    predicates: Sequence[str] = ()
+    serial: bool = False
+
+    def __post_init__(self) -> None:
+        if self.url and sum(map(bool, (self.partition_column, self.predicates, self.serial))) != 1:
+            raise ValueError("A database needs exactly one of a partition column, predicates or a serial read")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The query's rows with the schema that the warehouse gives them. Later filters are pushed down."""
         if self.url is None:
             return spark.sql(self.sql)
+        if self.predicates:
+            settings = {**_FETCH, **self.options}
+            return spark.read.jdbc(self.url, _as_table(self.sql), predicates=list(self.predicates), properties=settings)
         reader = self._reader(spark, self.sql)
         if column := self.partition_column:
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({self.sql}) bounded"
@@ -34,10 +46,10 @@ class WarehouseQuery:
             if lowest is not None:
                 ranges = {"lowerBound": str(lowest), "upperBound": str(highest), "numPartitions": self.connections}
                 return reader.options(partitionColumn=column, **ranges).load()
-        return reader.load().repartition(DEFAULT_FILES)
+        return reader.load()
 
     def _reader(self, spark: SparkSession, sql: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": f"({sql}) extracted"}
+        options = {**_FETCH, **self.options, "url": self.url, "dbtable": _as_table(sql)}
         return spark.read.format("jdbc").options(**options)
 
 
@@ -51,3 +63,7 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, WarehouseQuery):
         return source.read(spark)
     return spark.read.parquet(source) if "/" in source else spark.read.table(source)
+
+
+def _as_table(sql: str) -> str:
+    return f"({sql}) extracted"

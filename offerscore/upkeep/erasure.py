@@ -1,16 +1,23 @@
 """Remove deleted customers from dated stores, since every run keeps a full copy of their data."""
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import quoted
 from offerscore.operators.joins import lookup_join
-from offerscore.operators.records import newest_changes
+from offerscore.operators.records import key_column, newest_changes
 from offerscore.schema import KEY
 from offerscore.sources.dated_store import DatedStore
 from offerscore.sources.scratch import materialize
 from offerscore.sources.tables import local_table
 
+log = logging.getLogger(__name__)
+
+_REPORT_SCHEMA = "run_date date, rows_before bigint, rows_erased bigint, rows_after bigint, customers_erased bigint"
+
 
 def deleted_customers(feed: DataFrame) -> DataFrame:
     """The customers whose newest change is a delete, computed once for use on several stores."""
@@ -20,30 +27,32 @@ def deleted_customers(feed: DataFrame) -> DataFrame:
 def erase_customers(store: DatedStore, customers: DataFrame) -> DataFrame:
     """Remove all rows of the distinct ``customers`` from every date, and report the counts per date.
 
-    Only dates that hold such a customer are rewritten. A stopped erasure can simply be run again.
+    Only dates that hold such a customer are rewritten, each under its own column names and types. A stopped
+    erasure can simply be run again. Staging folders that stopped jobs still have there are named in a warning.
     """
     store.finish_rewrites()
-    rows = store.read_all()
+    groups = store.read_by_schema(store.dates())
+    counts = [day for dates, rows in groups for day in _erase_dates(store, dates, rows, customers)]
+    for folder in store.leftovers():
+        log.warning("A stopped job left %s, which may hold erased customers; have it removed", folder)
+    return local_table(store.spark, counts, _REPORT_SCHEMA)
+
+
+def _erase_dates(store: DatedStore, dates: list[date], rows: DataFrame, customers: DataFrame) -> list[tuple]:
+    """Erase from dates that share a schema, and return their lines of the report."""
+    key = key_column(rows).try_cast(customers.schema[KEY].dataType)
     marked = lookup_join(
-        rows.withColumn("_place", F.col("_metadata.row_index")),
-        customers.withColumn("_erased", F.col(KEY)),
-        [KEY],
+        rows.withColumns({"_key": key, "_place": F.col("_metadata.row_index")}),
+        customers.select(F.col(KEY).alias("_key"), F.col(KEY).alias("_erased")),
+        ["_key"],
         lookup_rows=customers.count(),
         spread_by=["_place"],
         how="left",
     )
-    counted = marked.groupBy("run_date").agg(
-        F.count("*").alias("rows_before"),
-        F.count("_erased").alias("rows_erased"),
-        F.count_distinct("_erased").alias("customers_erased"),
-    )
-    counts = counted.collect()
-    affected = [day.run_date for day in counts if day.rows_erased]
+    counted = marked.groupBy("run_date").agg(F.count("*"), F.count("_erased"), F.count_distinct("_erased"))
+    counts = dict.fromkeys(dates, (0, 0, 0)) | {row[0]: row[1:] for row in counted.collect()}
+    affected = [day for day, (_, erased, _) in counts.items() if erased]
     store.rewrite(marked.where("_erased IS NULL").select(*map(quoted, rows.columns)), affected)
 
-    remaining = store.read_all(rows.schema).groupBy("run_date").count()
-    return (
-        local_table(store.spark, counts, counted.schema)
-        .join(remaining, "run_date", "left")
-        .select("run_date", "rows_before", "rows_erased", F.zeroifnull("count").alias("rows_after"), "customers_erased")
-    )
+    after = dict(store.read_all(rows.schema).where(F.col("run_date").isin(dates)).groupBy("run_date").count().collect())
+    return [(day, before, erased, after.get(day, 0), people) for day, (before, erased, people) in counts.items()]

@@ -31,6 +31,8 @@ def many_tasks(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,6 +4,7 @@ import json
 import logging
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -56,7 +57,14 @@ def test_stages_report_counts_schema_and_sample(spark, source, tmp_path, caplog)
         report = preprocess(spark, str(tmp_path), DAY)
     assert "extract read 81 rows and wrote 80" in caplog.text and "preprocess read 80 rows and wrote 40" in caplog.text
     assert "log_income: double" in caplog.text and "kept as it is" in caplog.text
-    assert report.sample().count() == 10 and len(files_below(report.path)) == 5
+    assert len(report.sample) == 10 and len(files_below(report.path)) == 5
+
+
+def test_report_is_taken_at_any_log_level_with_whole_cells(spark, source, tmp_path):
+    report = extract(spark, source.withColumn("notes", F.lit("long note " * 50)), str(tmp_path), DAY)
+    extract(spark, source.limit(0), str(tmp_path), DAY)
+    assert (report.rows_in, report.rows_out) == (81, 80)
+    assert [row.notes for row in report.sample] == ["long note " * 50] * 10
 
 
 def test_failed_stage_writes_nothing_and_stops_the_later_ones(spark, source, tmp_path):
@@ -65,30 +73,49 @@ def test_failed_stage_writes_nothing_and_stops_the_later_ones(spark, source, tmp
     assert sorted(path.name for path in tmp_path.iterdir()) == ["progress", "raw"]
 
 
-def test_stopped_run_resumes_and_finished_run_starts_over(spark, source, tmp_path, monkeypatch):
-    arguments = (spark, source, str(tmp_path), DAY, SCORING)
+def stop_before_scoring(run, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily_run, "score_folder", lambda *_: 1 / 0)
-        run_all_stages(*arguments)
+        patch.setattr(daily_run, "score_folder", lambda *_, **__: 1 / 0)
+        run()
+
+
+def test_stopped_run_resumes_and_finished_run_starts_over(spark, source, tmp_path, monkeypatch):
+    run = partial(run_all_stages, spark, source, str(tmp_path), DAY, SCORING, source_id="morning load")
+    stop_before_scoring(run, monkeypatch)
     written = files_below(tmp_path)
 
-    stages = [stage[:4] for stage in run_all_stages(*arguments)]
+    stages = [stage[:4] for stage in run()]
     assert stages == [("extract", 1, 81, 80), ("preprocess", 1, 80, 40), ("score", 2, 40, 40)]
     assert set(written) < set(files_below(tmp_path))
     metrics = read_metrics(spark, Layout(spark, str(tmp_path)).metrics_path("two", DAY))
 
-    assert [stage.finished_in_attempt for stage in run_all_stages(*arguments)] == [1, 1, 1]
+    assert [stage.finished_in_attempt for stage in run()] == [1, 1, 1]
     assert not set(written) & set(files_below(tmp_path))
     assert read_metrics(spark, Layout(spark, str(tmp_path)).metrics_path("two", DAY)) == pytest.approx(metrics)
 
 
 def test_stage_whose_output_is_no_longer_complete_is_redone(spark, source, tmp_path, monkeypatch):
-    arguments = (spark, source, str(tmp_path), DAY, SCORING)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(daily_run, "score_folder", lambda *_: 1 / 0)
-        run_all_stages(*arguments)
+    run = partial(run_all_stages, spark, source, str(tmp_path), DAY, SCORING, source_id="morning load")
+    stop_before_scoring(run, monkeypatch)
     Path(Layout(spark, str(tmp_path)).features.path(DAY), "_SUCCESS").unlink()
-    assert [stage.finished_in_attempt for stage in run_all_stages(*arguments)] == [1, 2, 2]
+    assert [stage.finished_in_attempt for stage in run()] == [1, 2, 2]
+
+
+def test_another_table_with_the_same_columns_is_extracted_afresh(spark, source, tmp_path, monkeypatch):
+    run = partial(run_all_stages, spark, root=str(tmp_path), run_date=DAY, scoring=SCORING)
+    stop_before_scoring(partial(run, source.where("record_id < 9")), monkeypatch)
+    assert run(source)[-1][:4] == ("score", 1, 40, 40)
+
+
+def test_failed_evaluation_leaves_the_earlier_scores_and_metrics(spark, tmp_path):
+    arguments = (spark, SCORING, DAY, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/metrics.json")
+    table(spark, INPUTS_SCHEMA, random_customers(30)).write.parquet(f"{tmp_path}/in")
+    earlier = batch_score(*arguments)
+    written = files_below(tmp_path / "out")
+    table(spark, INPUTS_SCHEMA, [{"campaign_response": 2.0}]).write.parquet(f"{tmp_path}/in/bad label")
+    with pytest.raises(Exception, match="0 or 1"):
+        batch_score(*arguments)
+    assert files_below(tmp_path / "out") == written and read_metrics(spark, arguments[-1]) == earlier.metrics
 
 
 def test_failure_of_the_run_log_only_warns(spark, tmp_path, caplog):
@@ -116,6 +143,16 @@ def test_backfill_of_one_date_equals_its_part_of_all_and_leaves_the_others(spark
         backfill(spark, root, SCORING, last="2020-01-01")
 
 
+def test_backfill_replaces_a_date_that_became_empty(spark, source, tmp_path):
+    layout = Layout(spark, str(tmp_path))
+    run_all_stages(spark, source, layout.root, DAY, SCORING)
+    extract(spark, source.limit(0), layout.root, DAY)
+    [result] = backfill(spark, layout.root, SCORING).collect()
+    assert (result.run_date, result.raw_rows, result.row_count, result.score_mean) == (DAY, 0, 0, None)
+    assert layout.features.read(DAY).isEmpty() and layout.scores("two").read(DAY).isEmpty()
+    assert read_metrics(spark, layout.metrics_path("two", DAY))["row_count"] == 0
+
+
 def test_history_holds_each_defined_metric_of_each_run(spark, data_dir, duck):
     history = by_key(queries.run_metrics_long(spark, data_dir), "run_date", "metric")
     runs = duck.sql(METRICS_REPORT).to_arrow_table().to_pylist()
@@ -148,7 +185,8 @@ def test_command_line_stages_add_up_to_a_run(spark, source, tmp_path, command_li
 
     staged = Layout(spark, f"{tmp_path}/b")
     command_line(f"extract --run-date {DAY} --root {staged.root} --source {tmp_path}/customers --files 2")
-    command_line(f"preprocess --run-date {DAY} --root {staged.root}")
+    command_line(f"preprocess --run-date {DAY} --root {staged.root} --keep-partitions")
+    assert len(files_below(staged.features.root)) == 1
     paths = f"--input {staged.features.path(DAY)} --output {tmp_path}/out --metrics {tmp_path}/metrics.json"
     command_line(f"score --run-date {DAY} {paths} {model} --run-log {tmp_path}/log --files 1")
     command_line(f"backfill --root {staged.root} {model} --run-log {tmp_path}/log")

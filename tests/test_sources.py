@@ -1,7 +1,7 @@
 """Reading and writing."""
 
 import json
-import logging
+import re
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,11 +12,13 @@ import pytest
 from offerscore.functions.metrics import CONFUSION_COUNTS
 from offerscore.operators.metrics import METRICS
 from offerscore.operators.records import with_key
-from offerscore.sources import dated_store
-from offerscore.sources.dated_store import DatedStore
+from offerscore.session import default_settings
+from offerscore.sources import queries
+from offerscore.sources.dated_store import KEEP_PARTITIONS, DatedStore, spread_over_files
+from offerscore.sources.files import read_json, write_json
 from offerscore.sources.keyed_table import KeyedTable
 from offerscore.sources.metrics_json import read_metrics, write_metrics
-from offerscore.sources.parquet_folder import read_parquet_folder
+from offerscore.sources.parquet_folder import scan_parquet_folder
 from offerscore.sources.run_log import RunLog
 from offerscore.sources.scratch import materialize, new_folder
 from offerscore.sources.warehouse import WarehouseQuery, read_source
@@ -49,10 +51,14 @@ def test_a_date_is_five_files_and_a_rerun_replaces_only_its_own(spark, store):
     assert ids(store.read(TUESDAY)) == list(range(1000, 1100))
 
 
-def test_large_tables_keep_their_partitions_unless_told_otherwise(spark, monkeypatch):
-    monkeypatch.setattr(dated_store, "DEFAULT_FILES_BYTES", 100)
-    rows = spark.range(1000, numPartitions=7)
-    assert [dated_store.spread_over_files(rows, files).rdd.getNumPartitions() for files in (None, 2)] == [7, 2]
+def test_five_files_are_the_default_at_every_size_and_a_large_one_only_warns(spark, data_dir, caplog):
+    small, huge = spark.range(100, numPartitions=7), spark.range(10**10, numPartitions=7)
+    of_unknown_size = spark.createDataFrame([(1,)], "id bigint")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert {spread_over_files(rows).rdd.getNumPartitions() for rows in (small, huge, of_unknown_size)} == {5}
+    assert caplog.text.count("only 5 files") == 1
+    assert [spread_over_files(small, files).rdd.getNumPartitions() for files in (KEEP_PARTITIONS, 2)] == [7, 2]
+    assert queries.repartition_fixed(spark, data_dir).rdd.getNumPartitions() == 5
 
 
 def test_run_dates_cannot_name_other_folders(store):
@@ -74,6 +80,8 @@ def test_stopped_rewrite_is_finished_by_the_next_job(spark, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(DatedStore, "_overwrite_dates", lose_a_date_and_stop)
         store.rewrite(store.read_all().where("id >= 10"), [MONDAY])
+    with pytest.raises(RuntimeError, match="must be finished"):
+        store.rewrite(store.read_all(), [MONDAY])
     store.finish_rewrites()
     assert ids(store.read(MONDAY)) == list(range(10, 200, 2))
 
@@ -97,6 +105,19 @@ def test_keyed_table_keeps_the_greatest_version_through_compaction(spark, tmp_pa
     assert len(keyed.superseded_folders()) == 3
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_base_which_is_scanned_once(spark, tmp_path, capsys):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], ["version"], max_deltas=2)
+    keyed.replace(spark.range(50_000).selectExpr("int(id) AS id", "5 AS version", "false AS is_delete"))
+    for change in [(1, 6, False), (2, 6, True), (2, 5, False), (3, 4, False)]:
+        keyed.upsert(versions(spark, change))
+    live = sorted(folder.name for folder in tmp_path.iterdir() if str(folder) not in keyed.superseded_folders())
+    assert live == ["commit-0000000000-base", "commit-0000000007-merged"]
+    assert dict(keyed.read().where("id < 4").collect()) == {0: 5, 1: 6, 3: 5}
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(keyed.read(), capsys)
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 2 and len(re.findall(r"\(\d+\) \w+Join", plan)) == 1
+
+
 def test_keyed_table_ignores_a_write_that_stopped(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
     assert not keyed.exists()
@@ -108,29 +129,38 @@ def test_keyed_table_ignores_a_write_that_stopped(spark, tmp_path):
     assert dict(keyed.read().collect()) == {1: 1, 2: 1}
 
 
-def test_files_of_any_depth_case_and_schema_are_combined(spark, tmp_path, caplog):
+def test_files_of_any_depth_case_and_schema_are_combined(spark, tmp_path):
     files = {
         "a.parquet": {"id": [1], "amount": [10], "code": [7]},
         "sub [x]/b.PARQUET": {"extra": ["e"], "amount": [2.5], "id": [2]},
         "sub [x]/deeper/c d.Parquet": {"id": [3], "code": ["n/a"]},
-        "sub [x]/deeper/e.parquet": {"id": [4], "code": [8]},
+        "_late/e.parquet": {"id": [4], "code": [8]},
+        "_temporary/uncommitted.parquet": {"id": [6]},
         "old.parquet.bak": {"id": [5]},
     }
     for name, columns in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         pq.write_table(pa.table(columns), tmp_path / name)
-    with caplog.at_level(logging.INFO, "offerscore"):
-        rows = read_parquet_folder(spark, str(tmp_path)).select("id", "amount", "code", "extra")
+    scan = scan_parquet_folder(spark, str(tmp_path))
+    rows = scan.rows.select("id", "amount", "code", "extra")
     expected = [(1, 10.0, "7", None), (2, 2.5, None, "e"), (3, None, "n/a", None), (4, None, "8", None)]
     assert sorted(map(tuple, rows.collect())) == expected
-    assert "4 Parquet files with 4 rows" in caplog.text
+    assert (scan.file_count, scan.row_count) == (4, 4)
+
+
+@pytest.mark.parametrize("name", ["_b.parquet", ".b.parquet"])
+def test_a_file_that_spark_would_skip_fails_the_scan_by_name(spark, tmp_path, name):
+    for each in ("a.parquet", name):
+        pq.write_table(pa.table({"id": [1]}), tmp_path / each)
+    with pytest.raises(ValueError, match=f"rename .*/{name}"):
+        scan_parquet_folder(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("below", ["", "absent"])
 def test_folder_without_parquet_files_fails_by_name(spark, tmp_path, below):
     (tmp_path / "notes.txt").write_text("no table here")
     with pytest.raises(FileNotFoundError, match=str(tmp_path / below)):
-        read_parquet_folder(spark, str(tmp_path / below))
+        scan_parquet_folder(spark, str(tmp_path / below))
 
 
 def test_warehouse_query_reads_in_parallel_and_pushes_filters_down(spark, capsys):
@@ -141,7 +171,11 @@ def test_warehouse_query_reads_in_parallel_and_pushes_filters_down(spark, capsys
     rows = with_key(read_source(spark, query))
     assert (rows.count(), rows.rdd.getNumPartitions()) == (90, 4)
     assert "IsNotNull(CUSTOMER_ID)" in physical_plan(rows, capsys)
-    assert read_source(spark, WarehouseQuery("SELECT * FROM customers", url)).count() == 100
+    halves = WarehouseQuery(query.sql, url, predicates=["RECORD_ID < 50", "RECORD_ID >= 50"]).read(spark)
+    assert (halves.count(), halves.rdd.getNumPartitions()) == (100, 2)
+    assert read_source(spark, WarehouseQuery(query.sql, url, serial=True)).count() == 100
+    with pytest.raises(ValueError, match="serial read"):
+        WarehouseQuery(query.sql, url)
     assert "derby" not in repr(query)
 
 
@@ -161,6 +195,15 @@ def test_metrics_are_one_json_object_with_nested_counts_and_explicit_nulls(spark
     assert read_metrics(spark, str(path)) == metrics
 
 
+def test_a_json_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    path = str(tmp_path / "record.json")
+    for number in (1, 2):
+        write_json(spark, path, {"number": number})
+    with pytest.raises(TypeError):
+        write_json(spark, path, {("not", "a", "key"): 3})
+    assert read_json(spark, path) == {"number": 2} and not list(tmp_path.glob("*.tmp*"))
+
+
 def test_run_log_appends_runs_their_metrics_and_their_files(spark, tmp_path):
     run_log = RunLog(spark, str(tmp_path))
     paths = {"input_path": "in", "output_path": "out", "metrics_path": "metrics"}

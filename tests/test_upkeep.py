@@ -4,6 +4,7 @@ from datetime import date, datetime
 from math import nan
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from offerscore.operators import joins
@@ -91,6 +92,28 @@ def test_erasure_rewrites_only_the_dates_of_deleted_customers(spark, tmp_path, m
     assert spark.read.option("recursiveFileLookup", True).parquet(store.root).count() == 2
 
 
+def test_erasure_keeps_the_names_and_types_of_each_date(spark, tmp_path):
+    store = DatedStore(spark, str(tmp_path))
+    store.write(spark.range(5).selectExpr("id AS ` Customer_ID `", "id AS credit_score"), MAY)
+    store.write(spark.range(9).selectExpr("string(id) AS customer_id", "id / 2 AS credit_score"), JUNE)
+    before = [store.read(day).schema for day in (MAY, JUNE)]
+    report = erase_customers(store, deleted_customers(table(spark, "customer_feed", CHANGES)))
+    assert sorted(report.collect()) == [(MAY, 5, 1, 4, 1), (JUNE, 9, 2, 7, 2)]
+    assert [store.read(day).schema for day in (MAY, JUNE)] == before
+
+
+def test_no_erased_customer_is_left_in_any_file_after_a_stopped_erasure(spark, tmp_path, monkeypatch):
+    store = DatedStore(spark, str(tmp_path))
+    store.write(spark.range(5).toDF("customer_id"), MAY)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DatedStore, "_overwrite_dates", lambda *_: 1 / 0)
+        erase_customers(store, spark.range(1).toDF("customer_id"))
+    assert store.leftovers()
+    erase_customers(store, spark.range(2).toDF("customer_id"))
+    remaining = [row["customer_id"] for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert sorted(remaining) == [2, 3, 4] and not store.leftovers()
+
+
 def test_a_store_without_dates_needs_no_upkeep(spark, tmp_path):
     store = DatedStore(spark, str(tmp_path / "absent"), table(spark, "score_log", []).schema)
     assert merge_late_labels(store, table(spark, "response_events", []), as_of=JUNE) == []
