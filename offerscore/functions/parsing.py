@@ -36,8 +36,11 @@ def has_content(text: Column) -> Column:
 
 
 def clean_category(name: str) -> Column:
-    """The column without outer spaces and in lower case. Tabs, inner spaces and accents stay."""
-    return F.expr(f"lower(trim({quoted(name)}))")
+    """The column without outer spaces and in lower case. Tabs, inner spaces and accents stay.
+
+    Without a collation, Spark lower-cases by the JVM's locale, in which an I may lose its dot.
+    """
+    return F.expr(f"collate(lower(collate(trim({quoted(name)}), 'UNICODE')), 'UTF8_BINARY')")
 
 
 def as_double(name: str, kind: DataType) -> Column:

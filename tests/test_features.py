@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerscore.functions.features import DERIVED, MODEL_INPUTS
-from offerscore.functions.parsing import parse_date, parse_number
+from offerscore.functions.parsing import clean_category, parse_date, parse_number
 from offerscore.operators.columns import MissingColumnsError
 from offerscore.operators.features import build_features, derive_features
 from offerscore.schema import REQUIRED
@@ -144,3 +144,14 @@ def test_plan_prunes_columns_and_limits_a_hot_key_before_its_one_shuffle(spark,
     assert "PushedFilters: [IsNotNull(customer_id)]" in plan
     assert plan.count(") Exchange") == 1
     assert plan.index("1, Partial") < plan.index(") Exchange")
+
+
+def test_categories_are_lower_cased_alike_under_a_turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    segments = table(spark, "segment string", [{"segment": " ÉLITE"}, {"segment": "PRIVÉ"}])
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        assert segments.select(clean_category("segment")).collect() == [("élite",), ("privé",)]
+    finally:
+        locale.setDefault(usual)
