@@ -9,6 +9,7 @@ n^(2/3) of those, and in practice about n^(1/3).
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -73,7 +74,7 @@ def _pool_adjacent_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Pool one sorted range. Rates are compared as whole-number cross products, so no rounding decides."""
     kept = []
     for batch in batches:
-        for start, responders, non_responders in zip(*batch.to_pydict().values()):
+        for start, responders, non_responders in zip(*(column.tolist() for column in _pool_in_bulk(batch))):
             while kept and kept[-1][1] * non_responders >= responders * kept[-1][2]:
                 start, more_responders, more_non_responders = kept.pop()
                 responders, non_responders = responders + more_responders, non_responders + more_non_responders
@@ -82,3 +83,20 @@ def _pool_adjacent_violators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         starts, responders, non_responders = zip(*kept)
         ends, is_first = [*starts[1:], math.inf], [start == starts[0] for start in starts]
         yield pa.record_batch([starts, responders, non_responders, ends, is_first], list(_BLOCK_TYPES))
+
+
+def _pool_in_bulk(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pool all the plain violations of a batch at once, for as long as a pass removes a tenth of the blocks.
+
+    Rounding keeps the order of quotients, so a rate that falls as a double falls exactly. Rates that are equal as
+    doubles are sure to be equal only at 0 and 1.
+    """
+    starts, responders, non_responders = (column.to_numpy() for column in batch.columns)
+    before = math.inf
+    while 1 < len(starts) <= 0.9 * before:
+        before, rates = len(starts), responders / (responders + non_responders)
+        violates = (rates[1:] < rates[:-1]) | (responders[1:] == 0) | (non_responders[:-1] == 0)
+        firsts = np.flatnonzero(np.concatenate([[True], ~violates]))
+        starts = starts[firsts]
+        responders, non_responders = np.add.reduceat(responders, firsts), np.add.reduceat(non_responders, firsts)
+    return starts, responders, non_responders

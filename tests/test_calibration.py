@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from offerscore.operators import joins
@@ -80,6 +81,15 @@ def test_isotonic_fit_over_several_levels_of_ranges_is_exact(spark, monkeypatch,
         assert row.calibrated_probability == pytest.approx(fit[step])
 
 
+def test_bulk_pooling_leaves_few_blocks_and_the_same_fit():
+    probabilities = np.linspace(0, 1, 10_000)
+    responders = (np.random.default_rng(0).random(10_000) < probabilities).astype(np.int64)
+    batch = pa.record_batch({"from": probabilities, "responders": responders, "non_responders": 1 - responders})
+    assert len(isotonic._pool_in_bulk(batch)[0]) < 100
+    one_by_one = (batch.slice(row, 1) for row in range(len(batch)))
+    assert list(isotonic._pool_adjacent_violators([batch])) == list(isotonic._pool_adjacent_violators(one_by_one))
+
+
 def test_isotonic_calibration_without_labels_is_null(spark):
     scores = table(spark, "score_log", SCORES[-1:])
     assert [row.calibrated_probability for row in apply_isotonic(scores, fit_isotonic(scores)).collect()] == [None]
