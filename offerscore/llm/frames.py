@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.session import default_settings, shuffles_sized_for
-from offerscore.sources.files import hadoop_path
-from offerscore.sources.scratch import new_folder
+from offerscore.sources.scratch import new_folder, working_folder
 from offerscore.sources.tables import write_table
 
 # Hashing a batch of text takes about twenty times its size, so Spark's 64 MB would crowd a small executor.
 BATCH_BYTES = "2m"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a step is stored, nothing reads its shuffle files again.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 Outputs = Callable[[Column], Mapping[str, Column]]
@@ -47,13 +47,8 @@ def workspace(rows: DataFrame) -> Iterator[Store]:
     comes straight from an aggregate on that key.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "corpus-work")
-    try:
-        with shuffles_sized_for(rows), default_settings(spark, _DROP_FINISHED_SHUFFLES):
-            yield lambda table: write_table(table, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        system, location = hadoop_path(spark, folder)
-        system.delete(location, True)
+    with working_folder(spark, "corpus") as folder, shuffles_sized_for(rows), default_settings(spark, _DROP_SHUFFLES):
+        yield lambda table: write_table(table, f"{folder}/{uuid.uuid4().hex}")
 
 
 def store_result(table: DataFrame) -> DataFrame:
@@ -61,6 +56,15 @@ def store_result(table: DataFrame) -> DataFrame:
     return write_table(table, new_folder(table.sparkSession, "corpus-result"))
 
 
+def hash_sample(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, those with the lowest hashes, which are the same however the table is partitioned.
+
+    The rows are counted and thinned first, or every task would offer its own ``count`` rows to the last one.
+    """
+    draw = F.xxhash64(*rows.columns)
+    return rows.where(draw / 2.0**64 + 0.5 <= 2 * count / max(rows.count(), 1)).orderBy(draw).limit(count)
+
+
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null counts as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

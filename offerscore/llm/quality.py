@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.functions.scores import sigmoid
-from offerscore.llm.frames import batch_function, text_or_empty, unused_name, with_outputs, workspace
+from offerscore.llm.frames import batch_function, hash_sample, text_or_empty, unused_name, with_outputs, workspace
 
 # Texts are compressed in blocks. Otherwise a long text would soon be its own dictionary, and the two would tie.
 BLOCK_BYTES = 512
@@ -77,13 +77,13 @@ def train_quality_model(
     labelled text, every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     with workspace(docs) as store:
-        chosen = store(_sample(present, max_documents))
+        present = store(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        chosen = store(hash_sample(present, max_documents))
         texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
         sample = store(texts.where("text != ''").select("text", "quality").distinct())
         if sample.count() > max_documents:
-            sample = store(_sample(sample, max_documents))
+            sample = store(hash_sample(sample, max_documents))
         calibrates = F.pmod(F.hash("text"), F.lit(2)) == 0
         good, bad = (
             _dictionary(sample.where(~calibrates & (F.col("quality") == label)), max_blocks, dictionary_bytes)
@@ -121,17 +121,12 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
-def _sample(rows: DataFrame, count: int) -> DataFrame:
-    """The rows with the lowest hashes, which are the same however the table is partitioned."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
-
-
 def _dictionary(texts: DataFrame, max_blocks: int, size: int) -> bytes:
     content = F.col("text").cast("binary")
     starts = F.sequence(F.lit(1), F.length(content), F.lit(BLOCK_BYTES))
     cut = texts.select(content.alias("content"), F.explode(starts).alias("start"))
     blocks = cut.select(F.substring("content", F.col("start"), BLOCK_BYTES).alias("block"))
-    return _build_dictionary(_sample(blocks, max_blocks).toArrow()["block"].to_pylist(), size)
+    return _build_dictionary(hash_sample(blocks, max_blocks).toArrow()["block"].to_pylist(), size)
 
 
 def _build_dictionary(blocks: Sequence[bytes], size: int) -> bytes:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerscore.llm.arrays import bind
 from offerscore.llm.boosted_trees import BoostedTrees, fit_boosted_trees
-from offerscore.llm.frames import batch_function, text_or_empty, with_outputs
+from offerscore.llm.frames import batch_function, hash_sample, text_or_empty, with_outputs
 from offerscore.llm.url_features import host_of, lexical_features, path_of, suffixes
 
 # A suffix's block rate starts from this many imagined URLs with the overall rate.
@@ -78,10 +78,7 @@ def train_url_model(labelled: DataFrame, *, max_urls: int = 100_000, trees: int
     Null labels are left out, a null URL counts as empty, and repeated rows count once.
     """
     known = labelled.select(text_or_empty("url").alias("url"), F.col("blocked").cast("boolean")).dropna().distinct()
-    draw = F.xxhash64("url", "blocked")
-    # Thinning first keeps every task from offering its own ``max_urls`` rows.
-    thinned = known.where(draw / 2.0**64 + 0.5 <= 2 * max_urls / max(known.count(), 1))
-    sample = thinned.orderBy(draw).limit(max_urls).select("blocked", *_model_inputs(F.col("url"))).toArrow()
+    sample = hash_sample(known, max_urls).select("blocked", *_model_inputs(F.col("url"))).toArrow()
     labels = sample["blocked"].to_numpy().astype(float)
     numbers, endings = (_frame(sample[name].combine_chunks()) for name in ("numbers", "endings"))
 
