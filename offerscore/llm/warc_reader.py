@@ -19,7 +19,9 @@ from offerscore.llm.frames import Store, store_result, workspace
 from offerscore.llm.warc_files import BLANK_LINE, BrokenRecordError, Split, header_fields, open_location
 from offerscore.sources.tables import arrow_schema
 
-SPLIT_BYTES = 32 * 2**20
+# A task holds one range in memory at a time, and works through several.
+SPLIT_BYTES = 4 * 2**20
+TASK_BYTES = 64 * 2**20
 RECORDS = "path string, offset bigint, headers map<string, string>, http_headers map<string, string>, payload binary"
 
 _LINKS = "path string, offset bigint, successor bigint, exit bigint"
@@ -40,7 +42,7 @@ def read_archives(
     with workspace(files) as store:
         files = store(files)
         total, longest = files.agg(F.zeroifnull(F.sum("length")), F.zeroifnull(F.max("length"))).first()
-        tasks = max(math.ceil(total / split_bytes), spark.sparkContext.defaultParallelism)
+        tasks = max(math.ceil(total / TASK_BYTES), spark.sparkContext.defaultParallelism)
 
         def ranges(starts: DataFrame) -> DataFrame:
             end = F.least(F.col("offset") - F.col("offset") % split_bytes + split_bytes, F.col("length"))
@@ -49,8 +51,11 @@ def read_archives(
         first_bytes = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes).cast("bigint"))
         splits = ranges(files.withColumn("offset", F.explode(first_bytes)))
         links = store(splits.repartition(tasks).mapInArrow(_link_candidates, _LINKS))
-        reached = _reachable_entries(files, links, math.ceil(longest / split_bytes), store)
-        entries = store_result(ranges(reached.join(files, "path")))
+        reached = _reachable_entries(files, links, math.ceil(longest / split_bytes), store).join(files, "path")
+        ends = reached.groupBy("path", "length").agg(F.max("offset").alias("offset"))
+        if not salvage and (broken := ends.where("offset < length").first()):
+            raise BrokenRecordError(f"{broken.path} breaks at offset {broken.offset}: no whole record starts there")
+        entries = store_result(ranges(reached))
 
     schema = arrow_schema(RECORDS)
     return entries.repartition(tasks).mapInArrow(lambda batches: _read_chains(batches, schema, salvage), RECORDS)
@@ -78,12 +83,12 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 
 def _reachable_entries(files: DataFrame, links: DataFrame, most_splits: int, store: Store) -> DataFrame:
-    """The offsets at which the chain from each file's start enters a range. Each step doubles the length of a hop."""
+    """Where the chain from each file's start enters a range, and where it ends. Each step doubles the hops."""
     place = ["path", "offset"]
     reached = files.select("path", F.lit(0).cast("bigint").alias("offset"))
     landings = links.select("path", F.col("exit").alias("offset")).union(reached).distinct()
     hops = links.join(landings, place, "left_semi").select(*place, "exit")
-    for step in range(max(most_splits - 1, 0).bit_length()):
+    for step in range(most_splits.bit_length()):
         if step:
             onward = hops.toDF("path", "exit", "further")
             hops = hops.join(onward, ["path", "exit"]).select(*place, F.col("further").alias("exit"))
