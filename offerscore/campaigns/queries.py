@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.campaigns.attribution import attribute_responses
 from offerscore.campaigns.control_group import assign_control_group
+from offerscore.campaigns.holdout import holdout_effect, skipped_customers_as_controls
 from offerscore.campaigns.returns import response_delays, value_by_cutoff
 from offerscore.campaigns.targeting import branch_leads, export_target_lists, percentile_ranks, swap_sets, target_list
 from offerscore.datasets import RUN_DATE, customer_features, logged_scores, scored_customers
 from offerscore.model import PRODUCTION_VERSION
+from offerscore.operators.runs import run_dates
 from offerscore.sources.model_store import load_models
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, write_table
@@ -53,6 +55,13 @@ def response_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_responses(read_table(spark, data_dir, "response_events"), logged_scores(spark, data_dir))
 
 
+def campaign_holdout_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses and deposits that each run added, against similarly scored customers whom it left out."""
+    scores, events = logged_scores(spark, data_dir), read_table(spark, data_dir, "response_events")
+    dates = run_dates(scores)
+    return holdout_effect(skipped_customers_as_controls(scores, dates), events, dates)
+
+
 def campaign_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What past offers would have earned at each score cutoff, with the most profitable one marked."""
     events = read_table(spark, data_dir, "response_events")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.campaigns.attribution import credit_responses
-from offerscore.functions.scores import score_band
+from offerscore.functions.common import ratio_or_zero
+from offerscore.functions.scores import DEFAULT_SCALE, ScoreScale, score_band
+from offerscore.operators.joins import one_row_each
 from offerscore.operators.records import with_key
 from offerscore.schema import KEY, RESPONSE_WINDOW_DAYS
 
@@ -19,22 +21,26 @@ def value_by_cutoff(
     contact_cost: Decimal,
     deposit_margin: Decimal,
     window_days: int = RESPONSE_WINDOW_DAYS,
+    scale: ScoreScale = DEFAULT_SCALE,
 ) -> DataFrame:
     """What the offers from each score upwards earned, to place the cutoff by money rather than by F1.
 
     ``net_value`` is the margin on their credited deposits less the cost of the contacts, and ``is_best`` marks
-    the highest. Only offers whose window closed by ``as_of`` count. The windows see one row per score.
+    the highest. Only offers whose window closed by ``as_of`` count. There is one row for each score of the scale.
     """
     last_closed = F.lit(as_of - timedelta(window_days))
     offers = scores.where(F.col("run_date") <= last_closed).select("score", F.lit(1).alias("offers"))
     credits = credit_responses(events, scores, window_days).select("credited.*", "responses", "deposits")
     totals = ("offers", "responses", "deposits")
     from_the_top = Window.orderBy(F.desc("cutoff"))
-    return (
+    by_score = (
         offers.unionByName(credits.where(F.col("run_date") <= last_closed), allowMissingColumns=True)
         .groupBy(F.col("score").cast("int").alias("cutoff"))
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
-        .withColumns({name: F.sum(name).over(from_the_top) for name in totals})
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+    return (
+        one_row_each("cutoff", range(scale.low, scale.high + 1), by_score)
+        .withColumns({name: F.zeroifnull(F.sum(name).over(from_the_top)) for name in totals})
         .withColumn("net_value", (F.col("deposits") * deposit_margin - F.col("offers") * contact_cost).cast("double"))
         .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("net_value"), F.desc("cutoff"))) == 1)
     )
@@ -46,7 +52,7 @@ def response_delays(
     """Per score band, the share of offers answered by each day, which tells how soon a run can be evaluated.
 
     This is the Kaplan-Meier estimate: an offer counts as open until its first response, the customer's next
-    offer, the end of its window or ``as_of``. Days on which no offer ends are left out. Events are reduced
+    offer, the end of its window or ``as_of``. A band with offers has a row for every day. Events are reduced
     to one per customer and day first, so the calendar bounds each customer's window.
     """
     offers = scores.select(KEY, F.col("run_date").alias("day"), score_band(F.col("score")).alias("score_band"))
@@ -63,10 +69,14 @@ def response_delays(
         .where(~is_answer)
         .groupBy("score_band", "days_since_offer")
         .agg(F.count("*").alias("ended"), F.count_if("answered").alias("responses"))
+        .groupBy("score_band")
+        .agg(F.expr("map_from_entries(collect_list((days_since_offer, (ended, responses)))) AS by_day"))
+        .withColumn("days_since_offer", F.explode(F.lit(list(range(window_days)))))
+        .withColumns({name: F.expr(f"zeroifnull(by_day[days_since_offer].{name})") for name in ("ended", "responses")})
     )
 
     so_far = Window.partitionBy("score_band").orderBy("days_since_offer")
     open_offers = F.sum("ended").over(so_far.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    unanswered = F.product(1 - F.col("responses") / F.col("open_offers")).over(so_far)
+    unanswered = F.product(1 - ratio_or_zero(F.col("responses"), F.col("open_offers"))).over(so_far)
     days = endings.select("score_band", "days_since_offer", open_offers.alias("open_offers"), "responses")
     return days.withColumn("answered_share", 1 - unanswered)

@@ -53,11 +53,12 @@ RESPONSE_ATTRIBUTION = f"""
 CAMPAIGN_VALUE_CURVE = f"""
     SELECT *, row_number() OVER (ORDER BY net_value DESC, cutoff DESC) = 1 AS is_best
     FROM (SELECT *, (deposits::DECIMAL(30, 2) * 0.01 - offers * 4)::DOUBLE AS net_value FROM (
-        SELECT score::INT AS cutoff, (sum(count(DISTINCT score_id)) OVER downwards)::BIGINT AS offers,
+        SELECT cutoff::INT AS cutoff, (sum(count(DISTINCT score_id)) OVER downwards)::BIGINT AS offers,
                (sum(count(response_id)) OVER downwards)::BIGINT AS responses,
                coalesce(sum(sum(deposit_amount)) OVER downwards, 0) AS deposits
         FROM ({LOGGED_SCORES}) LEFT JOIN ({CREDITED_RESPONSES}) USING (score_id, run_date, score)
-        WHERE run_date + 30 <= '2026-10-06' GROUP BY score WINDOW downwards AS (ORDER BY score DESC)))"""
+        RIGHT JOIN range(100, 1000) cutoffs(cutoff) ON score = cutoff AND run_date + 30 <= '2026-10-06'
+        GROUP BY cutoff WINDOW downwards AS (ORDER BY cutoff DESC)))"""
 
 RESPONSE_DELAY_CURVE = f"""
     WITH offers AS (
@@ -66,10 +67,31 @@ RESPONSE_DELAY_CURVE = f"""
         LEFT JOIN (SELECT score_id, min(responded_at)::DATE AS answered FROM ({CREDITED_RESPONSES}) GROUP BY ALL)
             USING (score_id)),
     days AS (
-        SELECT (score // 100)::INT AS score_band, waited AS days_since_offer, count(*) AS open_offers,
-               count(*) FILTER (answered = run_date + waited) AS responses
-        FROM (SELECT *, unnest(range(30))::INT AS waited FROM offers)
-        WHERE run_date + waited < least(closes, answered + 1) GROUP BY ALL)
-    SELECT *, 1 - product(1 - responses / open_offers) OVER so_far AS answered_share
-    FROM days WINDOW so_far AS (PARTITION BY score_band ORDER BY days_since_offer)
-    QUALIFY lead(open_offers, 1, 0) OVER so_far < open_offers"""
+        SELECT (score // 100)::INT AS score_band, waited AS days_since_offer, count(*) FILTER (is_open) AS open_offers,
+               count(*) FILTER (is_open AND answered = run_date + waited) AS responses
+        FROM (SELECT *, run_date + waited < least(closes, answered + 1) AS is_open
+              FROM (SELECT *, unnest(range(30))::INT AS waited FROM offers WHERE run_date < closes)) GROUP BY ALL)
+    SELECT *, 1 - product(1 - responses / greatest(open_offers, 1)) OVER so_far AS answered_share
+    FROM days WINDOW so_far AS (PARTITION BY score_band ORDER BY days_since_offer)"""
+
+CAMPAIGN_HOLDOUT_EFFECT = f"""
+    WITH covered AS (
+        SELECT run.run_date, customer_id, bool_or(scores.run_date = run.run_date) AS is_offered,
+               (arg_max(score, (scores.run_date, score_id)) FILTER (scores.run_date < run.run_date) // 100)::INT AS band
+        FROM (SELECT DISTINCT run_date FROM score_log) run, ({LOGGED_SCORES}) scores GROUP BY ALL HAVING band NOTNULL),
+    outcomes AS (
+        SELECT covered.*, count(response_id) > 0 AS responded, coalesce(sum(deposit_amount), 0)::DOUBLE AS paid
+        FROM covered LEFT JOIN (SELECT DISTINCT * FROM response_events) events
+            ON events.customer_id = covered.customer_id AND responded_at >= run_date AND responded_at < run_date + 30
+        GROUP BY ALL),
+    bands AS (
+        SELECT run_date, band AS score_band, count(*) FILTER (is_offered) AS offered, count(*) - offered AS held_out,
+               count(*) FILTER (is_offered AND responded) AS offered_responders,
+               count(*) FILTER (responded) - offered_responders AS held_out_responders,
+               avg(responded::INT) FILTER (is_offered) AS r, avg(responded::INT) FILTER (NOT is_offered) AS c,
+               r - c AS uplift, sqrt(r * (1 - r) / offered + c * (1 - c) / held_out) AS std_error,
+               avg(paid) FILTER (is_offered) - avg(paid) FILTER (NOT is_offered) AS deposit_uplift
+        FROM outcomes GROUP BY run_date, band)
+    SELECT * EXCLUDE (r, c),
+           sum(uplift * offered) OVER run / sum(offered) FILTER (uplift NOTNULL) OVER run AS run_uplift
+    FROM bands WINDOW run AS (PARTITION BY run_date)"""

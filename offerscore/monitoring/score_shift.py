@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerscore.functions import trees
+from offerscore.functions.features import MODEL_INPUTS
 from offerscore.model import TreeModel, paths_of
 from offerscore.operators.features import build_features
 from offerscore.operators.scoring import with_tree_columns
@@ -17,7 +18,8 @@ def margin_shifts(snapshots: DataFrame, model: TreeModel) -> DataFrame:
 
     As in reason codes, a node is worth the mean leaf value of the customers who reach it, and each step of
     a path credits the change in worth to its input. Customers are counted per date and leaf on the map
-    side, so every later step works on a table the size of the model for each date.
+    side, so every later step works on a table the size of the model for each date. Every input gets a row, with 0
+    where no path that was taken reads it.
     """
     reached = with_tree_columns(build_features(snapshots, within=["run_date"]), {"leaves": trees.leaf_numbers(model)})
     visits = (
@@ -37,7 +39,11 @@ def margin_shifts(snapshots: DataFrame, model: TreeModel) -> DataFrame:
         visits.join(F.broadcast(local_table(snapshots.sparkSession, steps, _STEPS_SCHEMA)), ["tree", "leaf"])
         .withColumn("credit", F.col("share") * (_worth("child") - _worth("parent")))
         .groupBy("run_date", "feature")
-        .agg(F.sum("credit").alias("margin_shift"))
+        .agg(F.sum("credit").alias("credit"))
+        .groupBy("run_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("feature", "credit"))).alias("credits"))
+        .withColumn("feature", F.explode(F.lit(list(MODEL_INPUTS))))
+        .selectExpr("run_date", "feature", "coalesce(credits[feature], 0D) AS margin_shift")
     )
 
 

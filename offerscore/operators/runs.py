@@ -1,7 +1,7 @@
 """Line up the run dates of a table that holds several runs."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,13 @@ def run_dates(runs: DataFrame) -> list[date]:
     return sorted(row.run_date for row in runs.select("run_date").distinct().collect())
 
 
+def within_runs(events: DataFrame, time: str, dates: Sequence[date], window_days: int) -> DataFrame:
+    """Each event with the ``run_date`` of every run whose window of days holds its ``time``."""
+    days = [(run_date, run_date + timedelta(offset)) for run_date in dates for offset in range(window_days)]
+    calendar = local_table(events.sparkSession, days, "run_date date, _day date")
+    return events.join(F.broadcast(calendar), F.col(time).cast("date") == F.col("_day")).drop("_day")
+
+
 def with_run_order(runs: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Add ``run_no``, ``previous_run_date`` and ``next_run_date`` according to the ordered ``dates``."""
     padded = [None, *dates, None]

@@ -1,16 +1,15 @@
 """Fill the unknown labels of stored scoring runs from the responses that came in afterwards."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.operators.runs import run_dates
+from offerscore.operators.runs import run_dates, within_runs
 from offerscore.schema import KEY, RESPONSE_WINDOW_DAYS, TARGET
 from offerscore.sources.dated_store import DatedStore
 from offerscore.sources.scratch import materialize
-from offerscore.sources.tables import local_table
 
 _LABEL_TYPES = {"responses": "bigint", TARGET: "double", "label_source": "string"}
 
@@ -58,11 +57,5 @@ def _responses_per_run(events: DataFrame, dates: Sequence[date], window_days: in
     Events meet runs through a calendar of (run, day) pairs and are counted before they meet scores, so
     a customer with very many events is one row per run by then.
     """
-    days = [(run_date, run_date + timedelta(offset)) for run_date in dates for offset in range(window_days)]
-    calendar = local_table(events.sparkSession, days, "run_date date, day date")
-    return (
-        events.where(F.col(KEY).isNotNull())
-        .join(F.broadcast(calendar), F.col("responded_at").cast("date") == F.col("day"))
-        .groupBy("run_date", KEY)
-        .agg(F.count_distinct("response_id").alias("_found"))
-    )
+    in_runs = within_runs(events.where(F.col(KEY).isNotNull()), "responded_at", dates, window_days)
+    return in_runs.groupBy("run_date", KEY).agg(F.count_distinct("response_id").alias("_found"))

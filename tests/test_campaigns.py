@@ -2,16 +2,19 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from offerscore.campaigns.control_group import assign_control_group
+from offerscore.campaigns.holdout import holdout_effect
+from offerscore.campaigns.returns import response_delays, value_by_cutoff
 from offerscore.campaigns.targeting import export_target_lists, swap_sets, target_list
 from offerscore.model import TreeModel
 from offerscore.operators.scoring import with_outcomes
-from tests.support import INPUTS_SCHEMA, TWO_TREES, margin_of, random_customers, table
+from tests.support import INPUTS_SCHEMA, TWO_TREES, by_key, margin_of, random_customers, table
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -84,3 +87,42 @@ def test_control_group_depends_on_the_seed_alone(scored):
         return {row.customer_id for row in assign_control_group(rows, seed=seed).where("in_control").collect()}
 
     assert controls(scored.orderBy("prediction_margin"), 42) == controls(scored, 42) != controls(scored, 43)
+
+
+@pytest.fixture(scope="module")
+def past_offers(spark):
+    """Responses and scores: four offers of 1 May, of which two are answered, and one of 28 June."""
+    offers = [(1, date(2026, 5, 1), 820), (2, date(2026, 5, 1), 810), (3, date(2026, 5, 1), 800)]
+    offers += [(4, date(2026, 5, 1), 300), (5, date(2026, 6, 28), 850)]
+    answers = [(1, datetime(2026, 5, 2, 9), "1000"), (3, datetime(2026, 5, 11), "900"), (4, datetime(2026, 6, 5), "50")]
+    scores = [{"customer_id": customer, "run_date": day, "score": score} for customer, day, score in offers]
+    events = [
+        {"response_id": customer, "customer_id": customer, "responded_at": when, "deposit_amount": Decimal(amount)}
+        for customer, when, amount in answers
+    ]
+    return table(spark, "response_events", events * 2), table(spark, "customer_id long, run_date date, score long", scores)
+
+
+def test_value_of_every_cutoff_worked_out_by_hand(past_offers):
+    curve = by_key(value_by_cutoff(*past_offers, date(2026, 7, 1), Decimal(4), Decimal("0.01")), "cutoff")
+    assert sorted(curve) == list(range(100, 1000))
+    expected = {999: (0, 0, 0), 821: (0, 0, 0), 820: (1, 1, 6), 805: (2, 1, 2), 301: (3, 2, 7), 100: (4, 2, 3)}
+    assert {at: (curve[at].offers, curve[at].responses, curve[at].net_value) for at in expected} == expected
+    assert [cutoff for cutoff, row in curve.items() if row.is_best] == [800]
+
+
+def test_delay_of_every_day_worked_out_by_hand(past_offers):
+    curve = by_key(response_delays(*past_offers, date(2026, 7, 1)), "score_band", "days_since_offer")
+    assert sorted(curve) == [(band, day) for band in (3, 8) for day in range(30)]
+    # The offer of 28 June is watched for three days. Then one of the two that are still open is answered.
+    expected = {0: (4, 0, 0), 1: (4, 1, 1 / 4), 2: (3, 0, 1 / 4), 3: (2, 0, 1 / 4), 10: (2, 1, 5 / 8), 29: (1, 0, 5 / 8)}
+    assert {day: curve[8, day][2:] for day in expected} == expected
+    assert {curve[3, day][2:] for day in range(30)} == {(1, 0, 0)}
+
+
+def test_effect_of_a_given_assignment_worked_out_by_hand(spark, past_offers):
+    members = [(1, 8, False), (2, 8, False), (3, 8, True), *((n, 8, True) for n in (4, 5, 6)), (7, 9, False)]
+    groups = spark.createDataFrame(members, "customer_id bigint, score_band int, in_control boolean")
+    effect = by_key(holdout_effect(groups, past_offers[0], [date(2026, 5, 1)]), "score_band")
+    assert effect[8][2:] == pytest.approx((2, 4, 1, 1, 1 / 4, math.sqrt(1 / 8 + 3 / 64), 500 - 225, 1 / 4))
+    assert effect[9][2:] == (1, 0, 0, 0, None, None, None, 1 / 4)

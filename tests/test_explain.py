@@ -162,7 +162,8 @@ def test_margin_shifts_are_the_mean_path_credits_and_add_up_to_the_gap(spark, da
         expected[day, name] += credit / sizes[day]
 
     shifts = {(day, name): shift for day, name, shift in margin_shifts(snapshots, model).collect()}
-    assert shifts == pytest.approx(expected, abs=1e-9)
+    every_input = {(day, name): expected[day, name] for day in sizes for name in MODEL_INPUTS}
+    assert shifts == pytest.approx(every_input, abs=1e-9)
     margins = np.array([margin_of(model, row) for row in rows])
     for day in sizes:
         gap = margins[[row["run_date"] == day for row in rows]].mean() - margins.mean()
