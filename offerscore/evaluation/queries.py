@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerscore.datasets import customer_features, logged_scores, scored_customers
 from offerscore.evaluation.auc_bounds import auc_summaries, bound_auc
+from offerscore.evaluation.backtest import compare_scorers, replay_offers
 from offerscore.evaluation.bootstrap import bootstrap_intervals
 from offerscore.evaluation.breakdowns import age_fairness, evaluate_cube
 from offerscore.evaluation.comparison import compare_models, paired_auc_test
 from offerscore.evaluation.decisions import reliability_table, sweep_cutoffs
 from offerscore.evaluation.ranking import curve_points, gains_table, ranking_quality
 from offerscore.evaluation.stages import evaluate_stages
-from offerscore.schema import CATEGORICAL
+from offerscore.schema import CATEGORICAL, KEY, TARGET
 from offerscore.sources.model_store import load_model, load_models
 from offerscore.sources.scratch import new_folder
-from offerscore.sources.tables import write_table
+from offerscore.sources.tables import read_table, write_table
 
 SEGMENT_METRICS = (
     "row_count",
@@ -85,6 +86,16 @@ def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return paired_auc_test(customer_features(spark, data_dir), list(load_models(spark, data_dir).values()))
 
 
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past offer's score from the data known on its date, stored with a comparison of both scorers."""
+    root, snapshots = new_folder(spark, "backtest"), read_table(spark, data_dir, "raw_snapshots")
+    replayed = replay_offers(read_table(spark, data_dir, "score_log"), snapshots, load_model(spark, data_dir))
+    stored = write_table(replayed, f"{root}/offers")
+    write_table(compare_scorers(stored), f"{root}/report")
+    known = ["snapshot_date", "record_id", "probability", "score"]
+    return stored.select("score_id", "run_date", KEY, *known, "logged_probability", TARGET)
+
+
 def staged_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's accuracy, AUC and log loss after each of its trees."""
     return evaluate_stages(customer_features(spark, data_dir), load_model(spark, data_dir))

@@ -1,11 +1,13 @@
 """What the evaluation queries return, stated independently in DuckDB SQL for the tests."""
 
 from offerscore.operators.sql import (
+    CURRENT_SNAPSHOT_RECORDS,
     CUSTOMER_FEATURES,
     LABELLED_LOG,
     LOGGED_SCORES,
     SCORED_CUSTOMERS,
     decisions_of,
+    features_of,
     metrics_of,
     scores_of,
 )
@@ -129,3 +131,10 @@ AUC_DIFFERENCE_TEST = f"""
 
 STAGED_TREE_METRICS = f"""
     SELECT trees_used, accuracy, roc_auc, log_loss FROM ({metrics_of(decisions_of(_EVERY_STAGE), "trees_used")})"""
+
+POINT_IN_TIME_BACKTEST = f"""
+    SELECT score_id, offers.run_date, offers.customer_id, known.run_date AS snapshot_date, record_id,
+           known.probability, score, offers.probability AS logged_probability,
+           if(offers.campaign_response IN (0, 1), offers.campaign_response, NULL) AS campaign_response
+    FROM score_log offers ASOF LEFT JOIN ({scores_of(features_of(CURRENT_SNAPSHOT_RECORDS))}) known
+        ON offers.customer_id = known.customer_id AND offers.run_date >= known.run_date"""
