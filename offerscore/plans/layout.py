@@ -21,6 +21,10 @@ class Layout:
         output/model_version=<version>/scored_data.parquet/run_date=<date>/
         output/model_version=<version>/metrics/run_date=<date>/metrics.json
         progress/<date>.json
+        release/current.json
+        release/status/<date>.json
+        release/attempts/<id>/scored_data.parquet/run_date=<date>/
+        release/attempts/<id>/metrics.json
     """
 
     spark: SparkSession
@@ -41,8 +45,9 @@ class Layout:
         return DatedStore(self.spark, f"{self._output(model_version)}/{SCORED_TABLE}")
 
     def stores(self) -> list[DatedStore]:
-        """Every store that holds customers: raw snapshots, features, and the scores of each model version."""
-        outputs = [f"{self.root}/output/{name}" for name in list_names(self.spark, f"{self.root}/output")]
+        """Every store that holds customers: raw snapshots, features, and the scores of each version and release."""
+        parents = f"{self.root}/output", f"{self.root}/release/attempts"
+        outputs = [f"{parent}/{name}" for parent in parents for name in list_names(self.spark, parent)]
         scores = [DatedStore(self.spark, f"{output}/{SCORED_TABLE}") for output in outputs]
         return [store for store in (self.raw, self.features, *scores) if store.dates()]
 
@@ -54,5 +59,22 @@ class Layout:
         """The record of which stages of a run date have finished."""
         return f"{self.root}/progress/{as_run_date(run_date)}.json"
 
+    @property
+    def release_pointer_path(self) -> str:
+        """The file that names the attempt which consumers read."""
+        return f"{self.root}/release/current.json"
+
+    def release_status_path(self, run_date: date | str) -> str:
+        """The record of whether the latest run of a date was released."""
+        return f"{self.root}/release/status/{as_run_date(run_date)}.json"
+
+    def release_scores(self, attempt: str) -> DatedStore:
+        """The scored table of one attempt at a release."""
+        return DatedStore(self.spark, f"{self.root}/release/attempts/{attempt}/{SCORED_TABLE}")
+
+    def release_metrics_path(self, attempt: str) -> str:
+        """The metrics file of one attempt at a release."""
+        return f"{self.root}/release/attempts/{attempt}/metrics.json"
+
     def _output(self, model_version: str) -> str:
         return f"{self.root}/output/model_version={quote(model_version, safe='')}"

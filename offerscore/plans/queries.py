@@ -9,12 +9,14 @@ from offerscore.datasets import RUN_DATE, customer_features, logged_scores
 from offerscore.functions.features import DERIVED
 from offerscore.operators.columns import normalize_names
 from offerscore.operators.metrics import METRIC_TYPES, evaluate
+from offerscore.operators.runs import run_dates
 from offerscore.plans.backfill import backfill
 from offerscore.plans.batch_score import ScoreReport, Scoring, batch_score
 from offerscore.plans.daily_run import run_all_stages
 from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
+from offerscore.plans.release import current_release, publish_if_sound
 from offerscore.schema import KEY, REQUIRED, SCORE_OUTPUTS, TARGET
 from offerscore.sources.dated_store import KEEP_PARTITIONS
 from offerscore.sources.metrics_json import read_metrics, write_reports
@@ -26,6 +28,11 @@ from offerscore.sources.tables import local_table, read_table, table_path
 RERUN_DATE = date(2026, 9, 6)
 RUN_CLOCK = datetime.combine(RUN_DATE, time(6, 30), timezone.utc)
 
+_RELEASES_SCHEMA = (
+    "run_date date, status string, failed_inputs string, released_run_date date, released_rows bigint, "
+    "released_score_sum bigint, row_count bigint, score_mean double, roc_auc double"
+)
+
 
 def extract_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshot of the customer table as stored, with the consent flags as two columns."""
@@ -122,6 +129,24 @@ def backfill_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, new_folder(spark, "backfill"), Scoring(load_model(spark, data_dir)), snapshots=snapshots)
 
 
+def publish_checked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each past snapshot's scores pass the checks for release, and what consumers read after each run."""
+    layout, scoring = Layout(spark, new_folder(spark, "releases")), Scoring(load_model(spark, data_dir))
+    snapshots, history = read_table(spark, data_dir, "raw_snapshots"), []
+    for day in run_dates(snapshots):
+        outcome = publish_if_sound(layout, snapshots.where(F.col("run_date") == day), day, scoring)
+        history.append([day, outcome.status, ",".join(outcome.failed_inputs), *_as_consumers_see(layout)])
+    return local_table(spark, history, _RELEASES_SCHEMA)
+
+
+def _as_consumers_see(layout: Layout) -> list:
+    release = current_release(layout)
+    if release is None:
+        return [None] * 6
+    [totals] = release.scores.agg(F.count("*"), F.sum("score")).collect()
+    return [release.run_date, *totals, *(release.metrics[name] for name in ("row_count", "score_mean", "roc_auc"))]
+
+
 def _score_features(spark: SparkSession, data_dir: str, root: str, scoring: Scoring) -> ScoreReport:
     """Store the feature table below ``root`` and run the batch job on it."""
     store = Layout(spark, root).features

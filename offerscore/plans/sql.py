@@ -3,6 +3,7 @@
 from offerscore.operators.sql import (
     CURRENT_SNAPSHOT_RECORDS,
     FEATURE_TABLE,
+    INPUTS_AS_ROWS,
     LOGGED_SCORES,
     OUTPUT_COLUMNS,
     SCORED_CUSTOMERS,
@@ -49,3 +50,20 @@ RERUN_REPLACES_DATE = """
 BACKFILL_RUN_DATES = f"""
     FROM (SELECT run_date, count(*) AS raw_rows FROM raw_snapshots GROUP BY run_date)
     JOIN ({metrics_of(scores_of(features_of(CURRENT_SNAPSHOT_RECORDS)), "run_date")}) USING (run_date)"""
+
+PUBLISH_CHECKED_SCORES = f"""
+    WITH runs AS MATERIALIZED ({scores_of(features_of(CURRENT_SNAPSHOT_RECORDS))}),
+    gaps AS (
+        SELECT run_date, feature, 5 * count(*) FILTER (value IS NULL OR isnan(value)) > count(*) AS fails
+        FROM (SELECT run_date, {INPUTS_AS_ROWS} FROM runs) GROUP BY ALL),
+    checked AS (
+        SELECT run_date, coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (fails), '') AS failed_inputs
+        FROM gaps GROUP BY run_date),
+    releases AS (
+        SELECT run_date AS released_run_date, row_count AS released_rows, released_score_sum,
+               row_count, score_mean, roc_auc
+        FROM ({metrics_of("FROM runs", "run_date")})
+        JOIN (SELECT run_date, sum(score)::BIGINT AS released_score_sum FROM runs GROUP BY ALL) USING (run_date))
+    FROM (SELECT run_date, if(failed_inputs = '', 'published', 'withheld') AS status, failed_inputs,
+                 max(run_date) FILTER (failed_inputs = '') OVER (ORDER BY run_date) AS released_run_date FROM checked)
+    LEFT JOIN releases USING (released_run_date)"""

@@ -19,7 +19,9 @@ from offerscore.plans.daily_run import run_all_stages
 from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
+from offerscore.plans.release import current_release, publish_if_sound
 from offerscore.plans.sql import METRICS_REPORT, STORED_RUN_METRICS
+from offerscore.schema import NUMERIC
 from offerscore.sources.metrics_json import read_metrics
 from offerscore.sources.model_store import save_model
 from offerscore.sources.run_log import TRACKED_METRICS, RunLog
@@ -153,6 +155,23 @@ def test_backfill_replaces_a_date_that_became_empty(spark, source, tmp_path):
     assert read_metrics(spark, layout.metrics_path("two", DAY))["row_count"] == 0
 
 
+def test_only_a_checked_and_evaluated_run_replaces_the_release(spark, source, tmp_path):
+    layout, sound = Layout(spark, str(tmp_path)), source.withColumn("campaign_date", F.lit(DAY)).fillna(1, list(NUMERIC))
+
+    def publish(day, **changes):
+        return publish_if_sound(layout, sound.withColumns({k: F.expr(v) for k, v in changes.items()}), day, SCORING)
+
+    assert publish(DAY, age="if(customer_id < 9, double('NaN'), 30)") == ("withheld", ["age"])
+    assert current_release(layout) is None
+    assert publish(DAY, age="if(customer_id < 8, NULL, 30)") == ("published", [])
+    with pytest.raises(Exception, match="0 or 1"):
+        publish(DAY, campaign_response="2")
+    release = current_release(layout)
+    assert (release.run_date, release.metrics["row_count"], release.scores.where("age IS NULL").count()) == (DAY, 40, 8)
+    assert json.loads(Path(layout.release_status_path(DAY)).read_text())["status"] == "unfinished"
+    assert len(layout.stores()) == 3
+
+
 def test_history_holds_each_defined_metric_of_each_run(spark, data_dir, duck):
     history = by_key(queries.run_metrics_long(spark, data_dir), "run_date", "metric")
     runs = duck.sql(METRICS_REPORT).to_arrow_table().to_pylist()
