@@ -18,11 +18,13 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk, probabilities_of
@@ -37,6 +39,8 @@ BINS = 32
 GRADIENT_STEP = 2.0**-18
 _SPLITS_SCHEMA = "fit int, sapling int, node_no int, value double, feature string, bin int, left double, right double"
 
+_Edges = Mapping[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -87,22 +91,25 @@ class _Fit:
         self.saplings = saplings[len(full_grown) :]
         self.plant()
 
+    def model(self, edges: _Edges) -> TreeModel:
+        return replace(self.finished, trees=tuple(_unbinned(root, edges) for root in self.finished.trees))
+
 
 def fit_boosted_trees(stored: DataFrame, settings: Sequence[Boosting]) -> list[TreeModel]:
     """One model for each of the settings, from stored rows with the model inputs, a 0/1 ``label`` and a ``fold``.
 
-    Fails unless every fit sees both labels. Bin edges are shared by all fits and ignore the labels.
+    Fails unless every fit sees both labels. Held-out rows shape nothing of a model, not even its bin edges.
     """
     inputs = as_doubles(stored, MODEL_INPUTS, keep=["label", "fold"])
     folds = class_counts(inputs, ["fold"]).collect()
     fits = [_Fit(each, _response_rate(folds, each.held_out_fold)) for each in settings]
-    edges = _bin_edges(inputs)
+    edges = _bin_edges(inputs, {each.held_out_fold for each in settings})
     binned = store_chunks(use_all_cores(inputs), lambda chunk: _binned(chunk, edges))
     while growing := [fit for fit in fits if fit.saplings]:
         splits = _find_splits(binned, growing)
         for index, fit in enumerate(growing):
             fit.deepen([row for row in splits if row.fit == index])
-    return [replace(fit.finished, trees=tuple(_unbinned(root, edges) for root in fit.finished.trees)) for fit in fits]
+    return [fit.model(edges[fit.settings.held_out_fold]) for fit in fits]
 
 
 def _response_rate(folds: Sequence[Row], held_out_fold: int | None) -> float:
@@ -113,22 +120,31 @@ def _response_rate(folds: Sequence[Row], held_out_fold: int | None) -> float:
     return responders / (responders + non_responders)
 
 
-def _bin_edges(inputs: DataFrame) -> dict[str, np.ndarray]:
-    """Ascending edges of each input: its quantiles, then the largest double, above which lie only missing values."""
-    quantiles = order_statistics(inputs, MODEL_INPUTS, lambda count: equal_steps(count, BINS - 2))
-    edges = {}
-    for name in MODEL_INPUTS:
-        distinct = sorted(set(quantiles[name][1])) if name in quantiles else []
-        edges[name] = np.array(distinct + [sys.float_info.max] * (BINS - 1 - len(distinct)))
+def _bin_edges(inputs: DataFrame, held_out_folds: set[int | None]) -> dict[int | None, _Edges]:
+    """For each held-out fold, the ascending edges of each input over the other rows, all from the same passes.
+
+    The edges are the quantiles and then the largest double, above which lie only missing values.
+    """
+    columns = {pair: f"input_{number}" for number, pair in enumerate(product(held_out_folds, MODEL_INPUTS))}
+    masked = [F.when(~F.col("fold").eqNullSafe(fold), F.col(name)).alias(as_) for (fold, name), as_ in columns.items()]
+    found = order_statistics(inputs.select(masked), list(columns.values()), lambda count: equal_steps(count, BINS - 2))
+    edges = {fold: {} for fold in held_out_folds}
+    for (fold, name), column in columns.items():
+        distinct = sorted(set(found[column][1])) if column in found else []
+        edges[fold][name] = np.array(distinct + [sys.float_info.max] * (BINS - 1 - len(distinct)))
     return edges
 
 
-def _binned(chunk: Arrays, edges: Mapping[str, np.ndarray]) -> Arrays:
+def _binned(chunk: Arrays, edges: Mapping[int | None, _Edges]) -> Arrays:
     """Each input as the number of its edges at or below it. NaN sorts last, so missing values get the top bin."""
-    return chunk | {name: np.searchsorted(edges[name], chunk[name], "right").astype(np.int8) for name in MODEL_INPUTS}
+    bins = {
+        f"{name} without {fold}": np.searchsorted(edges[fold][name], chunk[name], "right").astype(np.int8)
+        for fold, name in product(edges, MODEL_INPUTS)
+    }
+    return {"label": chunk["label"], "fold": chunk["fold"], **bins}
 
 
-def _unbinned(node: Node, edges: Mapping[str, np.ndarray]) -> Node:
+def _unbinned(node: Node, edges: _Edges) -> Node:
     if isinstance(node, Leaf):
         return node
     threshold = float(edges[node.feature][int(node.threshold) - 1])
@@ -174,7 +190,8 @@ def _find_splits(binned: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
 
 def _walk_without(chunk: Arrays, fold: int | None) -> Walk:
     used = np.flatnonzero(chunk["fold"] != fold)
-    return Walk({name: values.take(used) for name, values in chunk.items()})
+    inputs = {name: chunk[f"{name} without {fold}"].take(used) for name in MODEL_INPUTS}
+    return Walk({"label": chunk["label"].take(used), **inputs})
 
 
 def _histograms(walk: Walk, fit: _Fit) -> Iterator[np.ndarray]:

@@ -1,51 +1,48 @@
 """Behavioural clusters of customers by k-means.
 
-A good start matters more to k-means than anything else, and trying many on all customers would take
-hundreds of passes. Spark therefore first sums all customers into a grid of bounded size. Many k-means++
-starts are tried on the weighted cells, and the best is then refined on the customers themselves.
+A good start matters more to k-means than anything else, so several k-means++ starts are seeded and refined side
+by side. Every pass reads all customers once for all starts, and hands back only a few numbers per centre.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import sql_double
-from offerscore.operators.batches import arrays_of
+from offerscore.operators.batches import Arrays, in_chunks, store_chunks, sum_over_chunks
 from offerscore.operators.metrics import with_label
 from offerscore.schema import KEY
 from offerscore.sources.scratch import materialize
 from offerscore.training.scaling import fit_scaling, standardized
 
 BEHAVIOUR = ("log_income", "log_monthly_spend", "log_avg_balance", "log_web_visits", "credit_utilization")
-MAX_CELLS = 8192
-STARTS = 20
-MAX_STEPS = 100
-# Refinement ends when fewer than this share of the customers would change cluster.
-SETTLED_SHARE = 0.01
+STARTS = 12
+MAX_STEPS = 300
+# A start has converged when a step lowers its sum of squared distances by no more than this share.
+TOLERANCE = 1e-4
 
 
 def cluster_customers(
     features: DataFrame, clusters: int = 8, coordinates: Sequence[str] = BEHAVIOUR, seed: int = 42
 ) -> DataFrame:
-    """Each customer's standardized coordinates, ``label``, ``cluster`` from 1, and ``distance`` to its mean."""
+    """Each customer's standardized coordinates, ``label``, ``cluster`` from 1, and ``distance`` to its mean.
+
+    Fails if a start has not converged after ``MAX_STEPS`` steps.
+    """
     rows = materialize(with_label(features).select(KEY, "label", *coordinates))
     points = rows.select(KEY, "label", *standardized(fit_scaling(rows, coordinates)))
-    cells, weights = _grid_summary(points, coordinates)
-    if len(cells) == 0:
+    if rows.isEmpty():
         return points.selectExpr("*", "1 AS cluster", "0D AS distance")
 
-    random = np.random.default_rng(seed)
-    starts = [_weighted_kmeans(cells, weights, clusters, random) for _ in range(STARTS)]
-    _, centres = min(starts, key=lambda start: start[0])
-    means, _ = _refine(points, coordinates, centres, centres)
-    for _ in range(MAX_STEPS):
-        next_means, moved_share = _refine(points, coordinates, means, centres)
-        if moved_share < SETTLED_SHARE:
-            break
-        centres, means = means, next_means
+    chunks = store_chunks(points.select(F.xxhash64(F.lit(seed), KEY).alias("lot"), *coordinates))
+    centres = _best_after_refining(chunks, coordinates, _seed_starts(chunks, coordinates, clusters, seed))
     assigned = points.withColumn("cluster", F.expr(_nearest(coordinates, centres)))
+    means = centres.copy()
+    for cluster, *mean in assigned.groupBy("cluster").avg(*coordinates).collect():
+        means[cluster - 1] = mean
     return assigned.withColumn("distance", F.expr(f"sqrt({_squared_distances(coordinates, means)}[cluster - 1])"))
 
 
@@ -57,65 +54,68 @@ def describe_clusters(assigned: DataFrame, coordinates: Sequence[str] = BEHAVIOU
     )
 
 
-def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of customers of each cell, in a grid of at most ``MAX_CELLS`` used cells.
+def _seed_starts(chunks: DataFrame, coordinates: Sequence[str], clusters: int, seed: int) -> np.ndarray:
+    """k-means++ centres, indexed by start, cluster and coordinate. There are fewer if the points are fewer."""
+    random, centres = np.random.default_rng(seed), np.empty((STARTS, 0, len(coordinates)))
+    for _ in range(clusters):
+        drawn = _draw_points(chunks, coordinates, centres, random.integers(2**64, size=STARTS, dtype=np.uint64) | 1)
+        if len(drawn) < STARTS:
+            break
+        centres = np.concatenate([centres, np.array(drawn)[:, None]], axis=1)
+    return centres
+
+
+def _draw_points(
+    chunks: DataFrame, coordinates: Sequence[str], centres: np.ndarray, multipliers: np.ndarray
+) -> list[list[float]]:
+    """One pass: a point for each start, with a chance in proportion to its squared distance from the centres so far.
 
-    The grid is made finer while that is sure to stay within the limit and some cell still mixes points.
+    Each point waits for an exponential time at that rate, and the earliest wins. The time comes from the
+    customer's lot, so neither partitions nor retries change the draw.
     """
-    width = 1.0
-    while True:
-        cell = [F.expr(f"rint({name} / {sql_double(width)})") for name in coordinates]
-        is_mixed = F.expr(" OR ".join(f"min({name}) < max({name})" for name in coordinates))
-        means = [F.avg(name).alias(name) for name in coordinates]
-        cells = materialize(points.groupBy(*cell).agg(F.count("*").alias("weight"), is_mixed.alias("is_mixed"), *means))
-        used, mixed = cells.agg(F.count("*"), F.count_if("is_mixed")).first()
-        if used > MAX_CELLS:
-            width *= 2
-        elif mixed and used * 3 ** len(coordinates) <= MAX_CELLS:
-            width /= 2
-        else:
-            table = cells.select(*coordinates, "weight").toArrow()
-            *axes, weights = arrays_of(table.sort_by([(name, "ascending") for name in coordinates])).values()
-            return np.column_stack(axes), weights
-
-
-def _weighted_kmeans(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on weighted cells."""
-    centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-    while len(centres) < min(clusters, len(cells)):
-        chances = weights * ((cells[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=chances / chances.sum())]])
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            axes = np.stack([chunk[name] for name in coordinates])
+            for start, own in enumerate(centres):
+                rates = ((axes - own[:, :, None]) ** 2).sum(axis=1).min(axis=0) if len(own) else np.ones(axes.shape[1])
+                running = np.flatnonzero(rates)
+                if len(running):
+                    uniform = (chunk["lot"][running].view(np.uint64) * multipliers[start] + 0.5) / 2.0**64
+                    times = -np.log(uniform) / rates[running]
+                    winner = axes[:, running[times.argmin()]].tolist()
+                    yield pa.record_batch({"start": [start], "time": [times.min()], "point": [winner]})
+
+    entries = chunks.mapInArrow(race, "start bigint, time double, point array<double>")
+    return [point for _, point in sorted(entries.groupBy("start").agg(F.min_by("point", "time")).collect())]
+
+
+def _best_after_refining(chunks: DataFrame, coordinates: Sequence[str], starts: np.ndarray) -> np.ndarray:
+    """Take Lloyd steps until every start has converged. The best has the fewest empty clusters, then the least cost."""
+    costs, converged = np.full(len(starts), np.inf), []
     for _ in range(MAX_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
-        members = (nearest == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        centres, before = np.where(sizes > 0, members @ cells / np.maximum(sizes, 1), centres), centres
-        if np.array_equal(centres, before):
-            break
-    return weights @ ((cells - centres[nearest]) ** 2).sum(axis=1), centres
-
-
-def _refine(
-    points: DataFrame, coordinates: Sequence[str], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """One pass: the mean of the customers nearest each centre, and the share who were elsewhere under ``earlier``."""
-    now, was = (F.expr(_nearest(coordinates, each)) for each in (centres, earlier))
-    groups = (
-        points.withColumns({"cluster": now, "was": was})
-        .groupBy("cluster")
-        .agg(
-            F.array(*map(F.avg, coordinates)).alias("mean"),
-            F.count("*").alias("customers"),
-            F.count_if(F.col("cluster") != F.col("was")).alias("moved"),
-        )
-        .collect()
-    )
-    means = centres.copy()
-    for group in groups:
-        means[group.cluster - 1] = group.mean
-    return means, sum(group.moved for group in groups) / sum(group.customers for group in groups)
+        totals = _cluster_totals(chunks, coordinates, starts)
+        sizes, squares, sums = totals[..., :1], totals[..., 1], totals[..., 2:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), starts)
+        earlier, costs = costs, (squares - (sums * means).sum(axis=2)).sum(axis=1).clip(min=0)
+        settled = earlier - costs <= TOLERANCE * costs
+        converged += zip((sizes[settled] == 0).sum(axis=(1, 2)), costs[settled], starts[settled].tolist())
+        starts, costs = means[~settled], costs[~settled]
+        if not len(starts):
+            return np.array(min(converged)[-1])
+    raise RuntimeError(f"k-means has not converged after {MAX_STEPS} steps")
+
+
+def _cluster_totals(chunks: DataFrame, coordinates: Sequence[str], starts: np.ndarray) -> np.ndarray:
+    """One pass: by start and centre, the number of nearest points, the sum of their squared lengths, and their sum."""
+
+    def measure(chunk: Arrays) -> np.ndarray:
+        points = np.column_stack([chunk[name] for name in coordinates])
+        terms = np.vstack([np.ones(len(points)), (points**2).sum(axis=1), points.T])
+        nearest = (((own**2).sum(axis=1) - points @ (2 * own.T)).argmin(axis=1) for own in starts)
+        return np.array([[np.bincount(own, term, starts.shape[1]) for term in terms] for own in nearest]).swapaxes(1, 2)
+
+    return sum_over_chunks(chunks, measure, (*starts.shape[:2], 2 + len(coordinates)))
 
 
 def _squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> str:

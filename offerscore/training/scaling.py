@@ -25,9 +25,15 @@ class Scaling(NamedTuple):
 
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scaling]:
-    """The scaling of each column, in the given order."""
-    moments = aggregate_each(rows, columns, F.avg("value"), F.stddev_pop("value"))
-    found = {name: Scaling(mean, stddev) for name, mean, stddev in moments.collect()}
+    """The scaling of each column, in the given order.
+
+    A constant is told by its extremes, since merging partial moments can leave it a deviation of about 1e-17.
+    """
+    moments = aggregate_each(rows, columns, F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+    found = {
+        name: Scaling(lowest, 0.0) if mean is not None and lowest == highest else Scaling(mean, stddev)
+        for name, mean, stddev, lowest, highest in moments.collect()
+    }
     return {name: found.get(name, Scaling()) for name in columns}
 
 

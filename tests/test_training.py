@@ -10,10 +10,12 @@ from offerscore.functions.features import MODEL_INPUTS
 from offerscore.model import leaves_of, paths_of
 from offerscore.operators.metrics import labelled
 from offerscore.sources.model_store import load_model
+from offerscore.training import clusters
 from offerscore.training.boosting import Boosting, fit_boosted_trees
 from offerscore.training.clusters import BEHAVIOUR, cluster_customers, describe_clusters
 from offerscore.training.logistic import baseline_coefficients
 from offerscore.training.refit import refit_leaves
+from offerscore.training.scaling import Scaling, fit_scaling, standardized
 from offerscore.training.scorecard import fit_scorecard
 from offerscore.training.selection import cross_validate, rank_settings, retrain
 from tests.support import (
@@ -82,13 +84,19 @@ def test_cross_validation_measures_each_fold_with_a_model_of_the_other_folds(spa
     held_out, others = ([row for row in DATED if (row["campaign_month"] % 3 == 1) == side] for side in (True, False))
     [alone] = fit_boosted_trees(labelled(customers(spark, others)).selectExpr("*", "0 AS fold"), [Boosting("x", 10, 2)])
     assert folds[2, 10, 1].fold_rows == len(held_out)
-    assert folds[2, 10, 1].roc_auc == pytest.approx(auc_of(alone, held_out), abs=0.01)
+    assert folds[2, 10, 1].roc_auc == pytest.approx(auc_of(alone, held_out), abs=1e-12)
 
     settings = rank_settings(results).collect()
     assert len(settings) == 4 and {row.evaluation_rows for row in settings} == {len(DATED)}
     assert [row for row in settings if row.is_best] == [max(settings, key=lambda row: row.mean_auc)]
 
 
+def test_held_out_rows_leave_no_trace_in_a_model(spark):
+    rows = labelled(customers(spark)).selectExpr("*", "int(campaign_month % 3) AS fold")
+    together = fit_boosted_trees(rows, [Boosting("x", 5, 2, held_out_fold=fold) for fold in (0, 1)])
+    assert together[1:] == fit_boosted_trees(rows.where("fold != 1"), [Boosting("x", 5, 2)])
+
+
 @pytest.mark.parametrize(
     "fit",
     [
@@ -131,6 +139,16 @@ def test_logistic_baseline_leaves_no_gradient(spark):
     assert terms["digital_customer"][1:] == (1, 0, 0) and terms["monthly_spend"][1:] == (None, None, 0)
 
 
+@pytest.mark.parametrize("constant", [0.23, 0.45, 0.9])
+def test_a_constant_with_gaps_is_scaled_to_zero(spark, constant):
+    names = [f"input_{gap}" for gap in range(3, 23)]
+    columns = (f"if(hash(id) % {gap} = 0, NULL, {constant}D) AS {name}" for gap, name in enumerate(names, 3))
+    rows = spark.range(7000, numPartitions=7).selectExpr(*columns)
+    scalings = fit_scaling(rows, names)
+    assert set(scalings.values()) == {Scaling(constant, 0.0)}
+    assert rows.select(standardized(scalings)).distinct().collect() == [(0.0,) * len(names)]
+
+
 def test_scorecard_can_be_added_up_from_its_table_and_ranks_held_out_customers(spark):
     scorecard = fit_scorecard(labelled(customers(spark)).where(f"campaign_date < DATE'{TEST_FROM}'"))
     points = scorecard.points_table(spark).collect()
@@ -165,6 +183,12 @@ def test_clusters_recover_separate_groups_of_very_different_size(spark):
     assert sorted(row.customers for row in describe_clusters(assigned).collect()) == sorted(np.bincount(groups))
 
 
+def test_clusters_that_do_not_converge_fail(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        cluster_customers(customers(spark), clusters=3)
+
+
 @pytest.mark.parametrize("distinct", [0, 3, 8])
 def test_few_distinct_points_each_get_a_cluster(spark, distinct):
     incomes = [1000.0, *(step / 10 for step in range(7))][:distinct] * 3
