@@ -6,12 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offerscore.functions.common import names_where
 from offerscore.functions.features import RISK_SIGNS
-from offerscore.operators.joins import lookup_join
+from offerscore.operators.joins import lookup_join, salt
 from offerscore.operators.ordered import with_previous
 from offerscore.operators.records import newest_rows
 from offerscore.schema import CHANGE_VERSION, KEY
 from offerscore.sources.keyed_table import KeyedTable
-from offerscore.sources.tables import write_table
+from offerscore.sources.scratch import materialize
 from offerscore.streaming.scores import new_updates
 
 
@@ -20,31 +20,37 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["change_id"], ["batch_id"])
 
 
-def raise_risk_alerts(feed: DataFrame, alerts: KeyedTable, history_path: str) -> DataStreamWriter:
+def raise_risk_alerts(feed: DataFrame, alerts: KeyedTable, history_path: str, buckets: int = 16) -> DataStreamWriter:
     """Keep an alert for every risky change whose directly preceding change is not risky.
 
     A late change can land anywhere in a customer's past, and then adds, corrects or withdraws the alert
     after it. That needs the whole history, which for a hot customer would not fit in one state entry.
-    It is therefore kept as a narrow table at ``history_path``, and each batch revisits only its own
-    customers, from their earliest new change on.
+    It is therefore kept as a narrow table at ``history_path``, in ``buckets`` folders by customer. Each batch reads
+    only the buckets that it touches, and revisits only its own customers, from their earliest new change on. The
+    more buckets per customer of a batch, the less it reads; their number must not change for a given history.
     """
     signs = names_where({name: F.expr(sign) for name, sign in RISK_SIGNS.items()})
     updates = new_updates(feed.select(KEY, *CHANGE_VERSION, "is_delete", signs.alias("risk_signs"))).drop("is_delete")
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        folder = f"{history_path}/batch={batch_id}"
-        write_table(changes, folder)
-        reader = alerts.spark.read.schema(changes.schema)
-        verdicts = _judge(_revisited(reader.parquet(history_path).drop("batch"), reader.parquet(folder)))
+        arrived = materialize(changes.withColumns({"bucket": salt([KEY], buckets), "batch": F.lit(batch_id)}))
+        sizes = dict(arrived.groupBy("bucket").count().collect())
+        if not sizes:
+            return
+        writer = arrived.hint("rebalance", "bucket").write.partitionBy("bucket", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history_path)
+        reader = alerts.spark.read.schema(changes.schema).option("recursiveFileLookup", True)
+        history = reader.parquet(*(f"{history_path}/bucket={bucket}" for bucket in sizes))
+        verdicts = _judge(_revisited(history, arrived, sum(sizes.values())))
         alerts.upsert(verdicts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     return updates.writeStream.foreachBatch(apply)
 
 
-def _revisited(history: DataFrame, arrived: DataFrame) -> DataFrame:
+def _revisited(history: DataFrame, arrived: DataFrame, arrivals: int) -> DataFrame:
     """The changes that the arrivals can affect, and for each of their customers the one change before."""
     earliest = arrived.groupBy(KEY).agg(F.min("changed_at").alias("since"))
-    touched = lookup_join(history, earliest, [KEY], lookup_rows=arrived.count(), spread_by=["change_id"])
+    touched = materialize(lookup_join(history, earliest, [KEY], lookup_rows=arrivals, spread_by=["change_id"]))
     before = newest_rows(touched.where("changed_at < since"), [KEY], CHANGE_VERSION)
     return touched.where("changed_at >= since").unionByName(before)
 

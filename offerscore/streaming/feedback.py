@@ -1,54 +1,43 @@
 """Feedback on offers while it comes in: matched responses and running metrics."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from offerscore.operators.joins import salt
 from offerscore.operators.metrics import summarize_tallies, tally_by_score
 from offerscore.operators.records import with_key
 from offerscore.operators.scoring import with_decisions
 from offerscore.schema import KEY, RESPONSE_WINDOW_DAYS
-from offerscore.sources.files import read_json, write_json
 from offerscore.sources.keyed_table import KeyedTable
 from offerscore.streaming.redelivery import without_copies
 
-HOT_CUSTOMER_SALTS = 256
-
-
-def hot_customers(past_responses: DataFrame, path: str, share: float = 0.01) -> list[int]:
-    """The customers who may hold over ``share`` of the responses; at most ``1 / share`` of them.
-
-    The list decides where join state lives, so it must not change while a checkpoint is in use. It is
-    stored at ``path`` the first time and read from there ever after.
-    """
-    spark = past_responses.sparkSession
-    stored = read_json(spark, path)
-    if stored is None:
-        stored = {"customers": with_key(past_responses).freqItems([KEY], share).first()[0]}
-        write_json(spark, path, stored)
-    return stored["customers"]
-
 
 def match_responses(
-    scores: DataFrame, responses: DataFrame, output: str, hot: Sequence[int], window_days: int = RESPONSE_WINDOW_DAYS
+    scores: DataFrame, responses: DataFrame, output: str, window_days: int = RESPONSE_WINDOW_DAYS, salts: int = 4
 ) -> DataStreamWriter:
     """Append every pair of a score and a response of that customer within its window, whichever came first.
 
-    Responses may be redelivered; each score must arrive once. The responses of the ``hot`` customers are
-    spread over many state partitions by a salt, and their few scores, one per run, are copied to each.
+    Responses may be redelivered; each score must arrive once. Any customer may turn hot at any time, so everyone's
+    responses are spread over the state partitions by their period of days and by one of ``salts`` salts. A score
+    is copied to every salt of the one or two periods that its window touches. Neither number may change while a
+    checkpoint is in use.
     """
-    is_hot = F.col(KEY).isin(list(hot))
-    salts = F.sequence(F.lit(0), F.when(is_hot, HOT_CUSTOMER_SALTS - 1).otherwise(0))
-    offers = scores.select("score_id", KEY, "run_date", "probability", F.explode(salts).alias("salt"))
+
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / window_days)
+
+    periods = F.sequence(period(F.col("run_date")), period(F.date_add("run_date", window_days - 1)))
+    offers = (
+        with_key(scores)
+        .select("score_id", KEY, "run_date", "probability", F.explode(periods).alias("period"))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    )
     dated = with_key(responses).selectExpr("response_id", KEY, "date(responded_at) AS day", "deposit_amount")
-    replies = without_copies(dated.where("day IS NOT NULL"), "response_id").withColumn(
-        "salt", F.when(is_hot, salt(["response_id"], HOT_CUSTOMER_SALTS)).otherwise(0)
+    replies = without_copies(dated.where("day IS NOT NULL"), "response_id").withColumns(
+        {"period": period(F.col("day")), "salt": F.pmod(F.xxhash64("response_id"), F.lit(salts)).cast("int")}
     )
     pairs = (
-        offers.join(replies, [KEY, "salt"])
+        offers.join(replies, [KEY, "period", "salt"])
         .withColumn("days_to_response", F.datediff("day", "run_date"))
         .where(F.col("days_to_response").between(0, window_days - 1))
         .select("score_id", "response_id", KEY, "days_to_response", "probability", "deposit_amount")

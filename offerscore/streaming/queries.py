@@ -7,9 +7,8 @@ from offerscore.schema import KEY, TABLE_SCHEMAS
 from offerscore.sources.keyed_table import KeyedTable
 from offerscore.sources.model_store import load_model
 from offerscore.sources.scratch import new_folder
-from offerscore.sources.tables import read_table
 from offerscore.streaming.alerts import alert_table, raise_risk_alerts
-from offerscore.streaming.feedback import hot_customers, match_responses, publish_running_metrics
+from offerscore.streaming.feedback import match_responses, publish_running_metrics
 from offerscore.streaming.ingest import ingest_records, load_summary
 from offerscore.streaming.runner import replay_table, run_until_caught_up
 from offerscore.streaming.scores import log_scores, maintain_current_scores, monitor_scores, window_table
@@ -76,8 +75,7 @@ def stream_response_join(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "feedback")
     scores = replay_table(spark, data_dir, "score_log", "run_date")
     responses = replay_table(spark, data_dir, "response_events", "received_at")
-    hot = hot_customers(read_table(spark, data_dir, "response_events"), f"{root}/hot_customers.json")
-    run_until_caught_up(spark, match_responses(scores, responses, f"{root}/pairs", hot), f"{root}/checkpoint")
+    run_until_caught_up(spark, match_responses(scores, responses, f"{root}/pairs"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/pairs")
 
 

@@ -1,5 +1,7 @@
 """Score the change feed as it arrives."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,8 +23,7 @@ def new_updates(feed: DataFrame) -> DataFrame:
 
 def log_scores(feed: DataFrame, model: TreeModel, output: str) -> DataStreamWriter:
     """Append the score of every update, late and superseded ones included, to a Parquet table."""
-    scored = score_table(derive_features(new_updates(feed)), model).select("change_id", KEY, *SCORE_OUTPUTS)
-    return scored.writeStream.format("parquet").option("path", output)
+    return _scored_updates(feed, model, SCORE_OUTPUTS).writeStream.format("parquet").option("path", output)
 
 
 def maintain_current_scores(feed: DataFrame, model: TreeModel, scores: KeyedTable) -> DataStreamWriter:
@@ -51,7 +52,7 @@ def monitor_scores(
     Windows never close: a late change corrects its windows, and only corrected windows are written.
     """
     figures = (
-        score_table(derive_features(new_updates(feed)), model)
+        _scored_updates(feed, model, ["changed_at", "arrived_at", "customer_segment", "score", "prediction"])
         .groupBy(F.window("changed_at", length, step), "customer_segment")
         .agg(
             F.count("*").alias("changes"),
@@ -68,3 +69,9 @@ def monitor_scores(
         windows.upsert(corrected.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     return figures.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def _scored_updates(feed: DataFrame, model: TreeModel, columns: Sequence[str]) -> DataFrame:
+    """``new_updates`` with some columns. Scoring comes first, so that only those columns are shuffled."""
+    scored = score_table(derive_features(feed), model).select("change_id", KEY, "is_delete", *columns)
+    return new_updates(scored).drop("is_delete")

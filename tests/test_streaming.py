@@ -1,5 +1,6 @@
 """Streams end with the same result when rows come in another order, twice, and across a crash."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -7,17 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerscore.operators.columns import MissingColumnsError
+from offerscore.session import default_settings
 from offerscore.sources.keyed_table import KeyedTable
 from offerscore.sources.tables import read_table
 from offerscore.streaming import sql
 from offerscore.streaming.alerts import alert_table, raise_risk_alerts
-from offerscore.streaming.feedback import hot_customers, match_responses, publish_running_metrics
+from offerscore.streaming.feedback import match_responses, publish_running_metrics
 from offerscore.streaming.ingest import ingest_records, load_summary
 from offerscore.streaming.runner import STATE_SETTINGS, read_folder, replay_table, run_until_caught_up
 from offerscore.streaming.scores import log_scores, maintain_current_scores, monitor_scores, window_table
 from offerscore.upkeep.customer_feed import customer_keyed_table
-from tests.odd_rows import HOT_CUSTOMER
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, table
 
 
 class UnreliableDelivery:
@@ -101,13 +102,40 @@ def test_risk_alerts(spark, duck, delivery, output):
     assert_stated_by(alerts.read(), duck, sql.STREAM_RISK_ALERTS)
 
 
-def test_response_join(spark, data_dir, duck, delivery, output):
-    responses = read_table(spark, data_dir, "response_events")
-    hot = hot_customers(responses, f"{output}/hot.json")
-    assert HOT_CUSTOMER in hot and hot_customers(responses.limit(0), f"{output}/hot.json") == hot
+def test_a_batch_of_alerts_reads_only_the_history_of_its_own_buckets(spark, tmp_path):
+    alerts = alert_table(spark, f"{tmp_path}/alerts")
+
+    def deliver(change_id, customer, credit_score):
+        change = {"change_id": change_id, "customer_id": customer, "credit_score": credit_score, "is_delete": False}
+        rows = table(spark, "customer_feed", [change | {"changed_at": datetime(2026, 10, change_id)}])
+        rows.write.mode("append").parquet(f"{tmp_path}/feed")
+        job = raise_risk_alerts(read_folder(spark, f"{tmp_path}/feed", "customer_feed"), alerts, f"{tmp_path}/history")
+        run_until_caught_up(spark, job, f"{tmp_path}/checkpoint")
+
+    deliver(1, customer=1, credit_score=700)
+    # Deliberately corrupted, so that any later read of this customer's bucket fails.
+    for file in (tmp_path / "history").rglob("*.parquet"):
+        file.write_text("unreadable")
+    deliver(2, customer=2, credit_score=700)
+    deliver(3, customer=2, credit_score=500)
+    assert alerts.read().select("change_id", "previous_change_id").collect() == [(3, 2)]
+
+
+def test_response_join(spark, duck, delivery, output):
     streams = delivery.stream("score_log", delivered_twice=0), delivery.stream("response_events")
-    delivery.run(match_responses(*streams, f"{output}/pairs", hot))
-    assert_stated_by(spark.read.parquet(f"{output}/pairs"), duck, sql.STREAM_RESPONSE_JOIN)
+    delivery.run(match_responses(*streams, output))
+    assert_stated_by(spark.read.parquet(output), duck, sql.STREAM_RESPONSE_JOIN)
+
+
+def test_response_join_spreads_a_hot_customer_that_it_was_not_told_of(spark, delivery, output):
+    job = match_responses(delivery.stream("score_log"), delivery.stream("response_events"), output)
+    flood = [{"response_id": n, "customer_id": 5, "responded_at": datetime(2026, 1 + n % 3, 9)} for n in range(600)]
+    table(spark, "response_events", flood).write.mode("append").parquet(str(delivery.folder / "response_events"))
+    run_until_caught_up(spark, job, f"{output}-checkpoint")
+    state = spark.read.format("statestore").option("joinSide", "right").load(f"{output}-checkpoint")
+    with default_settings(spark, STATE_SETTINGS):
+        sizes = [size for _, size in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) == 600 and max(sizes) < 300
 
 
 def test_running_metrics(spark, duck, delivery, output):
