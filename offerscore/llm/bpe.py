@@ -15,15 +15,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from offerscore.llm.frames import batch_function, text_or_empty
 from offerscore.llm.ragged import Ragged
 from offerscore.llm.segments import Memo, distinct_segments
 
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, letters, digits, signs and white space.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Ranks = Mapping[bytes, int]
 
@@ -108,6 +109,11 @@ class Encoder:
     def __init__(self, ranks: Ranks) -> None:
         self.ranks = ranks
 
+    @cached_property
+    def _splitter(self) -> Split:
+        """This engine knows the same letters and digits as that of tiktoken; the ``regex`` package knows newer ones."""
+        return Split(Regex(SPLIT_PATTERN), "isolated")
+
     @cached_property
     def _queue(self) -> RankQueue:
         return RankQueue(max(self.ranks.values()) + 1)
@@ -161,7 +167,7 @@ class Encoder:
         return ids
 
     def _encode_segment(self, segment: str) -> bytes:
-        pieces = SPLIT_PATTERN.findall(segment)
+        pieces = self._splitter.pre_tokenize_str(segment)
         if len(pieces) == 1:
             return array("i", self.merge(segment.encode())).tobytes()
-        return b"".join(map(self._packed_ids.__getitem__, pieces))
+        return b"".join([self._packed_ids[piece] for piece, _ in pieces])

@@ -20,7 +20,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def by_library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,12 @@ def test_any_mix_of_letters_signs_and_white_space(encoders, texts):
     assert ours.encode_batch(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_code_points_of_every_plane_are_split_as_by_the_library(encoders):
+    ours, library = encoders
+    text = "".join(f"{chr(point)}'s " for point in range(0, 0x110000, 61) if not 0xD800 <= point < 0xE000)
+    assert ours.encode_batch(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_a_merge_may_open_a_pair_of_lower_rank(seed):
     draw = random.Random(seed)

@@ -65,7 +65,7 @@ def test_report_agrees_with_its_sql(spark, tables, folder, query, statement):
 
 def test_round_trip_digests(spark, folder, texts):
     ranks = read_ranks(tokenizer_file(queries.RANK_FILE))
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     found = by_key(queries.bpe_round_trip(spark, folder), "doc_id")
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
@@ -105,5 +105,6 @@ def test_quality_of_held_out_documents(spark, tables, folder):
     found = by_key(queries.quality_scores(spark, folder), "doc_id")
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     labelled = [(row["quality"], found[row["doc_id"]]) for row in tables["labels"].to_pylist()]
-    truth, scores, predicted = np.array([(label, row.score, row.predicted) for label, row in labelled if row.held_out]).T
+    held_out = [(label, row.score, row.predicted) for label, row in labelled if row.held_out]
+    truth, scores, predicted = np.array(held_out).T
     assert pairwise_auc(truth, scores) > 0.95 and np.mean(truth == predicted) > 0.93
