@@ -14,6 +14,7 @@ MAX_HEADER_BYTES = 2**24
 GZIP = 31
 
 _RECORD_MAGIC = b"WARC/1."
+_HEADER_START = re.compile(rb"WARC/1\.\d+\r\n[\w-]+:")
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _STEP_BYTES = 2**13
 
@@ -75,11 +76,13 @@ class Split:
 
     def _plain_end(self, offset: int) -> int:
         head = self._read(offset, _STEP_BYTES)
-        if BLANK_LINE not in head:
-            head = self._read(offset, MAX_HEADER_BYTES)
-        header, ended, _ = head.partition(BLANK_LINE)
-        if not (header.startswith(_RECORD_MAGIC) and ended):
+        if not _HEADER_START.match(head):
             raise BrokenRecordError("there is no WARC header")
+        while BLANK_LINE not in head:
+            if len(head) >= min(MAX_HEADER_BYTES, self.size - offset):
+                raise BrokenRecordError("the header does not end")
+            head = self._read(offset, 2 * len(head))
+        header = head[: head.index(BLANK_LINE)]
         end = offset + len(header) + _block_bytes(header_fields(header)) + 2 * len(BLANK_LINE)
         if self._read(end - len(BLANK_LINE), len(BLANK_LINE)) != BLANK_LINE:
             raise BrokenRecordError("the record does not end where its length says")
