@@ -3,21 +3,27 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds ``labels`` and
 ``benchmark``. All but the last return the columns that they were given. Every stage accepts null ids and texts,
 repeated rows, extra columns and an empty table; its operator's docstring says with what result.
+
+From a shell: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.llm import bpe
 from offerscore.llm.decontamination import drop_contaminated
-from offerscore.llm.frames import store_result, workspace
+from offerscore.llm.frames import workspace
 from offerscore.llm.line_dedup import drop_repeated_lines
 from offerscore.llm.near_dedup import drop_near_duplicates
 from offerscore.llm.quality import is_held_out, keep_good, train_quality_model
 from offerscore.llm.queries import RANK_FILE
 from offerscore.llm.segments import tokenizer_file
 from offerscore.operators.batches import use_all_cores
-from offerscore.sources.tables import read_table
+from offerscore.session import build_session
+from offerscore.sources.scratch import new_folder
+from offerscore.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +65,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each is written as Parquet and read again by the next.
+
+    The last replaces the table at ``output``, which by default is a new one in the shared checkpoint folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with workspace(docs) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return store_result(last(spark, docs, sf_dir))
+        return write_table(last(spark, docs, sf_dir), output or new_folder(spark, "tokens"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="Parquet folder to replace with the result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)

@@ -57,9 +57,17 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, threshold:
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents that ``near_duplicate_groups``, with the same options, keeps. Their columns are unchanged."""
-    dropped = store_result(near_duplicate_groups(docs, **options).where("NOT kept").select("doc_id").distinct())
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The documents that ``near_duplicate_groups``, with the same options, keeps. Their columns are unchanged.
+
+    Of rows that are equal in id and text, an arbitrary one stays.
+    """
+    counted = near_duplicate_groups(docs, **options).groupBy("doc_id", "kept").count()
+    singled_out = store_result(counted.where("NOT kept OR count > 1").drop("count"))
+    is_listed = docs["doc_id"].eqNullSafe(singled_out["doc_id"])
+    plain, repeated = docs.join(singled_out, is_listed, "left_anti"), singled_out.where("kept")
+    if repeated.isEmpty():
+        return plain
+    return plain.union(docs.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _shingles(texts: pa.Array, words: int) -> Ragged:

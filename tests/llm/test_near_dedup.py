@@ -35,7 +35,8 @@ def families():
             versions.append(edited)
         texts += map(" ".join, versions)
     texts += [f"{prose('boilerplate', 80)} {prose(number, number)}" for number in range(5, 45)]
-    texts += [prose("edge", 11), prose("edge", 13), prose("beyond", 10), prose("beyond", 12), "A  b\nÉ", "a b É", "a b é"]
+    texts += [prose("edge", 11), prose("edge", 13), prose("beyond", 10), prose("beyond", 12)]
+    texts += ["A  b\nÉ", "a b É", "a b é"]
     draw.shuffle(texts)
     return texts
 
@@ -58,7 +59,7 @@ def test_groups_are_exactly_those_of_all_pairs(spark, monkeypatch, block_texts):
 def test_one_document_of_a_large_family_stays_with_its_columns(spark):
     original = prose("original", 120)
     rows = [(n, [original, f"{original} copy {n}", prose(n, 30)][n % 3]) for n in range(1500)]
-    docs = documents(spark, rows, "kept")
+    docs = documents(spark, rows + rows[:3] * 50, "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(2, 1500, 3)]

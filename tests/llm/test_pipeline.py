@@ -13,9 +13,9 @@ from offerscore.llm.segments import tokenizer_file
 from tests.llm.support import CLASHING, assert_extras_untouched, prose
 
 EXTRAS = (*CLASHING, "score", "leaks", "n_lines", "kept")
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()} | dict.fromkeys(EXTRAS, "string"))
-LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "n_chars": "int64"} | dict.fromkeys(EXTRAS, "string"))
+LABELS = pa.schema({"doc_id": "int64", "quality": "int32"})
+BENCHMARK = pa.schema({"item_id": "int64", "text": "string"})
 
 ITEM = prose("item", 30)
 MENU = "\n".join(prose(f"menu {line}", 6) for line in range(3))
@@ -27,8 +27,9 @@ def junk(seed):
 
 
 def write_corpus(folder, texts, labels, items):
-    docs = [(doc_id, text, text and len(text) or 0, *EXTRAS) for doc_id, text in texts]
-    for name, rows, schema in (("documents", docs, DOCUMENTS), ("labels", labels, LABELS), ("benchmark", items, BENCHMARK)):
+    docs = [(doc_id, text, len(text or ""), *EXTRAS) for doc_id, text in texts]
+    tables = {"documents": (docs, DOCUMENTS), "labels": (labels, LABELS), "benchmark": (items, BENCHMARK)}
+    for name, (rows, schema) in tables.items():
         records = [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -65,7 +66,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
     assert [before - after for before, after in zip(ids, ids[1:])] == [set(rejected), {301}, {302, 303}, {304}]
     assert all(list(rows[0].asDict()) == DOCUMENTS.names for rows in stage_inputs)
     assert {row.doc_id: row.decoded.decode() for row in result} == clean | {300: prose(300, 120)}
-    assert len(result) == len(clean) + 2
+    assert len(result) == len(clean) + 1
     assert all((row.n_chars, row.n_tokens) == (len(row.decoded), len(row.token_ids)) for row in result)
     assert_extras_untouched(result)
 

@@ -15,6 +15,8 @@ from offerscore.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, documents, prose, with_odd_ids
 
 PIECES = ["the", " cat", "'ll", "'", " ", "\n", " ", "é", "🙂", "12", "<|endoftext|>", "<|", "x" * 45, " " * 45]
+# A tokenizer, and the characters of a chunk and of an overlap.
+SETUPS = [(COUNTING_TOKENIZER, 30, 3), (COUNTING_TOKENIZER, 90, 60), ("word_bpe_49k.json", 70, 50)]
 
 
 @cache
@@ -39,7 +41,7 @@ def test_odd_rows_get_the_count_of_their_whole_text(spark):
     assert_extras_untouched(found)
 
 
-@pytest.mark.parametrize("setup", [(COUNTING_TOKENIZER, 30, 3), (COUNTING_TOKENIZER, 90, 60), ("word_bpe_49k.json", 70, 50)])
+@pytest.mark.parametrize("setup", SETUPS)
 @settings(deadline=None, derandomize=True, max_examples=150)
 @given(st.lists(st.sampled_from(PIECES), min_size=8, max_size=120).map("".join))
 def test_seams_may_fall_anywhere(setup, text):
@@ -49,7 +51,12 @@ def test_seams_may_fall_anywhere(setup, text):
 def test_overlap_widens_only_around_a_long_word(monkeypatch):
     counting, sizes = counter(COUNTING_TOKENIZER, 500, 80), []
     encode = counting._encode
-    monkeypatch.setattr(counting, "_encode", lambda text, start, end: sizes.append(end - start) or encode(text, start, end))
+
+    def measured(text, start, end):
+        sizes.append(end - start)
+        return encode(text, start, end)
+
+    monkeypatch.setattr(counting, "_encode", measured)
     text = f"{prose(1, 3000)} {'long' * 500} {prose(2, 3000)}"
     assert counting.count_spliced(text) == whole_count(COUNTING_TOKENIZER, text)
     assert sizes[1] == sizes[-1] == 580 and 2000 < max(sizes) < 5000

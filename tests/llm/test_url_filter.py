@@ -43,7 +43,8 @@ def labelled_urls(seed, count):
         host = f"{draw.getrandbits(48):x}" if sign == 0 else draw.choice(["news", "library", "my-garden"])
         query = "&".join(f"k{number}=v" for number in range(draw.randint(5, 9) if sign == 1 else draw.randint(0, 2)))
         suffix = "bad" if sign == 2 else draw.choice(["org", "com"])
-        rows.append((f"https://{host}.example.{suffix}/{'part/' * draw.randrange(3)}{draw.randrange(999)}?{query}", sign < 3))
+        path = "part/" * draw.randrange(3) + str(draw.randrange(999))
+        rows.append((f"https://{host}.example.{suffix}/{path}?{query}", sign < 3))
     return rows
 
 
