@@ -40,12 +40,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, b
     stored = spark.read.parquet(folder)
     schema = StructType.fromDDL(TABLE_SCHEMAS[table])
     rows = require_columns(normalize_names(stored), schema.names)
-    if len(stored.inputFiles()) < batches or stored.schema != schema:
+    if _file_count(stored) < batches or stored.schema != schema:
         folder = new_folder(spark, f"{table}-replay")
         rows_per_file = max(1, math.ceil(rows.count() / batches))
         rows.to(schema).sortWithinPartitions(arrival).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         stored = spark.read.schema(schema).parquet(folder)
-    return read_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
+    return read_folder(spark, folder, table, math.ceil(_file_count(stored) / batches))
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -62,3 +62,8 @@ def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> Stream
 def run_until_caught_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
     start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
+
+
+def _file_count(stored: DataFrame) -> int:
+    """Counted in the JVM, as ``inputFiles`` would copy every name into Python."""
+    return len(stored._jdf.inputFiles())

@@ -100,7 +100,8 @@ def past_offers(spark):
         {"response_id": customer, "customer_id": customer, "responded_at": when, "deposit_amount": Decimal(amount)}
         for customer, when, amount in answers
     ]
-    return table(spark, "response_events", events * 2), table(spark, "customer_id long, run_date date, score long", scores)
+    schema = "customer_id bigint, run_date date, score bigint"
+    return table(spark, "response_events", events * 2), table(spark, schema, scores)
 
 
 def test_value_of_every_cutoff_worked_out_by_hand(past_offers):
@@ -115,7 +116,7 @@ def test_delay_of_every_day_worked_out_by_hand(past_offers):
     curve = by_key(response_delays(*past_offers, date(2026, 7, 1)), "score_band", "days_since_offer")
     assert sorted(curve) == [(band, day) for band in (3, 8) for day in range(30)]
     # The offer of 28 June is watched for three days. Then one of the two that are still open is answered.
-    expected = {0: (4, 0, 0), 1: (4, 1, 1 / 4), 2: (3, 0, 1 / 4), 3: (2, 0, 1 / 4), 10: (2, 1, 5 / 8), 29: (1, 0, 5 / 8)}
+    expected = {0: (4, 0, 0), 1: (4, 1, 0.25), 2: (3, 0, 0.25), 3: (2, 0, 0.25), 10: (2, 1, 0.625), 29: (1, 0, 0.625)}
     assert {day: curve[8, day][2:] for day in expected} == expected
     assert {curve[3, day][2:] for day in range(30)} == {(1, 0, 0)}
 
