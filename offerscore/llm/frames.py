@@ -82,9 +82,12 @@ def with_outputs(rows: DataFrame, value: Column, outputs: Outputs) -> DataFrame:
 
 
 def with_lookup(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add, as the struct ``name``, the row of a stored table whose first column equals ``key``, or null."""
+    """Add, as the struct ``name``, the row of a stored table whose first column equals ``key``, or null.
+
+    The table grows with the corpus, so it is never broadcast. A hash join at least spares the texts a sort.
+    """
     found = f"{unused_name(rows)}{name}"
-    packed = table.select(F.struct(*table.columns).alias(found))
+    packed = table.select(F.struct(*table.columns).alias(found)).hint("shuffle_hash")
     joined = rows.join(packed, key == F.col(found)[table.columns[0]], "left")
     return joined.withColumn(name, F.col(found)).drop(found)
 
