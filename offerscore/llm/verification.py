@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.llm import hyperminhash
@@ -26,6 +26,7 @@ BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 2_000_000
 
 _TILE = ["group", "probe_block", "member_block"]
+_SIDES = ("probe", "member")
 _LINKS_PER_BATCH = 10_000
 
 
@@ -52,7 +53,7 @@ def verified_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, stor
     blocks = store(_block_counts(groups))
     crowded = blocks.where("probe_blocks > 1").select("group")
     if not crowded.isEmpty():
-        hopeless = _hopeless(groups.join(crowded, "group").join(sets, "text_no"), threshold)
+        hopeless = _hopeless(groups.join(crowded, "group"), sets, float(threshold), store)
         groups = store(groups.join(hopeless, ["group", "text_no"], "left_anti"))
         blocks = store(_block_counts(groups))
 
@@ -100,38 +101,39 @@ def _block_counts(groups: DataFrame) -> DataFrame:
     return counts.where("member_blocks > 1")
 
 
-def _hopeless(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _hopeless(members: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
     """The texts with so many shingles of their own that nothing in their group can reach the threshold.
 
-    Texts that meet only through shared boilerplate thus leave in one pass, however many they are.
+    The shingles that a text shares with anyone bound the size of a partner from above, and the threshold and the
+    group's smallest text bound it from below. Texts that meet only through boilerplate, and copies that were edited
+    too much, thus leave in one pass, however many they are.
     """
-    shingles = members.select("group", "text_no", "n_shingles", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("group", "shingle").agg(
-        F.count("*").alias("holders"), F.min("text_no").alias("text_no"), F.min("n_shingles").alias("n_shingles")
-    )
-    own = holders.where("holders = 1").groupBy("group", "text_no", "n_shingles").count()
+    text = ["group", "text_no"]
+    shingles = members.join(sets, "text_no").select(*text, F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("group", "shingle").agg(F.count("*").alias("holders"), F.min("text_no").alias("text_no"))
+    counted = members.join(holders.where("holders = 1").groupBy(*text).count(), text, "left")
+    size = F.col("n_shingles")
     # The half keeps rounding from ruling out a text that lies exactly on the threshold.
-    return own.where(F.col("count") - 0.5 > F.col("n_shingles") * float(1 - threshold)).select("group", "text_no")
+    largest_partner = (size - F.zeroifnull("count")) * (1 + 1 / threshold) - size + 0.5
+    bounded = store(counted.select(*text, size, largest_partner.alias("largest_partner")))
+    may_link = F.col("largest_partner") >= threshold * size
+    smallest = store(bounded.groupBy("group").agg(F.min(F.when(may_link, size)).alias("smallest")))
+    return bounded.join(smallest, "group").where(~may_link | F.expr("largest_partner < smallest")).select(*text)
 
 
 def _place(groups: DataFrame) -> DataFrame:
     """One row for each tile of a text: its member block with every probe block, and for a probe the reverse too."""
-    own_probe, own_member = (F.pmod(F.hash("text_no"), F.col(count)) for count in ("probe_blocks", "member_blocks"))
-
-    def tile(probe_block: Column, member_block: Column) -> Column:
-        return F.struct(probe_block.alias("probe_block"), member_block.alias("member_block"))
-
-    as_member = F.transform(F.sequence(F.lit(0), F.col("probe_blocks") - 1), lambda block: tile(block, own_member))
-    other_members = F.array_remove(F.sequence(F.lit(0), F.col("member_blocks") - 1), own_member)
-    as_probe = F.transform(other_members, lambda block: tile(own_probe, block))
-    tiles = F.when(F.col("is_probe"), F.concat(as_member, as_probe)).otherwise(as_member)
-    return groups.select("*", F.inline(tiles)).select(
-        *_TILE,
-        "text_no",
-        "component",
-        "is_probe",
-        (F.col("is_probe") & (F.col("probe_block") == own_probe)).alias("probes"),
-        (F.col("member_block") == own_member).alias("answers"),
+    dealt = groups.withColumns({f"own_{side}": F.pmod(F.hash("text_no"), f"{side}_blocks") for side in _SIDES})
+    probe_blocks = F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1))
+    as_member = dealt.select("*", probe_blocks.alias("probe_block"), F.col("own_member").alias("member_block"))
+
+    divided = dealt.where("member_blocks > 1")
+    member_blocks = divided.select("group", F.col("own_member").alias("member_block")).distinct()
+    visiting = divided.where("is_probe").join(member_blocks, "group").where("member_block != own_member")
+    return as_member.unionByName(visiting.withColumn("probe_block", F.col("own_probe"))).selectExpr(
+        *(*_TILE, "text_no", "component", "is_probe"),
+        "is_probe AND probe_block = own_probe AS probes",
+        "member_block = own_member AS answers",
     )
 
 

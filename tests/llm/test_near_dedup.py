@@ -65,6 +65,16 @@ def test_one_document_of_a_large_family_stays_with_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, *range(2, 1500, 3)]
 
 
+def test_texts_that_are_alike_but_not_enough_leave_before_they_are_compared(spark, monkeypatch):
+    placed, place = [], verification._place
+    monkeypatch.setattr(verification, "_place", lambda groups: placed.append(place(groups).count()) or place(groups))
+    template = prose("template", 104)
+    rows = [(n, " ".join([template, *(f"own{n}x{word}" for word in range(16))])) for n in range(2000)]
+    assert near_duplicate_groups(documents(spark, rows)).where("NOT kept").isEmpty()
+    # Searching the whole crowd in tiles would place each text 31 times.
+    assert placed[0] < 10 * len(rows) and placed[1] < len(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
