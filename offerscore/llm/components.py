@@ -15,15 +15,15 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = store(ends.where("node != root").distinct())
-    while True:
+    while not _only_stars(edges):
         lowest = store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
-        handed = edges.join(lowest, "node").selectExpr(
-            "if(root = lowest, node, root) AS node", "lowest AS root", "root != lowest AS moved"
-        )
-        jumped = handed.join(lowest.toDF("root", "above"), "root", "left").selectExpr(
-            "node", "coalesce(above, root) AS root", "moved OR above IS NOT NULL AS moved"
-        )
-        stepped = store(jumped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
-        edges = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
-            return edges
+        handed = edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+        jumped = handed.join(lowest.toDF("root", "above"), "root", "left")
+        edges = store(jumped.select("node", F.coalesce("above", "root").alias("root")).distinct())
+    return edges
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points somewhere has no other link."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
+    return ends.groupBy("id").agg((F.max("points") & (F.count("*") > 1)).alias("tangled")).where("tangled").isEmpty()
