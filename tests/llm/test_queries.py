@@ -30,6 +30,7 @@ def tables(samples):
         "documents": [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate(ODD_TEXTS)],
         "pages": [{"page_id": 10**6 + number, "html": html} for number, html in enumerate(htmls)],
     }
+    added["pages"][-1]["url"] = "https://www.example.com/en/start"
     for name, rows in added.items():
         found[name] = pa.concat_tables([found[name], pa.Table.from_pylist(rows, found[name].schema)])
     return found

@@ -3,9 +3,13 @@
 import gzip
 import hashlib
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from offerscore.llm import warc_writer
 from offerscore.llm.warc_reader import archived_pages, read_archives
 from offerscore.llm.warc_writer import write_archives
 from offerscore.sources.tables import local_table
@@ -73,6 +77,22 @@ def test_a_truncated_file_fails_by_offset_or_is_salvaged(spark, tmp_path):
     assert [row.payload for row in read_archives(spark, str(tmp_path), salvage=True).collect()] == [b"whole"]
 
 
+def test_attempts_of_a_task_that_die_or_run_twice_leave_each_record_once(spark, tmp_path, monkeypatch):
+    def attempt(dies):
+        yield pa.record_batch({"record": [record(b"first")]})
+        if dies:
+            raise ConnectionError
+        yield pa.record_batch({"record": [record(b"second")]})
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 3))
+        with pytest.raises(ConnectionError):
+            list(warc_writer._write_file(attempt(dies=True), tmp_path.as_uri(), compress=True))
+        for _ in range(2):
+            list(warc_writer._write_file(attempt(dies=False), tmp_path.as_uri(), compress=True))
+    assert [row.payload for row in read_archives(spark, str(tmp_path)).collect()] == [b"first", b"second"]
+
+
 def test_empty_table_and_a_folder_that_is_taken(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).collect() == []
     assert read_archives(spark, str(tmp_path)).collect() == []
