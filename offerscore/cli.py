@@ -20,6 +20,7 @@ from offerscore.plans.daily_run import run_all_stages
 from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
 from offerscore.plans.preprocess import preprocess
+from offerscore.plans.release import MAX_MISSING_SHARE, publish_if_sound
 from offerscore.schema import TARGET
 from offerscore.session import build_session
 from offerscore.sources.dated_store import DEFAULT_FILES, KEEP_PARTITIONS
@@ -64,6 +65,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     backfill(spark, options.root, _scoring(spark, options), options.first, options.last)
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    layout, day = Layout(spark, options.root), options.run_date
+    outcome = publish_if_sound(layout, layout.raw.read(day), day, _scoring(spark, options), options.max_missing_share)
+    if outcome.failed_inputs:
+        log.warning("Withheld the run of %s; too often missing: %s", day, ", ".join(outcome.failed_inputs))
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     customers = customer_keyed_table(spark, options.table)
     if not customers.exists():
@@ -156,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("--first", type=date.fromisoformat, help="earliest run date (default: all)")
     past.add_argument("--last", type=date.fromisoformat, help="latest run date (default: all)")
 
+    publish = job("publish", _publish, "release a snapshot's scores if they pass checks", _date, _root, _model_options)
+    publish.add_argument("--max-missing-share", type=float, default=MAX_MISSING_SHARE, help="default: %(default)s")
+
     merge = job("merge", _merge, "merge a change feed into the table of current customers", _feed)
     merge.add_argument("--table", required=True, help="folder of the table to maintain")
     merge.add_argument("--records", required=True, help="Parquet path or catalog table that a new table starts from")

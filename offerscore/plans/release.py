@@ -22,6 +22,8 @@ from offerscore.sources.dated_store import KEEP_PARTITIONS, as_run_date
 from offerscore.sources.files import read_json, write_json
 from offerscore.sources.metrics_json import read_metrics, write_metrics
 
+MAX_MISSING_SHARE = 0.2
+
 
 class Release(NamedTuple):
     """What consumers read."""
@@ -39,7 +41,7 @@ class Outcome(NamedTuple):
 
 
 def publish_if_sound(
-    layout: Layout, raw: DataFrame, run_date: date | str, scoring: Scoring, max_missing_share: float = 0.2
+    layout: Layout, raw: DataFrame, run_date: date | str, scoring: Scoring, max_missing_share: float = MAX_MISSING_SHARE
 ) -> Outcome:
     """Score the raw rows of a date, and make them the release unless an input is null or NaN too often.
 

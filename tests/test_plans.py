@@ -156,7 +156,8 @@ def test_backfill_replaces_a_date_that_became_empty(spark, source, tmp_path):
 
 
 def test_only_a_checked_and_evaluated_run_replaces_the_release(spark, source, tmp_path):
-    layout, sound = Layout(spark, str(tmp_path)), source.withColumn("campaign_date", F.lit(DAY)).fillna(1, list(NUMERIC))
+    layout = Layout(spark, str(tmp_path))
+    sound = source.withColumn("campaign_date", F.lit(DAY)).fillna(1, list(NUMERIC))
 
     def publish(day, **changes):
         return publish_if_sound(layout, sound.withColumns({k: F.expr(v) for k, v in changes.items()}), day, SCORING)
@@ -239,6 +240,10 @@ def test_command_line_keeps_stored_runs_up_to_date(spark, source, tmp_path, comm
     command_line(f"label --root {layout.root} --responses {tmp_path}/responses --as-of 2026-12-01 --model-version two")
     assert dict(layout.scores("two").read(DAY).groupBy("campaign_response").count().collect()) == {0: 38, 1: 1}
     assert read_metrics(spark, layout.metrics_path("two", DAY))["evaluation_rows"] == 39
+    save_model(spark, f"{tmp_path}/models", TWO_TREES)
+    model = f"--models {tmp_path}/models --model-version two"
+    command_line(f"publish --run-date {DAY} --root {layout.root} {model} --max-missing-share 1")
+    assert current_release(layout).metrics["row_count"] == 39
     with pytest.raises(FileNotFoundError, match="no stored run"):
         command_line(f"erase --root {tmp_path}/mistyped --feed {tmp_path}/feed")
 
