@@ -2,15 +2,16 @@
 
 The parts of a pre-token form a linked list, and the pairs that could merge wait in a queue with one bucket per
 merge rank. No step scans the pre-token, so a megabyte without a space costs about as much per byte as a word.
+Short pre-tokens go through the queue many at a time, which spreads the cost of visiting a bucket.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from heapq import heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +27,10 @@ from offerscore.llm.segments import Memo, distinct_segments
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Ranks = Mapping[bytes, int]
+# Enough pre-tokens to share the visits to a bucket, and few enough for their lists to stay in the cache.
+PIECES_PER_RUN = 1024
 
-_BITS = tuple(1 << place for place in range(256))
+Ranks = Mapping[bytes, int]
 
 
 def read_ranks(path: str) -> Ranks:
@@ -79,35 +81,44 @@ class RankQueue:
         self.buckets: list[list[int]] = [[] for _ in range(ranks)]
         self.leaves = [0] * ((ranks >> 8) + 1)
         self.summary = 0
+        self.serving = -1
 
     def push(self, rank: int, position: int) -> None:
         """Let a position wait under a rank."""
-        heappush(self.buckets[rank], position)
-        self.leaves[rank >> 8] |= _BITS[rank & 255]
+        bucket = self.buckets[rank]
+        if bucket:
+            heappush(bucket, position)
+        else:
+            self.open(rank, [position])
+
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Fill an empty bucket with ascending positions."""
+        self.buckets[rank] += positions
+        self.leaves[rank >> 8] |= 1 << (rank & 255)
         self.summary |= 1 << (rank >> 8)
+        if rank < self.serving:
+            self.serving = -1
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out (rank, position) pairs, lowest first, including those that are pushed meanwhile."""
-        buckets, leaves = self.buckets, self.leaves
-        while summary := self.summary:
-            leaf_bit = summary & -summary
-            leaf = leaf_bit.bit_length() - 1
-            bits = leaves[leaf]
-            rank_bit = bits & -bits
-            rank = (leaf << 8) + rank_bit.bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                leaves[leaf] = bits ^ rank_bit
-                if bits == rank_bit:
-                    self.summary = summary ^ leaf_bit
-            yield rank, position
+        while self.summary:
+            leaf = _first_set(self.summary)
+            self.serving = rank = leaf << 8 | _first_set(self.leaves[leaf])
+            bucket = self.buckets[rank]
+            while bucket and self.serving == rank:
+                yield rank, heappop(bucket)
+            if not bucket:
+                self.leaves[leaf] ^= 1 << (rank & 255)
+                if not self.leaves[leaf]:
+                    self.summary ^= 1 << leaf
 
 
 class Encoder:
-    """Encodes the batches of one task."""
+    """Encodes the batches of one task. Token ids are held as packed 32-bit integers."""
 
     def __init__(self, ranks: Ranks) -> None:
         self.ranks = ranks
+        self.known = Memo()
 
     @cached_property
     def _splitter(self) -> Split:
@@ -119,55 +130,75 @@ class Encoder:
         return RankQueue(max(self.ranks.values()) + 1)
 
     @cached_property
-    def _packed_ids(self) -> Memo:
-        return Memo(self._encode_segment)
+    def _short_ranks(self) -> list[np.ndarray]:
+        """The ranks of all single bytes and of all pairs of bytes, by their value; -1 where there is no token."""
+        return [np.array([self.ranks.get(code.to_bytes(n, "big"), -1) for code in range(256**n)]) for n in (1, 2)]
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        segments, uses = distinct_segments(texts)
-        packed = pa.array(list(map(self._packed_ids.__getitem__, segments)), pa.large_binary())
-        ids = Ragged.from_bytes(packed.take(uses.values))
+        known, (segments, uses) = self.known, distinct_segments(texts)
+        known.make_room()
+        splits = {segment: self._split(segment) for segment in known.missing(segments)}
+        pieces = known.missing(chain.from_iterable(splits.values()))
+        for first in range(0, len(pieces), PIECES_PER_RUN):
+            run = pieces[first : first + PIECES_PER_RUN]
+            known.learn(run, self._encode_pieces(list(map(str.encode, run))))
+        compounds = known.missing(splits)
+        known.learn(compounds, (b"".join(map(known.get, splits[segment])) for segment in compounds))
+
+        ids = Ragged.from_bytes(pa.array(list(map(known.get, segments)), pa.large_binary()).take(uses.values))
         return Ragged(ids.values.view(np.int32), ids.offsets[uses.offsets] // 4).to_lists()
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The token ids of one pre-token.
-
-        A part is known by its first position, and ``ends`` links it to the next part. ``waiting`` holds the rank
-        under which a part may merge with the next; a queue entry that disagrees with it is stale.
+    def _split(self, segment: str) -> Sequence[str]:
+        if segment[0] == " " and segment[1:].isalpha():
+            return (segment,)
+        return [piece for piece, _ in self._splitter.pre_tokenize_str(segment)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each pre-token. One that is itself a token is that token, however it would merge."""
+        data, offsets = Ragged.from_bytes(pa.array(pieces, pa.large_binary()))
+        of_bytes, of_pairs = self._short_ranks
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[offsets] = True
+        waiting = np.where(is_border[1:], -1, of_pairs[data.astype(np.intp) << 8 | np.roll(data, -1)])
+        by_rank = np.argsort(waiting, kind="stable")
+        ranks, firsts = np.unique(waiting[by_rank], return_index=True)
+        positions, firsts = by_rank.tolist(), firsts.tolist()
+        for rank, first, end in zip(ranks.tolist(), firsts, [*firsts[1:], len(data)]):
+            if rank >= 0:
+                self._queue.open(rank, positions[first:end])
+
+        ids = np.array(self._merge(data.tobytes(), is_border.tolist(), of_bytes[data].tolist(), waiting.tolist()), "i4")
+        merged = Ragged(ids, offsets).where(ids >= 0).to_binary().to_numpy(zero_copy_only=False)
+        whole = map(self.ranks.get, pieces)
+        return [own if rank is None else np.int32(rank).tobytes() for own, rank in zip(merged, whole)]
+
+    def _merge(self, data: bytes, is_border: list[bool], ids: list[int], waiting: list[int]) -> list[int]:
+        """Work off the queue, and return the id of the part that starts at each position, or -1.
+
+        ``ends`` links a part to the next one and ``previous`` to the one before. ``waiting`` holds the rank under
+        which a part may merge with the next; a queue entry that disagrees with it is stale.
         """
-        rank_of, push, size = self.ranks.get, self._queue.push, len(piece)
-        if piece in self.ranks:
-            return [rank_of(piece)]
-        ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        waiting = [None] * size
-        for start in range(size - 1):
-            waiting[start] = rank = rank_of(piece[start : start + 2])
-            if rank is not None:
-                push(rank, start)
-
+        rank_of, push = self.ranks.get, self._queue.push
+        ends, previous = list(range(1, len(data) + 1)), list(range(-1, len(data)))
         for rank, start in self._queue.drain():
             if waiting[start] != rank:
                 continue
             absorbed = ends[start]
             ends[start] = end = ends[absorbed]
-            previous[end], waiting[absorbed] = start, None
-            waiting[start] = onward = rank_of(piece[start : ends[end]]) if end < size else None
-            if onward is not None:
-                push(onward, start)
-            if start:
+            previous[end], ids[start] = start, rank
+            waiting[start] = waiting[absorbed] = ids[absorbed] = -1
+            if not is_border[end]:
+                waiting[start] = onward = rank_of(data[start : ends[end]], -1)
+                if onward >= 0:
+                    push(onward, start)
+            if not is_border[start]:
                 before = previous[start]
-                waiting[before] = backward = rank_of(piece[before:end])
-                if backward is not None:
+                waiting[before] = backward = rank_of(data[before:end], -1)
+                if backward >= 0:
                     push(backward, before)
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : ends[start]]))
-            start = ends[start]
         return ids
 
-    def _encode_segment(self, segment: str) -> bytes:
-        pieces = self._splitter.pre_tokenize_str(segment)
-        if len(pieces) == 1:
-            return array("i", self.merge(segment.encode())).tobytes()
-        return b"".join([self._packed_ids[piece] for piece, _ in pieces])
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1

@@ -1,32 +1,38 @@
 """Lets a byte-level tokenizer work on each distinct word of a task only once."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 
 from offerscore.llm.ragged import Ragged
 
-# A full memo takes about 150 MB.
-MEMO_ENTRIES = 800_000
-MEMO_KEY_CHARS = 64
+MEMO_BYTES = 160 * 2**20
+# Roughly what an entry takes beyond its characters, and what a character takes along with its tokens.
+_ENTRY_BYTES, _CHAR_BYTES = 130, 5
 
 
 class Memo(dict):
-    """The results of a function of short strings. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], object]) -> None:
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str) -> object:
-        value = self.compute(key)
-        if len(key) <= MEMO_KEY_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+    """What a task has worked out for the strings that it has seen. It starts afresh when it is full."""
+
+    used_bytes = 0
+
+    def make_room(self) -> None:
+        """Call this between batches."""
+        if self.used_bytes > MEMO_BYTES:
+            self.clear()
+            self.used_bytes = 0
+
+    def missing(self, keys: Iterable[str]) -> list[str]:
+        """The distinct keys that are not known yet."""
+        return list(dict.fromkeys(filterfalse(self.__contains__, keys)))
+
+    def learn(self, keys: Sequence[str], values: Iterable) -> None:
+        """Add a value for each of the keys."""
+        self.update(zip(keys, values, strict=True))
+        self.used_bytes += _ENTRY_BYTES * len(keys) + _CHAR_BYTES * sum(map(len, keys))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

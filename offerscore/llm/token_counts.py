@@ -7,7 +7,6 @@ pre-token at the same offset, clear of their edges, the following chunk is right
 """
 
 import json
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -59,6 +58,7 @@ class TokenCounter:
         parts = json.loads(definition)
         self.margin = LOOKAHEAD_CHARS + max((len(token["content"]) for token in parts["added_tokens"]), default=0)
         self.counts_by_segment = _splits_before_spaces(parts)
+        self.known = Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -67,10 +67,6 @@ class TokenCounter:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _count_segment(self) -> Callable[[str], int]:
-        return Memo(self._count_whole).__getitem__
-
     def count_batch(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         is_long = pc.greater(pc.utf8_length(texts), self.chunk_chars)
@@ -111,7 +107,10 @@ class TokenCounter:
         if not self.counts_by_segment:
             return np.fromiter(map(self._count_whole, texts.to_pylist()), np.int64)
         segments, uses = distinct_segments(texts)
-        return Ragged(np.fromiter(map(self._count_segment, segments), np.int64)[uses.values], uses.offsets).sums()
+        self.known.make_room()
+        new = self.known.missing(segments)
+        self.known.learn(new, map(self._count_whole, new))
+        return Ragged(np.fromiter(map(self.known.get, segments), np.int64)[uses.values], uses.offsets).sums()
 
     def _count_whole(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
