@@ -1,8 +1,8 @@
 """From raw documents to token ids: keep the good ones, remove repetition and benchmark leaks, and encode the rest.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that also holds ``labels`` and
-``benchmark``. All but the last return the columns that they were given. Every stage accepts null ids and texts,
-repeated rows, extra columns and an empty table; its operator's docstring says with what result.
+``benchmark``. All but the last return the columns that they were given, whatever their names. Texts are
+processed whole, however long, and an empty table gives an empty table.
 
 From a shell: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
@@ -27,13 +27,19 @@ from offerscore.sources.tables import read_table, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the compression classifier accepts. Null and empty texts go."""
+    """Keep the documents that the compression classifier accepts.
+
+    Null and empty texts go. Each row is judged by its text alone, be its id null or repeated.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return keep_good(docs, train_quality_model(docs, labels))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that came earlier and bring ``n_chars`` up to date. Documents that lose all lines go."""
+    """Cut the runs of lines that came earlier and bring ``n_chars`` up to date. Documents that lose all lines go.
+
+    Null and empty texts stay. Null ids count as the latest, and rows equal in id and text are cut alike.
+    """
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -41,17 +47,23 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies, and one of any rows that are equal in id and text.
+
+    Null ids and null or empty texts belong to no group and stay. The texts of one id stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Each row is judged by its text; null and empty ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, which decode to it exactly, and add their number as ``n_tokens``."""
+    """Replace ``text`` by ``token_ids``, which decode to it exactly, and add their number as ``n_tokens``.
+
+    Every row stays, and a null or empty text has no tokens.
+    """
     encoded = bpe.encode(use_all_cores(docs), bpe.read_ranks(tokenizer_file(RANK_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 

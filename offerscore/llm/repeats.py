@@ -62,7 +62,7 @@ def find_repeats(sequences: DataFrame, units: Units, winnowing: Winnowing, keep_
 
     seeds = texts.select("doc", F.inline("anchors"))
     shared = store(seeds.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor"))
-    wanted = seeds.join(shared, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("wanted"))
+    wanted = store(seeds.join(shared, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("wanted")))
 
     def contexts_of(content: pa.Array, anchors: pa.Array) -> pa.Array:
         return winnowing.contexts(units(content), Ragged.from_lists(anchors).values)

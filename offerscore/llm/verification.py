@@ -49,10 +49,10 @@ def verified_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, stor
     ``groups`` has the columns ``group``, ``text_no``, ``n_shingles``, ``component`` and ``is_probe``; texts of one
     component count as connected. ``sets`` has the ``doc_id``, ``registers`` and ``shingles`` of each ``text_no``.
     """
-    groups = store(groups)
     blocks = store(_block_counts(groups))
     crowded = blocks.where("probe_blocks > 1").select("group")
     if not crowded.isEmpty():
+        groups = store(groups)
         hopeless = _hopeless(groups.join(crowded, "group"), sets, float(threshold), store)
         groups = store(groups.join(hopeless, ["group", "text_no"], "left_anti"))
         blocks = store(_block_counts(groups))
@@ -64,7 +64,7 @@ def verified_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, stor
             yield pa.record_batch(list(np.array(pairs, np.int64).T), names=["doc_id", "other_id"])
 
     limit_batches(groups.sparkSession)
-    placed = _place(groups.join(blocks, "group", "left").fillna(1, ["probe_blocks", "member_blocks"]))
+    placed = _place(store(groups.join(blocks, "group", "left").fillna(1, ["probe_blocks", "member_blocks"])))
     tiled = placed.join(sets, "text_no").repartition(*_TILE).sortWithinPartitions(*_TILE)
     return tiled.mapInArrow(link_tiles, "doc_id bigint, other_id bigint")
 
