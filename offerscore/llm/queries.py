@@ -14,7 +14,7 @@ from offerscore.llm.ragged import Ragged
 from offerscore.llm.segments import tokenizer_file
 from offerscore.llm.substring_dedup import remove_repeated_passages
 from offerscore.llm.token_counts import count_tokens
-from offerscore.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
+from offerscore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 from offerscore.llm.warc_reader import archived_pages, read_archives
 from offerscore.llm.warc_writer import write_archives
 from offerscore.operators.batches import use_all_cores
@@ -95,9 +95,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: by ``URL_RULES`` where one fits, else by a model trained on the URLs that they decide."""
+    """Each page's verdict: by ``URL_RULES`` where one fits, else by a model trained on the seed labels."""
     pages = read_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, train_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+    judged = judge_urls(pages, train_url_model(seed_labels(pages, URL_RULES)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

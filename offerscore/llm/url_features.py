@@ -39,11 +39,12 @@ def lexical_features(url: Column) -> dict[str, Column]:
 
 
 def suffixes(url: Column) -> dict[str, Column]:
-    """The endings whose share of blocked URLs a model learns: top-level domain, domain and file extension."""
+    """The endings whose share of blocked URLs a model learns: those of the host, and the file extension."""
     host = host_of(url)
     return {
         "top_level_domain": F.substring_index(host, ".", -1),
         "domain": F.substring_index(host, ".", -2),
+        "subdomain": F.substring_index(host, ".", -3),
         "extension": _ascii_lower(F.regexp_extract(path_of(url), r"\.(\w{1,8})\z", 1)),
     }
 

@@ -22,6 +22,8 @@ from offerscore.llm.url_features import host_of, lexical_features, path_of, suff
 PRIOR_URLS = 20
 # The trees learn from suffix statistics of the other folds only, or they would read a rare suffix's label back.
 FOLDS = 5
+# Words that commonly mark the hosts of gambling, adult, pharmacy and piracy spam.
+SEED_WORDS = ("betting", "casino", "poker", "adult", "porn", "xxx", "pills", "viagra", "torrent", "warez")
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,15 @@ class UrlModel(NamedTuple):
         return pa.array(self.trees.probabilities(rows))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The URLs that some rule fits, with its verdict as ``blocked``: labels for a model that extends the rules."""
-    verdict = _fitting_rule(text_or_empty("url"), rules)["verdict"]
-    return pages.select("url", (verdict == "block").alias("blocked")).where("blocked IS NOT NULL")
+def seed_labels(pages: DataFrame, rules: Sequence[Rule], words: Sequence[str] = SEED_WORDS) -> DataFrame:
+    """Each ``url`` with a rough ``blocked`` label, for a crawl that nobody has labelled by hand.
+
+    A fitting rule gives its verdict. Other URLs count as blocked if a word of their host is among ``words``, and
+    are otherwise presumed fine; without such examples, a model would block whatever the rules do not know.
+    """
+    url = text_or_empty("url")
+    is_suspect = F.arrays_overlap(F.split(host_of(url), "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return pages.select("url", F.coalesce(_fitting_rule(url, rules)["verdict"] == "block", is_suspect).alias("blocked"))
 
 
 def train_url_model(labelled: DataFrame, *, max_urls: int = 100_000, trees: int = 40, depth: int = 4) -> UrlModel:

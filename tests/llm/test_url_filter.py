@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerscore.llm.boosted_trees import fit_boosted_trees
 from offerscore.llm.queries import URL_RULES
 from offerscore.llm.url_features import lexical_features
-from offerscore.llm.url_filter import Rule, judge_urls, label_by_rules, train_url_model
+from offerscore.llm.url_filter import Rule, judge_urls, seed_labels, train_url_model
 from offerscore.sources.tables import local_table
 from tests.llm.support import assert_extras_untouched, with_clashes
 
@@ -60,9 +60,12 @@ def test_longest_rule_decides_and_an_untrained_model_allows_the_rest(spark):
     assert judge_urls(pages.limit(0), untrained).collect() == []
 
 
-def test_block_wins_a_tie_and_rules_label_only_what_they_fit(spark):
-    pages = local_table(spark, [("http://a.org/x",), ("http://a.net/x",)], "url string")
-    assert label_by_rules(pages, [Rule("allow", "org"), Rule("block", "org")]).collect() == [("http://a.org/x", True)]
+def test_seed_labels_follow_the_rules_then_the_words_of_the_host_and_block_wins_a_tie(spark):
+    rules = [Rule("allow", "org"), Rule("block", "org"), Rule("allow", "com")]
+    blocked = {"http://a.org/x", "http://best-casino7.net/"}
+    allowed = {"http://casino.com/", "http://casinos.net/", "http://a.net/casino", None}
+    pages = local_table(spark, [(url,) for url in blocked | allowed], "url string")
+    assert dict(seed_labels(pages, rules).collect()) == {url: url in blocked for url in blocked | allowed}
     with pytest.raises(ValueError, match="allow or block"):
         Rule("deny", "org")
 
