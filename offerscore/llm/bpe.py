@@ -8,6 +8,7 @@ Short pre-tokens go through the queue many at a time, which spreads the cost of
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from heapq import heappop, heappush
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from offerscore.llm.frames import batch_function, text_or_empty
+from offerscore.llm.frames import batch_function, text_or_empty, with_outputs
 from offerscore.llm.ragged import Ragged
 from offerscore.llm.segments import Memo, distinct_segments
 
@@ -32,6 +33,8 @@ PIECES_PER_RUN = 1024
 
 Ranks = Mapping[bytes, int]
 
+_AUDIT = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+
 
 def read_ranks(path: str) -> Ranks:
     """The tokens of a rank file, whose lines hold a token in base64 and its rank. Executors need no copy of it."""
@@ -45,8 +48,6 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     The lowest-ranked pair merges first, and the leftmost of equal pairs. A null or empty text has no tokens.
     Each row is encoded on its own, so null ids, repeated rows and empty tables need no care.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
     token_ids = batch_function(docs.sparkSession, Encoder(ranks).encode_batch, "array<int>")
     return docs.withColumn("token_ids", token_ids(text_or_empty()))
 
@@ -56,18 +57,27 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     A null or empty list gives no bytes. An id that is null or not in the vocabulary fails the job.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
+    decoded = batch_function(encoded.sparkSession, Decoder(ranks).decode_batch, "binary")
+    return encoded.withColumn("decoded", decoded("token_ids"))
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        ids = Ragged.from_lists(lists)
-        pieces = tokens.take(ids.values)
-        if pieces.null_count:
-            raise ValueError("A token id is not in the vocabulary")
-        joined = Ragged.from_bytes(pieces)
-        return Ragged(joined.values, joined.offsets[ids.offsets]).to_binary()
 
-    return encoded.withColumn("decoded", batch_function(encoded.sparkSession, decode_batch, "binary")("token_ids"))
+def audit_round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """``encode`` and then ``decode``, but add only ``n_tokens`` and the SHA-256 of the ids and of the decoded bytes.
+
+    The ids are hashed as little-endian 32-bit integers. Neither they nor the bytes leave the Python worker, which
+    saves moving about seven times the size of the text between processes.
+    """
+    encoder, decoder = Encoder(ranks), Decoder(ranks)
+
+    def audit_batch(texts: pa.Array) -> pa.Array:
+        token_ids = encoder.encode_batch(texts)
+        ids = Ragged.from_lists(token_ids)
+        outputs = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary(), decoder.decode_batch(token_ids)
+        digests = ([hashlib.sha256(value).hexdigest() for value in output.to_pylist()] for output in outputs)
+        return pa.StructArray.from_arrays([ids.sizes, *digests], names=list(_AUDIT))
+
+    audit = batch_function(docs.sparkSession, audit_batch, ", ".join(map(" ".join, _AUDIT.items())))
+    return with_outputs(docs, audit(text_or_empty()), lambda found: {name: found[name] for name in _AUDIT})
 
 
 class RankQueue:
@@ -117,6 +127,8 @@ class Encoder:
     """Encodes the batches of one task. Token ids are held as packed 32-bit integers."""
 
     def __init__(self, ranks: Ranks) -> None:
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
         self.known = Memo()
 
@@ -200,5 +212,22 @@ class Encoder:
         return ids
 
 
+class Decoder:
+    """Decodes batches by gathering the bytes of their tokens."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of token ids."""
+        ids = Ragged.from_lists(lists)
+        pieces = self.tokens.take(ids.values)
+        if pieces.null_count:
+            raise ValueError("A token id is not in the vocabulary")
+        joined = Ragged.from_bytes(pieces)
+        return Ragged(joined.values, joined.offsets[ids.offsets]).to_binary()
+
+
 def _first_set(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

@@ -1,16 +1,14 @@
 """Ready-made corpus reports over the ``documents``, ``labels``, ``benchmark`` and ``pages`` of a data folder."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.llm import bpe
 from offerscore.llm.decontamination import find_leaks
-from offerscore.llm.frames import batch_function, text_or_empty
+from offerscore.llm.frames import text_or_empty
 from offerscore.llm.line_dedup import remove_repeated_lines
 from offerscore.llm.near_dedup import near_duplicate_groups
 from offerscore.llm.quality import GOOD_SCORE, is_held_out, score_quality, train_quality_model
-from offerscore.llm.ragged import Ragged
 from offerscore.llm.segments import tokenizer_file
 from offerscore.llm.substring_dedup import remove_repeated_passages
 from offerscore.llm.token_counts import count_tokens
@@ -37,12 +35,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(tokenizer_file(RANK_FILE))
     docs = use_all_cores(read_table(spark, data_dir, "documents"))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(batch_function(spark, _little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.audit_round_trip(docs, ranks).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +103,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _little_endian(token_ids: pa.Array) -> pa.Array:
-    ids = Ragged.from_lists(token_ids)
-    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
-
-
 def _single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x09-\x0D]\s*|\x20\s+", " "))

@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerscore.llm.bpe import SPLIT_PATTERN, Encoder, RankQueue, decode, encode, read_ranks
+from offerscore.llm.bpe import SPLIT_PATTERN, Encoder, RankQueue, audit_round_trip, decode, encode, read_ranks
 from offerscore.llm.queries import RANK_FILE
 from offerscore.llm.segments import tokenizer_file
 from offerscore.sources.tables import local_table
@@ -84,5 +84,6 @@ def test_decoding_null_is_empty_and_an_unknown_id_fails(spark):
 def test_empty_table_and_plan_without_a_shuffle(spark, capsys):
     encoded = encode(spark.range(0).selectExpr("string(id) AS text"), BYTES)
     assert decode(encoded, BYTES).collect() == [] and "Exchange" not in physical_plan(encoded, capsys)
+    assert audit_round_trip(encoded, BYTES).collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
         encode(encoded, {b"a": 0})
