@@ -27,6 +27,7 @@ BLOCK_SHINGLES = 2_000_000
 
 _TILE = ["group", "probe_block", "member_block"]
 _SIDES = ("probe", "member")
+_HOLDERS = "group bigint, shingle bigint, holders bigint, text_no bigint"
 _LINKS_PER_BATCH = 10_000
 
 
@@ -109,8 +110,8 @@ def _hopeless(members: DataFrame, sets: DataFrame, threshold: float, store: Stor
     too much, thus leave in one pass, however many they are.
     """
     text = ["group", "text_no"]
-    shingles = members.join(sets, "text_no").select(*text, F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("group", "shingle").agg(F.count("*").alias("holders"), F.min("text_no").alias("text_no"))
+    held = members.join(sets, "text_no").select(*text, "shingles").mapInArrow(_count_holders, _HOLDERS)
+    holders = held.groupBy("group", "shingle").agg(F.sum("holders").alias("holders"), F.min("text_no").alias("text_no"))
     counted = members.join(holders.where("holders = 1").groupBy(*text).count(), text, "left")
     size = F.col("n_shingles")
     # The half keeps rounding from ruling out a text that lies exactly on the threshold.
@@ -121,6 +122,16 @@ def _hopeless(members: DataFrame, sets: DataFrame, threshold: float, store: Stor
     return bounded.join(smallest, "group").where(~may_link | F.expr("largest_partner < smallest")).select(*text)
 
 
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each group and shingle of a batch, how many texts hold it and one of them. What copies share is one row."""
+    for batch in batches:
+        sets = Ragged.from_lists(batch["shingles"])
+        owners = {name: np.repeat(batch[name].to_numpy(), sets.sizes) for name in ("group", "text_no")}
+        grouped = pa.table({**owners, "shingle": sets.values}).group_by(["group", "shingle"], use_threads=False)
+        counted = grouped.aggregate([("text_no", "count"), ("text_no", "min")])
+        yield from counted.rename_columns(["group", "shingle", "holders", "text_no"]).to_batches()
+
+
 def _place(groups: DataFrame) -> DataFrame:
     """One row for each tile of a text: its member block with every probe block, and for a probe the reverse too."""
     dealt = groups.withColumns({f"own_{side}": F.pmod(F.hash("text_no"), f"{side}_blocks") for side in _SIDES})
