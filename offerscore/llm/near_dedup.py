@@ -40,7 +40,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, threshold:
     with workspace(docs) as store:
         sketches = store(_sketches(rows, shingle_words))
         texts = store(_distinct_texts(sketches, hyperminhash.band_width(threshold)))
-        originals = texts.where("copies > 1").select("digest", F.col("doc_id").alias("other_id"))
+        originals = store(texts.where("copies > 1").select("digest", F.col("doc_id").alias("other_id")))
         copies = sketches.join(originals, "digest").where("doc_id != other_id").select("doc_id", "other_id")
 
         members = store(_bucket_members(texts, store))
