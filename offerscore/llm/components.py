@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerscore.llm.frames import Store
+from offerscore.llm.frames import Store, splittable
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = store(ends.where("node != root").distinct())
     while not _only_stars(edges):
-        lowest = store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+        lowest = splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
         handed = edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         jumped = handed.join(lowest.toDF("root", "above"), "root", "left")
         edges = store(jumped.select("node", F.coalesce("above", "root").alias("root")).distinct())

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerscore.session import default_settings, shuffles_sized_for
+from offerscore.session import MAX_PARTITIONS, default_settings, shuffles_sized_for
 from offerscore.sources.scratch import new_folder, working_folder
 from offerscore.sources.tables import write_table
 
@@ -43,8 +43,7 @@ def workspace(rows: DataFrame) -> Iterator[Store]:
     """For a job of several steps over the rows: a function that stores a table until the block ends.
 
     The tables lie in the shared checkpoint folder, so a lost executor costs at most part of one step. Joining
-    stored tables also leaves adaptive execution free to split a hot key, which it cannot do when one side
-    comes straight from an aggregate on that key.
+    stored tables also leaves adaptive execution free to split a hot key.
     """
     spark = rows.sparkSession
     with working_folder(spark, "corpus") as folder, shuffles_sized_for(rows), default_settings(spark, _DROP_SHUFFLES):
@@ -56,6 +55,15 @@ def store_result(table: DataFrame) -> DataFrame:
     return write_table(table, new_folder(table.sparkSession, "corpus-result"))
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate that rows with a hot key can be joined to without storing it first.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. Coalescing moves no row, but
+    makes Spark forget that this side is already partitioned by the key.
+    """
+    return aggregated.coalesce(MAX_PARTITIONS)
+
+
 def hash_sample(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows, those with the lowest hashes, which are the same however the table is partitioned.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerscore.llm import hyperminhash
 from offerscore.llm.components import connected_components
-from offerscore.llm.frames import Store, batch_function, store_result, text_digest, text_or_empty, workspace
+from offerscore.llm.frames import Store, batch_function, splittable, store_result, text_digest, text_or_empty, workspace
 from offerscore.llm.hashing import WHITE_SPACE, exact_share, shingle_sets, unit_hashes
 from offerscore.llm.ragged import Ragged
 from offerscore.llm.verification import verified_links
@@ -43,9 +43,9 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 5, threshold:
         originals = store(texts.where("copies > 1").select("digest", F.col("doc_id").alias("other_id")))
         copies = sketches.join(originals, "digest").where("doc_id != other_id").select("doc_id", "other_id")
 
-        members = store(_bucket_members(texts, store))
+        members = store(_bucket_members(texts))
         sets = store(_full_sets(rows, texts.join(members, "text_no", "left_semi"), shingle_words))
-        central_links = verified_links(_around_pivots(members, store), sets, share, store)
+        central_links = verified_links(_around_pivots(members), sets, share, store)
         roots = connected_components(copies.union(central_links), store)
         other_links = store(verified_links(_unsettled(members, roots, store), sets, share, store))
         if not other_links.isEmpty():
@@ -97,10 +97,10 @@ def _distinct_texts(sketches: DataFrame, band_width: int) -> DataFrame:
     return texts.withColumn("bands", bands("registers")).withColumn("text_no", F.monotonically_increasing_id())
 
 
-def _bucket_members(texts: DataFrame, store: Store) -> DataFrame:
+def _bucket_members(texts: DataFrame) -> DataFrame:
     """The members of the buckets that hold several texts. A text's ``centrality`` is the total size of its buckets."""
     entries = texts.select("text_no", "doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = store(entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
+    shared = splittable(entries.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
     centrality = F.sum("bucket_size").over(Window.partitionBy("text_no"))
     return entries.join(shared, "bucket").withColumn("centrality", centrality)
 
@@ -116,9 +116,9 @@ def _of_pivot(name: str) -> Column:
     return F.max_by(name, F.struct("centrality", F.bitwise_not("doc_id"), "text_no"))
 
 
-def _around_pivots(members: DataFrame, store: Store) -> DataFrame:
+def _around_pivots(members: DataFrame) -> DataFrame:
     """A group for each pivot, in which it probes the members of all the buckets that it leads."""
-    pivots = store(members.groupBy("bucket").agg(_of_pivot("text_no").alias("group")))
+    pivots = splittable(members.groupBy("bucket").agg(_of_pivot("text_no").alias("group")))
     columns = ["group", "text_no", "n_shingles", "doc_id AS component", "text_no = group AS is_probe"]
     return members.join(pivots, "bucket").selectExpr(*columns).distinct()
 
@@ -129,7 +129,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     is_mixed = F.min("component") != F.max("component")
     buckets = labelled.groupBy("bucket").agg(_of_pivot("component").alias("group"), is_mixed.alias("is_mixed"))
     columns = ["group", "text_no", "n_shingles", "component", "component != group AS is_probe"]
-    return labelled.join(store(buckets.where("is_mixed")), "bucket").selectExpr(*columns).distinct()
+    return labelled.join(splittable(buckets.where("is_mixed")), "bucket").selectExpr(*columns).distinct()
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.llm import hyperminhash
-from offerscore.llm.frames import Store, limit_batches
+from offerscore.llm.frames import Store, limit_batches, splittable
 from offerscore.llm.hashing import shared_count
 from offerscore.llm.ragged import Ragged
 
@@ -50,13 +50,11 @@ def verified_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, stor
     ``groups`` has the columns ``group``, ``text_no``, ``n_shingles``, ``component`` and ``is_probe``; texts of one
     component count as connected. ``sets`` has the ``doc_id``, ``registers`` and ``shingles`` of each ``text_no``.
     """
-    blocks = store(_block_counts(groups))
-    crowded = blocks.where("probe_blocks > 1").select("group")
+    sized = store(_with_block_counts(groups))
+    crowded = sized.where("probe_blocks > 1")
     if not crowded.isEmpty():
-        groups = store(groups)
-        hopeless = _hopeless(groups.join(crowded, "group"), sets, float(threshold), store)
-        groups = store(groups.join(hopeless, ["group", "text_no"], "left_anti"))
-        blocks = store(_block_counts(groups))
+        hopeful = sized.join(_hopeless(crowded, sets, float(threshold), store), ["group", "text_no"], "left_anti")
+        sized = store(_with_block_counts(hopeful.select(*groups.columns)))
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = groupby(chain.from_iterable(map(_texts, batches)), key=lambda text: text.tile)
@@ -65,8 +63,7 @@ def verified_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, stor
             yield pa.record_batch(list(np.array(pairs, np.int64).T), names=["doc_id", "other_id"])
 
     limit_batches(groups.sparkSession)
-    placed = _place(store(groups.join(blocks, "group", "left").fillna(1, ["probe_blocks", "member_blocks"])))
-    tiled = placed.join(sets, "text_no").repartition(*_TILE).sortWithinPartitions(*_TILE)
+    tiled = _place(sized).join(sets, "text_no").repartition(*_TILE).sortWithinPartitions(*_TILE)
     return tiled.mapInArrow(link_tiles, "doc_id bigint, other_id bigint")
 
 
@@ -92,14 +89,15 @@ def _reaches(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bool
     return shared * threshold.denominator >= (len(first) + len(second) - shared) * threshold.numerator
 
 
-def _block_counts(groups: DataFrame) -> DataFrame:
-    """The numbers of probe and member blocks of the groups that need more than one tile."""
+def _with_block_counts(groups: DataFrame) -> DataFrame:
+    """Add the numbers of probe and member blocks of the group. Most need only one tile."""
     load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)), F.lit(1.0))
     probe_load = F.greatest(F.sum(F.when(F.col("is_probe"), load)), F.lit(1.0))
     counts = groups.groupBy("group").agg(
         F.ceil(probe_load).cast("int").alias("probe_blocks"), F.ceil(F.sum(load)).cast("int").alias("member_blocks")
     )
-    return counts.where("member_blocks > 1")
+    divided = splittable(counts.where("member_blocks > 1"))
+    return groups.join(divided, "group", "left").fillna(1, ["probe_blocks", "member_blocks"])
 
 
 def _hopeless(members: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
@@ -118,7 +116,7 @@ def _hopeless(members: DataFrame, sets: DataFrame, threshold: float, store: Stor
     largest_partner = (size - F.zeroifnull("count")) * (1 + 1 / threshold) - size + 0.5
     bounded = store(counted.select(*text, size, largest_partner.alias("largest_partner")))
     may_link = F.col("largest_partner") >= threshold * size
-    smallest = store(bounded.groupBy("group").agg(F.min(F.when(may_link, size)).alias("smallest")))
+    smallest = splittable(bounded.groupBy("group").agg(F.min(F.when(may_link, size)).alias("smallest")))
     return bounded.join(smallest, "group").where(~may_link | F.expr("largest_partner < smallest")).select(*text)
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from offerscore.llm.frames import batch_function, hash_sample, with_lookup, workspace
+from offerscore.llm.frames import batch_function, hash_sample, splittable, with_lookup, workspace
 from offerscore.session import default_settings
 from tests.support import physical_plan
 
@@ -27,10 +27,12 @@ def test_workspace_lies_in_the_shared_folder_and_goes_even_after_a_failure(spark
     assert shared.exists() and not file.exists()
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark, capsys):
+@pytest.mark.parametrize("stored", [True, False])
+def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark, capsys, stored):
     rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     with workspace(rows) as store, default_settings(spark, SMALL_SKEW_LIMITS):
-        joined = with_lookup(rows, F.col("key"), store(rows.groupBy("key").count()), "found")
+        counts = (store if stored else splittable)(rows.groupBy("key").count())
+        joined = with_lookup(rows, F.col("key"), counts, "found")
         assert {row.found["count"] for row in joined.collect()} == {1, 10_000}
         assert "skew=true" in physical_plan(joined, capsys)
 
