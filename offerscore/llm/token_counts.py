@@ -1,46 +1,40 @@
 """Exact token counts of documents of any length, as a map over the documents with no shuffle.
 
 An encoding takes over a hundred times the memory of its text, so a long text is encoded in overlapping chunks.
-A chunk may be split wrongly at either edge. But the pre-tokenizer keeps no state from one pre-token to the next,
-and no token spans two of them. So once a chunk that is known to be right and the following chunk both start a
-pre-token at the same offset, clear of their edges, the following chunk is right from there on.
+A chunk may be split wrongly at either edge. But a tokenizer has boundaries, such as the start of a pre-token, that
+no token spans and no state crosses. So once a chunk that is known to be right and the following chunk both have
+one at the same offset, clear of their edges, the following chunk is right from there on.
 """
 
-import json
-from functools import cached_property
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from offerscore.llm.frames import batch_function, text_or_empty
 from offerscore.llm.ragged import Ragged
 from offerscore.llm.segments import Memo, distinct_segments
-
-# More characters than a split pattern looks ahead to decide where a pre-token ends.
-LOOKAHEAD_CHARS = 8
+from offerscore.llm.vocabularies import Vocabulary, read_vocabulary
 
 
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, *, chunk_chars: int = 16_384, overlap_chars: int = 256
 ) -> DataFrame:
-    """Add ``n_tokens``: how many tokens a ``tokenizers`` JSON file makes of the whole ``text``.
+    """Add ``n_tokens``: how many tokens a ``tokenizers`` or SentencePiece file makes of the whole ``text``.
 
-    Nothing is added, truncated or padded; a special token's string within a text counts as that token. The
-    chunk sizes change only memory and speed. A null or empty text has 0 tokens. Each row is counted on its own,
-    so null ids, repeated rows and empty tables need no care.
+    Nothing is added, truncated or padded; a special token's string within a text counts as that library counts it
+    by default. The chunk sizes change only memory and speed. A null or empty text has 0 tokens. Each row is counted
+    on its own, so null ids, repeated rows and empty tables need no care.
     """
-    counter = TokenCounter(Path(tokenizer_path).read_text(encoding="utf-8"), chunk_chars, overlap_chars)
+    counter = TokenCounter(read_vocabulary(tokenizer_path), chunk_chars, overlap_chars)
     n_tokens = batch_function(docs.sparkSession, counter.count_batch, "bigint")
     return docs.withColumn("n_tokens", n_tokens(text_or_empty()))
 
 
 class Chunk(NamedTuple):
-    """An encoded stretch of a text. ``tokens_before`` is keyed by the offsets at which its pre-tokens start."""
+    """An encoded stretch of a text. ``tokens_before`` is keyed by the offsets of its boundaries."""
 
     start: int
     end: int
@@ -51,22 +45,13 @@ class Chunk(NamedTuple):
 class TokenCounter:
     """Counts the batches of one task."""
 
-    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int) -> None:
+    def __init__(self, vocabulary: Vocabulary, chunk_chars: int, overlap_chars: int) -> None:
         if not 0 < overlap_chars < chunk_chars:
             raise ValueError("The overlap must be positive and shorter than a chunk")
-        self.definition, self.chunk_chars, self.overlap_chars = definition, chunk_chars, overlap_chars
-        parts = json.loads(definition)
-        self.margin = LOOKAHEAD_CHARS + max((len(token["content"]) for token in parts["added_tokens"]), default=0)
-        self.counts_by_segment = _splits_before_spaces(parts)
+        self.vocabulary, self.chunk_chars, self.overlap_chars = vocabulary, chunk_chars, overlap_chars
+        self.margin = vocabulary.margin
         self.known = Memo()
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def count_batch(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text."""
         is_long = pc.greater(pc.utf8_length(texts), self.chunk_chars)
@@ -97,28 +82,15 @@ class TokenCounter:
         return correction + current.tokens
 
     def _encode(self, text: str, start: int, end: int) -> Chunk:
-        encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
-        words, offsets = encoding.word_ids, encoding.offsets
-        openers = (token for token in range(1, len(words)) if words[token] != words[token - 1])
-        return Chunk(start, min(end, len(text)), len(words), {start + offsets[token][0]: token for token in openers})
+        tokens, boundaries = self.vocabulary.boundaries(text[start:end])
+        return Chunk(start, min(end, len(text)), tokens, {start + offset: before for offset, before in boundaries})
 
     def _count_single_chunks(self, texts: pa.Array) -> np.ndarray:
         """Texts that fit in one chunk have no seams, and so need no offsets."""
-        if not self.counts_by_segment:
-            return np.fromiter(map(self._count_whole, texts.to_pylist()), np.int64)
+        if not self.vocabulary.counts_by_segment:
+            return np.fromiter(map(self.vocabulary.count, texts.to_pylist()), np.int64)
         segments, uses = distinct_segments(texts)
         self.known.make_room()
         new = self.known.missing(segments)
-        self.known.learn(new, map(self._count_whole, new))
+        self.known.learn(new, map(self.vocabulary.count, new))
         return Ragged(np.fromiter(map(self.known.get, segments), np.int64)[uses.values], uses.offsets).sums()
-
-    def _count_whole(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
-
-
-def _splits_before_spaces(parts: dict) -> bool:
-    """Whether a tokenizer applies the byte-level split pattern to the text as it stands."""
-    splitter = parts["pre_tokenizer"] or {}
-    plain_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_spaces = any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
-    return plain_pattern and not (splitter["add_prefix_space"] or parts["normalizer"] or spans_spaces)

@@ -1,43 +1,50 @@
-"""Spliced token counts against the tokenizers library on whole texts."""
+"""Spliced token counts against the tokenizer libraries on whole texts."""
 
-from functools import cache
-from pathlib import Path
+from functools import cache, partial
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from offerscore.llm.queries import COUNTING_TOKENIZER
 from offerscore.llm.segments import tokenizer_file
 from offerscore.llm.token_counts import TokenCounter, count_tokens
+from offerscore.llm.vocabularies import WORD_MARK, read_vocabulary
 from tests.llm.support import ODD_TEXTS, assert_extras_untouched, documents, prose, with_odd_ids
 
 PIECES = ["the", " cat", "'ll", "'", " ", "\n", " ", "é", "🙂", "12", "<|endoftext|>", "<|", "x" * 45, " " * 45]
+PIECES += ["<s>", WORD_MARK, "中文"]
+PIECE_MODEL = "piece_bpe_32k.model"
 # A tokenizer, and the characters of a chunk and of an overlap.
 SETUPS = [(COUNTING_TOKENIZER, 30, 3), (COUNTING_TOKENIZER, 90, 60), ("word_bpe_49k.json", 70, 50)]
+SETUPS += [(PIECE_MODEL, 30, 3), (PIECE_MODEL, 90, 60)]
 
 
 @cache
 def library(name):
-    return Tokenizer.from_file(tokenizer_file(name))
+    if name == PIECE_MODEL:
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    return partial(Tokenizer.from_file(tokenizer_file(name)).encode, add_special_tokens=False)
 
 
 @cache
 def counter(name, chunk_chars, overlap_chars):
-    return TokenCounter(Path(tokenizer_file(name)).read_text(encoding="utf-8"), chunk_chars, overlap_chars)
+    return TokenCounter(read_vocabulary(tokenizer_file(name)), chunk_chars, overlap_chars)
 
 
 def whole_count(name, text):
-    return len(library(name).encode(text or "", add_special_tokens=False))
+    return len(library(name)(text or ""))
 
 
-def test_odd_rows_get_the_count_of_their_whole_text(spark):
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
+def test_odd_rows_get_the_count_of_their_whole_text(spark, name):
     rows = with_odd_ids([*ODD_TEXTS, prose(1, 30_000), "ab" * 30_000, " " * 40_000 + "x", "<|endoftext|>" * 3000])
-    found = count_tokens(documents(spark, rows, "n_tokens"), tokenizer_file(COUNTING_TOKENIZER)).collect()
+    found = count_tokens(documents(spark, rows, "n_tokens"), tokenizer_file(name)).collect()
     assert len(found) == len(rows)
-    assert [row.n_tokens for row in found] == [whole_count(COUNTING_TOKENIZER, row.text) for row in found]
+    assert [row.n_tokens for row in found] == [whole_count(name, row.text) for row in found]
     assert_extras_untouched(found)
 
 
@@ -48,8 +55,9 @@ def test_seams_may_fall_anywhere(setup, text):
     assert counter(*setup).count_batch(pa.array([text])).to_pylist() == [whole_count(setup[0], text)]
 
 
-def test_overlap_widens_only_around_a_long_word(monkeypatch):
-    counting, sizes = counter(COUNTING_TOKENIZER, 500, 80), []
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
+def test_overlap_widens_only_around_a_long_word(monkeypatch, name):
+    counting, sizes = counter(name, 500, 80), []
     encode = counting._encode
 
     def measured(text, start, end):
@@ -58,7 +66,7 @@ def test_overlap_widens_only_around_a_long_word(monkeypatch):
 
     monkeypatch.setattr(counting, "_encode", measured)
     text = f"{prose(1, 3000)} {'long' * 500} {prose(2, 3000)}"
-    assert counting.count_spliced(text) == whole_count(COUNTING_TOKENIZER, text)
+    assert counting.count_spliced(text) == whole_count(name, text)
     assert sizes[1] == sizes[-1] == 580 and 2000 < max(sizes) < 5000
 
 
@@ -67,3 +75,8 @@ def test_empty_table_and_impossible_overlap(spark):
     assert count_tokens(nothing, path).collect() == []
     with pytest.raises(ValueError, match="overlap"):
         count_tokens(nothing, path, chunk_chars=10, overlap_chars=10)
+
+
+def test_other_kinds_of_file_are_refused():
+    with pytest.raises(ValueError, match="neither"):
+        read_vocabulary("ranks.tiktoken")
