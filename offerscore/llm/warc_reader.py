@@ -12,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.llm.frames import Store, store_result, workspace
@@ -26,6 +26,8 @@ RECORDS = "path string, offset bigint, headers map<string, string>, http_headers
 
 _LINKS = "path string, offset bigint, successor bigint, exit bigint"
 _BATCH_BYTES = 2**22
+# The digits of base 32 in RFC 4648, and those that Spark's ``conv`` takes for the same values.
+_BASE32, _CONV_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
 def read_archives(
@@ -65,12 +67,13 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """The responses and revisits among the records, as the pages that ``write_archives`` was given.
 
     ``payload_bytes`` and the SHA-1 ``payload_digest`` are measured on a response. A revisit has no ``html``; it
-    states both for the payload of the page that it ``refers_to``.
+    states both for the payload of the page that it ``refers_to``. Digests are in lower-case hex, so a revisit can
+    be joined to its response whoever wrote the archive; one that states no SHA-1 has a null digest.
     """
     headers, payload = F.col("headers"), F.col("payload")
     is_response = headers["warc-type"] == "response"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("bigint")
-    stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
+    stated_digest = _sha1_in_hex(headers["warc-payload-digest"])
     return records.where(headers["warc-type"].isin("response", "revisit")).select(
         headers["warc-page-id"].try_cast("bigint").alias("page_id"),
         headers["warc-target-uri"].alias("url"),
@@ -82,6 +85,14 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
+def _sha1_in_hex(labelled: Column) -> Column:
+    """The SHA-1 of a digest header, which most crawlers write in base 32. Eight of those digits make ten in hex."""
+    digits = F.upper(F.regexp_extract(labelled, "(?i)^sha-?1:([0-9a-f]{40}|[a-z2-7]{32})$", 1))
+    renamed = F.translate(digits, _BASE32, _CONV_DIGITS)
+    groups = (F.lpad(F.conv(renamed.substr(start, 8), 32, 16), 10, "0") for start in range(1, 32, 8))
+    return F.lower(F.when(F.length(digits) == 40, digits).when(F.length(digits) == 32, F.concat(*groups)))
+
+
 def _reachable_entries(files: DataFrame, links: DataFrame, most_splits: int, store: Store) -> DataFrame:
     """Where the chain from each file's start enters a range, and where it ends. Each step doubles the hops."""
     place = ["path", "offset"]

@@ -1,5 +1,6 @@
 """WARC archives as a round trip, and files whose payloads look like records."""
 
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -68,6 +69,20 @@ def test_records_quoted_in_payloads_are_not_taken_for_real(spark, tmp_path):
     assert sorted((row.path.rsplit("/", 1)[1], row.offset, row.payload) for row in found) == sorted(expected)
 
 
+def test_revisits_of_other_writers_state_their_digest_in_hex(spark, tmp_path):
+    expected = {"sha256:" + "a" * 64: None, "md5:" + "a" * 32: None, "sha1:short": None}
+    for digest in (hashlib.sha1(b"page").digest(), bytes(20), b"\xff" * 20):
+        base32 = base64.b32encode(digest).decode()
+        spellings = (f"sha1:{base32}", f"SHA-1:{base32.lower()}", f"sha1:{digest.hex().upper()}")
+        expected |= dict.fromkeys(spellings, digest.hex())
+    # Made-up revisits, each with its digest header as its URL.
+    fields = "revisit\r\nWARC-Target-URI: {0}\r\nWARC-Payload-Digest: {0}"
+    revisits = (record(b"").replace(b"resource", fields.format(stated).encode()) for stated in expected)
+    (tmp_path / "revisits.warc").write_bytes(b"".join(revisits))
+    found = archived_pages(read_archives(spark, str(tmp_path)))
+    assert dict(found.select("url", "payload_digest").collect()) == expected
+
+
 def test_a_truncated_file_fails_by_offset_or_is_salvaged(spark, tmp_path):
     whole = gzip.compress(record(b"whole"))
     # Deliberately cut short for the test.
