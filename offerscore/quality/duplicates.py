@@ -6,26 +6,32 @@ from pyspark.sql import functions as F
 from offerscore.functions.common import names_where
 from offerscore.model import TreeModel
 from offerscore.operators.features import derive_features
+from offerscore.operators.joins import lookup_join
 from offerscore.operators.records import with_key
 from offerscore.operators.scoring import score_table
 from offerscore.schema import ATTRIBUTES, KEY
+from offerscore.sources.scratch import materialize
 
 
 def audit_duplicates(records: DataFrame, model: TreeModel) -> DataFrame:
     """One row per customer with several rows: the attributes that conflict, and the range of their scores.
 
-    Every wide aggregate is a count, minimum or maximum, which the map side reduces however many rows one
-    customer has. Text is compared by a 64-bit hash, since its minimum would force a sort.
+    These customers are found from two columns, and only their rows are scored. Every wide aggregate is a count,
+    minimum or maximum, which the map side reduces however many rows one customer has. Text is compared by a
+    64-bit hash, since its minimum would force a sort.
     """
     keyed = with_key(records)
-    repeated = (
+    repeated = materialize(
         keyed.groupBy(KEY)
         .agg(F.count("*").alias("source_rows"), F.count_distinct("record_id").alias("records"))
         .where("source_rows > 1")
     )
+    contested = lookup_join(
+        keyed, repeated.select(KEY), [KEY], lookup_rows=repeated.count(), spread_by=["record_id"], how="left_semi"
+    )
     kinds = dict(keyed.dtypes)
     raw = {f"raw_{name}": F.xxhash64(name) if kinds[name] == "string" else F.col(name) for name in ATTRIBUTES}
-    spreads = score_table(derive_features(keyed.withColumns(raw)), model).groupBy(KEY).agg(
+    spreads = score_table(derive_features(contested.withColumns(raw)), model).groupBy(KEY).agg(
         names_where({name: _varies(f"raw_{name}") for name in ATTRIBUTES}).alias("conflicting_columns"),
         F.min("score").alias("score_min"),
         F.max("score").alias("score_max"),

@@ -1,11 +1,14 @@
-"""What the text jobs store, and correlations where sums of squares would fail."""
+"""What the text jobs store, what the duplicate audit scores, and correlations where sums of squares would fail."""
 
 from datetime import date
 
 import numpy as np
 import pytest
 
+from offerscore.operators import joins
 from offerscore.operators.columns import MissingColumnsError
+from offerscore.operators.scoring import score_table
+from offerscore.quality import duplicates
 from offerscore.quality.correlations import correlate_inputs
 from offerscore.quality.text_batches import quarantine_bad_lines, score_raw_lines
 from offerscore.schema import ATTRIBUTES
@@ -48,6 +51,23 @@ def test_scored_lines_keep_all_their_text(lines):
     assert_same_rows(score_raw_lines(lines, TWO_TREES).select(lines.columns), lines)
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_duplicate_audit_scores_only_customers_with_several_rows(spark, monkeypatch, broadcast_rows):
+    versions = [(1, 1, 600), (1, 2, 800), (1, 2, 800), (2, 3, 600), (None, 4, 600), (None, 5, 800)]
+    rows = [dict(zip(("customer_id", "record_id", "credit_score"), version)) for version in versions]
+    scored = []
+
+    def watched(features, model):
+        scored.extend(row.customer_id for row in features.select("customer_id").collect())
+        return score_table(features, model)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(duplicates, "score_table", watched)
+    [found] = duplicates.audit_duplicates(table(spark, "customer_records", rows), TWO_TREES).collect()
+    assert found[:4] == (1, 3, 2, "credit_score") and found.score_min < found.score_max
+    assert scored == [1, 1, 1]
+
+
 def test_correlations_withstand_a_huge_offset_and_notice_constants(spark):
     x, noise = np.random.default_rng(4).normal(size=(2, 400))
     rows = [{"far": 1e9 + a, "near": a + b, "flat": 0.1, "lone": None} for a, b in zip(x, noise)]
