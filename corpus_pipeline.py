@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerscore.llm import bpe
-from offerscore.llm.decontamination import drop_contaminated
-from offerscore.llm.frames import workspace
+from offerscore.llm.decontamination import drop_contaminated, find_leaks
+from offerscore.llm.frames import unused_name, workspace
 from offerscore.llm.line_dedup import drop_repeated_lines
 from offerscore.llm.near_dedup import drop_near_duplicates
 from offerscore.llm.quality import is_held_out, keep_good, train_quality_model
@@ -25,6 +25,8 @@ from offerscore.session import build_session
 from offerscore.sources.scratch import new_folder
 from offerscore.sources.tables import read_table, write_table
 
+LEAK_RULE = {"shingle_words": 5, "threshold": 0.8}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the compression classifier accepts.
@@ -36,11 +38,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that came earlier and bring ``n_chars`` up to date. Documents that lose all lines go.
+    """Cut every line that came earlier and bring ``n_chars`` up to date. Documents that lose all lines go.
 
+    So do those that hold a benchmark item and lose any line, as ``decontaminate`` could miss what is left of the item.
     Null and empty texts stay. Null ids count as the latest, and rows equal in id and text are cut alike.
     """
-    cleaned = drop_repeated_lines(docs)
+    name, size = unused_name(docs), F.octet_length("text")
+    searched = find_leaks(docs, read_table(spark, sf_dir, "benchmark"), output=name, **LEAK_RULE)
+    size_if_leaky = F.when(F.size(name) > 0, size)
+    cut = drop_repeated_lines(searched.withColumn(name, size_if_leaky))
+    cleaned = cut.where(F.col(name).isNull() | (F.col(name) == size)).drop(name)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -56,7 +63,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Each row is judged by its text; null and empty ones stay."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), **LEAK_RULE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

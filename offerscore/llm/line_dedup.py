@@ -1,4 +1,4 @@
-"""Deletes runs of lines that the corpus has had before, by winnowing over line hashes."""
+"""Deletes lines and runs of lines that the corpus has had before, by winnowing over line hashes."""
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +9,11 @@ from offerscore.llm.repeats import as_sequences, cut_repeats, find_repeats
 from offerscore.llm.winnowing import Winnowing
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, prefix: str = "") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 1, prefix: str = "") -> DataFrame:
     """Cut from ``text`` every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
+    By default every line is an anchor, so each line stays only where it first occurs, however short it or its text is.
+
     Adds ``n_lines`` (of the input), ``n_removed`` and ``removed_spans``, which number the lines from 0 and exclude
     their end; ``prefix`` goes before these names. Lines are compared as they are, and empty lines neither count nor
     interrupt a run. The search moves only line hashes; the whole texts are joined once, to be cut.
@@ -28,7 +30,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, prefix: str =
     return cut_repeats(docs, repeats, LINE_BREAKS, count_as="n_lines", prefix=prefix)
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 1) -> DataFrame:
     """``remove_repeated_lines`` without the added columns, and without the documents that lost every line."""
     prefix = unused_name(docs)
     lines, removed, spans = (prefix + name for name in ("n_lines", "n_removed", "removed_spans"))

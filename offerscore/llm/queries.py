@@ -62,7 +62,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came earlier, and how many lines it lost."""
+    """Each document without the lines that came earlier, alone or in runs, and how many lines it lost."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")
 

@@ -63,7 +63,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
 
     result = decode(corpus_pipeline.run(spark, folder), read_ranks(tokenizer_file(RANK_FILE))).collect()
     ids = [{row.doc_id for row in rows} for rows in stage_inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(rejected), {301}, {302, 303}, {304}]
+    assert [before - after for before, after in zip(ids, ids[1:])] == [set(rejected), {301, 302}, {303}, {304}]
     assert all(list(rows[0].asDict()) == DOCUMENTS.names for rows in stage_inputs)
     assert {row.doc_id: row.decoded.decode() for row in result} == clean | {300: prose(300, 120)}
     assert len(result) == len(clean) + 1
@@ -71,5 +71,14 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, tmp_pat
     assert_extras_untouched(result)
 
 
+def test_cutting_a_repeated_line_does_not_hide_a_benchmark_item(spark, tmp_path):
+    question, answer = prose("question", 20), prose("answer", 10)
+    texts = [answer, f"{prose(1, 30)} {question}\n{answer}", f"{prose(2, 30)}\n{answer}"]
+    folder = write_corpus(tmp_path, enumerate(texts), [], [(1, f"{question} {answer}")])
+    cut = corpus_pipeline.deduplicate_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    kept = corpus_pipeline.decontaminate(spark, cut, folder)
+    assert dict(kept.select("doc_id", "text").collect()) == {0: answer, 2: prose(2, 30)}
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).collect() == []

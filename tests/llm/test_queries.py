@@ -93,7 +93,7 @@ def test_later_copies_lose_all_their_lines(spark, folder, texts):
     found, first = by_key(queries.deduplicated_lines(spark, folder), "doc_id"), {}
     copies = [doc_id for doc_id, text in sorted(texts.items()) if first.setdefault(text, doc_id) != doc_id]
     assert len(found) == len(texts) and len(copies) > 10
-    assert all(found[doc_id].text == "" for doc_id in copies if found[doc_id].n_lines >= 3)
+    assert all(found[doc_id].text == "" for doc_id in copies if found[doc_id].n_lines > 0)
 
 
 def test_every_page_gets_a_verdict(spark, tables, folder):

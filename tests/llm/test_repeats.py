@@ -88,10 +88,25 @@ def test_the_rest_of_a_text_keeps_its_layout_and_emptied_documents_go(spark):
     texts = [f"{menu}\nfirst", f"top\n\n{menu}\n\n  body\n", f"last\r\n{menu}\n", menu, "home\nnews", "", None]
     docs = documents(spark, enumerate(texts), "n_lines", "n_removed")
     cleaned = drop_repeated_lines(docs)
-    expected = {0: texts[0], 1: "top\n\n  body\n", 2: "last\n", 4: texts[4], 5: "", 6: None}
+    expected = {0: texts[0], 1: "top\n\n  body\n", 2: "last\n", 5: "", 6: None}
     assert cleaned.columns == docs.columns and dict(cleaned.select("doc_id", "text").collect()) == expected
 
 
+def test_later_repeats_of_one_or_two_lines_go_however_short(spark):
+    cases = [
+        ("notice\nok\nfirst", "notice\nok\nfirst", 0),
+        ("above\nnotice\nbelow", "above\nbelow", 1),
+        ("notice\nok\nsecond", "second", 2),
+        ("echo\nbetween\necho", "echo\nbetween", 1),
+        ("alone", "alone", 0),
+        ("alone", "", 1),
+        ("two\r\n\nlines\n", "two\r\n\nlines\n", 0),
+        ("two\r\n\nlines\n", "", 2),
+    ]
+    cleaned = remove_repeated_lines(documents(spark, enumerate(text for text, _, _ in cases)))
+    assert cleaned.orderBy("doc_id").select("text", "n_removed").collect() == [case[1:] for case in cases]
+
+
 def test_a_passage_in_a_third_of_the_documents_goes_from_all_of_them(spark):
     shared = prose("shared", 60)
     rows = [(n, f"a{n} {prose(n, 20)} b{n} {shared if n % 3 == 0 else ''} c{n} {prose(-n, 20)}") for n in range(900)]
