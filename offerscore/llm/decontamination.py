@@ -6,6 +6,9 @@ partitioned by size, and each keeps its k smallest shingle hashes, where k excee
 largest item of its partition may lack. A document's sketch for a partition is all of its hashes up to the largest
 one kept there. A leaked item is thus certain to show in the sketches, and each candidate is verified on full sets.
 
+An item with fewer words than a shingle is one shingle of its own width. Each width has its own partitions, which are
+probed with the document's shingles of that width.
+
 The items go to the documents in blocks of checked size, so the search itself shuffles no text.
 """
 
@@ -13,6 +16,7 @@ import string
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +35,7 @@ from offerscore.llm.frames import (
     with_lookup,
     workspace,
 )
-from offerscore.llm.hashing import WHITE_SPACE, exact_share, shared_count, shingle_sets, unit_hashes
+from offerscore.llm.hashing import WHITE_SPACE, exact_share, run_hashes, shared_count, shingle_sets, unit_hashes
 from offerscore.llm.ragged import Ragged
 from offerscore.operators.ordered import running_totals
 
@@ -41,6 +45,7 @@ BLOCK_SHINGLES = 4_000_000
 SPARE_HASHES = 2
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
+_SHINGLES = "struct<width: bigint, shingles: array<bigint>>"
 _LEAKS = "array<struct<item_id: bigint, containment: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
 
@@ -56,19 +61,20 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and exact ``containment`` of each benchmark item in the whole text, by id.
 
-    Letter case and ASCII punctuation are ignored. An item with fewer words than a shingle is found only in a
-    document of just those words. Null and empty items are never found, and null and empty texts have no leaks.
+    Letter case and ASCII punctuation are ignored. An item with fewer words than a shingle is found wherever all
+    its words stand in a row. Null and empty items are never found, and null and empty texts have no leaks.
     Repeated items count once, and a null ``item_id`` is reported as null. Each document row is judged on its own,
     whatever its id. Either table may be empty.
     """
     spark, share, text = docs.sparkSession, exact_share(threshold), F.make_valid_utf8(text_or_empty())
-    shingles = batch_function(spark, lambda texts: _shingles(texts, shingle_words).to_lists(), "array<bigint>")
+    shingles = batch_function(spark, lambda texts: _item_shingles(_words(texts), shingle_words), _SHINGLES)
     distinct = benchmark.select(F.col("item_id").cast("bigint"), text.alias("text")).distinct()
-    sets = distinct.select("item_id", shingles("text").alias("shingles")).withColumn("size", F.size("shingles"))
+    shingled = distinct.select("item_id", shingles("text").alias("item"))
+    sets = shingled.select("item_id", "item.*").withColumn("size", F.size("shingles"))
 
     def search(block: DataFrame) -> Column:
-        index = ItemIndex(block.select("item_id", "shingles").toArrow(), share)
-        return batch_function(spark, lambda texts: index.search(_shingles(texts, shingle_words)), _LEAKS)(text)
+        index = ItemIndex(block.select("item_id", "width", "shingles").toArrow(), share)
+        return batch_function(spark, lambda texts: index.search(_words(texts)), _LEAKS)(text)
 
     with workspace(docs) as store:
         items = store(sets.where("size > 0"))
@@ -110,28 +116,30 @@ class SizePartition(NamedTuple):
 
 
 class ItemIndex:
-    """One block of benchmark items: their full shingle sets, and their sketches by powers of two in size."""
+    """One block of benchmark items: their full shingle sets, and their sketches by width and power of two in size."""
 
     def __init__(self, items: pa.Table, share: Fraction) -> None:
         self.ids = items["item_id"].to_pylist()
         self.sets = Ragged.from_lists(items["shingles"].combine_chunks())
-        sizes = self.sets.sizes
+        sizes, widths = self.sets.sizes, items["width"].to_numpy()
         upper_bounds = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
         self.shingles_needed = sizes - _may_lack(sizes, share)
         kept = np.minimum(_may_lack(upper_bounds, share) + SPARE_HASHES, sizes)
         self.hits_needed = kept - _may_lack(sizes, share)
-        self.partitions = []
-        for bound in np.unique(upper_bounds):
-            members = np.flatnonzero(upper_bounds == bound)
+        self.partitions = {}
+        for width, bound in np.unique(np.column_stack([widths, upper_bounds]), axis=0).tolist():
+            members = np.flatnonzero((widths == width) & (upper_bounds == bound))
             hashes = self.sets.values[Ragged.ranges(self.sets.offsets[members], kept[members]).values]
             owners, order = np.repeat(members, kept[members]), np.argsort(hashes)
-            self.partitions.append(SizePartition(hashes[order], owners[order], self.shingles_needed[members].min()))
-
-    def search(self, documents: Ragged) -> pa.Array:
-        """The verified leaks of each document's shingle set."""
-        leaks = [[] for _ in documents.sizes]
-        for partition in self.partitions:
-            for row, hit_items in partition.hits(documents):
+            partition = SizePartition(hashes[order], owners[order], self.shingles_needed[members].min())
+            self.partitions.setdefault(width, []).append(partition)
+
+    def search(self, words: Ragged) -> pa.Array:
+        """The verified leaks of each document, given the hashes of its words."""
+        leaks = [[] for _ in words.sizes]
+        for width, partitions in self.partitions.items():
+            documents = shingle_sets(words, width)
+            for row, hit_items in chain.from_iterable(partition.hits(documents) for partition in partitions):
                 items, hits = np.unique(hit_items, return_counts=True)
                 for item in items[hits >= self.hits_needed[items]]:
                     contained = shared_count(self.sets.row(item), documents.row(row))
@@ -145,5 +153,14 @@ def _may_lack(sizes: np.ndarray, share: Fraction) -> np.ndarray:
     return (sizes.astype(object) * (share.denominator - share.numerator) // share.denominator).astype(np.int64)
 
 
-def _shingles(texts: pa.Array, words: int) -> Ragged:
-    return shingle_sets(unit_hashes(pc.utf8_lower(texts), _SEPARATORS), words)
+def _words(texts: pa.Array) -> Ragged:
+    return unit_hashes(pc.utf8_lower(texts), _SEPARATORS)
+
+
+def _item_shingles(words: Ragged, length: int) -> pa.Array:
+    """As ``_SHINGLES``. The one shingle of a shorter item is hashed without padding, as it is inside a document."""
+    sets, widths = shingle_sets(words, length), np.minimum(words.sizes, length)
+    for width in np.setdiff1d(widths, [0, length]):
+        rows = np.flatnonzero(widths == width)
+        sets.values[sets.offsets[rows]] = run_hashes(words.values, width)[words.offsets[rows]]
+    return pa.StructArray.from_arrays([pa.array(widths), sets.to_lists()], names=["width", "shingles"])

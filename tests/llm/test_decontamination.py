@@ -38,10 +38,10 @@ def leaky_texts():
 
 
 def by_brute_force(text):
-    def shingles(own):
-        return shingles_of(split_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", (own or "").lower())), 5)
+    def shingles(own, width=5):
+        return shingles_of(split_words(re.sub(f"[{re.escape(string.punctuation)}]", " ", (own or "").lower())), width)
 
-    held = shingles(text)
+    held = set().union(*(shingles(text, width) for width in range(1, 6)))
     sets = [(item_id, shingles(item)) for item_id, item in set(ITEMS)]
     return {(item_id, len(own & held) / len(own)) for item_id, own in sets if 5 * len(own & held) >= 4 * len(own) > 0}
 
@@ -57,6 +57,17 @@ def test_leaks_are_exactly_those_of_brute_force(spark, block_shingles):
     assert_extras_untouched(found)
 
 
+@pytest.mark.parametrize("block_shingles", [10_000, 3])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark, block_shingles):
+    items = [(1, "Zebra"), (2, "red fox"), (3, "one, two, three"), (4, "north east south west"), (5, "a b c d e")]
+    cases = [(f"{prose(item_id, 40)} {item.upper()}! {prose(-item_id, 40)}", [item_id]) for item_id, item in items]
+    cases += [("a red fox", [2]), ("zebra a b c d e red\nfox zebra", [1, 2, 5]), ("zebras, fox red, one two", [])]
+    cases += [("north east south", []), ("west", []), (None, [])]
+    docs = documents(spark, enumerate(text for text, _ in cases)).coalesce(1).sortWithinPartitions("doc_id")
+    found = find_leaks(docs, benchmark(spark, items), block_shingles=block_shingles).collect()
+    assert {row.text: row.leaks for row in found} == {text: [(one, 1.0) for one in ids] for text, ids in cases}
+
+
 def test_dropping_keeps_clean_rows_and_their_columns(spark):
     docs = documents(spark, [(1, ITEMS[4][1]), (1, "clean"), (None, None)], "leaks")
     kept = drop_contaminated(docs, benchmark(spark))
