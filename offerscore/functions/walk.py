@@ -48,15 +48,14 @@ class Walk:
         """The leaf that each row reaches, counted from the left, in the smallest unsigned type that fits."""
         leaves = leaves_of(root)
         kind = np.min_scalar_type(len(leaves)).type
-        numbers = iter(range(len(leaves)))
-
-        def below(node: Node) -> np.ndarray:
-            if isinstance(node, Leaf):
-                return kind(next(numbers))
-            left, right = below(node.left), below(node.right)
-            return right - self.goes_left(node).view(np.uint8) * (right - left)
-
-        return np.broadcast_to(below(root), self.rows)
+        return np.broadcast_to(self._positions_below(root, map(kind, range(len(leaves)))), self.rows)
+
+    def _positions_below(self, node: Node, numbers: Iterator[np.unsignedinteger]) -> np.ndarray:
+        # A recursive closure would form a reference cycle, and keep the chunk alive until a garbage collection.
+        if isinstance(node, Leaf):
+            return next(numbers)
+        left, right = self._positions_below(node.left, numbers), self._positions_below(node.right, numbers)
+        return right - self.goes_left(node).view(np.uint8) * (right - left)
 
     def values(self, root: Node) -> np.ndarray:
         """The value of the leaf that each row reaches."""

@@ -3,7 +3,9 @@
 Tasks see one bounded chunk of rows at a time and keep only bounded totals; Spark merges those.
 """
 
+import io
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from itertools import chain
 
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerscore.session import overridden_setting
 from offerscore.sources.scratch import materialize
 
 # Enough rows for NumPy rather than Python to set the pace; about 20 MB of model inputs.
@@ -19,6 +22,8 @@ CHUNK_ROWS = 60_000
 Arrays = dict[str, np.ndarray]
 
 _PACKED = "packed_chunk"
+# Spark ends a batch with the row that reaches this size, which a stored chunk does by itself.
+_BATCH_BYTES = 2**18
 
 
 def as_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -40,30 +45,27 @@ def arrays_of(batch: pa.RecordBatch | pa.Table) -> Arrays:
 def store_chunks(rows: DataFrame, prepare: Callable[[Arrays], Arrays] = dict) -> DataFrame:
     """Checkpoint what ``prepare`` makes of each chunk, as one row per chunk, for ``in_chunks`` to read.
 
-    A job that passes over the same rows many times then converts them to arrays only once.
+    A job that passes over the same rows many times then converts them to arrays only once. Run each pass
+    within ``one_chunk_at_a_time``.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            batch, cell = pa.record_batch(prepare(chunk)), pa.BufferOutputStream()
-            with pa.ipc.new_stream(cell, batch.schema) as writer:
-                writer.write_batch(batch)
-            yield pa.record_batch({_PACKED: [cell.getvalue().to_pybytes()]})
+        return map(_packed, map(prepare, in_chunks(batches)))
 
     return materialize(rows.mapInArrow(pack, f"{_PACKED} binary"))
 
 
+def one_chunk_at_a_time(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, stored chunks reach Python singly. Spark's own batch size is meant for narrow rows."""
+    if rows.columns != [_PACKED]:
+        return nullcontext()
+    return overridden_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
     """The rows of a task's batches, plain or from ``store_chunks``, about ``CHUNK_ROWS`` at a time."""
-    waiting, rows = [], 0
-    for batch in chain.from_iterable(map(_unpacked, batches)):
-        waiting.append(batch)
-        rows += len(batch)
-        if rows >= CHUNK_ROWS:
-            yield arrays_of(pa.Table.from_batches(waiting))
-            waiting, rows = [], 0
-    if rows:
-        yield arrays_of(pa.Table.from_batches(waiting))
+    unpacked = chain.from_iterable(map(_unpacked, batches))
+    return iter(lambda: _next_chunk(unpacked), None)
 
 
 def sum_over_chunks(
@@ -77,12 +79,32 @@ def sum_over_chunks(
         yield pa.record_batch({"slot": slots, "amount": total.ravel()[slots]})
 
     sums = rows.mapInArrow(partial_sums, "slot bigint, amount double").groupBy("slot").agg(F.sum("amount"))
-    slots, amounts = sums.toArrow().columns
+    with one_chunk_at_a_time(rows):
+        slots, amounts = sums.toArrow().columns
     total = np.zeros(shape)
     total.flat[slots.to_numpy()] = amounts.to_numpy()
     return total
 
 
+def _next_chunk(batches: Iterator[pa.RecordBatch]) -> Arrays | None:
+    """The next chunk, if any rows are left. The batches that it was copied from are freed before it is used."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= CHUNK_ROWS:
+            break
+    return arrays_of(pa.Table.from_batches(waiting)) if rows else None
+
+
+def _packed(chunk: Arrays) -> pa.RecordBatch:
+    batch, cell = pa.record_batch(chunk), io.BytesIO()
+    with pa.ipc.new_stream(cell, batch.schema) as writer:
+        writer.write_batch(batch)
+    buffers = [None, pa.py_buffer(np.array([0, cell.tell()], np.int32)), pa.py_buffer(cell.getvalue())]
+    return pa.record_batch({_PACKED: pa.Array.from_buffers(pa.binary(), 1, buffers)})
+
+
 def _unpacked(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     if batch.column_names != [_PACKED]:
         return [batch]

@@ -7,8 +7,8 @@ merge nearly all of them. Only the few values inside the brackets are shuffled a
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from offerscore.operators.batches import Arrays, as_doubles, in_chunks
 from offerscore.operators.ordered import running_totals
 from offerscore.sources.tables import local_table
 
-# A summary is thinned four times: per chunk, per task, per block of tasks, and over all blocks.
+# A summary is thinned four times: per chunk, per stretch of chunks, per block of tasks, and over all blocks.
 SUMMARY_SIZE = 5000
 RANK_ERROR = 4 / SUMMARY_SIZE
+CHUNKS_PER_STRETCH = 4
 TASKS_PER_BLOCK = 1024
 
 _SUMMARY_SCHEMA = "column bigint, summary binary"
@@ -36,21 +37,22 @@ def summarize(rows: DataFrame, columns_of: Callable[[Arrays], Iterable[np.ndarra
     up. ``columns_of`` may compute the columns from each chunk of the rows.
     """
 
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = defaultdict(list)
-        for chunk in in_chunks(batches):
-            for column, values in enumerate(columns_of(chunk)):
-                parts[column].append(Tally.of(values).thinned(SUMMARY_SIZE).pack())
-        for column, packed in parts.items():
-            yield from _merged_summary(column, packed).to_batches()
+    def per_chunk(chunk: Arrays) -> list[bytes]:
+        return [Tally.of(values).thinned(SUMMARY_SIZE).pack() for values in columns_of(chunk)]
+
+    def per_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = map(per_chunk, in_chunks(batches))
+        for number, stretch in enumerate(iter(lambda: list(islice(parts, CHUNKS_PER_STRETCH)), [])):
+            for column, packed in enumerate(zip(*stretch)):
+                yield from _merged_summary(column, packed).append_column("stretch", [[number]]).to_batches()
 
     def per_group(group: pa.Table) -> pa.Table:
         return _merged_summary(group["column"][0].as_py(), group["summary"].to_pylist())
 
     merged = (
-        rows.mapInArrow(per_task, _SUMMARY_SCHEMA)
+        rows.mapInArrow(per_stretch, f"{_SUMMARY_SCHEMA}, stretch bigint")
         .withColumn("block", whole_quotient(F.spark_partition_id(), TASKS_PER_BLOCK))
-        .groupBy("column", "block")
+        .groupBy("column", "block", "stretch")
         .applyInArrow(per_group, _SUMMARY_SCHEMA)
         .groupBy("column")
         .applyInArrow(per_group, _SUMMARY_SCHEMA)

@@ -59,6 +59,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, apply the setting even if the session has its own value."""
+    own = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, own)
+
+
 def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Within the block, shuffles start with enough partitions for these rows; Spark merges any that stay small."""
     spark, size = rows.sparkSession, estimated_bytes(rows) or 0

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerscore.functions.common import sql_double
-from offerscore.operators.batches import Arrays, in_chunks, store_chunks, sum_over_chunks
+from offerscore.operators.batches import Arrays, in_chunks, one_chunk_at_a_time, store_chunks, sum_over_chunks
 from offerscore.operators.metrics import with_label
 from offerscore.schema import KEY
 from offerscore.sources.scratch import materialize
@@ -87,7 +87,8 @@ def _draw_points(
                     yield pa.record_batch({"start": [start], "time": [times.min()], "point": [winner]})
 
     entries = chunks.mapInArrow(race, "start bigint, time double, point array<double>")
-    return [point for _, point in sorted(entries.groupBy("start").agg(F.min_by("point", "time")).collect())]
+    with one_chunk_at_a_time(chunks):
+        return [point for _, point in sorted(entries.groupBy("start").agg(F.min_by("point", "time")).collect())]
 
 
 def _best_after_refining(chunks: DataFrame, coordinates: Sequence[str], starts: np.ndarray) -> np.ndarray:
