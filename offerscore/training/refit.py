@@ -41,8 +41,9 @@ def refit_leaves(
     """
 
     def walk_trees(chunk: Arrays) -> Arrays:
-        walk = Walk(chunk)
-        return {"label": chunk["label"], **{f"tree_{n}": walk.positions(root) for n, root in enumerate(model.trees)}}
+        # One walk for all trees would keep every row's decision at every split of the model.
+        positions = {f"tree_{n}": Walk(chunk).positions(root) for n, root in enumerate(model.trees)}
+        return {"label": chunk["label"], **positions}
 
     reached = store_chunks(as_doubles(labelled(features), MODEL_INPUTS, keep=["label"]), walk_trees)
     values, customers = [], []

@@ -1,17 +1,21 @@
 """What a task holds at once does not grow with the rows that it is given."""
 
 import gc
+import tracemalloc
 import weakref
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
+from offerscore.model import Leaf, Split
 from offerscore.operators import batches, quantiles
 from offerscore.operators.batches import CHUNK_ROWS, store_chunks, sum_over_chunks
 from offerscore.session import default_settings
-from tests.support import TWO_TREES
+from offerscore.training import refit
+from tests.support import INPUTS_SCHEMA, TWO_TREES, random_customers, table
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -56,3 +60,20 @@ def test_order_statistics_stay_exact_when_a_task_hands_on_several_summaries(spar
     ranks = quantiles.equal_steps(rows, 7)
     found = quantiles.order_statistics(spark.range(1, rows + 1, numPartitions=1), ["id"], lambda count: ranks)
     assert found == {"id": (rows, ranks)}
+
+
+def test_refit_keeps_the_decisions_of_one_tree_at_a_time(spark, monkeypatch):
+    stumps = tuple(Split(1, "age", float(age), Leaf(2, 0.0), Leaf(3, 0.0)) for age in range(30))
+    chunk, peaks = dict.fromkeys(["label", "age"], np.zeros(CHUNK_ROWS)), []
+
+    def store_measured(rows, prepare):
+        tracemalloc.start()
+        prepare(chunk)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return store_chunks(rows, prepare)
+
+    monkeypatch.setattr(refit, "store_chunks", store_measured)
+    customers = table(spark, INPUTS_SCHEMA, random_customers(20)).coalesce(1)
+    refit.refit_leaves(customers, replace(TWO_TREES, trees=stumps), "new")
+    assert peaks[0] < 1.5 * len(stumps) * CHUNK_ROWS
