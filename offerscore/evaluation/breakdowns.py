@@ -1,5 +1,6 @@
 """The metrics of a run for parts of the customer base."""
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -10,17 +11,23 @@ from offerscore.operators.joins import join_null_safe
 from offerscore.operators.metrics import auc_of_cells, class_counts, labelled, summarize_tallies, tally_by_score
 from offerscore.operators.ordered import RANGE, ranges_for_windows
 from offerscore.schema import CATEGORICAL, TARGET
+from offerscore.session import MAX_PARTITIONS
 from offerscore.sources.scratch import materialize
 
 # Youngest and oldest age of each band, both included.
 AGE_BANDS = ((18, 29), (30, 44), (45, 59), (60, 120))
+# The counts that one task merges and ranks, with their copies in the subtotals.
+CELLS_PER_RANGE = 500_000
 
 
-def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) -> DataFrame:
+def evaluate_cube(
+    scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL, cells_per_range: int = CELLS_PER_RANGE
+) -> DataFrame:
     """All metrics for every combination of values of every subset of the dimensions.
 
     ``grouped_by`` names the subset, which tells a subtotal from a group whose value is null. Rows are
-    counted and shuffled once, at the finest grain, and only then copied into the subtotals.
+    counted and shuffled once, at the finest grain, and only then copied into the subtotals. The ranges
+    of probabilities are sized for those copies, so more rows make more tasks rather than larger ones.
     """
     groupings = [
         F.struct(
@@ -38,7 +45,9 @@ def evaluate_cube(scored: DataFrame, dimensions: Sequence[str] = CATEGORICAL) ->
 
     rows = materialize(scored.select(*dimensions, "probability", "prediction", "score", TARGET))
     report = summarize_tallies(in_every_grouping(tally_by_score(rows, dimensions)), groups)
-    ranged = ranges_for_windows(class_counts(labelled(rows), [*dimensions, "probability"]), ["probability"])
+    known, cores = labelled(rows), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = min(max(math.ceil(known.count() * len(groupings) / cells_per_range), cores), MAX_PARTITIONS)
+    ranged = ranges_for_windows(class_counts(known, [*dimensions, "probability"]), ["probability"], ranges)
     cells = (
         in_every_grouping(ranged)
         .groupBy(RANGE, *groups, "probability")

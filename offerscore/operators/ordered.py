@@ -22,14 +22,19 @@ RANGE = "_range"
 Ordering = Sequence[Column | str]
 
 
-def split_into_ranges(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    """Number the rows' ranges in ``RANGE``: a lower range holds only rows that sort earlier."""
-    return rows.repartitionByRange(*ordering).withColumn(RANGE, F.spark_partition_id())
+def split_into_ranges(rows: DataFrame, ordering: Ordering, ranges: int | None = None) -> DataFrame:
+    """Number the rows' ranges in ``RANGE``: a lower range holds only rows that sort earlier.
+
+    Spark sizes them by the bytes shuffled, so name the number of ``ranges`` if the rows multiply afterwards.
+    """
+    ranged = rows.repartitionByRange(ranges, *ordering) if ranges else rows.repartitionByRange(*ordering)
+    return ranged.withColumn(RANGE, F.spark_partition_id())
 
 
-def ranges_for_windows(rows: DataFrame, ordering: Ordering) -> DataFrame:
+def ranges_for_windows(rows: DataFrame, ordering: Ordering, ranges: int | None = None) -> DataFrame:
     """``split_into_ranges`` with one task per range; hashing the range numbers would stack several on one."""
-    return split_into_ranges(rows, ordering).repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
+    tasks = ranges or shuffle_partitions(rows.sparkSession)
+    return split_into_ranges(rows, ordering, ranges).repartitionById(tasks, RANGE)
 
 
 def running_totals(

@@ -7,12 +7,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from offerscore.evaluation import breakdowns
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Split
 from offerscore.operators import batches, quantiles
 from offerscore.operators.batches import CHUNK_ROWS, store_chunks, sum_over_chunks
+from offerscore.operators.metrics import auc_of_cells
+from offerscore.operators.scoring import with_decisions
 from offerscore.session import default_settings
 from offerscore.training import refit
 from tests.support import INPUTS_SCHEMA, TWO_TREES, random_customers, table
@@ -77,3 +81,17 @@ def test_refit_keeps_the_decisions_of_one_tree_at_a_time(spark, monkeypatch):
     customers = table(spark, INPUTS_SCHEMA, random_customers(20)).coalesce(1)
     refit.refit_leaves(customers, replace(TWO_TREES, trees=stumps), "new")
     assert peaks[0] < 1.5 * len(stumps) * CHUNK_ROWS
+
+
+def test_a_cube_ranks_a_bounded_number_of_cells_in_each_task(spark, monkeypatch):
+    sizes = []
+
+    def auc_measured(cells, by, value):
+        sizes.extend(size for _, size in cells.groupBy(F.spark_partition_id()).count().collect())
+        return auc_of_cells(cells, by, value)
+
+    monkeypatch.setattr(breakdowns, "auc_of_cells", auc_measured)
+    rows = spark.range(1000).selectExpr("id DIV 500 AS half", "id / 1000 AS probability", "id % 2 AS campaign_response")
+    cube = breakdowns.evaluate_cube(with_decisions(rows), ["half"], cells_per_range=100)
+    assert dict(cube.select("half", "roc_auc").collect()) == pytest.approx({None: 0.501, 0: 0.502, 1: 0.502})
+    assert sum(sizes) == 2000 and max(sizes) < 150
