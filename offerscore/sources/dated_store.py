@@ -1,17 +1,21 @@
 """Parquet tables with one folder per run date, in which writing a date replaces that date and no other."""
 
 import logging
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from offerscore.session import estimated_bytes
+from offerscore.session import default_settings, estimated_bytes, overridden_setting
 from offerscore.sources import files as fs
+from offerscore.sources.scratch import working_folder
 from offerscore.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -21,8 +25,12 @@ DEFAULT_FILES = 5
 KEEP_PARTITIONS = None
 # Larger files make for overloaded tasks, and draw a warning.
 LARGE_FILE_BYTES = 2**30
+# Larger files are not filled by a shuffle, in which rows take about three times their size in Parquet.
+SHUFFLED_FILE_BYTES = 16 * 2**20
 # A task reads whole row groups, so small ones let the next stage use more tasks than there are files.
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
+# A task that fills only a few folders keeps a file open in each, instead of sorting its rows by folder.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def as_run_date(run_date: date | str) -> date:
@@ -38,9 +46,43 @@ def spread_over_files(rows: DataFrame, files: int | None = DEFAULT_FILES, key: S
     """
     if files is KEEP_PARTITIONS:
         return rows
+    _warn_of_large_files(rows, files)
+    return rows.repartition(files, *key)
+
+
+@contextmanager
+def _one_partition_per_file(rows: DataFrame, files: int | None, key: Sequence[str]) -> Iterator[DataFrame]:
+    """``spread_over_files`` for a write within the block, which never shuffles a large table into a few tasks.
+
+    All tasks deal their rows into one compressed share per file, in the shared folder, and each file's task
+    streams its own share. Rows of unknown size are staged too, and shuffled if they turn out to be few.
+    """
+    if files is KEEP_PARTITIONS or _fits_a_shuffle(rows, files):
+        yield spread_over_files(rows, files, key)
+        return
+    spark, share = rows.sparkSession, f"share_{uuid.uuid4().hex}"
+    with working_folder(spark, "shares") as folder, default_settings(spark, _OPEN_FILES):
+        dealt = rows.withColumn(share, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(files)))
+        staged = write_table(dealt, folder, [share], {**_SMALL_ROW_GROUPS, "compression": "zstd"}).drop(share)
+        names = [name for name in fs.list_names(spark, folder) if name.startswith(share)]
+        if not names or _fits_a_shuffle(staged, files):
+            yield spread_over_files(staged, files, key)
+            return
+        _warn_of_large_files(staged, files)
+        shares = [spark.read.schema(rows.schema).parquet(f"{folder}/{name}").coalesce(1) for name in names]
+        # Spark would otherwise make one partition of a union of single partitions.
+        with overridden_setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+            yield reduce(lambda first, second: first.union(second), shares)
+
+
+def _fits_a_shuffle(rows: DataFrame, files: int) -> bool:
+    size = estimated_bytes(rows)
+    return size is not None and size <= files * SHUFFLED_FILE_BYTES
+
+
+def _warn_of_large_files(rows: DataFrame, files: int) -> None:
     if (size := estimated_bytes(rows) or 0) > files * LARGE_FILE_BYTES:
         log.warning("About %d GB go to only %d files; ask for more, or keep the partitions", size // 10**9, files)
-    return rows.repartition(files, *key)
 
 
 @dataclass(frozen=True)
@@ -89,9 +131,10 @@ class DatedStore:
     def write(
         self, rows: DataFrame, run_date: date | str, files: int | None = DEFAULT_FILES, key: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace one date with the rows, spread as by ``spread_over_files``, and return them as stored."""
+        """Replace one date with the rows, spread evenly over ``files`` files, and return them as stored."""
         self.finish_rewrites()
-        return write_table(spread_over_files(rows, files, key), self.path(run_date), options=_SMALL_ROW_GROUPS)
+        with _one_partition_per_file(rows, files, key) as spread:
+            return write_table(spread, self.path(run_date), options=_SMALL_ROW_GROUPS)
 
     def write_dates(self, rows: DataFrame, files: int = DEFAULT_FILES, key: Sequence[str] = ()) -> None:
         """Replace every date that occurs in the rows' ``run_date`` column, in one job."""
