@@ -7,12 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from offerscore.operators.features import build_features
 from offerscore.plans import daily_run
 from offerscore.plans.batch_score import Scoring
+from offerscore.plans.extract import extract
 from offerscore.plans.layout import Layout
+from offerscore.plans.preprocess import preprocess
 from offerscore.sources import dated_store
 from offerscore.sources.scratch import shared_folder
-from tests.support import TWO_TREES, table
+from tests.support import TWO_TREES, assert_same_rows, table
 
 DAY = date(2026, 10, 6)
 
@@ -66,3 +69,10 @@ def test_a_whole_run_stores_five_files_per_snapshot(spark, records, layout):
     assert_five_even_files(prepared.path)
     expected = records.selectExpr("count(customer_id)", "count(DISTINCT customer_id)").first()
     assert (extracted.rows_out, scored.rows_out) == expected
+
+
+def test_a_large_feature_table_holds_the_current_records(spark, records, layout):
+    extract(spark, records, layout.root, DAY)
+    report = preprocess(spark, layout.root, DAY)
+    assert_five_even_files(report.path)
+    assert_same_rows(report.stored, build_features(records))
