@@ -76,3 +76,14 @@ def test_a_large_feature_table_holds_the_current_records(spark, records, layout)
     report = preprocess(spark, layout.root, DAY)
     assert_five_even_files(report.path)
     assert_same_rows(report.stored, build_features(records))
+
+
+def test_a_run_that_stopped_while_staging_is_resumed(spark, records, layout, monkeypatch):
+    arguments = spark, records, layout.root, DAY, Scoring(TWO_TREES)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at"):
+        failing = "raise_error('stopped at ' || record_id) IS NULL"
+        patch.setattr("offerscore.plans.preprocess.build_features", lambda raw: raw.where(failing))
+        daily_run.run_all_stages(*arguments, source_id="records")
+    stages = daily_run.run_all_stages(*arguments, source_id="records")
+    assert [(stage.finished_in_attempt, stage.rows_out) for stage in stages] == [(1, 1498), (2, 699), (2, 699)]
+    assert_five_even_files(stages[1].path)
