@@ -87,3 +87,14 @@ def test_a_run_that_stopped_while_staging_is_resumed(spark, records, layout, mon
     stages = daily_run.run_all_stages(*arguments, source_id="records")
     assert [(stage.finished_in_attempt, stage.rows_out) for stage in stages] == [(1, 1498), (2, 699), (2, 699)]
     assert_five_even_files(stages[1].path)
+
+
+def test_a_large_extract_keeps_every_value_and_copy_and_an_empty_one_replaces_it(spark, records, layout):
+    report = extract(spark, records, layout.root, DAY)
+    assert_five_even_files(report.path)
+    assert report.stored.schema == records.schema
+    assert_same_rows(report.stored, records.where("customer_id IS NOT NULL"))
+
+    empty_of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), records.schema)
+    assert extract(spark, empty_of_unknown_size, layout.root, DAY).rows_out == 0
+    assert layout.raw.read(DAY).schema == records.schema
