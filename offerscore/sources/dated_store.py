@@ -138,7 +138,8 @@ class DatedStore:
 
     def write_dates(self, rows: DataFrame, files: int = DEFAULT_FILES, key: Sequence[str] = ()) -> None:
         """Replace every date that occurs in the rows' ``run_date`` column, in one job."""
-        self.write_partitions(spread_over_files(rows, files, key))
+        with _one_partition_per_file(rows, files, key) as spread:
+            self.write_partitions(spread)
 
     def write_partitions(self, rows: DataFrame, empty_dates: Iterable[date] = ()) -> None:
         """``write_dates`` without a shuffle. The ``empty_dates`` are replaced too, by tables without rows."""

@@ -98,3 +98,14 @@ def test_a_large_extract_keeps_every_value_and_copy_and_an_empty_one_replaces_it
     empty_of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), records.schema)
     assert extract(spark, empty_of_unknown_size, layout.root, DAY).rows_out == 0
     assert layout.raw.read(DAY).schema == records.schema
+
+
+def test_dates_written_together_get_five_files_each_and_a_rerun_replaces_one(spark, layout):
+    store = layout.raw
+    store.write_dates(spark.range(5000).selectExpr("id", f"date_add(DATE'{DAY}', int(id % 5)) AS run_date"))
+    others = set(Path(store.root).rglob("*.parquet")) - set(Path(store.path(DAY)).iterdir())
+    store.write(spark.range(5000, 7000), DAY)
+    assert len(store.dates()) == 5 and all(path.exists() for path in others)
+    for day in store.dates():
+        assert_five_even_files(store.path(day))
+    assert sorted(row.id for row in store.read_all().collect()) == [n for n in range(7000) if n % 5 or n >= 5000]
