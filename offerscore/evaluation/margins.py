@@ -20,7 +20,8 @@ from offerscore.operators.metrics import auc_of_ranges
 from offerscore.operators.ordered import RANGE
 from offerscore.operators.quantiles import summarize
 
-ROWS_PER_RANGE = 2_000_000
+# A task ranks one range whole, in several times the memory of its packed tallies.
+ROWS_PER_RANGE = 500_000
 
 Scorers = Callable[[Arrays], Iterable[tuple[np.ndarray, np.ndarray]]]
 

@@ -18,6 +18,8 @@ from offerscore.sources.scratch import materialize
 
 # Enough rows for NumPy rather than Python to set the pace; about 20 MB of model inputs.
 CHUNK_ROWS = 60_000
+# Wider rows make shorter chunks.
+CHUNK_BYTES = 20 * 2**20
 
 Arrays = dict[str, np.ndarray]
 
@@ -63,7 +65,7 @@ def one_chunk_at_a_time(rows: DataFrame) -> AbstractContextManager[None]:
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-    """The rows of a task's batches, plain or from ``store_chunks``, about ``CHUNK_ROWS`` at a time."""
+    """A task's rows, plain or from ``store_chunks``, about ``CHUNK_ROWS`` or ``CHUNK_BYTES`` at a time."""
     unpacked = chain.from_iterable(map(_unpacked, batches))
     return iter(lambda: _next_chunk(unpacked), None)
 
@@ -88,11 +90,12 @@ def sum_over_chunks(
 
 def _next_chunk(batches: Iterator[pa.RecordBatch]) -> Arrays | None:
     """The next chunk, if any rows are left. The batches that it was copied from are freed before it is used."""
-    waiting, rows = [], 0
+    waiting, rows, size = [], 0, 0
     for batch in batches:
         waiting.append(batch)
         rows += len(batch)
-        if rows >= CHUNK_ROWS:
+        size += batch.nbytes
+        if rows >= CHUNK_ROWS or size >= CHUNK_BYTES:
             break
     return arrays_of(pa.Table.from_batches(waiting)) if rows else None
 

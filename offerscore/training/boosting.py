@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from offerscore.functions.features import MODEL_INPUTS
 from offerscore.functions.walk import Walk, probabilities_of
 from offerscore.model import Leaf, Node, Split, TreeModel, leaves_of, map_leaves
-from offerscore.operators.batches import Arrays, as_doubles, in_chunks, store_chunks, use_all_cores
+from offerscore.operators.batches import Arrays, as_doubles, in_chunks, one_chunk_at_a_time, store_chunks, use_all_cores
 from offerscore.operators.metrics import class_counts
 from offerscore.operators.quantiles import equal_steps, order_statistics
 from offerscore.sources.tables import arrow_schema
@@ -185,7 +185,8 @@ def _find_splits(binned: DataFrame, fits: Sequence[_Fit]) -> list[Row]:
 
     splits_schema = arrow_schema(_SPLITS_SCHEMA)
     histograms = binned.mapInArrow(measure, "fit bigint, sapling bigint, sums binary")
-    return histograms.repartition("fit", "sapling").mapInArrow(choose, _SPLITS_SCHEMA).collect()
+    with one_chunk_at_a_time(binned):
+        return histograms.repartition("fit", "sapling").mapInArrow(choose, _SPLITS_SCHEMA).collect()
 
 
 def _walk_without(chunk: Arrays, fold: int | None) -> Walk:

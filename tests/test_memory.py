@@ -6,6 +6,7 @@ import weakref
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,10 @@ from offerscore.functions.walk import Walk
 from offerscore.model import Leaf, Split
 from offerscore.operators import batches, quantiles
 from offerscore.operators.batches import CHUNK_ROWS, store_chunks, sum_over_chunks
-from offerscore.operators.metrics import auc_of_cells
+from offerscore.operators.metrics import auc_of_cells, labelled
 from offerscore.operators.scoring import with_decisions
 from offerscore.session import default_settings
-from offerscore.training import refit
+from offerscore.training import boosting, refit
 from tests.support import INPUTS_SCHEMA, TWO_TREES, random_customers, table
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -95,3 +96,17 @@ def test_a_cube_ranks_a_bounded_number_of_cells_in_each_task(spark, monkeypatch)
     cube = breakdowns.evaluate_cube(with_decisions(rows), ["half"], cells_per_range=100)
     assert dict(cube.select("half", "roc_auc").collect()) == pytest.approx({None: 0.501, 0: 0.502, 1: 0.502})
     assert sum(sizes) == 2000 and max(sizes) < 150
+
+
+def test_wide_rows_make_shorter_chunks():
+    wide = pa.record_batch({f"input_{number}": np.zeros(10_000) for number in range(3 * len(MODEL_INPUTS))})
+    assert [len(chunk["input_0"]) for chunk in batches.in_chunks(iter([wide] * 7))] == [30_000, 30_000, 10_000]
+
+
+def test_boosting_reads_stored_chunks_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "use_all_cores", lambda rows: rows.coalesce(1))
+    monkeypatch.setattr(boosting, "in_chunks", refusing_several_chunks(batches.in_chunks))
+    inputs = [f"id % 2 AS {name}" for name in ("campaign_response", "fold", *MODEL_INPUTS)]
+    rows = labelled(spark.range(2 * CHUNK_ROWS, numPartitions=1).selectExpr(*inputs))
+    [model] = boosting.fit_boosted_trees(rows, [boosting.Boosting("new", trees=1, max_depth=1)])
+    assert model.trees[0].left.value < 0 < model.trees[0].right.value
