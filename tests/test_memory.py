@@ -18,7 +18,7 @@ from offerscore.operators import batches, quantiles
 from offerscore.operators.batches import CHUNK_ROWS, store_chunks, sum_over_chunks
 from offerscore.operators.metrics import auc_of_cells, labelled
 from offerscore.operators.scoring import with_decisions
-from offerscore.session import default_settings
+from offerscore.session import overridden_setting
 from offerscore.training import boosting, refit
 from tests.support import INPUTS_SCHEMA, TWO_TREES, random_customers, table
 
@@ -55,7 +55,7 @@ def test_a_walked_chunk_is_freed_at_once():
 def test_stored_chunks_are_summed_one_at_a_time_whatever_the_batch_size(spark, monkeypatch):
     chunks = store_chunks(spark.range(5 * CHUNK_ROWS, numPartitions=1))
     monkeypatch.setattr(batches, "in_chunks", refusing_several_chunks(batches.in_chunks))
-    with default_settings(spark, {BATCH_BYTES: "100000000"}):
+    with overridden_setting(spark, BATCH_BYTES, "100000000"):
         assert sum_over_chunks(chunks, lambda chunk: np.array([len(chunk["id"])]), 1).tolist() == [5 * CHUNK_ROWS]
         assert spark.conf.get(BATCH_BYTES) == "100000000"
 
