@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from offerscore.functions.features import DERIVED
 from offerscore.operators.features import build_features
 from offerscore.plans.layout import Layout
 from offerscore.plans.report import StageReport, report_stage
@@ -20,5 +21,5 @@ def preprocess(spark: SparkSession, root: str, run_date: date | str, files: int
     layout = Layout(spark, root)
     raw = layout.raw.read(run_date)
     with shuffles_sized_for(raw):
-        stored = layout.features.write(build_features(raw), run_date, files, key=[KEY])
+        stored = layout.features.write(build_features(raw), run_date, files, key=[KEY], formulas=DERIVED)
     return report_stage("preprocess", layout.features.path(run_date), stored, raw.count())

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -129,12 +129,22 @@ class DatedStore:
         return [(own, scan(schema, own)) for schema, own in groups.items()]
 
     def write(
-        self, rows: DataFrame, run_date: date | str, files: int | None = DEFAULT_FILES, key: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        run_date: date | str,
+        files: int | None = DEFAULT_FILES,
+        key: Sequence[str] = (),
+        formulas: Mapping[str, str] | None = None,
     ) -> DataFrame:
-        """Replace one date with the rows, spread evenly over ``files`` files, and return them as stored."""
+        """Replace one date with the rows, spread evenly over ``files`` files, and return them as stored.
+
+        ``formulas`` holds the SQL of columns that follow from the rest of their row. These are neither shuffled nor
+        staged: each file's task computes them instead of reading them, and stores them after the other columns.
+        """
         self.finish_rewrites()
-        with _one_partition_per_file(rows, files, key) as spread:
-            return write_table(spread, self.path(run_date), options=_SMALL_ROW_GROUPS)
+        computed = {name: F.expr(formula) for name, formula in (formulas or {}).items()}
+        with _one_partition_per_file(rows.drop(*computed), files, key) as spread:
+            return write_table(spread.withColumns(computed), self.path(run_date), options=_SMALL_ROW_GROUPS)
 
     def write_dates(self, rows: DataFrame, files: int = DEFAULT_FILES, key: Sequence[str] = ()) -> None:
         """Replace every date that occurs in the rows' ``run_date`` column, in one job."""

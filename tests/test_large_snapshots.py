@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from offerscore.functions.features import DERIVED
 from offerscore.operators.features import build_features
 from offerscore.plans import daily_run
 from offerscore.plans.batch_score import Scoring
@@ -58,6 +59,22 @@ def layout(spark, tmp_path):
     return Layout(spark, str(tmp_path))
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """For each table that gets staged: its columns, and the bytes of the largest share that one task has to read."""
+    tables, write_table = [], dated_store.write_table
+
+    def write_and_measure(rows, path, partition_by=(), options=None):
+        stored = write_table(rows, path, partition_by, options)
+        if shares := [list(folder.glob("*.parquet")) for folder in Path(path).glob("share_*")]:
+            largest = max(sum(file.stat().st_size for file in share) for share in shares)
+            tables.append((pq.read_schema(shares[0][0]).names, largest))
+        return stored
+
+    monkeypatch.setattr(dated_store, "write_table", write_and_measure)
+    return tables
+
+
 def assert_five_even_files(folder):
     sizes = [pq.read_metadata(path).num_rows for path in Path(folder).glob("*.parquet")]
     assert len(sizes) == 5 and max(sizes) < 1.6 * min(sizes)
@@ -78,6 +95,17 @@ def test_a_large_feature_table_holds_the_current_records(spark, records, layout)
     assert_same_rows(report.stored, build_features(records))
 
 
+def test_derived_features_are_stored_without_being_staged(spark, records, layout, staged):
+    untidy = records.selectExpr("*", "'outdated' AS ` Log_Income `", "record_id AS `source.row`")
+    extract(spark, untidy, layout.root, DAY)
+    assert_five_even_files(preprocess(spark, layout.root, DAY).path)
+    stored, expected = layout.features.read(DAY), build_features(untidy)
+    _, (columns, _) = staged
+    assert columns == [name for name in expected.columns if name not in DERIVED]
+    assert stored.dtypes == expected.dtypes
+    assert_same_rows(stored, expected)
+
+
 def test_a_run_that_stopped_while_staging_is_resumed(spark, records, layout, monkeypatch):
     arguments = spark, records, layout.root, DAY, Scoring(TWO_TREES)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped at"):
