@@ -9,6 +9,7 @@ import pytest
 
 from offerscore.functions.features import DERIVED
 from offerscore.operators.features import build_features
+from offerscore.operators.scoring import score_table
 from offerscore.plans import daily_run
 from offerscore.plans.batch_score import Scoring
 from offerscore.plans.extract import extract
@@ -117,6 +118,21 @@ def test_a_run_that_stopped_while_staging_is_resumed(spark, records, layout, mon
     assert_five_even_files(stages[1].path)
 
 
+def test_a_run_resumed_at_scoring_stages_no_share_larger_than_a_raw_one(spark, records, layout, staged, monkeypatch):
+    def stop(*_, **__):
+        raise RuntimeError("stopped while scoring")
+
+    arguments = spark, records.coalesce(1), layout.root, DAY, Scoring(TWO_TREES)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped while scoring"):
+        patch.setattr(daily_run, "score_folder", stop)
+        daily_run.run_all_stages(*arguments, source_id="records")
+    stages = daily_run.run_all_stages(*arguments, source_id="records")
+    assert [stage.finished_in_attempt for stage in stages] == [1, 1, 2]
+    (_, raw_share), (_, feature_share) = staged
+    assert feature_share <= raw_share
+    assert_same_rows(layout.scores(TWO_TREES.version).read(DAY), score_table(build_features(records), TWO_TREES))
+
+
 def test_a_large_extract_keeps_every_value_and_copy_and_an_empty_one_replaces_it(spark, records, layout):
     report = extract(spark, records, layout.root, DAY)
     assert_five_even_files(report.path)
